@@ -1,0 +1,109 @@
+"""Algorithms on an undirected graph, given as one row per edge between nodes `a` and `b`."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martlet.operators.frames import as_lookup
+from martlet.sources.scratch import materialize
+
+EDGES_PER_SHARD = 100_000
+ROUNDS_PER_PLAN = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` with an edge, and its `component`, which is named by one of its members.
+
+    Every round merges each node into the neighbour that comes first in a fresh pseudo-random order
+    (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor per round whatever its
+    shape, so even a long chain takes few rounds, and a hub is only ever a partial aggregate.
+    """
+    merges = []
+    edges = edges.select("a", "b")
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_pick_leaders(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
+
+    # Later merges are smaller, so they are composed first.
+    components = merges.pop()
+    for earlier in reversed(merges):
+        components = _follow(earlier, components)
+    return components.withColumnRenamed("leader", "component")
+
+
+def pagerank(
+    edges: DataFrame, rounds: int, damping: float = 0.85, edges_per_shard: int = EDGES_PER_SHARD
+) -> DataFrame:
+    """Each `node` with its number of `links` and its `score` after a fixed number of rounds.
+
+    Score flows along edges in proportion to their `weight`. A hub's edges are spread over shards,
+    each of which gets a copy of the hub's score, so no task has to process them all.
+    """
+    arcs = _both_ways(edges, "weight")
+    nodes = materialize(
+        arcs.groupBy("node").agg(
+            F.count("*").alias("links"),
+            F.sum("weight").alias("total_weight"),
+            F.ceil(F.count("*") / edges_per_shard).alias("shards"),
+        )
+    )
+    targets = nodes.select(F.col("node").alias("neighbour"), "links", "shards")
+    transitions = materialize(
+        arcs.join(nodes, "node")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("neighbour"), "shards").alias("shard"),
+            "neighbour",
+            (F.col("weight") / F.col("total_weight")).alias("share"),
+        )
+        .join(targets, "neighbour")
+    )
+
+    uniform = 1 / max(nodes.count(), 1)
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.withColumn("score", F.lit(uniform))
+    for finished in range(rounds):
+        if finished and finished % ROUNDS_PER_PLAN == 0:
+            scores = materialize(scores)
+        scores = (
+            scores.select("node", every_shard, "score")
+            .join(transitions, ["node", "shard"])
+            .groupBy(F.col("neighbour").alias("node"), "links", "shards")
+            .agg(new_score.alias("score"))
+        )
+    return scores.select("node", "links", "score")
+
+
+def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
+    directions = [
+        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
+        for start, end in (("a", "b"), ("b", "a"))
+    ]
+    return edges.select(F.inline(F.array(*directions)), *columns)
+
+
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """A `leader` for each node: the first among itself and its neighbours, or that one's first."""
+    candidates = [
+        F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+        for name in ("node", "neighbour")
+    ]
+    first = F.min(F.least(*candidates))["id"]
+    leaders = _both_ways(edges).groupBy("node").agg(first.alias("leader"))
+    return _follow(leaders, as_lookup(leaders))
+
+
+def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Replace each leader in `first` by its own leader in `second`, if it has one there."""
+    onward = second.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
+    leader = F.coalesce("onward", "leader").alias("leader")
+    return first.join(onward, "leader", "left").select("node", leader)
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different leaders."""
+    for end in ("a", "b"):
+        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+    ends = ("leader_a", "leader_b")
+    contracted = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return contracted.where(F.col("a") != F.col("b")).distinct()

@@ -1,0 +1,42 @@
+"""Tables that take frequent small upserts without being rewritten for each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martlet.operators.merge import latest_per_key, upsert
+from martlet.sources.warehouse import VERSION, Table
+
+REMOVED = "row_removed"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key.
+
+    An upsert appends only its own rows, and readers take each key's newest. After `fold_after`
+    upserts the table is rewritten once, which bounds that work and drops removed rows.
+    """
+
+    table: Table
+    key: tuple[str, ...]
+    fold_after: int = 24
+
+    def upsert(self, rows: DataFrame, tag: str | None = None, remove: Column | None = None) -> None:
+        """Add or replace `rows`, at most one per key. Those that meet `remove` are deleted."""
+        if self.table.has_tag(tag):
+            return
+        if len(self.table.data_folders()) > self.fold_after:
+            self.table.replace(self.read().withColumn(REMOVED, F.lit(False)))
+        self.table.append(rows.withColumn(REMOVED, F.lit(False) if remove is None else remove), tag)
+
+    def read(self) -> DataFrame:
+        commit = self.table.latest_commit()
+        rows = self.table.read_commit(commit)
+        if len(commit.folders) > 1:
+            # Only the upserts are grouped. The bulk of the table just loses the keys they hold.
+            in_bulk = F.col(VERSION) == commit.folders[0].removeprefix(f"{VERSION}=")
+            newest = latest_per_key(rows.where(~in_bulk), self.key, [VERSION])
+            rows = upsert(rows.where(in_bulk), newest, self.key)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(VERSION, REMOVED)
