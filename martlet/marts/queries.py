@@ -76,4 +76,4 @@ def billable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind the monthly revenue, with their payment totals."""
     raw = RawData(spark, data_dir)
     orders = selections.billable_orders(facts.with_payments(raw.orders, raw.payments))
-    return orders.select("order_id", "order_status", "order_purchase_ts", "payment_total")
+    return orders.select("order_id", *facts.ORDER_HEADER, "payment_total")
