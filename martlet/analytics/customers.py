@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 from martlet.functions.measures import as_money, money_total, ratio
 from martlet.functions.time import day_of, elapsed_days, month_start, months_apart
 from martlet.marts.selections import PERSON
-from martlet.operators.running import running
+from martlet.operators.running import Previous, SumSoFar, row_number, running
 from martlet.sources.scratch import materialize
 
 RFM_LEVELS = 5
 
-# Distinct values are ranked in blocks of this width, which holds at most 10,000 amounts of money.
-RANK_BLOCK_WIDTH = 100
-
 
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """Of the people who first bought in a month, the share that bought in each later month."""
@@ -75,8 +72,8 @@ def rfm_values(purchases: DataFrame) -> DataFrame:
 def customer_rfm(purchases: DataFrame) -> DataFrame:
     """Score recency, frequency and spend from 1 to 5 by the exact share of people who do worse.
 
-    Only distinct values are ranked, and people are then scored by the value at which each score
-    starts. So equal values get equal scores, and the people themselves are never sorted.
+    Only distinct values are ranked, and people are then scored by the at most 15 values at which
+    a score starts. So equal values get equal scores, and the people themselves are never sorted.
     """
     persons = rfm_values(purchases)
     merits = {
@@ -84,21 +81,14 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    values = persons.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-    ranked = running(
-        values.groupBy("measure", "merit").count(),
-        ["measure"],
-        ["merit"],
-        block=F.floor(F.col("merit") / RANK_BLOCK_WIDTH),
-        sums={"no_better": "count"},
-        totals={"everyone": "count"},
-    )
-    level = F.expr(f"{RFM_LEVELS} * (no_better - count) div everyone + 1")
-    starts = ranked.groupBy("measure", level.alias("score")).agg(F.min("merit")).collect()
+    values = persons.withColumns(merits).unpivot([], list(merits), "name", "merit")
+    counts = materialize(values.groupBy("name", "merit").count())
+    ranked = running(counts, ["name"], ["merit"], {"no_better": SumSoFar("count")})
+    level = F.expr(f"{RFM_LEVELS} * (no_better - count) div {max(persons.count(), 1)} + 1")
+    starts = ranked.groupBy("name", level).agg(F.min("merit")).collect()
 
     scores = dict.fromkeys(merits, F.lit(1))
-    for measure, score, lowest_merit in starts:
-        name = list(merits)[measure]
+    for name, score, lowest_merit in starts:
         scores[name] = F.greatest(scores[name], F.when(merits[name] >= lowest_merit, score))
     return persons.withColumns(scores)
 
@@ -106,11 +96,15 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Each order's number in its person's history, the time since the last one, and spend so far."""
     history = running(
-        purchases.select(PERSON, "order_purchase_ts", "order_id", "payment_total"),
+        materialize(purchases.select(PERSON, "order_purchase_ts", "order_id", "payment_total")),
         [PERSON],
         ["order_purchase_ts", "order_id"],
-        sums={"order_number": F.lit(1), "paid_so_far": "payment_total"},
-        previous={"previous_order_id": "order_id", "previous_ts": "order_purchase_ts"},
+        {
+            "order_number": row_number(),
+            "previous_order_id": Previous("order_id"),
+            "previous_ts": Previous("order_purchase_ts"),
+            "paid_so_far": SumSoFar("payment_total"),
+        },
     )
     return history.select(
         "order_id",

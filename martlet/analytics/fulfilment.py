@@ -9,7 +9,7 @@ from martlet.functions.commerce import CANCELED, DELIVERED, has_status
 from martlet.functions.time import day_of, elapsed_days, elapsed_hours, month_start
 from martlet.marts.facts import join_order_header
 from martlet.marts.selections import billable_orders
-from martlet.operators.percentiles import MEDIAN, exact_percentiles
+from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
 from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
 ORDER_ACTIVITIES = {
@@ -29,16 +29,16 @@ def fulfilment_funnel(orders: DataFrame) -> DataFrame:
         "days_in_transit": elapsed_days(HANDOVER, DELIVERY),
     }
     dated = orders.where(F.col(PURCHASE).isNotNull()).withColumn("month", month_start(PURCHASE))
-    stages = dated.groupBy("month").agg(
+    return agg_with_percentiles(
+        dated.withColumns(durations),
+        ["month"],
+        {f"median_{name}": (name, MEDIAN) for name in durations},
         F.count("*").alias("orders"),
         F.count(APPROVAL).alias("approved"),
         F.count(HANDOVER).alias("shipped"),
         F.count(DELIVERY).alias("delivered"),
         F.count_if(has_status(CANCELED)).alias("canceled"),
     )
-    wanted = {f"median_{name}": (name, MEDIAN) for name in durations}
-    medians = exact_percentiles(dated.withColumns(durations), ["month"], **wanted)
-    return stages.join(medians, "month", "left")
 
 
 def open_order_backlog(orders: DataFrame) -> DataFrame:

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from martlet.functions.geo import great_circle_km
 from martlet.functions.measures import boolean_rate, money_total, ratio
 from martlet.marts.selections import deliveries, with_customer, with_known_state
-from martlet.operators.percentiles import MEDIAN, exact_percentiles
+from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
 from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
 
 UNKNOWN_DISTANCE = -1
 
-# The points of one zip prefix lie close together, so their medians are sorted in fine blocks.
-DEGREE_STEP = 1e-4
-
 
 def is_valid_point() -> Column:
     on_globe = F.col("geolocation_lat").between(-90, 90) & F.col("geolocation_lng").between(-180, 180)
@@ -29,11 +26,9 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
         .toDF("zip_code_prefix", "lat", "lng")
         .distinct()
     )
-    medians = exact_percentiles(
-        points, ["zip_code_prefix"], step=DEGREE_STEP, lat=("lat", MEDIAN), lng=("lng", MEDIAN)
-    )
-    counts = points.groupBy("zip_code_prefix").agg(F.count("*").alias("points"))
-    return counts.join(medians, "zip_code_prefix")
+    medians = {"lat": ("lat", MEDIAN), "lng": ("lng", MEDIAN)}
+    count = F.count("*").alias("points")
+    return agg_with_percentiles(materialize(points), ["zip_code_prefix"], medians, count)
 
 
 def store_zip_locations(geolocation: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -96,10 +91,11 @@ def shipping_lanes(
         .join(with_known_state(deliveries(orders), customers), "order_id")
         .select(*lane, "freight", "delivered_on_time", F.col("days_to_delivery").alias("days"))
     )
-    totals = trips.groupBy(*lane).agg(
+    return agg_with_percentiles(
+        trips,
+        lane,
+        {"median_days": ("days", MEDIAN), "p90_days": ("days", 0.9)},
         F.count("*").alias("orders"),
         money_total("freight").alias("freight_total"),
         boolean_rate("delivered_on_time").alias("on_time_rate"),
     )
-    times = exact_percentiles(trips, lane, median_days=("days", MEDIAN), p90_days=("days", 0.9))
-    return totals.join(times, lane)

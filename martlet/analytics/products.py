@@ -8,7 +8,7 @@ from martlet.operators.cooccurrence import repeated_pairs
 from martlet.operators.frames import as_lookup
 from martlet.operators.graph import connected_components, pagerank
 from martlet.operators.ranking import POSITION, top_k_per_group
-from martlet.operators.running import running
+from martlet.operators.running import SumSoFar, row_number, running
 from martlet.sources.scratch import materialize
 
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -49,13 +49,13 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
 
     A product is 'A' while those above it hold less than 80% of all revenue, and 'B' below 95%.
     """
+    sales = materialize(product_sales(lines).where(F.col("revenue") > 0).drop("units"))
     ranked = running(
-        product_sales(lines).where(F.col("revenue") > 0).drop("units"),
+        sales,
         [],
         [-F.col("revenue"), "product_id"],
-        sums={POSITION: F.lit(1), "revenue_so_far": "revenue"},
-        totals={"all_revenue": "revenue"},
-    )
+        {POSITION: row_number(), "revenue_so_far": SumSoFar("revenue")},
+    ).withColumn("all_revenue", sales.agg(F.sum("revenue")).scalar())
     above, total = F.col("revenue_so_far") - F.col("revenue"), F.col("all_revenue")
     abc_class = (
         F.when(above * 100 < total * CLASS_A_PERCENT, "A")

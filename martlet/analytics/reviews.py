@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martlet.functions.commerce import NEGATIVE, SENTIMENTS, has_text, review_sentiment
 from martlet.functions.measures import ratio, zero_fill
 from martlet.functions.time import elapsed_hours, month_start
-from martlet.operators.percentiles import MEDIAN, exact_percentiles
+from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
 from martlet.reports.delivery import lateness_band, lateness_bands
 
 
@@ -45,11 +45,12 @@ def review_sentiment_trend(reviews: DataFrame) -> DataFrame:
         {"month": month_start(created), "hours": elapsed_hours(created, answered)}
     )
     sentiment = review_sentiment("review_score")
-    counts = dated.groupBy("month").agg(
+    return agg_with_percentiles(
+        dated,
+        ["month"],
+        {"median_hours_to_response": ("hours", MEDIAN)},
         F.count("*").alias("reviews"),
         *(F.count_if(sentiment == label).alias(label) for label in SENTIMENTS),
         F.count_if(has_text("review_comment_title")).alias("titled"),
         F.count_if(answered.isNull()).alias("unanswered"),
     )
-    medians = exact_percentiles(dated, ["month"], median_hours_to_response=("hours", MEDIAN))
-    return counts.join(medians, "month", "left")

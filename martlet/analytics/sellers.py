@@ -8,7 +8,8 @@ from martlet.functions.measures import boolean_rate, money_total, ratio, zero_fi
 from martlet.functions.time import days
 from martlet.marts.facts import join_order_header, order_review_summary, with_timing
 from martlet.marts.selections import deliveries, with_known_state
-from martlet.operators.running import running
+from martlet.operators.running import SumSoFar, running
+from martlet.schemas import DELIVERY, HANDOVER, PURCHASE
 from martlet.sources.scratch import materialize
 
 
@@ -25,14 +26,13 @@ def seller_scorecard(
     Deadlines are set per line and rated over lines. Punctuality and reviews belong to the order,
     which counts once for each of its sellers.
     """
-    handover = "order_delivered_carrier_ts"
     over_lines = (
-        join_order_header(lines, orders, handover)
+        join_order_header(lines, orders, HANDOVER)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("lines"),
             money_total("item_total").alias("revenue"),
-            boolean_rate(F.col(handover) > F.col("shipping_limit_ts")).alias("late_handover_rate"),
+            boolean_rate(F.col(HANDOVER) > F.col("shipping_limit_ts")).alias("late_handover_rate"),
         )
     )
     outcomes = deliveries(orders).join(order_review_summary(reviews), "order_id", "full")
@@ -67,25 +67,28 @@ def seller_track_record(lines: DataFrame, orders: DataFrame, lookback_days: int
     a running count when it happens and leaves it `lookback_days` later, and each purchase reads the
     count off. At equal times a purchase comes first, so the period includes its start but not its end.
     """
-    delivery = F.when(is_timed_delivery(), F.col("order_delivered_customer_ts"))
+    outcomes = with_timing(orders.where(F.col(PURCHASE).isNotNull())).select(
+        "order_id",
+        PURCHASE,
+        F.when(is_timed_delivery(), F.col(DELIVERY)).alias(DELIVERY),
+        "delivered_on_time",
+    )
     timeline = [
-        _event(F.col("order_purchase_ts"), 0),
-        _event(delivery, 1),
-        _event(delivery + days(lookback_days), -1),
+        _event(F.col(PURCHASE), 0),
+        _event(F.col(DELIVERY), 1),
+        _event(F.col(DELIVERY) + days(lookback_days), -1),
     ]
     events = (
-        shipments(lines)
-        .join(with_timing(orders), "order_id")
+        materialize(shipments(lines).join(outcomes, "order_id"))
         .select("seller_id", "order_id", "delivered_on_time", F.inline(F.array(*timeline)))
         .where(F.col("moment").isNotNull())
     )
     step = F.col("step")
-    counted = running(
-        events,
-        ["seller_id"],
-        ["moment", F.abs(step), "order_id"],
-        sums={"prior_deliveries": step, "prior_on_time": F.when(F.col("delivered_on_time"), step)},
-    )
+    counts = {
+        "prior_deliveries": SumSoFar(step),
+        "prior_on_time": SumSoFar(F.when(F.col("delivered_on_time"), step)),
+    }
+    counted = running(events, ["seller_id"], ["moment", F.abs(step), "order_id"], counts)
     return counted.where(step == 0).select(
         "order_id",
         "seller_id",

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.time import hour_start
 from martlet.operators.merge import latest_per_key
 from martlet.operators.running import Measures, running
+from martlet.sources.scratch import materialize
 
 CHANGE_ORDER = ("change_ts", "change_id")
 DELETED = "deleted"
@@ -31,9 +31,9 @@ def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return rows.join(orders.select("order_id").distinct(), "order_id", "left_semi")
 
 
-def along_changes(changes: DataFrame, **columns: Measures) -> DataFrame:
-    """Add `running` columns along each order's distinct changes, an hour's changes at a time."""
-    return running(changes, ["order_id"], CHANGE_ORDER, block=hour_start("change_ts"), **columns)
+def along_changes(changes: DataFrame, measures: Measures) -> DataFrame:
+    """Add `running` measures along each order's changes, which must be distinct."""
+    return running(materialize(changes), ["order_id"], CHANGE_ORDER, measures)
 
 
 def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.changes.feed import CHANGE_ORDER, along_changes, change_state, of_orders
+from martlet.operators.running import Following, Previous, row_number
 from martlet.sources.keyed import KeyedTable
-from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
 
 
@@ -14,14 +14,11 @@ def status_periods(states: DataFrame) -> DataFrame:
 
     A period ends where the next begins, and only the last one is open.
     """
-    neighbours = {"previous_state": "state", "previous_change": "change_id"}
-    is_start = F.col("previous_change").isNull() | ~F.col("state").eqNullSafe(F.col("previous_state"))
-    starts = along_changes(states.distinct(), previous=neighbours).where(is_start)
-    periods = along_changes(
-        materialize(starts.select(*states.columns)),
-        sums={"version": F.lit(1)},
-        following={"valid_to": "change_ts"},
-    )
+    # In a struct a null state differs from having no earlier change at all.
+    state = F.struct("state")
+    steps = along_changes(states.distinct(), {"before": Previous(state)})
+    starts = steps.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    periods = along_changes(starts, {"version": row_number(), "valid_to": Following("change_ts")})
     return periods.select(
         "order_id",
         F.col("version").cast("int"),

@@ -52,6 +52,12 @@ def round_half_even(part: ColumnOrName, whole: ColumnOrName, digits: int = 1) ->
     return F.rint(ratio(as_column(part) * scale, whole)) / scale
 
 
+def log_scale(value: ColumnOrName) -> Column:
+    """`ln(1 + value)`, with a negative value taken as 0; null for null."""
+    value = as_column(value)
+    return F.when(value < 0, 0.0).otherwise(F.log1p(value))
+
+
 def bucketize(value: ColumnOrName, upper_bounds: Sequence[float]) -> Column:
     """The number, from 1, of the first band whose inclusive upper bound fits; null for null.
 

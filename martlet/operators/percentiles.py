@@ -1,48 +1,97 @@
-"""Exact percentiles that never gather a group's values in one task, as Spark's `percentile` does."""
+"""Exact percentiles of groups of any size.
 
-from collections.abc import Sequence
+Spark's `percentile` gathers all distinct values of a group in one task. But only the values next
+to the percentile matter, and moving the others towards it does not change it. So for a large group
+histograms first close in on a short range around the percentile, and the values are then clamped to
+that range. A histogram costs one scan and shuffles only its bins.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.running import running
+from martlet.sources.scratch import materialize
 
 MEDIAN = 0.5
+MAX_VALUES = 50_000
+BINS = 4096
 
+# A constant key, so that rows without any other key still form a group that can be joined.
+EVERYTHING = "percentile_group"
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], *, step: float = 0.01, **wanted: tuple[str, float]
-) -> DataFrame:
-    """One row per group, with a column for each wanted `name=(column, fraction)`.
+type Wanted = Mapping[str, tuple[str, float]]
 
-    A percentile lies at the zero-based position `fraction * (n - 1)` among the `n` sorted values,
-    interpolated linearly. Null values are skipped, and a group with none has no row.
 
-    Equal values are counted before the shuffle. A task then sorts only the distinct values within
-    one `step`, and a group has one summary row for each step that holds values.
+def agg_with_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    wanted: Wanted,
+    *aggregates: Column,
+    max_values: int = MAX_VALUES,
+) -> DataFrame:
+    """Group by `keys`, and compute `aggregates` and then each `name: (column, fraction)` wanted.
+
+    A percentile lies at the zero-based position `fraction * (n - 1)` among the `n` sorted values
+    that are not null, interpolated linearly. It is taken from at most `max_values` distinct ones.
+    Values must be finite doubles, and keys must not be null.
     """
-    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("measure", "value"))
-    counts = values.where(F.col("value").isNotNull()).groupBy(*keys, "measure", "value").count()
-    ranked = running(
-        counts,
-        [*keys, "measure"],
-        ["value"],
-        block=F.floor(F.col("value") / step),
-        sums={"count_so_far": "count"},
-        totals={"count_in_all": "count"},
-    )
-    return ranked.groupBy(*keys).agg(
-        *(
-            _interpolate(F.col("measure") == columns.index(column), fraction).alias(name)
-            for name, (column, fraction) in wanted.items()
-        )
+    group = [EVERYTHING, *keys]
+    rows = rows.withColumn(EVERYTHING, F.lit(0))
+    values = {name: F.col(column) for name, (column, _) in wanted.items()}
+    if not rows.groupBy(*group).count().where(F.col("count") > max_values).isEmpty():
+        ranges = _close_in(rows, group, wanted, max_values).groupBy(*group)
+        by_name = F.map_from_entries(F.collect_list(F.struct("name", F.struct("low", "high"))))
+        rows = rows.join(ranges.agg(by_name.alias("ranges")), group, "left")
+        values = {name: _clamp(value, F.col("ranges")[name]) for name, value in values.items()}
+    percentiles = [F.percentile(values[name], at).alias(name) for name, (_, at) in wanted.items()]
+    return rows.groupBy(*keys).agg(*aggregates, *percentiles)
+
+
+def _clamp(value: Column, bounds: Column) -> Column:
+    return F.when(value < bounds.low, bounds.low).when(value > bounds.high, bounds.high).otherwise(value)
+
+
+def _close_in(rows: DataFrame, group: list[str], wanted: Wanted, max_values: int) -> DataFrame:
+    """For each large group and percentile `name`: a `low` and a `high` with few values between."""
+    target = [*group, "name", "fraction"]
+    cells = [
+        F.struct(F.lit(name).alias("name"), F.lit(at).alias("fraction"), F.col(column).alias("value"))
+        for name, (column, at) in wanted.items()
+    ]
+    values = rows.select(*group, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+    is_crowded = F.col("between") > max_values
+    ranges = materialize(_extents(values, target).where(is_crowded))
+    while not ranges.where(is_crowded & (F.col("low") < F.col("high"))).isEmpty():
+        ranges = materialize(_narrow(values.join(ranges, target), target))
+    return ranges
+
+
+def _extents(values: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("between")
     )
 
 
-def _interpolate(in_measure: Column, fraction: float) -> Column:
-    position = F.when(in_measure, fraction * (F.col("count_in_all") - 1))
-    below = F.min(F.when(F.col("count_so_far") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("count_so_far") > F.ceil(position), F.col("value")))
-    weight = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+def _narrow(values: DataFrame, target: list[str]) -> DataFrame:
+    """Cut each range into bins, and keep the closest bin edges on both sides of the percentile."""
+    value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("between")
+    inner_bin = F.width_bucket(value, low, high, F.lit(BINS))
+    bin_number = F.when(value < low, -1).when(value > high, BINS + 2).otherwise(F.nvl(inner_bin, F.lit(0)))
+
+    bins = Window.partitionBy(*target)
+    position = F.col("fraction") * (F.sum(size).over(bins) - 1)
+    last = F.sum(size).over(bins.orderBy("bin")) - 1
+    first = last - size + 1
+    return (
+        _extents(values, [*target, bin_number.alias("bin")])
+        .select(
+            *target,
+            F.when(last <= position, high).when(first <= position, low).alias("below"),
+            F.when(first >= position, low).when(last >= position, high).alias("above"),
+            F.when((first < position) & (position < last), size).otherwise(0).alias("around"),
+        )
+        .groupBy(*target)
+        .agg(F.max("below"), F.min("above"), F.max("around"))
+        .toDF(*target, "low", "high", "between")
+    )

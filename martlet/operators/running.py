@@ -1,83 +1,126 @@
 """Running sums and neighbouring rows in groups of any size.
 
-A plain window sorts a whole group in one task. Here a group is cut into consecutive blocks. Each
-block runs its own window, and a second window over one summary row per block supplies what the
-block inherits from the others.
+A window sorts a whole group in one task, which suits all but the hot groups. Those are cut into
+consecutive blocks by range partitioning. Each block runs its own window, and a second window over
+one summary row per block supplies what the block inherits from the others.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
 from martlet.functions.measures import zero_fill
 from martlet.sources.scratch import materialize
 
+MAX_GROUP_ROWS = 250_000
 BLOCK = "running_block"
 
-type Measures = Mapping[str, ColumnOrName]
+
+@dataclass(frozen=True)
+class SumSoFar:
+    """The sum of a value up to and including the row; 0 if there is nothing to sum."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.sum(self.value)
+
+    def inherited(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+
+    def over(self, rows: WindowSpec, inherited: Column) -> Column:
+        own = F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return zero_fill(own) + zero_fill(inherited)
+
+
+@dataclass(frozen=True)
+class Previous:
+    """A value in the row before; null in a group's first row."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, place)
+
+    def inherited(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.lag(summary).over(blocks)
+
+    def over(self, rows: WindowSpec, inherited: Column) -> Column:
+        has_neighbour = F.lag(F.lit(True)).over(rows)
+        return F.when(has_neighbour, F.lag(self.value).over(rows)).otherwise(inherited)
+
+
+@dataclass(frozen=True)
+class Following:
+    """A value in the row after; null in a group's last row."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.min_by(self.value, place)
+
+    def inherited(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.lead(summary).over(blocks)
+
+    def over(self, rows: WindowSpec, inherited: Column) -> Column:
+        has_neighbour = F.lead(F.lit(True)).over(rows)
+        return F.when(has_neighbour, F.lead(self.value).over(rows)).otherwise(inherited)
+
+
+type Measures = Mapping[str, SumSoFar | Previous | Following]
+
+
+def row_number() -> SumSoFar:
+    return SumSoFar(F.lit(1))
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    *,
-    block: Column | None = None,
-    sums: Measures | None = None,
-    totals: Measures | None = None,
-    previous: Measures | None = None,
-    following: Measures | None = None,
+    measures: Measures,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Add window columns over each group of `keys`, in ascending `order`.
-
-    Each mapping names a new column and the value that it is computed from:
+    """Add a column for each of `measures`, taken along every group of `keys` in ascending `order`.
 
-    - `sums`: the sum up to and including the row, 0 if there is nothing to sum;
-    - `totals`: the sum over the whole group;
-    - `previous` and `following`: the value in the neighbouring row, null at the group's ends.
-
-    `block` is any value that never falls along `order`, such as the hour of a timestamp. Without
-    it, blocks of even size are found by range partitioning, at the cost of one written copy of the
-    rows. Neither keys nor `block` may be null. With no keys, all rows are one group.
+    Keys must not be null; without any, all rows are one group. `max_group_rows` decides only how a
+    group is processed. `rows` is read more than once, so materialize it if it is costly.
     """
-    sums, totals, previous, following = sums or {}, totals or {}, previous or {}, following or {}
-    rows = _range_blocks(rows, [*keys, *order]) if block is None else rows.withColumn(BLOCK, block)
-
-    # Neighbours travel boxed in a struct, to tell a neighbour's null from having no neighbour.
-    before = {name: _boxed(value) for name, value in previous.items()}
-    after = {name: _boxed(value) for name, value in following.items()}
-    place = F.struct(*order)
-
-    summaries = rows.groupBy(*keys, BLOCK).agg(
-        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-        *(F.max_by(value, place).alias(name) for name, value in before.items()),
-        *(F.min_by(value, place).alias(name) for name, value in after.items()),
-    )
-    blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inherited = summaries.withColumns(
-        {name: F.sum(name).over(earlier_blocks) for name in sums}
-        | {name: F.sum(name).over(all_blocks) for name in totals}
-        | {name: F.lag(name).over(blocks) for name in before}
-        | {name: F.lead(name).over(blocks) for name in after}
-    )
-
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.join(inherited, [*keys, BLOCK]).withColumns(
-        {name: zero_fill(name) + zero_fill(F.sum(v).over(so_far)) for name, v in sums.items()}
-        | {name: F.coalesce(F.lag(v).over(inside), name)["value"] for name, v in before.items()}
-        | {name: F.coalesce(F.lead(v).over(inside), name)["value"] for name, v in after.items()}
-    )
+    hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
+    if hot.isEmpty():
+        return _in_one_window(rows, keys, order, measures)
+    if not keys:
+        return _in_blocks(rows, keys, order, measures)
+    hot = materialize(hot)
+    ordinary = _in_one_window(rows.join(hot, list(keys), "left_anti"), keys, order, measures)
+    split = _in_blocks(rows.join(hot, list(keys), "left_semi"), keys, order, measures)
+    return ordinary.unionByName(split)
+
+
+def _in_one_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: m.over(group, F.lit(None)) for name, m in measures.items()})
 
 
-def _range_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
+) -> DataFrame:
     # Range bounds come from a sample, so the block numbers hold only once they are written.
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
-
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    ranged = materialize(ranged)
 
-def _boxed(value: ColumnOrName) -> Column:
-    return F.struct(as_column(value).alias("value"))
+    place, blocks = F.struct(*map(as_column, order)), Window.partitionBy(*keys).orderBy(BLOCK)
+    inherited = ranged.groupBy(*keys, BLOCK).agg(
+        *(m.inherited(m.summary(place), blocks).alias(name) for name, m in measures.items())
+    )
+    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    return (
+        ranged.join(inherited, [*keys, BLOCK])
+        .withColumns({name: m.over(block, F.col(name)) for name, m in measures.items()})
+        .drop(BLOCK)
+    )

@@ -14,7 +14,7 @@ from martlet.functions.measures import (
 )
 from martlet.marts.selections import deliveries, with_customer
 from martlet.operators.frames import literal_rows
-from martlet.operators.percentiles import MEDIAN, exact_percentiles
+from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
 from martlet.operators.ranking import POSITION, top_k, with_positions
 
 # The bands of lateness: their labels, and the inclusive upper bounds in days of all but the last.
@@ -44,14 +44,22 @@ def delivered_cohort(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def delivery_kpis(cohort: DataFrame) -> DataFrame:
     """One row: volume, punctuality, mean and exact median delivery time, and approval time."""
-    median = exact_percentiles(cohort, [], days=("days_to_delivery", MEDIAN))
-    return cohort.agg(
+    kpis = agg_with_percentiles(
+        cohort,
+        [],
+        {"median_days_to_delivery": ("days_to_delivery", MEDIAN)},
         F.count("*").alias("delivered_orders"),
         boolean_rate("delivered_on_time").alias("on_time_rate"),
         F.avg("days_to_delivery").alias("avg_days_to_delivery"),
-        median.scalar().alias("median_days_to_delivery"),
         F.avg("hours_to_approval").alias("avg_hours_to_approval"),
     )
+    return kpis.select(
+        "delivered_orders",
+        "on_time_rate",
+        "avg_days_to_delivery",
+        "median_days_to_delivery",
+        "avg_hours_to_approval",
+    )
 
 
 def late_shipment_kpis(cohort: DataFrame) -> DataFrame:

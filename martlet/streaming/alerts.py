@@ -13,6 +13,7 @@ from martlet.functions.commerce import (
     review_sentiment,
 )
 from martlet.functions.time import days, elapsed_days
+from martlet.operators.running import Following
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import start_stream, stream_to_table
@@ -110,7 +111,7 @@ def _open_changes(changes: DataFrame) -> DataFrame:
     columns = ["order_id", *CHANGE_ORDER, "order_status"]
     distinct = changes.groupBy(*columns).agg(F.min("resumed_ts").alias("resumed_ts"))
     return (
-        along_changes(distinct, following={"next_ts": "change_ts"})
+        along_changes(distinct, {"next_ts": Following("change_ts")})
         .where(F.col("order_status").isin(*OPEN_STATUSES))
         .select(*columns, F.least("resumed_ts", "next_ts").alias("resumed_ts"))
     )
