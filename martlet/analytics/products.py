@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import money_total, ratio
+from martlet.operators.components import connected_components
 from martlet.operators.cooccurrence import repeated_pairs
-from martlet.operators.frames import as_lookup
-from martlet.operators.graph import connected_components, pagerank
+from martlet.operators.pagerank import pagerank
 from martlet.operators.ranking import POSITION, top_k_per_group
 from martlet.operators.running import SumSoFar, row_number, running
+from martlet.operators.skew import as_lookup
 from martlet.sources.scratch import materialize
 
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
-CENTRALITY_ROUNDS = 20
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     """The product pairs found in at least two orders, with their confidence and lift."""
     members = _baskets(lines)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    support = as_lookup(members.groupBy("item").count())
+    support = as_lookup(members.groupBy("item").agg(F.count_distinct("basket")))
     confidence = ratio("pair_orders", "orders_a")
     return (
         repeated_pairs(members)
@@ -104,7 +104,8 @@ def product_affinity_groups(lines: DataFrame) -> DataFrame:
         members.select(F.col("item").alias("node"))
         .distinct()
         .join(connected_components(_links(members)), "node", "left")
-        .select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("component"))
+        .select("node", F.coalesce("component", "node"))
+        .toDF("product_id", "component")
     )
     groups = grouped.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
@@ -112,14 +113,14 @@ def product_affinity_groups(lines: DataFrame) -> DataFrame:
     return grouped.join(as_lookup(groups), "component").drop("component")
 
 
-def product_centrality(lines: DataFrame, rounds: int = CENTRALITY_ROUNDS) -> DataFrame:
+def product_centrality(lines: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of products in the network of repeated joint purchases. Scores sum to 1."""
-    return pagerank(_links(_baskets(lines)), rounds).withColumnRenamed("node", "product_id")
+    return pagerank(_links(_baskets(lines)), iterations).withColumnRenamed("node", "product_id")
 
 
 def _baskets(lines: DataFrame) -> DataFrame:
     members = lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    return materialize(members.dropna().distinct())
+    return members.where(F.col("item").isNotNull())
 
 
 def _links(members: DataFrame) -> DataFrame:

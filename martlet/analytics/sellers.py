@@ -99,7 +99,7 @@ def seller_track_record(lines: DataFrame, orders: DataFrame, lookback_days: int
 
 
 def seller_delay_effects(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, rounds: int = 10, shrinkage: int = 10
+    lines: DataFrame, orders: DataFrame, customers: DataFrame, passes: int = 10, shrinkage: int = 10
 ) -> DataFrame:
     """The days that each seller adds to a delivery, net of the states that it ships to.
 
@@ -122,7 +122,7 @@ def seller_delay_effects(
     weight = F.sum("orders")
     seller_effect = unexplained("state_effect").over(of_seller) / (weight.over(of_seller) + shrinkage)
     fitted = cells.withColumn("state_effect", F.lit(0.0))
-    for _ in range(rounds - 1):
+    for _ in range(passes - 1):
         state_effects = (
             fitted.withColumn("seller_effect", seller_effect)
             .groupBy("customer_state")

@@ -1,5 +1,7 @@
 """Merging an export of new and edited rows into stored raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from martlet.ingest.records import accepted_rows, parse_records, rejected_record
 from martlet.operators.frames import union_all
 from martlet.operators.merge import latest_per_key, upsert
 from martlet.schemas import PRODUCTS, raw_name
-from martlet.sources.raw import RawData
-from martlet.sources.scratch import cached
+from martlet.session import run_together
+from martlet.sources.raw import Inputs
+from martlet.sources.scratch import cached, materialize
 from martlet.sources.warehouse import Warehouse
 
 MERGE_LEDGER = "merge_ledger"
@@ -28,7 +31,7 @@ MERGE_KEYS = {
 
 
 def merge_export(
-    records: DataFrame, stored: RawData, warehouse: Warehouse, run_id: str | None = None
+    records: DataFrame, stored: Inputs, warehouse: Warehouse, run_id: str | None = None
 ) -> None:
     """Upsert an export into the tables of `stored`, and store the outcome in `warehouse`.
 
@@ -37,7 +40,8 @@ def merge_export(
     """
     with cached(parse_records(records, MERGE_KEYS, required=MERGE_KEYS)) as parsed:
         before = {source: stored.read(raw_name(source)) for source in MERGE_KEYS}
-        winners = {source: _last_records(parsed, source) for source in MERGE_KEYS}
+        picks = [partial(_last_records, parsed, source) for source in MERGE_KEYS]
+        winners = dict(zip(MERGE_KEYS, run_together(warehouse.spark, picks), strict=True))
         merged = {
             raw_name(source): upsert(before[source], winners[source], key)
             for source, key in MERGE_KEYS.items()
@@ -79,8 +83,9 @@ def merge_products(records: DataFrame, products: DataFrame, warehouse: Warehouse
 
 
 def _last_records(parsed: DataFrame, source: str) -> DataFrame:
+    """Each key's last record. Their written size tells Spark whether it may broadcast the keys."""
     rows = accepted_rows(parsed, source, "record_id")
-    return latest_per_key(rows, MERGE_KEYS[source], ["record_id"]).drop("record_id")
+    return materialize(latest_per_key(rows, MERGE_KEYS[source], ["record_id"]).drop("record_id"))
 
 
 def _merge_ledger(

@@ -17,7 +17,11 @@ BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong field count"
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a text is.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
+RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+NEXT_FIELD = rf'\G"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
+
 WRITTEN_FORMS = {
     INTEGER: r"-?\d+",
     MONEY: r"-?\d+(\.\d\d?)?",
@@ -53,7 +57,7 @@ def parse_records(
 def accepted_rows(parsed: DataFrame, source: str, *extra_columns: str) -> DataFrame:
     """A source's accepted records as named, typed columns. An empty field is null."""
     columns = [
-        _field(position).cast(field.dataType.simpleString()).alias(field.name)
+        _typed(_field(position), field.dataType).alias(field.name)
         for position, field in enumerate(SOURCES[source])
     ]
     return parsed.where((F.col("source_name") == source) & F.col("accepted")).select(
@@ -79,22 +83,22 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
 
 
 def _split(text: Column) -> Column:
-    """The fields of a record without their quoting, or null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
-    return F.when(~text.rlike(r'["\r\n]'), F.split(text, ",")).when(
-        text.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(quoted_fields, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The fields of a record without their enclosing quotes, or null if the quoting is broken."""
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    unquoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(NEXT_FIELD), 1)
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(RECORD), unquoted)
 
 
 def _field(position: int) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
+def _typed(text: Column, kind: DataType) -> Column:
+    if kind == TEXT:
+        return F.replace(text, F.lit('""'), F.lit('"'))
+    return text.cast(kind.simpleString())
+
+
 def _fault(schema: StructType, required: Sequence[str]) -> Column:
     """The first reason why a record cannot be a row of `schema`; null if it can."""
     fault = F.when(F.col("fields").isNull(), BROKEN_QUOTING)

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from martlet.marts import dimensions, facts
-from martlet.sources.raw import RawData
+from martlet.sources.raw import Inputs
 
 type TableReader = Callable[[str], DataFrame]
 
@@ -42,7 +42,7 @@ MARTS = {
 }
 
 
-def lazy_marts(raw: RawData) -> TableReader:
+def lazy_marts(raw: Inputs) -> TableReader:
     """A reader of marts and inputs by name that stores nothing: each mart is a plan over `raw`."""
 
     @cache
@@ -50,3 +50,21 @@ def lazy_marts(raw: RawData) -> TableReader:
         return MARTS[name].plan(read) if name in MARTS else raw.read(name)
 
     return read
+
+
+def narrow_marts(raw: Inputs) -> TableReader:
+    """Like `lazy_marts`, for queries that use few of the marts' columns.
+
+    Spark drops a left join whose columns go unused only if it can see that the other side has one
+    row per key. So here the child facts get their orders in a form that shows it.
+    """
+    whole = lazy_marts(raw)
+
+    @cache
+    def read(name: str) -> DataFrame:
+        match MARTS.get(name):
+            case Mart(build, (children, "raw_orders")):
+                return build(whole(children), whole("raw_orders").dropDuplicates(["order_id"]))
+        return whole(name)
+
+    return read

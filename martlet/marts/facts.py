@@ -1,6 +1,8 @@
-"""The four fact tables. Each keeps every row of its source; finding faults is left to the checks."""
+"""The four fact tables. Each keeps every row of its source; faults are left to the checks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import (
@@ -13,19 +15,23 @@ from martlet.functions.commerce import (
 )
 from martlet.functions.measures import zero_fill
 from martlet.functions.time import elapsed_days, elapsed_hours
+from martlet.operators.skew import split_hot_keys
+from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, PURCHASE
+
+ORDER_HEADER = ("customer_id", "order_status", PURCHASE)
 
-ORDER_HEADER = ("customer_id", "order_status", "order_purchase_ts")
+# Up to about this many lines, an order's distinct ids are held as one set.
+LARGE_ORDER_LINES = 20_000
 
 
 def with_timing(orders: DataFrame) -> DataFrame:
     """Add each order's three durations and its on-time flag."""
-    delivery, estimate = "order_delivered_customer_ts", "order_estimated_delivery_ts"
     return orders.withColumns(
         {
-            "hours_to_approval": elapsed_hours("order_purchase_ts", "order_approved_ts"),
-            "days_to_delivery": elapsed_days("order_purchase_ts", delivery),
-            "days_late_vs_estimate": elapsed_days(estimate, delivery),
-            "delivered_on_time": on_time_flag(delivery, estimate),
+            "hours_to_approval": elapsed_hours(PURCHASE, APPROVAL),
+            "days_to_delivery": elapsed_days(PURCHASE, DELIVERY),
+            "days_late_vs_estimate": elapsed_days(ESTIMATE, DELIVERY),
+            "delivered_on_time": on_time_flag(DELIVERY, ESTIMATE),
         }
     )
 
@@ -34,14 +40,28 @@ def with_item_total(items: DataFrame) -> DataFrame:
     return items.withColumn("item_total", item_total("price", "freight_value"))
 
 
-def order_item_totals(items: DataFrame) -> DataFrame:
-    """Per order: its lines, distinct products and sellers, and the sums of price and freight."""
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("distinct_product_count"),
-        F.count_distinct("seller_id").alias("distinct_seller_count"),
-        F.sum("price").alias("items_subtotal"),
-        F.sum("freight_value").alias("freight_total"),
+def order_item_totals(items: DataFrame, large_order: int = LARGE_ORDER_LINES) -> DataFrame:
+    """Per order: its lines, distinct products and sellers, and the sums of price and freight.
+
+    Two `count_distinct` shuffle every line three times over, and then once more. Sets do the same
+    in one small shuffle, so only orders too large for a set take the costly way.
+    """
+
+    def totals(lines: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        return lines.groupBy("order_id").agg(
+            F.count("*").alias("item_count"),
+            distinct("product_id").cast("long").alias("distinct_product_count"),
+            distinct("seller_id").cast("long").alias("distinct_seller_count"),
+            F.sum("price").alias("items_subtotal"),
+            F.sum("freight_value").alias("freight_total"),
+        )
+
+    return split_hot_keys(
+        items,
+        ["order_id"],
+        ordinary=lambda lines: totals(lines, lambda ids: F.size(F.collect_set(ids))),
+        hot=lambda lines: totals(lines, F.count_distinct),
+        max_rows=large_order,
     )
 
 
@@ -132,21 +152,32 @@ def fct_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def with_review_labels(reviews: DataFrame) -> DataFrame:
+    """Add the columns of `fct_reviews` that need no order."""
+    return reviews.withColumns(
+        {
+            "review_key": surrogate_key("review_id", "order_id"),
+            "review_sentiment": review_sentiment("review_score"),
+            "has_comment_title": has_text("review_comment_title"),
+            "hours_to_response": elapsed_hours("review_creation_ts", "review_answer_ts"),
+        }
+    )
+
+
 def fct_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per review and order, with its sentiment and how it is timed against the delivery."""
-    delivery = "order_delivered_customer_ts"
-    return join_order_header(reviews, orders, "customer_id", "order_status", delivery).select(
-        surrogate_key("review_id", "order_id").alias("review_key"),
+    header = ("customer_id", "order_status")
+    return with_review_labels(join_order_header(reviews, orders, *header, DELIVERY)).select(
+        "review_key",
         "review_id",
         "order_id",
-        "customer_id",
-        "order_status",
+        *header,
         "review_score",
-        review_sentiment("review_score").alias("review_sentiment"),
+        "review_sentiment",
         "review_comment_title",
-        has_text("review_comment_title").alias("has_comment_title"),
+        "has_comment_title",
         "review_creation_ts",
         "review_answer_ts",
-        elapsed_hours("review_creation_ts", "review_answer_ts").alias("hours_to_response"),
-        elapsed_days(delivery, "review_creation_ts").alias("days_after_delivery"),
+        "hours_to_response",
+        elapsed_days(DELIVERY, "review_creation_ts").alias("days_after_delivery"),
     )

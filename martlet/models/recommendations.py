@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.marts.selections import PERSON
-from martlet.operators.frames import as_lookup
 from martlet.operators.ranking import POSITION, top_k_per_group
 from martlet.operators.running import row_number, running
+from martlet.operators.skew import HOT_KEY_ROWS, as_lookup, salted_join
 from martlet.sources.scratch import materialize
 
 # A rare product's shelf is scored as if this many more people had bought that product alone.
@@ -37,9 +37,9 @@ def recommend_products(purchases: DataFrame, items: DataFrame, count: int = 10)
     rated = bought.join(buyers, "product_id")
     people = materialize(rated.groupBy(PERSON).agg(_anchor(), (F.count("*") + count).alias("depth")))
 
+    shelves = _shelves(rated, buyers, people.agg(F.max("depth")).scalar())
     offers = (
-        _requested_pages(people)
-        .join(_shelves(rated, buyers, people.agg(F.max("depth")).scalar()), [*SHELF, "page"])
+        salted_join(_requested_pages(people), shelves, [*SHELF, "page"], HOT_KEY_ROWS // PAGE_SIZE)
         .where(F.col("place") <= F.col("depth"))
         .select(PERSON, "product_id", "score")
     )

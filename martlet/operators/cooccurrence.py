@@ -1,46 +1,67 @@
 """Exact counts of the item pairs that share several baskets, however large a basket is.
 
-Listing every pair of a basket is quadratic, and in a huge basket nearly all of them occur nowhere
-else. So an item is paired with its whole basket only if the basket is small, or smaller than the
-item's own number of baskets. A rarer item is followed into its other baskets instead, and paired
-only with the items it meets there again, which makes each such pair a result. This is the rule of
-Chiba and Nishizeki (1985) for finding four-cycles: always walk the shorter of two lists.
+Listing every pair of a basket is quadratic, so it is done only for small baskets. In a large one
+nearly all pairs occur nowhere else. There an item is followed into its other baskets instead, and
+paired only with the items that it meets again, which makes each such pair a result. The exception
+is an item with more baskets than this basket has items. This is the rule of Chiba and Nishizeki
+(1985) for finding four-cycles: always walk the shorter of two lists.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.operators.frames import as_lookup
+from martlet.operators.skew import as_lookup, split_hot_keys
 from martlet.sources.scratch import materialize
 
-SMALL_BASKET = 128
+SMALL_BASKET = 256
+PAIR = ("item_a", "item_b")
 
 
 def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """From distinct rows of `basket` and `item`: the pairs found in at least two baskets.
+    """From rows of `basket` and `item`, which may repeat: the pairs found in at least two baskets.
 
     Returns `item_a`, the smaller of the two, `item_b` and their number of `baskets`.
     `small_basket` decides only how a pair is found, never whether.
     """
-    is_rare = F.col("size") > F.greatest("support", F.lit(small_basket))
+    meetings = split_hot_keys(
+        members,
+        ["basket"],
+        ordinary=_pairs_in_small_baskets,
+        hot=partial(_pairs_in_large_baskets, members=members, tile=small_basket),
+        max_rows=small_basket,
+    )
+    return meetings.groupBy(*PAIR).agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
+
+
+def _pairs_in_small_baskets(small: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    return (
+        small.groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("index", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"))
+    )
+
+
+def _pairs_in_large_baskets(large: DataFrame, members: DataFrame, tile: int) -> DataFrame:
+    """One row per large basket and pair, leaving out only pairs that no other basket holds."""
+    large = materialize(large.distinct())
+    elsewhere = materialize(members.join(large, "item", "left_semi").distinct())
     entries = materialize(
-        members.join(_at_least_two(members, "item", "support"), "item")
-        .join(_at_least_two(members, "basket", "size"), "basket")
-        .select("basket", "item", "size", is_rare.alias("rare"))
+        large.join(_at_least_two(elsewhere, "item", "support"), "item")
+        .join(_at_least_two(large, "basket", "size"), "basket")
+        .select("basket", "item", "size", (F.col("support") < F.col("size")).alias("rare"))
     )
     rare, common = entries.where("rare"), entries.where(~F.col("rare"))
+    overlaps = materialize(_overlaps(rare, elsewhere))
 
-    # Two common items would find each other twice, so the smaller one does it.
-    once = (F.col("one.item") < F.col("other.item")) | F.col("other.rare")
-    meetings = _meet(common, entries, ["basket"], once, small_basket)
-    if not rare.isEmpty():
-        overlaps = materialize(_overlaps(rare, entries))
-        in_order = F.col("one.item") < F.col("other.item")
-        met_again = _meet(overlaps, overlaps, ["basket", "witness"], in_order, small_basket)
-        meetings = meetings.unionByName(met_again.distinct())
-
-    counts = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") > 1)
+    # Two items of one kind would find each other twice, so the smaller one does it.
+    in_order = F.col("one.item") < F.col("other.item")
+    met_directly = _meet(common, entries, ["basket"], in_order | F.col("other.rare"), tile)
+    met_again = _meet(overlaps, overlaps, ["basket", "witness"], in_order, tile)
+    return met_directly.unionByName(met_again.distinct()).select(*PAIR)
 
 
 def _at_least_two(members: DataFrame, key: str, name: str) -> DataFrame:
@@ -48,7 +69,7 @@ def _at_least_two(members: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _meet(one: DataFrame, other: DataFrame, group: list[str], keep: Column, tile: int) -> DataFrame:
-    """Pair rows of the same group. A group is cut into tiles, so that many tasks share a large one."""
+    """Pair rows of the same group. A group is cut into tiles, so many tasks share a large one."""
     tiles = F.ceil(F.col("size") / tile)
     one = one.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("one")
     other = other.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).alias("other")
@@ -63,13 +84,13 @@ def _meet(one: DataFrame, other: DataFrame, group: list[str], keep: Column, tile
     )
 
 
-def _overlaps(rare: DataFrame, entries: DataFrame) -> DataFrame:
+def _overlaps(rare: DataFrame, elsewhere: DataFrame) -> DataFrame:
     """The rare items of each basket, grouped by a `witness`: another basket that holds them too.
 
     Near copies of a basket would yield the same pairs over and over. Where its overlaps hold more
     pairs than their union does, they are merged into that union.
     """
-    witnesses = entries.select("item", F.col("basket").alias("witness"))
+    witnesses = elsewhere.withColumnRenamed("basket", "witness")
     shared = rare.join(witnesses, "item").where(F.col("basket") != F.col("witness"))
     shared = materialize(shared.select("basket", "witness", "item"))
 
@@ -77,7 +98,7 @@ def _overlaps(rare: DataFrame, entries: DataFrame) -> DataFrame:
     separate = sizes.groupBy("basket").agg(F.sum(F.pow("size", 2)).alias("separate_cost"))
     unions = shared.groupBy("basket").agg(F.count_distinct("item").alias("size"))
     merged = unions.join(separate, "basket").where(F.pow("size", 2) < F.col("separate_cost"))
-    merged = as_lookup(merged.select("basket", "size"))
+    merged = materialize(merged.select("basket", "size"))
 
     apart = shared.join(merged, "basket", "left_anti").join(as_lookup(sizes), ["basket", "witness"])
     together = shared.withColumn("witness", F.col("basket")).join(merged, "basket").distinct()

@@ -19,13 +19,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def as_lookup(totals: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate to be joined to detail rows in which a key may be hot.
-
-    Spark would feed the aggregate into the join without a shuffle, and it cannot split a skewed
-    join of that shape. With a shuffle in between it measures the aggregate, broadcasts it if it is
-    small, and otherwise splits the hot partitions of the detail rows.
-    """
-    return totals.hint("rebalance")

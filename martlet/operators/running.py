@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
 from martlet.functions.measures import zero_fill
+from martlet.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from martlet.sources.scratch import materialize
 
-MAX_GROUP_ROWS = 250_000
 BLOCK = "running_block"
 
 
@@ -82,22 +82,20 @@ def running(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     measures: Measures,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add a column for each of `measures`, taken along every group of `keys` in ascending `order`.
 
-    Keys must not be null; without any, all rows are one group. `max_group_rows` decides only how a
-    group is processed. `rows` is read more than once, so materialize it if it is costly.
+    Keys must not be null; without any, all rows are one group. A group is hot above `max_rows`.
+    `rows` is read more than once, so materialize it first if it is costly.
     """
-    hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
-    if hot.isEmpty():
-        return _in_one_window(rows, keys, order, measures)
-    if not keys:
-        return _in_blocks(rows, keys, order, measures)
-    hot = materialize(hot)
-    ordinary = _in_one_window(rows.join(hot, list(keys), "left_anti"), keys, order, measures)
-    split = _in_blocks(rows.join(hot, list(keys), "left_semi"), keys, order, measures)
-    return ordinary.unionByName(split)
+    return split_hot_keys(
+        rows,
+        keys,
+        ordinary=lambda groups: _in_one_window(groups, keys, order, measures),
+        hot=lambda groups: _in_blocks(groups, keys, order, measures),
+        max_rows=max_rows,
+    )
 
 
 def _in_one_window(

@@ -1,7 +1,6 @@
 """Building the star schema into a warehouse, with checks that either report or act as gates."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,11 @@ from martlet.ingest.load import staging_view
 from martlet.marts.catalog import MARTS
 from martlet.operators.frames import literal_rows, union_all
 from martlet.quality import checks
-from martlet.quality.checks import CheckResult
+from martlet.quality.checks import CheckResult, Outcome
 from martlet.quality.rules import RULES, Rule
 from martlet.schemas import SOURCES, raw_name
 from martlet.session import run_together
-from martlet.sources.raw import RawData
+from martlet.sources.raw import Inputs
 from martlet.sources.warehouse import Warehouse
 
 LOOKUP = "category_map"
@@ -36,30 +35,8 @@ CONTROL_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class BuildOutcome:
-    """The checks that a build ran, and the marts that it left as they were because of them."""
-
-    results: Sequence[CheckResult]
-    skipped: Collection[str] = ()
-
-    @property
-    def failed(self) -> bool:
-        return not all(result.passed for result in self.results)
-
-    def by_table(self, spark: SparkSession) -> DataFrame:
-        """Each table's status, 'passed', 'failed' or 'skipped', with its numbers of checks."""
-        rows = []
-        for name in TABLES:
-            passes = [result.passed for result in self.results if result.table_name == name]
-            status = "skipped" if name in self.skipped else "passed" if all(passes) else "failed"
-            rows.append((name, status, len(passes), passes.count(False)))
-        schema = "table_name string, status string, checks_run int, checks_failed int"
-        return literal_rows(spark, rows, schema)
-
-
 def build_marts(
-    raw: RawData, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
+    raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
 ) -> None:
     """Rebuild the named marts. A mart that they need, but that is not named, is read as stored."""
     if unknown := set(names) - set(MARTS):
@@ -71,16 +48,16 @@ def build_marts(
 
 
 def build_star_schema(
-    raw: RawData, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
-) -> BuildOutcome:
+    raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
+) -> Outcome:
     """Rebuild marts, then run every check whose tables are stored. Failures are only recorded."""
     build_marts(raw, warehouse, names, run_id)
     stored = {name for name in TABLES if warehouse.table(name).exists()}
     rules = [rule for rule in RULES if rule.tables <= stored]
-    return BuildOutcome(checks.run_checks(warehouse.read, warehouse, rules, run_id))
+    return checks.run_checks(warehouse.read, warehouse, rules, run_id)
 
 
-def strict_build(raw: RawData, warehouse: Warehouse, run_id: str | None = None) -> BuildOutcome:
+def strict_build(raw: Inputs, warehouse: Warehouse, run_id: str | None = None) -> Outcome:
     """Rebuild the marts, except those that would rest on a table that failed a check.
 
     A skipped mart keeps its stored rows, and the checks that need it are not run.
@@ -98,11 +75,23 @@ def strict_build(raw: RawData, warehouse: Warehouse, run_id: str | None = None)
     skipped = {name for name, parents in PARENTS.items() if parents & failed}
     cleared = set(PARENTS) - skipped
     _write_tables(raw, warehouse, cleared, run_id)
-    results += check([rule for rule in RULES if rule.tables & cleared and not rule.tables & skipped])
+    unlocked = [rule for rule in RULES if rule.tables & cleared and not rule.tables & skipped]
+    results += check(unlocked)
 
     report = literal_rows(warehouse.spark, results, checks.RESULT_SCHEMA)
     warehouse.table(checks.CHECK_RESULTS).replace(report.hint("rebalance"))
-    return BuildOutcome(results, skipped)
+    return Outcome(results, skipped)
+
+
+def table_statuses(spark: SparkSession, outcome: Outcome) -> DataFrame:
+    """Each table's status, 'passed', 'failed' or 'skipped', with its numbers of checks."""
+    rows = []
+    for name in TABLES:
+        passes = [result.passed for result in outcome.results if result.table_name == name]
+        status = "skipped" if name in outcome.skipped else "passed" if all(passes) else "failed"
+        rows.append((name, status, len(passes), passes.count(False)))
+    schema = "table_name string, status string, checks_run int, checks_failed int"
+    return literal_rows(spark, rows, schema)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -118,7 +107,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _stage_sources(raw: RawData, marts: Collection[str]) -> None:
+def _stage_sources(raw: Inputs, marts: Collection[str]) -> None:
     """Verify the inputs of some marts before anything is written, and expose them as views."""
     inputs = {table for name in marts for table in MARTS[name].inputs} - set(MARTS)
     raw.verify(sorted(inputs))
@@ -128,7 +117,7 @@ def _stage_sources(raw: RawData, marts: Collection[str]) -> None:
 
 
 def _write_tables(
-    raw: RawData, warehouse: Warehouse, names: Collection[str], run_id: str | None
+    raw: Inputs, warehouse: Warehouse, names: Collection[str], run_id: str | None
 ) -> None:
     def read(name: str) -> DataFrame:
         return warehouse.read(name) if name in TABLES else raw.read(name)

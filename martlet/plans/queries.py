@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.ingest.merge import merge_summary
-from martlet.marts.catalog import lazy_marts
+from martlet.marts.catalog import lazy_marts, narrow_marts
 from martlet.plans import build, dashboards, refresh, serving
 from martlet.plans.serving import MartSource
 from martlet.sources.database import Database
@@ -40,7 +40,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts with their checks as gates, and return each table's status."""
     outcome = build.strict_build(RawData(spark, data_dir), Warehouse.fresh(spark, "marts"))
-    return outcome.by_table(spark)
+    return build.table_statuses(spark, outcome)
 
 
 def apply_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def sql_over_marts(
     spark: SparkSession, data_dir: str, sql: str = SENTIMENT_BY_CATEGORY_GROUP
 ) -> DataFrame:
     """Answer SQL over the marts; by default, orders per category group and review sentiment."""
-    return serving.sql_query(spark, lazy_marts(RawData(spark, data_dir)), sql)
+    return serving.sql_query(spark, narrow_marts(RawData(spark, data_dir)), sql)
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

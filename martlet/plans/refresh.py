@@ -8,9 +8,10 @@ from martlet.functions.time import month_start
 from martlet.ingest.load import load_csv_files
 from martlet.ingest.merge import merge_export
 from martlet.marts.catalog import TableReader
-from martlet.plans.build import LOOKUP, BuildOutcome, build_marts, build_star_schema
+from martlet.plans.build import LOOKUP, build_marts, build_star_schema
 from martlet.plans.dashboards import refresh_delivery, refresh_executive
 from martlet.plans.serving import MartSource, export_snapshots
+from martlet.quality.checks import Outcome
 from martlet.session import run_together
 from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ class Project:
 
 def full_refresh(
     spark: SparkSession, csv_folder: str, output_folder: str, run_id: str | None = None
-) -> BuildOutcome:
+) -> Outcome:
     """CSV files to raw tables, marts, checks, snapshots and both dashboards.
 
     Failed checks are stored and returned but stop nothing.

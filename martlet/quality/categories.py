@@ -9,8 +9,8 @@ from martlet.functions.commerce import UNKNOWN, category_key, default_label
 from martlet.functions.measures import money_total, ratio, share_of_total, zero_fill
 from martlet.marts.dimensions import dim_products
 from martlet.marts.facts import with_item_total
-from martlet.operators.frames import as_lookup
 from martlet.operators.ranking import POSITION, top_k_per_group
+from martlet.operators.skew import as_lookup
 
 RAW = "product_category_raw"
 MIN_SPELLING_SIMILARITY = 0.45

@@ -1,22 +1,25 @@
 """Counting the failures of many checks at once, and storing the outcome."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import zero_fill
 from martlet.marts.catalog import TableReader
 from martlet.operators.frames import literal_rows, union_all
-from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Rule, Unique
+from martlet.quality.rules import RULES, Rule
 from martlet.sources.warehouse import Warehouse
 
 CHECK_RESULTS = "check_results"
-RESULT_SCHEMA = (
-    "table_name string, column_name string, check_name string, failures bigint, passed boolean"
-)
+CHECK_COLUMNS = "table_name string, column_name string, check_name string"
+RESULT_SCHEMA = f"{CHECK_COLUMNS}, failures bigint, passed boolean"
+
+log = logging.getLogger(__name__)
 
 
 class CheckResult(NamedTuple):
@@ -27,75 +30,108 @@ class CheckResult(NamedTuple):
     passed: bool
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The checks that a job ran, and the tables that it left as they were because of them."""
+
+    results: Sequence[CheckResult]
+    skipped: Collection[str] = ()
+
+    @property
+    def failures(self) -> list[CheckResult]:
+        return [result for result in self.results if not result.passed]
+
+    @property
+    def failed(self) -> bool:
+        return bool(self.failures)
+
+
+def run_checks(
+    read: TableReader,
+    warehouse: Warehouse,
+    rules: Sequence[Rule] = RULES,
+    run_id: str | None = None,
+) -> Outcome:
+    """Run the checks, store their results as `check_results`, and tell whether any failed."""
+    report = quality_report(warehouse.spark, read, rules)
+    outcome = Outcome(as_results(warehouse.store(CHECK_RESULTS, report, run_id)))
+    log.info("%d of %d checks failed", len(outcome.failures), len(outcome.results))
+    return outcome
+
+
+def as_results(report: DataFrame) -> list[CheckResult]:
+    return [CheckResult(*row) for row in report.collect()]
+
+
 def quality_report(
     spark: SparkSession, read: TableReader, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """One row per rule with its number of failures. No failure keeps another rule from running.
 
     Every kind of check comes down to counting values. So each table is scanned once for all its
-    rules, and all rules share one shuffle, in which a hot value is a single row per task.
+    rules, and all rules share one shuffle, in which a hot value is a single row per task. A key and
+    the references to it form one family and are counted side by side, which spares their joins.
     """
     if not rules:
         return literal_rows(spark, [], RESULT_SCHEMA)
-    rows, in_parent = F.col("rows"), F.col("in_parent")
-    failures_by_kind = {
-        NotNull: F.sum(rows),
-        Unique: F.count_if(rows > 1),
-        Relationship: F.sum(F.when(~in_parent, rows)),
-        AcceptedValues: F.count("*"),
+    places = _places(rules)
+    slots = sorted({slot for _, slot in places.values()})
+    measures = {
+        f"{rule.check_name} {slot}": rule.failures(F.col(f"rows_{slot}"), F.col("rows_0"))
+        for rule, (_, slot) in places.items()
     }
     counted = (
-        _suspect_values(read, rules)
-        .groupBy("rule", "value")
-        .agg(F.count_if(~in_parent).alias("rows"), F.bool_or(in_parent).alias("in_parent"))
-        .groupBy("rule")
-        .agg(*(count.alias(kind.check_name) for kind, count in failures_by_kind.items()))
-    )
-    declared = literal_rows(
-        spark,
-        [(number, rule.table, rule.column, rule.check_name) for number, rule in enumerate(rules)],
-        "rule int, table_name string, column_name string, check_name string",
+        _suspect_values(read, places)
+        .groupBy("family", "value")
+        .agg(*(F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in slots))
+        .groupBy("family")
+        .agg(*(failures.alias(name) for name, failures in measures.items()))
+        .unpivot("family", list(measures), "measure", "failures")
     )
-    names = [kind.check_name for kind in failures_by_kind]
-    own_count = F.coalesce(*(F.when(F.col("check_name") == name, F.col(name)) for name in names))
+    declared = [
+        (rule.table, rule.column, rule.check_name, family, f"{rule.check_name} {slot}")
+        for rule, (family, slot) in places.items()
+        if rule in rules
+    ]
     return (
-        declared.join(counted, "rule", "left")
-        .withColumn("failures", zero_fill(own_count))
-        .withColumn("passed", F.col("failures") == 0)
+        literal_rows(spark, declared, f"{CHECK_COLUMNS}, family int, measure string")
+        .join(counted, ["family", "measure"], "left")
+        .withColumns({"failures": zero_fill("failures"), "passed": zero_fill("failures") == 0})
         .select(*CheckResult._fields)
     )
 
 
-def run_checks(
-    read: TableReader,
-    warehouse: Warehouse,
-    rules: Sequence[Rule] = RULES,
-    run_id: str | None = None,
-) -> list[CheckResult]:
-    """Run the checks, store their results as `check_results`, and return one result per rule."""
-    report = quality_report(warehouse.spark, read, rules)
-    return as_results(warehouse.store(CHECK_RESULTS, report, run_id))
-
-
-def as_results(report: DataFrame) -> list[CheckResult]:
-    return [CheckResult(*row) for row in report.collect()]
-
-
-def _suspect_values(read: TableReader, rules: Sequence[Rule]) -> DataFrame:
-    """The values that each rule must look at, from its own table and from a parent table."""
-    probes = defaultdict(list)
-    for number, rule in enumerate(rules):
-        probes[rule.table].append(_probe(number, rule, in_parent=False))
-        if isinstance(rule, Relationship):
-            probes[rule.parent].append(_probe(number, rule, in_parent=True))
-    values = union_all(read(table).select(F.inline(F.array(*own))) for table, own in probes.items())
-    return values.where("suspect")
+def _places(rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
+    """The family of each rule, and its slot there. Slot 0 is the rule that the others rest on."""
+    families = {rule.basis: [rule.basis] for rule in rules}
+    for rule in rules:
+        if rule not in families[rule.basis]:
+            families[rule.basis].append(rule)
+    return {
+        rule: (family, slot)
+        for family, members in enumerate(families.values())
+        for slot, rule in enumerate(members)
+    }
 
 
-def _probe(number: int, rule: Rule, in_parent: bool) -> Column:
-    return F.struct(
-        F.lit(number).alias("rule"),
-        F.col(rule.column).cast("string").alias("value"),
-        F.lit(in_parent).alias("in_parent"),
-        rule.suspects().alias("suspect"),
-    )
+def _suspect_values(read: TableReader, places: dict[Rule, tuple[int, int]]) -> DataFrame:
+    """One row per rule and suspect row, with the `value` as text and the rule's place."""
+
+    def scan(table: str, rules: list[Rule]) -> DataFrame:
+        families, slots = zip(*(places[rule] for rule in rules), strict=True)
+        values = F.array(*(rule.suspect_value() for rule in rules))
+        return (
+            read(table)
+            .select(F.posexplode(values).alias("rule", "value"))
+            .where(F.col("value").isNotNull())
+            .select(
+                F.get(F.lit(list(families)), "rule").alias("family"),
+                F.get(F.lit(list(slots)), "rule").alias("slot"),
+                "value",
+            )
+        )
+
+    by_table = defaultdict(list)
+    for rule in places:
+        by_table[rule.table].append(rule)
+    return union_all(scan(table, rules) for table, rules in by_table.items())

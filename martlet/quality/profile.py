@@ -1,47 +1,53 @@
 """A profile of every column of some tables, to see what a build is about to be given."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.frames import literal_rows, union_all
 
-COLUMN = ["table_name", "column_name"]
-
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty texts and exact distinct values per column, also for an empty table.
 
-    Each table is scanned once, as a list of cells that are counted by value.
+    Every column is read once. All columns of one type are stacked and counted by value together.
     """
-    spark = next(iter(tables.values())).sparkSession
+    columns, cells_by_type = [], defaultdict(list)
+    for table_name, table in tables.items():
+        for kind, names in _names_by_type(table).items():
+            cells = table.select(F.posexplode(F.array(*names)).alias("number", "value"))
+            cells_by_type[kind].append(cells.withColumn("number", F.col("number") + len(columns)))
+            columns += [(table_name, name) for name in names]
+
+    declared = literal_rows(
+        next(iter(tables.values())).sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string",
+    )
+    measured = union_all(_measure(union_all(cells), kind) for kind, cells in cells_by_type.items())
+    return declared.join(measured, "number", "left").drop("number").fillna(0)
+
+
+def _names_by_type(table: DataFrame) -> dict[str, list[str]]:
+    names = defaultdict(list)
+    for name, kind in table.dtypes:
+        names[kind].append(name)
+    return names
+
+
+def _measure(cells: DataFrame, kind: str) -> DataFrame:
     value, count = F.col("value"), F.col("count")
-    measured = (
-        union_all(_cells(name, table) for name, table in tables.items())
-        .groupBy(*COLUMN, "value")
+    is_empty = value == "" if kind == "string" else F.lit(False)
+    return (
+        cells.groupBy("number", "value")
         .count()
-        .groupBy(*COLUMN)
+        .groupBy("number")
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(value.isNull(), count)).alias("null_count"),
-            F.sum(F.when(value == "", count)).alias("empty_count"),
+            F.sum(F.when(is_empty, count)).alias("empty_count"),
             F.count(value).alias("distinct_count"),
         )
     )
-    columns = [(name, column) for name, table in tables.items() for column in table.columns]
-    declared = literal_rows(spark, columns, "table_name string, column_name string")
-    return declared.join(measured, COLUMN, "left").fillna(0)
-
-
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    texts = table.select(*(_as_text(column, kind) for column, kind in table.dtypes))
-    return texts.unpivot([], table.columns, "column_name", "value").withColumn(
-        "table_name", F.lit(name)
-    )
-
-
-def _as_text(column: str, kind: str) -> Column:
-    # Adding zero turns -0.0 into 0.0, which is the same number but would be another text.
-    value = F.col(column) + 0.0 if kind in ("float", "double") else F.col(column)
-    return value.cast("string").alias(column)

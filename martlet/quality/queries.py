@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.marts.catalog import lazy_marts
+from martlet.marts.catalog import narrow_marts
+from martlet.marts.facts import with_review_labels
 from martlet.quality import audits, categories, checks, violations
 from martlet.quality.profile import profile_tables
 from martlet.schemas import RAW_TABLES
@@ -12,28 +13,30 @@ from martlet.sources.warehouse import Warehouse
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outcome of every declared check on the marts and the category lookup."""
-    report = checks.quality_report(spark, lazy_marts(RawData(spark, data_dir)))
-    return Warehouse.fresh(spark, "quality").store(checks.CHECK_RESULTS, report)
+    warehouse = Warehouse.fresh(spark, "quality")
+    checks.run_checks(narrow_marts(RawData(spark, data_dir)), warehouse)
+    return warehouse.read(checks.CHECK_RESULTS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a required value."""
-    return violations.check_not_null(lazy_marts(RawData(spark, data_dir)))
+    return violations.check_not_null(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once."""
-    return violations.check_unique(lazy_marts(RawData(spark, data_dir)))
+    return violations.check_unique(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose order, product, seller or customer does not exist."""
-    return violations.check_relationships(lazy_marts(RawData(spark, data_dir)))
+    return violations.check_relationships(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review scores and sentiments outside their lists."""
-    return violations.check_accepted_values(lazy_marts(RawData(spark, data_dir)))
+    tables = {"fct_reviews": with_review_labels(RawData(spark, data_dir).reviews)}
+    return violations.check_accepted_values(tables.get)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The four kinds of data check, and the checks declared for the marts and the category lookup."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,7 +12,7 @@ from martlet.marts.catalog import MARTS
 
 
 @dataclass(frozen=True)
-class Rule:
+class Rule(ABC):
     """A constraint on one column. Except for `NotNull`, a null value always passes."""
 
     check_name: ClassVar[str]
@@ -23,10 +24,23 @@ class Rule:
         """The tables that must exist for the check to run."""
         return {self.table}
 
+    @property
+    def basis(self) -> "Rule":
+        """The rule whose values this one's are compared with."""
+        return self
+
     def suspects(self) -> Column:
         """The rows that may break the rule, as far as each row alone can tell."""
         return F.col(self.column).isNotNull()
 
+    def suspect_value(self) -> Column:
+        """A suspect row's value as text; null for any other row."""
+        return F.when(self.suspects(), F.col(self.column).cast("string"))
+
+    @abstractmethod
+    def failures(self, rows: Column, basis_rows: Column) -> Column:
+        """Aggregate over suspect values, given their `rows` here and in the `basis`."""
+
 
 @dataclass(frozen=True)
 class NotNull(Rule):
@@ -37,6 +51,12 @@ class NotNull(Rule):
     def suspects(self) -> Column:
         return F.col(self.column).isNull()
 
+    def suspect_value(self) -> Column:
+        return F.when(self.suspects(), "null")
+
+    def failures(self, rows: Column, basis_rows: Column) -> Column:
+        return F.sum(rows)
+
 
 @dataclass(frozen=True)
 class Unique(Rule):
@@ -44,6 +64,9 @@ class Unique(Rule):
 
     check_name = "unique"
 
+    def failures(self, rows: Column, basis_rows: Column) -> Column:
+        return F.count_if(rows > 1)
+
 
 @dataclass(frozen=True)
 class Relationship(Rule):
@@ -56,6 +79,13 @@ class Relationship(Rule):
     def tables(self) -> set[str]:
         return {self.table, self.parent}
 
+    @property
+    def basis(self) -> Rule:
+        return Unique(self.parent, self.column)
+
+    def failures(self, rows: Column, basis_rows: Column) -> Column:
+        return F.sum(F.when(basis_rows == 0, rows))
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Rule):
@@ -67,6 +97,9 @@ class AcceptedValues(Rule):
     def suspects(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
+    def failures(self, rows: Column, basis_rows: Column) -> Column:
+        return F.count("*")
+
 
 def _not_null(table: str, *columns: str) -> list[Rule]:
     return [NotNull(table, column) for column in columns]

@@ -1,5 +1,7 @@
 """Small files on any file system that the session can reach, through Hadoop's client."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -53,8 +55,23 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
 
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under `parent` that is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    path, file_system, location = _make_folder(spark, parent)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder under `parent` that is removed at the end of the block."""
+    path, file_system, location = _make_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def _make_folder(spark: SparkSession, parent: str) -> tuple[str, JavaObject, JavaObject]:
+    path = f"{parent}/martlet-scratch-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path, file_system, location

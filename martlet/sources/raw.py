@@ -1,10 +1,12 @@
-"""The input tables in a folder, always read with their declared schemas."""
+"""The input tables, in a folder or in a catalog, always read with their declared schemas."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martlet.schemas import INPUT_TABLES
 from martlet.session import run_together
@@ -16,16 +18,26 @@ class SourceSchemaError(ValueError):
     """A source lacks a declared column, or holds it with another type."""
 
 
+def stage_table(rows: DataFrame, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    """Give a table the declared column names, types and order.
+
+    Under Spark's default ANSI mode, a value that does not fit its type fails the job.
+    """
+    renamed = rows.withColumnsRenamed(dict(renames))
+    if missing := [name for name in schema.names if name not in renamed.columns]:
+        raise SourceSchemaError(f"Columns {missing} are missing from {renamed.columns}")
+    return renamed.select(*(renamed[column.name].cast(column.dataType) for column in schema))
+
+
 def _input(name: str) -> property:
-    return property(lambda raw: raw.read(name), doc=f"The table `{name}`.")
+    return property(lambda inputs: inputs.read(name), doc=f"The table `{name}`.")
 
 
 @dataclass(frozen=True)
-class RawData:
-    """A folder that holds each input as `<name>.parquet`, or as a table stored by a load job."""
+class Inputs(ABC):
+    """The input tables by name, wherever they are kept."""
 
     spark: SparkSession
-    folder: str
 
     orders = _input("raw_orders")
     customers = _input("raw_customers")
@@ -39,6 +51,21 @@ class RawData:
     order_changes = _input("order_changes")
     csv_records = _input("csv_records")
 
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared columns. A missing one raises `MissingTableError`."""
+
+    @abstractmethod
+    def verify(self, names: Iterable[str]) -> None:
+        """Raise unless the tables exist and hold their declared columns. No rows are read."""
+
+
+@dataclass(frozen=True)
+class RawData(Inputs):
+    """A folder that holds each input as `<name>.parquet`, or as a table stored by a load job."""
+
+    folder: str
+
     def read(self, name: str) -> DataFrame:
         schema = INPUT_TABLES[name]
         if files.exists(self.spark, self._parquet_path(name)):
@@ -47,15 +74,14 @@ class RawData:
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The files of `<name>.parquet` as they arrive. `options` go to Spark's file source."""
+        if not files.exists(self.spark, self._parquet_path(name)):
+            raise MissingTableError(f"Source {name} is not at {self._parquet_path(name)}")
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).options(**options)
         # As a pattern the path may be one file or a folder; as plain text it must be a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def verify(self, names: Iterable[str]) -> None:
-        """Raise unless the tables hold their declared columns. Only file footers are read.
-
-        Without this check Spark would silently read a missing column as nulls.
-        """
+        """Only file footers are read. Without this check a missing column would read as nulls."""
         findings = run_together(self.spark, [partial(self._mismatches, name) for name in names])
         if problems := [problem for found in findings for problem in found]:
             raise SourceSchemaError("; ".join(problems))
@@ -65,7 +91,7 @@ class RawData:
             found = dict(self.spark.read.parquet(self._parquet_path(name)).dtypes)
         else:
             found = dict(self._loaded_table(name).dtypes)
-        declared = {field.name: field.dataType.simpleString() for field in INPUT_TABLES[name]}
+        declared = {column.name: column.dataType.simpleString() for column in INPUT_TABLES[name]}
         return [
             f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in declared.items()
@@ -82,3 +108,25 @@ class RawData:
                 f"Source {name} is neither at {self._parquet_path(name)} nor at {table.path}"
             )
         return table.read()
+
+
+@dataclass(frozen=True)
+class CatalogData(Inputs):
+    """Inputs in a namespace of Spark's catalog, such as `raw.orders` for `raw_orders`.
+
+    With a JDBC catalog that is a schema of a relational database. `renames` maps the column names
+    found there to the declared ones, and values are cast to the declared types.
+    """
+
+    namespace: str
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        table = f"{self.namespace}.{name.removeprefix('raw_')}"
+        if not self.spark.catalog.tableExists(table):
+            raise MissingTableError(f"Source {name} is not in the catalog as {table}")
+        return stage_table(self.spark.table(table), INPUT_TABLES[name], self.renames)
+
+    def verify(self, names: Iterable[str]) -> None:
+        for name in names:
+            self.read(name)

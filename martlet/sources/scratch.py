@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from martlet.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-process session may go without one."""
@@ -34,14 +37,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
     Like `checkpoint()`, this cuts the lineage and survives lost executors. Parquet also lets later
-    steps prune columns and gives the planner true sizes to choose joins by.
+    steps prune columns, and gives the planner true sizes to choose joins by. The files last until
+    the application ends, or the enclosing `scratch_scope` does.
     """
     spark = rows.sparkSession
-    folder = files.make_transient_folder(spark, f"{shared_folder(spark)}/martlet")
-    rows.write.mode("append").parquet(folder)
+    parent = _scope_folder.get() or files.make_transient_folder(spark, shared_folder(spark))
+    folder = f"{parent}/{uuid4().hex}"
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block at its end, for jobs that never stop."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several jobs read them; lost blocks are recomputed.

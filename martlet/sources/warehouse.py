@@ -14,7 +14,7 @@ A table has one writer at a time. Nothing is deleted, so readers of an earlier v
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -69,6 +69,15 @@ class Table:
     def read(self) -> DataFrame:
         return self.read_commit(self.latest_commit()).drop(VERSION)
 
+    def read_last_write(self) -> tuple[DataFrame, DataFrame]:
+        """The rows from before the latest append, and those that it added."""
+        commit = self.latest_commit()
+        earlier, added = (
+            self.read_commit(replace(commit, folders=folders)).drop(VERSION)
+            for folders in (commit.folders[:-1], commit.folders[-1:])
+        )
+        return earlier, added
+
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows as of a commit, with a `table_version` column that sorts in order of writing."""
         if commit is NO_COMMIT:

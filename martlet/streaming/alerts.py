@@ -14,16 +14,14 @@ from martlet.functions.commerce import (
 )
 from martlet.functions.time import days, elapsed_days
 from martlet.operators.running import Following
+from martlet.schemas import DELIVERY, ESTIMATE
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
-from martlet.streaming.runner import start_stream, stream_to_table
+from martlet.streaming.runner import start_stream
 
 REVIEW_ALERTS = "review_alerts"
 STALL_WATCH = "stall_watch"
 
-# The reviews of one order are spread over this many keys of the join's state.
-REVIEW_SALTS = 8
-
 
 def start_review_alerts(
     orders: DataFrame,
@@ -34,31 +32,36 @@ def start_review_alerts(
 ) -> StreamingQuery:
     """Append an alert for each negative review written around the time of a late delivery.
 
-    Either side may come first. Both are filtered before the join, so only late orders and negative
-    reviews are held as state. Spark cannot split a hot key in a stream, hence the salt.
+    Either side may come first, by any margin, so late orders and negative reviews must be kept for
+    good. They are kept in a table and matched batch by batch. A stream-stream join would hold them
+    in the executors' state instead, where a hot order cannot be split.
     """
-    delivery = F.col("order_delivered_customer_ts")
-    estimate = F.col("order_estimated_delivery_ts")
-    late_orders = orders.where(has_status(DELIVERED) & (delivery > estimate)).select(
-        "order_id",
-        delivery,
-        elapsed_days(estimate, delivery).alias("days_late"),
-        F.explode(F.lit(list(range(REVIEW_SALTS)))).alias("salt"),
+    waiting, alerts = warehouse.table("review_alert_candidates"), warehouse.table(REVIEW_ALERTS)
+    days_late = elapsed_days(ESTIMATE, DELIVERY)
+    late_orders = orders.where(has_status(DELIVERED) & (days_late > 0)).select(
+        "order_id", DELIVERY, days_late.alias("days_late")
     )
     bad_reviews = reviews.where(review_sentiment("review_score") == NEGATIVE).select(
-        "order_id",
-        "review_id",
-        "review_score",
-        "review_creation_ts",
-        F.pmod(F.hash("review_id", "review_creation_ts"), REVIEW_SALTS).alias("salt"),
-    )
-    alerts = (
-        late_orders.join(bad_reviews, ["order_id", "salt"])
-        .withColumn("days_after_delivery", elapsed_days(delivery, "review_creation_ts"))
-        .where(F.abs("days_after_delivery") <= within_days)
-        .select("order_id", "review_id", "review_score", "days_late", "days_after_delivery")
+        "order_id", "review_id", "review_score", "review_creation_ts"
     )
-    return stream_to_table(alerts, warehouse, REVIEW_ALERTS, every)
+
+    def matches(with_orders: DataFrame, with_reviews: DataFrame) -> DataFrame:
+        late = with_orders.select(*late_orders.columns).where(F.col(DELIVERY).isNotNull())
+        return (
+            with_reviews.select(*bad_reviews.columns)
+            .join(late, "order_id")
+            .withColumn("days_after_delivery", elapsed_days(DELIVERY, "review_creation_ts"))
+            .where(F.abs("days_after_delivery") <= within_days)
+            .select("order_id", "review_id", "review_score", "days_late", "days_after_delivery")
+        )
+
+    def write(batch: DataFrame, tag: str) -> None:
+        waiting.append(batch, tag)
+        earlier, arrived = waiting.read_last_write()
+        alerts.append(matches(waiting.read(), arrived).unionByName(matches(arrived, earlier)), tag)
+
+    candidates = late_orders.unionByName(bad_reviews, allowMissingColumns=True)
+    return start_stream(candidates, warehouse, REVIEW_ALERTS, write, every)
 
 
 def start_stalled_orders(

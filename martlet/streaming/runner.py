@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.sources.keyed import KeyedTable
+from martlet.sources.scratch import scratch_scope
 from martlet.sources.warehouse import Table, Warehouse
 
 type BatchWriter = Callable[[DataFrame, str], None]
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,12 +37,17 @@ def start_stream(
     The checkpoint lies in the warehouse, beside the tables it belongs to. With `every`, such as
     '1 minute', the stream keeps running; without, it stops once it has read what has arrived.
     """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write(batch, f"{name}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
+        .foreachBatch(write_batch)
     )
     with _state_defaults(rows.sparkSession):
         return writer.start()
