@@ -94,7 +94,7 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
-    """Each order's number in its person's history, the time since the last one, and spend so far."""
+    """Each order's number in its person's history, the time since the last, and spend so far."""
     history = running(
         materialize(purchases.select(PERSON, "order_purchase_ts", "order_id", "payment_total")),
         [PERSON],
@@ -119,11 +119,13 @@ def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
 def _cohort_months(purchases: DataFrame) -> DataFrame:
     """Buyers and revenue per cohort and month. A person is one row per month before any window."""
     cohort = F.min("month").over(Window.partitionBy(PERSON))
+    # The whole cohort is active in its first month.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         purchases.groupBy(PERSON, month_start("order_purchase_ts").alias("month"))
         .agg(F.sum("payment_total").alias("paid"))
         .withColumn("cohort_month", cohort)
         .groupBy("cohort_month", months_apart("cohort_month", "month").alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), money_total("paid").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", cohort_size)
     )

@@ -94,7 +94,8 @@ def order_activity_log(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _move(day: Column, opened: int = 0, overdue: int = 0) -> Column:
-    return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+    steps = (F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+    return F.struct(day.alias("day"), *steps)
 
 
 def _activities(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

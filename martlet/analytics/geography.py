@@ -14,7 +14,8 @@ UNKNOWN_DISTANCE = -1
 
 
 def is_valid_point() -> Column:
-    on_globe = F.col("geolocation_lat").between(-90, 90) & F.col("geolocation_lng").between(-180, 180)
+    """Whether a row has a zip prefix and lies on the globe. Null and NaN do not."""
+    on_globe = (F.abs("geolocation_lat") <= 90) & (F.abs("geolocation_lng") <= 180)
     return F.col("geolocation_zip_code_prefix").isNotNull() & on_globe.eqNullSafe(True)
 
 
@@ -82,7 +83,7 @@ def delivery_by_distance(
 def shipping_lanes(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Volume, freight and delivery times between states. An order counts once on each of its lanes."""
+    """Volume, freight and delivery times between states. An order counts once per lane."""
     lane = ["seller_state", "customer_state"]
     trips = materialize(
         lines.join(sellers.where(F.col("seller_state").isNotNull()), "seller_id")

@@ -101,7 +101,8 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of sales, punctuality and reviews per seller."""
     raw = RawData(spark, data_dir)
-    return sellers.seller_scorecard(raw.sellers, with_item_total(raw.items), raw.orders, raw.reviews)
+    lines = with_item_total(raw.items)
+    return sellers.seller_scorecard(raw.sellers, lines, raw.orders, raw.reviews)
 
 
 def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

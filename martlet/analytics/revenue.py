@@ -9,6 +9,7 @@ from martlet.functions.commerce import default_label, installment_flag
 from martlet.functions.measures import as_money, money_total, ratio, share_of_total, zero_fill
 from martlet.functions.time import day_of, month_start
 from martlet.marts.selections import billable_orders, with_customer, with_known_state
+from martlet.schemas import PURCHASE
 from martlet.sources.scratch import materialize
 
 TRAILING_DAYS = (7, 28)
@@ -20,7 +21,7 @@ def daily_revenue_trend(order_facts: DataFrame, customers: DataFrame) -> DataFra
     """Billable orders and revenue per state on every day of the data, with trailing totals."""
     daily = materialize(
         with_known_state(billable_orders(order_facts), customers)
-        .groupBy("customer_state", day_of("order_purchase_ts").alias("day"))
+        .groupBy("customer_state", day_of(PURCHASE).alias("day"))
         .agg(F.count("*").alias("orders"), money_total("payment_total").alias("revenue"))
     )
     all_days = daily.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
@@ -61,7 +62,7 @@ def revenue_cube(
     )
     headers = with_customer(billable_orders(orders), customers, "customer_state").select(
         "order_id",
-        month_start("order_purchase_ts").alias("month"),
+        month_start(PURCHASE).alias("month"),
         default_label("customer_state").alias("customer_state"),
     )
     month, state, group = dimensions = ("month", "customer_state", "category_group")
@@ -78,7 +79,8 @@ def revenue_cube(
 
 def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Per purchase month and payment type: its use, its share of the value, and installments."""
-    per_order = payments.groupBy("order_id", default_label("payment_type").alias("payment_type")).agg(
+    method = default_label("payment_type").alias("payment_type")
+    per_order = payments.groupBy("order_id", method).agg(
         F.count("*").alias("payments"),
         F.sum("payment_value").alias("value"),
         F.count_if(installment_flag("payment_installments")).alias("plans"),
@@ -133,4 +135,4 @@ def installment_schedule(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _purchase_months(orders: DataFrame) -> DataFrame:
-    return billable_orders(orders).select("order_id", month_start("order_purchase_ts").alias("month"))
+    return billable_orders(orders).select("order_id", month_start(PURCHASE).alias("month"))

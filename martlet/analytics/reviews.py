@@ -39,7 +39,7 @@ def review_score_by_lateness(cohort: DataFrame, reviews: DataFrame) -> DataFrame
 
 
 def review_sentiment_trend(reviews: DataFrame) -> DataFrame:
-    """Per month of writing: reviews by sentiment, their use of titles and the median answer time."""
+    """Per month of writing: reviews by sentiment, use of titles and the median answer time."""
     created, answered = F.col("review_creation_ts"), F.col("review_answer_ts")
     dated = reviews.where(created.isNotNull()).withColumns(
         {"month": month_start(created), "hours": elapsed_hours(created, answered)}

@@ -65,7 +65,7 @@ def seller_track_record(lines: DataFrame, orders: DataFrame, lookback_days: int
 
     Joining a seller's purchases to its deliveries would be quadratic. Instead each delivery enters
     a running count when it happens and leaves it `lookback_days` later, and each purchase reads the
-    count off. At equal times a purchase comes first, so the period includes its start but not its end.
+    count off. A purchase goes first in a tie, so the period holds its start but not its end.
     """
     outcomes = with_timing(orders.where(F.col(PURCHASE).isNotNull())).select(
         "order_id",
@@ -118,9 +118,9 @@ def seller_delay_effects(
     def unexplained(other_effect: str) -> Column:
         return F.sum(F.col("days") - F.col("orders") * (F.col(other_effect) + mean_days))
 
-    of_seller = Window.partitionBy("seller_id")
+    seller = Window.partitionBy("seller_id")
     weight = F.sum("orders")
-    seller_effect = unexplained("state_effect").over(of_seller) / (weight.over(of_seller) + shrinkage)
+    seller_effect = unexplained("state_effect").over(seller) / (weight.over(seller) + shrinkage)
     fitted = cells.withColumn("state_effect", F.lit(0.0))
     for _ in range(passes - 1):
         state_effects = (

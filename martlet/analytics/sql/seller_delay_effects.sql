@@ -9,7 +9,8 @@ fitted AS (
     SELECT *, 0 AS step, 0::DOUBLE AS of_seller, 0::DOUBLE AS of_state FROM observations
     UNION ALL
     SELECT * REPLACE (
-        step + 1 AS step, sum(excess - of_seller) OVER state / (count(*) OVER state + 10) AS of_state
+        step + 1 AS step,
+        sum(excess - of_seller) OVER state / (count(*) OVER state + 10) AS of_state
     )
     FROM (
         SELECT * REPLACE (

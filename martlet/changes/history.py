@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.changes.feed import CHANGE_ORDER, along_changes, change_state, of_orders
+from martlet.functions.measures import share_of_total
+from martlet.functions.time import elapsed_hours
 from martlet.operators.running import Following, Previous, row_number
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 
 
+def change_states(changes: DataFrame) -> DataFrame:
+    """Each change reduced to its order, its place in time and the `state` it leads to."""
+    return changes.select("order_id", *CHANGE_ORDER, change_state().alias("state"))
+
+
 def status_periods(states: DataFrame) -> DataFrame:
     """One row per run of equal `state` along an order's changes, numbered from 1.
 
     A period ends where the next begins, and only the last one is open.
     """
-    # In a struct a null state differs from having no earlier change at all.
-    state = F.struct("state")
-    steps = along_changes(states.distinct(), {"before": Previous(state)})
-    starts = steps.where(~state.eqNullSafe(F.col("before"))).drop("before")
-    periods = along_changes(starts, {"version": row_number(), "valid_to": Following("change_ts")})
-    return periods.select(
+    measures = {"version": row_number(), "valid_to": Following("change_ts")}
+    return along_changes(_period_starts(states), measures).select(
         "order_id",
         F.col("version").cast("int"),
         "state",
@@ -29,6 +32,25 @@ def status_periods(states: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(states: DataFrame) -> DataFrame:
+    """How often orders move from one state to another, and after how many hours in the first.
+
+    `share` is a move's part of all moves out of its first state.
+    """
+    measures = {"to_state": Following("state"), "moved_ts": Following("change_ts")}
+    return (
+        along_changes(_period_starts(states), measures)
+        .where(F.col("moved_ts").isNotNull())
+        .withColumnRenamed("state", "from_state")
+        .groupBy("from_state", "to_state")
+        .agg(
+            F.count("*").alias("transitions"),
+            share_of_total(F.count("*"), "from_state").alias("share"),
+            F.avg(elapsed_hours("change_ts", "moved_ts")).alias("avg_hours_before"),
+        )
+    )
+
+
 def history_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("order_status_history"), ("order_id", "version"))
 
@@ -41,5 +63,12 @@ def update_status_history(changes: DataFrame, warehouse: Warehouse) -> None:
     which is why upserting by version number is enough.
     """
     log = warehouse.table("order_state_log")
-    log.append(changes.select("order_id", *CHANGE_ORDER, change_state().alias("state")))
+    log.append(change_states(changes))
     history_table(warehouse).upsert(status_periods(of_orders(log.read(), changes)))
+
+
+def _period_starts(states: DataFrame) -> DataFrame:
+    # In a struct a null state differs from having no earlier change at all.
+    state = F.struct("state")
+    steps = along_changes(states.distinct(), {"before": Previous(state)})
+    return steps.where(~state.eqNullSafe(F.col("before"))).drop("before")

@@ -1,4 +1,4 @@
-"""Order-grain tables stored by purchase month, so that a feed rewrites only the months it touches."""
+"""Order tables stored by purchase month, so that a feed rewrites only the months it touches."""
 
 from collections.abc import Callable, Collection
 from datetime import date
@@ -14,57 +14,55 @@ from martlet.marts.facts import fct_orders
 from martlet.operators.frames import literal_rows
 from martlet.schemas import ORDERS
 from martlet.sources.keyed import KeyedTable
-from martlet.sources.raw import RawData
+from martlet.sources.raw import Inputs
 from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
 
 MONTH = "purchase_month"
-ORDER_TABLE = "orders"
-FACT_TABLE = "fct_orders"
+ORDER_TABLE = "orders_by_month"
+FACT_TABLE = "fct_orders_by_month"
 
 type Months = Collection[date | None]
 
 
-def store_orders(orders: DataFrame, warehouse: Warehouse) -> None:
-    """Store the order table as it was before the first change."""
-    untouched = orders.withColumn("last_change_id", F.lit(None).cast("long"))
-    warehouse.table(ORDER_TABLE).replace_partitions(_with_month(untouched), MONTH)
+def upsert_orders(changes: DataFrame, raw: Inputs, warehouse: Warehouse) -> Months:
+    """Apply any part of the feed to the stored order table. Returns the months rewritten.
 
-
-def upsert_orders(changes: DataFrame, warehouse: Warehouse) -> Months:
-    """Apply any part of the feed to the stored order table. Returns the months rewritten."""
+    The first call stores the raw orders as the state before all changes.
+    """
 
     def as_orders(upserts: DataFrame) -> DataFrame:
         return upserts.select(*ORDERS.names, F.col("change_id").alias("last_change_id"))
 
+    table = warehouse.table(ORDER_TABLE)
+    if not table.exists():
+        untouched = as_orders(raw.orders.withColumn("change_id", F.lit(None).cast("long")))
+        table.replace_partitions(_with_month(untouched), MONTH)
     return _merge_changes(changes, warehouse, ORDER_TABLE, as_orders)
 
 
-def store_order_facts(raw: RawData, warehouse: Warehouse) -> None:
-    """Store the order fact as it was before the first change."""
-    facts = fct_orders(raw.orders, raw.items, raw.payments, raw.reviews)
-    warehouse.table(FACT_TABLE).replace_partitions(_with_month(facts), MONTH)
-
-
-def refresh_order_facts(changes: DataFrame, raw: RawData, warehouse: Warehouse) -> Months:
+def refresh_order_facts(changes: DataFrame, raw: Inputs, warehouse: Warehouse) -> Months:
     """Apply any part of the feed to the stored order fact. Returns the months rewritten.
 
-    Only the changed orders' children are totalled. That includes those that were orphans until
-    their order arrived.
+    The first call builds the fact from the raw tables. After that only the changed orders'
+    children are totalled, including those that were orphans until their order arrived.
     """
+    children = (raw.items, raw.payments, raw.reviews)
 
     def as_facts(upserts: DataFrame) -> DataFrame:
-        children = (of_orders(rows, upserts) for rows in (raw.items, raw.payments, raw.reviews))
-        return fct_orders(upserts.select(*ORDERS.names), *children)
+        own_children = (of_orders(rows, upserts) for rows in children)
+        return fct_orders(upserts.select(*ORDERS.names), *own_children)
 
+    table = warehouse.table(FACT_TABLE)
+    if not table.exists():
+        table.replace_partitions(_with_month(fct_orders(raw.orders, *children)), MONTH)
     return _merge_changes(changes, warehouse, FACT_TABLE, as_facts)
 
 
 def month_summary(order_facts: DataFrame, rewritten: Months) -> DataFrame:
     """Totals of every month that holds orders or was rewritten, which may have emptied it."""
-    markers = literal_rows(
-        order_facts.sparkSession, [(month, True) for month in rewritten], f"{MONTH} date, mark boolean"
-    )
+    marked = [(month, True) for month in rewritten]
+    markers = literal_rows(order_facts.sparkSession, marked, f"{MONTH} date, mark boolean")
     return (
         order_facts.unionByName(markers, allowMissingColumns=True)
         .groupBy(F.col(MONTH).alias("month"))

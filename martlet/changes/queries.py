@@ -10,15 +10,13 @@ from martlet.sources.warehouse import Warehouse
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table after the feed's inserts, updates and deletes."""
     raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "orders")
-    monthly.store_orders(raw.orders, warehouse)
-    monthly.upsert_orders(raw.order_changes, warehouse)
+    monthly.upsert_orders(raw.order_changes, raw, warehouse)
     return warehouse.read(monthly.ORDER_TABLE).drop(monthly.MONTH)
 
 
 def incremental_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored order fact from the feed, and return its totals per purchase month."""
     raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "order_facts")
-    monthly.store_order_facts(raw, warehouse)
     rewritten = monthly.refresh_order_facts(raw.order_changes, raw, warehouse)
     return monthly.month_summary(warehouse.read(monthly.FACT_TABLE), rewritten)
 
@@ -30,6 +28,12 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_table(warehouse).read()
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast orders move from each status to each other."""
+    changes = RawData(spark, data_dir).order_changes
+    return history.status_transitions(history.change_states(changes))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that differ between stored snapshots from before and after the feed."""
     raw, snapshots = RawData(spark, data_dir), Warehouse.fresh(spark, "order_snapshots")

@@ -17,7 +17,9 @@ SELECT
         WHEN old_cells IS NULL THEN 'added' WHEN new_cells IS NULL THEN 'removed' ELSE 'changed'
     END AS difference,
     CASE WHEN difference = 'changed' THEN
-        array_to_string([name FOR name, i IN names IF old_cells[i] IS DISTINCT FROM new_cells[i]], ',')
+        array_to_string(
+            [name FOR name, i IN names IF old_cells[i] IS DISTINCT FROM new_cells[i]], ','
+        )
     END AS changed_columns,
     old_status,
     new_status

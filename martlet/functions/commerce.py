@@ -24,7 +24,7 @@ def is_billable() -> Column:
 
 
 def is_timed_delivery() -> Column:
-    """An order counts in delivery figures if it is delivered and both ends of its trip are known."""
+    """An order counts in delivery figures if it is delivered and its delivery time is known."""
     return (
         has_status(DELIVERED)
         & F.col("order_purchase_ts").isNotNull()

@@ -21,7 +21,7 @@ ORDER_AMOUNTS = ("items_subtotal", "freight_total", "payment_total")
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer record. Records are issued per order; `customer_unique_id` is the person."""
+    """One row per customer record. Each order gets its own; `customer_unique_id` is the person."""
     return customers.select(*schemas.CUSTOMERS.names)
 
 

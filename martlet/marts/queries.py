@@ -1,4 +1,4 @@
-"""The marts and their building blocks over a folder of input tables. Marts are returned as stored."""
+"""The marts, returned as stored, and their building blocks over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

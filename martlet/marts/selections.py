@@ -32,4 +32,5 @@ def with_known_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The billable orders of known persons, with `customer_unique_id`."""
-    return with_customer(billable_orders(orders), customers, PERSON).where(F.col(PERSON).isNotNull())
+    attributed = with_customer(billable_orders(orders), customers, PERSON)
+    return attributed.where(F.col(PERSON).isNotNull())

@@ -110,7 +110,7 @@ def train_late_delivery(parcels: DataFrame, cutoff: date) -> DeliveryModel:
 
 
 def predict_late_delivery(model: DeliveryModel, parcels: DataFrame) -> DataFrame:
-    """The `late_probability` of each order with an estimate, beside its outcome if that is known."""
+    """The `late_probability` of each order with an estimate, beside its outcome if known."""
     scored = model.pipeline.transform(_order_features(_promised(parcels), model.paces))
     return scored.select("order_id", probability().alias("late_probability"), "was_late")
 
@@ -125,8 +125,8 @@ def _train(
     cutoff: date,
     label: Column,
 ) -> DeliveryModel:
-    is_known = F.col("actual_days").isNotNull() & (F.greatest(PURCHASE, DELIVERY) < midnight(cutoff))
-    history, slowness = parcels.where(is_known), log_scale("actual_days")
+    slowness, is_past = log_scale("actual_days"), F.greatest(PURCHASE, DELIVERY) < midnight(cutoff)
+    history = parcels.where(slowness.isNotNull() & is_past)
     usual = history.agg(zero_fill(F.avg(slowness))).first()[0]
     paces = materialize(
         history.unpivot("actual_days", ["seller_id", "customer_state"], "kind", "id")
@@ -140,7 +140,7 @@ def _train(
 def _order_features(
     parcels: DataFrame, paces: DataFrame, own_excess: Column | None = None
 ) -> DataFrame:
-    """One row per order. In training, a parcel's `own_excess` is taken out of the paces it is given.
+    """One row per order. In training, a parcel's `own_excess` is taken out of its paces.
 
     Otherwise a small seller's pace would give away the very outcome that is being learnt.
     """
@@ -148,7 +148,7 @@ def _order_features(
     if own_excess is not None:
         excess, count = excess - own_excess, count - 1
     for key, name in (("seller_id", "seller_pace"), ("customer_state", "state_pace")):
-        known = paces.where(F.col("kind") == key).select(F.col("id").alias(key), "excess", "parcels")
+        known = paces.where(F.col("kind") == key).withColumnRenamed("id", key)
         parcels = parcels.join(known, key, "left").select(
             *parcels.columns, zero_fill(excess / (count + PACE_SHRINKAGE)).alias(name)
         )

@@ -70,7 +70,8 @@ def forecast_demand(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     forecast = F.col("expected") * correction(on_weekday) * correction(in_group, start - RECENT)
     return (
         calendar.withColumn("expected", share * F.col("baseline"))
-        .select(GROUP, "day", forecast.alias("forecast_units"), F.col("units").alias("actual_units"))
+        .select(GROUP, "day", forecast, "units")
+        .toDF(GROUP, "day", "forecast_units", "actual_units")
         .where(F.col("day") >= start)
     )
 

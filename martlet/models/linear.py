@@ -54,13 +54,13 @@ def _fit(
     with cached(examples.select(*features, label.cast("double").alias("label"))) as rows:
         # MLlib's own imputer rejects a feature that is null in every example.
         means = rows.agg(*(zero_fill(F.avg(name)) for name in features)).first()
-        filled = ", ".join(
-            f"coalesce({name}, {mean!r}D) AS {name}_filled"
+        filled = {
+            f"{name}_filled": f"coalesce({name}, {mean!r}D) AS {name}_filled"
             for name, mean in zip(features, means, strict=True)
-        )
+        }
         stages = [
-            SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"{name}_filled" for name in features], outputCol="features"),
+            SQLTransformer(statement=f"SELECT *, {', '.join(filled.values())} FROM __THIS__"),
+            VectorAssembler(inputCols=list(filled), outputCol="features"),
             estimator,
         ]
         return Pipeline(stages=stages).fit(with_prior(rows, labels=2))

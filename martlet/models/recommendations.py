@@ -35,7 +35,8 @@ def recommend_products(purchases: DataFrame, items: DataFrame, count: int = 10)
     bought = materialize(bought.select(PERSON, "order_id", "product_id").distinct())
     buyers = materialize(bought.groupBy("product_id").agg(F.count_distinct(PERSON).alias("buyers")))
     rated = bought.join(buyers, "product_id")
-    people = materialize(rated.groupBy(PERSON).agg(_anchor(), (F.count("*") + count).alias("depth")))
+    depth = (F.count("*") + count).alias("depth")
+    people = materialize(rated.groupBy(PERSON).agg(_anchor(), depth))
 
     shelves = _shelves(rated, buyers, people.agg(F.max("depth")).scalar())
     offers = (
@@ -63,7 +64,7 @@ def _page(place: str) -> Column:
 
 
 def _shelves(rated: DataFrame, buyers: DataFrame, depth: Column) -> DataFrame:
-    """The products of all shelves with their `score`, `place` and `page`, as deep as anyone looks."""
+    """All shelf entries down to `depth`, with their `score`, `place` and `page`."""
     orders = as_lookup(rated.groupBy("order_id").agg(_anchor()))
     own, top = F.struct("buyers", "product_id"), F.col("top")
     both_ways = [F.struct(a.alias("on"), b.alias("entry")) for a, b in ((own, top), (top, own))]
@@ -87,8 +88,10 @@ def _shelves(rated: DataFrame, buyers: DataFrame, depth: Column) -> DataFrame:
 
 
 def _requested_pages(people: DataFrame) -> DataFrame:
+    """One row per person and page that they need, of their anchor's shelf and the catalog's."""
+    pages = F.sequence(F.lit(0), _page("depth"))
     return (
         people.withColumn("is_catalog", F.explode(F.lit([False, True])))
         .withColumn("anchor", F.when(F.col("is_catalog"), "").otherwise(F.col("top.product_id")))
-        .select(PERSON, "depth", *SHELF, F.explode(F.sequence(F.lit(0), _page("depth"))).alias("page"))
+        .select(PERSON, "depth", *SHELF, F.explode(pages).alias("page"))
     )

@@ -25,7 +25,7 @@ ARROW_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """From edges between `a` and `b`: each `node` and its `component`, named by one of its nodes."""
+    """From edges between `a` and `b`: each `node` and its `component`, named by a member."""
     edges, merges = edges.select("a", "b"), []
     while remaining := edges.count():
         pieces = edges.coalesce(ceil(remaining / edges_per_task))

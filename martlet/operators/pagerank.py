@@ -17,8 +17,7 @@ def pagerank(
     Score flows along edges in proportion to their `weight`. A hub's edges are spread over shards,
     each of which gets a copy of the hub's score, so no task has to process them all.
     """
-    directions = [F.struct(F.col(a).alias("node"), F.col(b).alias("target")) for a, b in ("ab", "ba")]
-    arcs = edges.select(F.inline(F.array(*directions)), "weight")
+    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "target"), "weight")
     nodes = materialize(
         arcs.groupBy("node").agg(
             F.count("*").alias("links"),

@@ -7,10 +7,12 @@ that range. A histogram costs one scan and shuffles only its bins.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.measures import zero_fill
 from martlet.sources.scratch import materialize
 
 MEDIAN = 0.5
@@ -49,17 +51,16 @@ def agg_with_percentiles(
 
 
 def _clamp(value: Column, bounds: Column) -> Column:
-    return F.when(value < bounds.low, bounds.low).when(value > bounds.high, bounds.high).otherwise(value)
+    low, high = bounds["low"], bounds["high"]
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def _close_in(rows: DataFrame, group: list[str], wanted: Wanted, max_values: int) -> DataFrame:
     """For each large group and percentile `name`: a `low` and a `high` with few values between."""
     target = [*group, "name", "fraction"]
-    cells = [
-        F.struct(F.lit(name).alias("name"), F.lit(at).alias("fraction"), F.col(column).alias("value"))
-        for name, (column, at) in wanted.items()
-    ]
-    values = rows.select(*group, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+    cells = [(F.lit(name), F.lit(float(at)), column) for name, (column, at) in wanted.items()]
+    stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("name", "fraction", "value")
+    values = rows.select(*group, stacked).where(F.col("value").isNotNull())
     is_crowded = F.col("between") > max_values
     ranges = materialize(_extents(values, target).where(is_crowded))
     while not ranges.where(is_crowded & (F.col("low") < F.col("high"))).isEmpty():
@@ -76,8 +77,8 @@ def _extents(values: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 def _narrow(values: DataFrame, target: list[str]) -> DataFrame:
     """Cut each range into bins, and keep the closest bin edges on both sides of the percentile."""
     value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("between")
-    inner_bin = F.width_bucket(value, low, high, F.lit(BINS))
-    bin_number = F.when(value < low, -1).when(value > high, BINS + 2).otherwise(F.nvl(inner_bin, F.lit(0)))
+    inner_bin = zero_fill(F.width_bucket(value, low, high, BINS))
+    bin_number = F.when(value < low, -1).when(value > high, BINS + 2).otherwise(inner_bin)
 
     bins = Window.partitionBy(*target)
     position = F.col("fraction") * (F.sum(size).over(bins) - 1)

@@ -94,16 +94,16 @@ def table_statuses(spark: SparkSession, outcome: Outcome) -> DataFrame:
     return literal_rows(spark, rows, schema)
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse, names: Collection[str] = MARTS) -> DataFrame:
     """Rows, distinct keys and one sum per stored mart, to compare builds with each other."""
     return union_all(
         warehouse.read(name).agg(
             F.lit(name).alias("mart"),
             F.count("*").alias("row_count"),
-            F.count_distinct(mart.key).alias("distinct_keys"),
+            F.count_distinct(MARTS[name].key).alias("distinct_keys"),
             money_total(CONTROL_COLUMNS.get(name, F.lit(0))).alias("control_total"),
         )
-        for name, mart in MARTS.items()
+        for name in names
     )
 
 

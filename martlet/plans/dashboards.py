@@ -1,5 +1,7 @@
 """Refreshing all tables behind a dashboard page in one run, from one set of marts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from martlet.functions.columns import ColumnOrName, as_column
 from martlet.marts.catalog import TableReader
 from martlet.operators.frames import union_all
 from martlet.reports import delivery, executive
+from martlet.session import run_together
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
 
@@ -15,7 +18,17 @@ DELIVERY_MARTS = ("fct_orders", "fct_order_items", "dim_customers")
 STATES_SHOWN = 15
 
 
-def refresh_executive(load_mart: TableReader, reports: Warehouse, run_id: str | None = None) -> None:
+def refresh_dashboards(
+    load_mart: TableReader, reports: Warehouse, run_id: str | None = None
+) -> None:
+    """Replace the tables of both pages."""
+    pages = (refresh_executive, refresh_delivery)
+    run_together(reports.spark, [partial(page, load_mart, reports, run_id) for page in pages])
+
+
+def refresh_executive(
+    load_mart: TableReader, reports: Warehouse, run_id: str | None = None
+) -> None:
     """Replace the five tables of the executive page. A missing mart stops it before any write."""
     orders, lines, customers, products = map(load_mart, EXECUTIVE_MARTS)
     tables = {

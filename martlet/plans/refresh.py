@@ -9,10 +9,9 @@ from martlet.ingest.load import load_csv_files
 from martlet.ingest.merge import merge_export
 from martlet.marts.catalog import TableReader
 from martlet.plans.build import LOOKUP, build_marts, build_star_schema
-from martlet.plans.dashboards import refresh_delivery, refresh_executive
+from martlet.plans.dashboards import refresh_dashboards
 from martlet.plans.serving import MartSource, export_snapshots
 from martlet.quality.checks import Outcome
-from martlet.session import run_together
 from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
 
@@ -40,11 +39,7 @@ def full_refresh(
     load_csv_files(csv_folder, project.raw, run_id)
     outcome = build_star_schema(project.sources, project.marts, run_id=run_id)
     export_snapshots(project.marts.read, project.snapshots, run_id=run_id)
-    pages = [
-        lambda: refresh_executive(project.load_snapshot, project.reports, run_id),
-        lambda: refresh_delivery(project.load_snapshot, project.reports, run_id),
-    ]
-    run_together(spark, pages)
+    refresh_dashboards(project.load_snapshot, project.reports, run_id)
     return outcome
 
 

@@ -6,5 +6,7 @@ FROM (
     UNION ALL
     SELECT 'categories', position, product_category, orders, revenue FROM top_categories
     UNION ALL
-    SELECT 'states', position, customer_state, orders, revenue FROM state_orders WHERE position <= 15
+    SELECT 'states', position, customer_state, orders, revenue
+    FROM state_orders
+    WHERE position <= 15
 ) AS panels (panel, position, label, orders, revenue)

@@ -1,12 +1,13 @@
-"""Faults that no single column shows: money that does not add up, and times out of sequence."""
+"""Faults that no single column shows: money that does not add up, misplaced times, odd volumes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.commerce import DELIVERED, has_status
-from martlet.functions.measures import as_money, zero_fill
-from martlet.functions.time import elapsed_hours
+from martlet.functions.commerce import DELIVERED, has_status, item_total
+from martlet.functions.measures import as_money, money_total, zero_fill
+from martlet.functions.time import day_of, elapsed_hours
 from martlet.marts.facts import order_item_totals, order_payment_totals
+from martlet.operators.frames import union_all
 from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
 # Each anomaly with two milestones, in the order in which they should have happened.
@@ -19,7 +20,7 @@ EXPECTED_SEQUENCE = {
 
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every order id whose order, lines and payments disagree, to the cent, with its first issue."""
+    """Every order id whose order, lines and payments disagree by any cent, with its issue."""
     accounts = (
         orders.select("order_id", "order_status", F.lit(True).alias("has_order"))
         .join(_order_amounts(items, payments), "order_id", "full")
@@ -56,6 +57,56 @@ def order_time_anomalies(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.inline(F.array(*findings))).where("applies").drop("applies")
 
 
+def copied_child_rows(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per table and order: the rows that are exact copies of another, and the money they add.
+
+    The marts keep such rows, so this is how much they overstate revenue if the copies are errors.
+    """
+    amounts = {
+        "raw_order_items": (items, item_total("price", "freight_value")),
+        "raw_payments": (payments, F.col("payment_value")),
+    }
+    extra = F.col("count") - 1
+    return union_all(
+        rows.groupBy(*rows.columns)
+        .count()
+        .where(extra > 0)
+        .groupBy(F.lit(name).alias("table_name"), "order_id")
+        .agg(F.sum(extra).alias("extra_rows"), money_total(amount * extra).alias("extra_amount"))
+        for name, (rows, amount) in amounts.items()
+    )
+
+
+def unusual_order_days(
+    orders: DataFrame, factor: float = 3, min_difference: int = 10, history_days: int = 28
+) -> DataFrame:
+    """The days with far more or far fewer orders than the median of the days before.
+
+    A 'surge' is a sale or a double load, and a 'drop' is often an export that went missing.
+    """
+    by_day, count, usual = Window.orderBy("day"), F.col("orders"), F.col("usual_orders")
+    quiet_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
+    calendar = (
+        orders.where(F.col(PURCHASE).isNotNull())
+        .groupBy(day_of(PURCHASE).alias("day"))
+        .count()
+        .select("count", F.sequence("day", quiet_until).alias("days"))
+        .select("count", F.posexplode("days").alias("offset", "day"))
+        .select("day", F.when(F.col("offset") == 0, F.col("count")).otherwise(0).alias("orders"))
+    )
+    # Spark's `median` accepts no sliding frame, so the few counts in the frame are sorted instead.
+    earlier = F.sort_array(F.collect_list(count).over(by_day.rowsBetween(-history_days, -1)))
+    middle = (F.size("earlier") - 1) / 2
+    median = sum(F.get("earlier", way(middle).cast("int")) for way in (F.floor, F.ceil)) / 2
+    return (
+        calendar.withColumn("earlier", earlier)
+        .select("day", count, median.alias("usual_orders"))
+        .where(~count.between(usual / factor, usual * factor))
+        .where(F.abs(count - usual) >= min_difference)
+        .withColumn("change", F.when(count > usual, "surge").otherwise("drop"))
+    )
+
+
 def _order_amounts(items: DataFrame, payments: DataFrame) -> DataFrame:
     return order_item_totals(items).join(order_payment_totals(payments), "order_id", "full")
 

@@ -1,12 +1,11 @@
 """Keeping the hand-kept category lookup complete: what it misses, and what to add to it."""
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import UNKNOWN, category_key, default_label
 from martlet.functions.measures import money_total, ratio, share_of_total, zero_fill
+from martlet.functions.text import trigrams
 from martlet.marts.dimensions import dim_products
 from martlet.marts.facts import with_item_total
 from martlet.operators.ranking import POSITION, top_k_per_group
@@ -15,13 +14,6 @@ from martlet.operators.skew import as_lookup
 RAW = "product_category_raw"
 MIN_SPELLING_SIMILARITY = 0.45
 
-# Latin letters that Unicode composes of a plain letter and accents, with that plain letter.
-_PLAIN_LETTERS = {
-    letter: parts[0]
-    for letter in map(chr, range(0xC0, 0x180))
-    if letter.islower() and (parts := unicodedata.normalize("NFD", letter)) != letter
-}
-
 
 def unmapped_products(products: DataFrame, category_map: DataFrame) -> DataFrame:
     """The products whose raw category the lookup lacks. A blank category is shown as ''."""
@@ -101,7 +93,9 @@ def suggest_category_mapping(
     )
 
 
-def _closest_labels(missing: DataFrame, category_map: DataFrame, min_similarity: float) -> DataFrame:
+def _closest_labels(
+    missing: DataFrame, category_map: DataFrame, min_similarity: float
+) -> DataFrame:
     """The lookup labels spelt most like each category, by the Jaccard similarity of trigrams."""
     labels = ["category_clean", "category_group"]
     spellings = (
@@ -111,8 +105,8 @@ def _closest_labels(missing: DataFrame, category_map: DataFrame, min_similarity:
     )
     shared = F.count("*")
     similarities = (
-        _trigrams(missing, RAW, "own_size")
-        .join(_trigrams(spellings, "spelling", "known_size"), "trigram")
+        _by_trigram(missing, RAW, "own_size")
+        .join(_by_trigram(spellings, "spelling", "known_size"), "trigram")
         .groupBy(RAW, "spelling", *labels)
         .agg(ratio(shared, F.max("own_size") + F.max("known_size") - shared).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
@@ -121,19 +115,10 @@ def _closest_labels(missing: DataFrame, category_map: DataFrame, min_similarity:
     return closest.drop("spelling", POSITION)
 
 
-def _trigrams(texts: DataFrame, column: str, size_column: str) -> DataFrame:
+def _by_trigram(texts: DataFrame, column: str, size_column: str) -> DataFrame:
     """One row per text and distinct trigram, with the number of trigrams that the text has."""
-    every_three_characters = F.lit("(?=(...))")
-    trigrams = F.array_distinct(F.regexp_extract_all(_folded(column), every_three_characters, 1))
-    listed = texts.withColumn("trigrams", trigrams).withColumn(size_column, F.size("trigrams"))
-    return listed.withColumn("trigram", F.explode("trigrams")).drop("trigrams")
-
-
-def _folded(column: str) -> Column:
-    """The text's words without case, accents or punctuation, each with a space on both sides."""
-    plain = F.translate(F.lower(column), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    padded = F.concat(F.lit(" "), F.regexp_replace(plain, r"\p{M}", ""), F.lit(" "))
-    return F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
+    sized = texts.withColumn(size_column, F.size(trigrams(column)))
+    return sized.withColumn("trigram", F.explode(trigrams(column)))
 
 
 def _groups_of_sellers(missing: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.marts.catalog import narrow_marts
 from martlet.marts.facts import with_review_labels
-from martlet.quality import audits, categories, checks, violations
+from martlet.quality import audits, categories, checks, cities, violations
 from martlet.quality.profile import profile_tables
 from martlet.schemas import RAW_TABLES
 from martlet.sources.raw import RawData
@@ -67,3 +67,20 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose milestones are missing or out of sequence."""
     return audits.order_time_anomalies(RawData(spark, data_dir).orders)
+
+
+def copied_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose lines or payments were loaded twice, and the money that this adds."""
+    raw = RawData(spark, data_dir)
+    return audits.copied_child_rows(raw.items, raw.payments)
+
+
+def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which orders surged or dropped, as in a sale or with a missing export."""
+    return audits.unusual_order_days(RawData(spark, data_dir).orders)
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt city names in all addresses, each with its usual spelling."""
+    raw = RawData(spark, data_dir)
+    return cities.city_spellings(raw.customers, raw.sellers, raw.geolocation)

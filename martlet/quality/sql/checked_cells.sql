@@ -22,4 +22,5 @@ WITH all_rows AS (
     FROM category_map AS t
 )
 SELECT table_name, column_name, row_key, row_ref, cells ->> column_name AS value
-FROM all_rows AS r (table_name, row_key, row_ref, cells), unnest(json_keys(cells)) AS c (column_name)
+FROM all_rows AS r (table_name, row_key, row_ref, cells),
+    unnest(json_keys(cells)) AS c (column_name)

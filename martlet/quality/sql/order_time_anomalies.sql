@@ -13,4 +13,6 @@ SELECT order_id, 'no_purchase_time', NULL FROM times WHERE bought IS NULL
 UNION ALL
 SELECT order_id, 'no_estimate', NULL FROM times WHERE promised IS NULL
 UNION ALL
-SELECT order_id, 'no_delivery_time', NULL FROM times WHERE status = 'delivered' AND delivered IS NULL
+SELECT order_id, 'no_delivery_time', NULL
+FROM times
+WHERE status = 'delivered' AND delivered IS NULL

@@ -42,7 +42,7 @@ def monthly_revenue(order_facts: DataFrame) -> DataFrame:
 
 
 def top_categories(lines: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
-    """The categories with the highest line revenue, over lines of any status with a known product."""
+    """The categories with the highest line revenue, over all lines with a known product."""
     category = ("product_category", "category_group")
     categories = (
         lines.join(products.select("product_id", *category), "product_id")

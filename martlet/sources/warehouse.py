@@ -13,6 +13,7 @@ A table has one writer at a time. Nothing is deleted, so readers of an earlier v
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -30,6 +31,8 @@ from martlet.sources.scratch import new_folder
 VERSION = "table_version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(FileNotFoundError):
     """A table was read before any job had written it."""
@@ -66,6 +69,16 @@ class Table:
         """The plain Parquet folders that hold the current rows, oldest first."""
         return [f"{self.path}/{folder}" for folder in self.latest_commit().folders]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes. A write under way is not listed."""
+        commit = self.latest_commit()
+        in_use = {folder.partition("/")[0] for folder in commit.folders}
+        return [
+            f"{self.path}/{name}"
+            for name in files.matching_names(self.spark, f"{self.path}/{VERSION}=*")
+            if name not in in_use and name < _folder_prefix(commit.number + 1)
+        ]
+
     def read(self) -> DataFrame:
         return self.read_commit(self.latest_commit()).drop(VERSION)
 
@@ -129,7 +142,7 @@ class Table:
             stored = StructType.fromJson(previous.schema).simpleString()
             if (offered := extending_with.schema.simpleString()) != stored:
                 raise ValueError(f"Cannot add rows of {offered} to {self.path}, which has {stored}")
-        return previous, f"{VERSION}={previous.number + 1:010d}-{uuid4().hex[:8]}"
+        return previous, f"{_folder_prefix(previous.number + 1)}-{uuid4().hex[:8]}"
 
     def _commit(
         self, previous: Commit, tag: str | None, folders: list[str], rows: DataFrame
@@ -137,6 +150,7 @@ class Table:
         commit = Commit(previous.number + 1, tag, folders, rows.schema.jsonValue())
         path = f"{self.path}/_commits/{commit.number:010d}.json"
         files.write_new_text(self.spark, path, json.dumps(asdict(commit)))
+        log.info("Stored version %d of %s", commit.number, self.path)
 
 
 @dataclass(frozen=True)
@@ -154,6 +168,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def tables(self) -> list[Table]:
+        candidates = map(self.table, files.matching_names(self.spark, f"{self.root}/*"))
+        return [table for table in candidates if table.exists()]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -166,3 +184,7 @@ class Warehouse:
         """Replace several tables, writing them side by side."""
         writes = [partial(self.table(name).replace, rows, tag) for name, rows in tables.items()]
         run_together(self.spark, writes)
+
+
+def _folder_prefix(number: int) -> str:
+    return f"{VERSION}={number:010d}"

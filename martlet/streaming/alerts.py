@@ -14,7 +14,7 @@ from martlet.functions.commerce import (
 )
 from martlet.functions.time import days, elapsed_days
 from martlet.operators.running import Following
-from martlet.schemas import DELIVERY, ESTIMATE
+from martlet.schemas import DELIVERY, ESTIMATE, MOMENT
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import start_stream
@@ -64,6 +64,11 @@ def start_review_alerts(
     return start_stream(candidates, warehouse, REVIEW_ALERTS, write, every)
 
 
+def review_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts on reviews raised so far."""
+    return warehouse.read(REVIEW_ALERTS)
+
+
 def start_stalled_orders(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None, patience_days: int = 7
 ) -> StreamingQuery:
@@ -79,11 +84,11 @@ def start_stalled_orders(
         arrived = batch.select("order_id", *CHANGE_ORDER, change_state().alias("order_status"))
         log.append(arrived, tag)
         earliest = arrived.agg(F.min("change_ts").cast("string")).first()[0]
-        recent = log.read().where(F.col("change_ts") >= F.lit(earliest).cast("timestamp_ntz"))
+        recent = log.read().where(F.col("change_ts") >= F.lit(earliest).cast(MOMENT))
         now = recent.agg(F.max("change_ts")).scalar()
         deadline = F.col("change_ts") + days(patience_days)
 
-        known = of_orders(recent, arrived).withColumn("resumed_ts", F.lit(None).cast("timestamp_ntz"))
+        known = of_orders(recent, arrived).withColumn("resumed_ts", F.lit(None).cast(MOMENT))
         if watch.table.exists():
             watched = watch.read()
             overdue = watched.where(~F.col("stalled") & (deadline < now))

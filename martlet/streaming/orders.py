@@ -1,12 +1,12 @@
 """Live views of the change feed: each order's current state, and changes per hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.changes.feed import CHANGE_ORDER, change_state, is_delete
 from martlet.functions.commerce import default_label
-from martlet.functions.time import SECONDS_PER_HOUR, elapsed_seconds, hour_start
+from martlet.functions.time import elapsed_hours, hour_start
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import stream_to_table
@@ -14,6 +14,7 @@ from martlet.streaming.runner import stream_to_table
 ORDER_STATE, ORDER_STATE_KEY = "order_state", ("order_id",)
 STATUS_COUNTS, STATUS_COUNTS_KEY = "status_counts", ("hour_start", "state")
 LATE_CHANGES = "late_changes"
+MAX_DELAY_HOURS = 48
 
 
 def start_order_state(
@@ -26,41 +27,49 @@ def start_order_state(
         F.col("change_id").alias("last_change_id"),
         F.col("change_ts").alias("last_change_ts"),
     )
+    last = F.max_by(outcome, F.struct(*CHANGE_ORDER))
     states = (
-        changes.dropDuplicates(["change_id"])
+        changes.select("order_id", *CHANGE_ORDER, "change_type", "order_status")
+        .dropDuplicates(["change_id"])
         .groupBy("order_id")
-        .agg(F.max_by(outcome, F.struct(*CHANGE_ORDER)).alias("last"), F.count("*").alias("changes"))
+        .agg(last.alias("last"), F.count("*").alias("changes"))
         .select("order_id", "last.*", "changes")
     )
     return stream_to_table(states, warehouse, ORDER_STATE, every, ORDER_STATE_KEY)
 
 
 def order_state(warehouse: Warehouse) -> DataFrame:
+    """Each order's current status and its number of changes."""
     return KeyedTable(warehouse.table(ORDER_STATE), ORDER_STATE_KEY).read()
 
 
 def start_status_counts(
-    changes: DataFrame, warehouse: Warehouse, every: str | None = None, max_delay_hours: int = 48
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Count distinct changes per hour and state, and set the very late ones aside.
-
-    Lateness is judged by when the feed received a change, not by when this job reads it. A replay
-    therefore sets the same changes aside as the live run did.
-    """
-    too_late = elapsed_seconds("change_ts", "arrival_ts") > max_delay_hours * SECONDS_PER_HOUR
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Count distinct changes per hour and state, leaving out those that came too late."""
+    state = default_label(change_state())
     counts = (
-        changes.where(~too_late)
+        changes.where(~_is_too_late())
+        .select("change_id", hour_start("change_ts").alias("hour_start"), state.alias("state"))
         .dropDuplicates(["change_id"])
-        .groupBy(
-            hour_start("change_ts").alias("hour_start"), default_label(change_state()).alias("state")
-        )
+        .groupBy(*STATUS_COUNTS_KEY)
         .agg(F.count("*").alias("changes"))
     )
-    return (
-        stream_to_table(counts, warehouse, STATUS_COUNTS, every, STATUS_COUNTS_KEY),
-        stream_to_table(changes.where(too_late), warehouse, LATE_CHANGES, every),
-    )
+    return stream_to_table(counts, warehouse, STATUS_COUNTS, every, STATUS_COUNTS_KEY)
+
+
+def start_late_changes(
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Set the changes that came too late for the hourly counts aside in a table of their own."""
+    return stream_to_table(changes.where(_is_too_late()), warehouse, LATE_CHANGES, every)
 
 
 def status_counts(warehouse: Warehouse) -> DataFrame:
+    """The changes counted so far for each hour and state."""
     return KeyedTable(warehouse.table(STATUS_COUNTS), STATUS_COUNTS_KEY).read()
+
+
+def _is_too_late() -> Column:
+    """Judged by when the feed received a change, so a replay agrees with the live run."""
+    return elapsed_hours("change_ts", "arrival_ts") > MAX_DELAY_HOURS

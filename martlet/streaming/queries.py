@@ -4,56 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
-from martlet.streaming import alerts, deliveries, ingest, orders, revenue
-from martlet.streaming.runner import await_all
+from martlet.streaming.catalog import run_stream
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export as a stream, and return the loaded and rejected records per file."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "csv_ingest")
-    await_all(ingest.start_csv_ingest(raw.stream("csv_records"), warehouse))
-    return ingest.file_totals(warehouse)
+    return _run(spark, data_dir, "csv_ingest")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every order in the change feed."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "order_state")
-    await_all(orders.start_order_state(raw.stream("order_changes"), warehouse))
-    return orders.order_state(warehouse)
+    return _run(spark, data_dir, "order_state")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per hour and state, without repeats or changes more than 48 hours late."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "status_counts")
-    await_all(*orders.start_status_counts(raw.stream("order_changes"), warehouse))
-    return orders.status_counts(warehouse)
+    return _run(spark, data_dir, "status_counts")
 
 
 def stream_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time figures per day of delivery, after all corrections in the change feed."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "delivery_kpis")
-    await_all(deliveries.start_delivery_kpis(raw.stream("order_changes"), warehouse))
-    return deliveries.delivery_kpis(warehouse)
+    return _run(spark, data_dir, "delivery_kpis")
 
 
 def stream_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and revenue per purchase month and customer state."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "state_revenue")
-    payments = raw.stream("raw_payments")
-    await_all(revenue.start_state_revenue(payments, raw.orders, raw.customers, warehouse))
-    return warehouse.read(revenue.STATE_REVENUE)
+    return _run(spark, data_dir, "state_revenue")
 
 
 def stream_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative reviews written within 30 days of a late delivery."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "review_alerts")
-    order_stream, review_stream = raw.stream("raw_orders"), raw.stream("raw_order_reviews")
-    await_all(alerts.start_review_alerts(order_stream, review_stream, warehouse))
-    return warehouse.read(alerts.REVIEW_ALERTS)
+    return _run(spark, data_dir, "order_reviews")
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes after which an open order did not move for seven days."""
-    raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "stalled_orders")
-    await_all(alerts.start_stalled_orders(raw.stream("order_changes"), warehouse))
-    return alerts.stalled_orders(warehouse)
+    return _run(spark, data_dir, "stalled_orders")
+
+
+def _run(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return run_stream(name, RawData(spark, data_dir), Warehouse.fresh(spark, name))

@@ -42,6 +42,11 @@ def start_state_revenue(
     return start_stream(payments, warehouse, STATE_REVENUE, write, every)
 
 
+def state_revenue(warehouse: Warehouse) -> DataFrame:
+    """The payments and revenue so far for each purchase month and customer state."""
+    return warehouse.read(STATE_REVENUE)
+
+
 def _by_month_and_state(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         with_customer(paid_orders, customers, "customer_state")
@@ -49,5 +54,7 @@ def _by_month_and_state(paid_orders: DataFrame, customers: DataFrame) -> DataFra
             month_start("order_purchase_ts").alias("month"),
             default_label("customer_state").alias("customer_state"),
         )
-        .agg(F.sum("payment_count").alias("payments"), money_total("payment_total").alias("revenue"))
+        .agg(
+            F.sum("payment_count").alias("payments"), money_total("payment_total").alias("revenue")
+        )
     )
