@@ -26,7 +26,7 @@ def stage_table(rows: DataFrame, schema: StructType, renames: Mapping[str, str])
     renamed = rows.withColumnsRenamed(dict(renames))
     if missing := [name for name in schema.names if name not in renamed.columns]:
         raise SourceSchemaError(f"Columns {missing} are missing from {renamed.columns}")
-    return renamed.select(*(renamed[column.name].cast(column.dataType) for column in schema))
+    return renamed.select(*(renamed[c.name].cast(c.dataType.simpleString()) for c in schema))
 
 
 def _input(name: str) -> property:
