@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.merge import latest_per_key
 from martlet.operators.running import Measures, running
+from martlet.operators.skew import semi_join
 from martlet.sources.scratch import materialize
 
 CHANGE_ORDER = ("change_ts", "change_id")
@@ -28,7 +29,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows whose `order_id` occurs in `orders`."""
-    return rows.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    return semi_join(rows, orders, "order_id")
 
 
 def along_changes(changes: DataFrame, measures: Measures) -> DataFrame:

@@ -64,7 +64,9 @@ def update_status_history(changes: DataFrame, warehouse: Warehouse) -> None:
     """
     log = warehouse.table("order_state_log")
     log.append(change_states(changes))
-    history_table(warehouse).upsert(status_periods(of_orders(log.read(), changes)))
+    earlier, arrived = log.read_last_write()
+    periods = status_periods(arrived.unionByName(of_orders(earlier, arrived)))
+    history_table(warehouse).upsert(periods)
 
 
 def _period_starts(states: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def recommend_products(purchases: DataFrame, items: DataFrame, count: int = 10)
 
     `score` estimates the share of comparable purchases that include the product.
     """
-    bought = items.where(F.col("product_id").isNotNull()).join(purchases, "order_id")
-    bought = materialize(bought.select(PERSON, "order_id", "product_id").distinct())
+    baskets = items.select("order_id", "product_id").dropna().distinct()
+    bought = materialize(baskets.join(purchases.select("order_id", PERSON), "order_id"))
     buyers = materialize(bought.groupBy("product_id").agg(F.count_distinct(PERSON).alias("buyers")))
     rated = bought.join(buyers, "product_id")
     depth = (F.count("*") + count).alias("depth")

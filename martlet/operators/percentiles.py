@@ -19,9 +19,6 @@ MEDIAN = 0.5
 MAX_VALUES = 50_000
 BINS = 4096
 
-# A constant key, so that rows without any other key still form a group that can be joined.
-EVERYTHING = "percentile_group"
-
 type Wanted = Mapping[str, tuple[str, float]]
 
 
@@ -38,29 +35,34 @@ def agg_with_percentiles(
     that are not null, interpolated linearly. It is taken from at most `max_values` distinct ones.
     Values must be finite doubles, and keys must not be null.
     """
-    group = [EVERYTHING, *keys]
-    rows = rows.withColumn(EVERYTHING, F.lit(0))
     values = {name: F.col(column) for name, (column, _) in wanted.items()}
-    if not rows.groupBy(*group).count().where(F.col("count") > max_values).isEmpty():
-        ranges = _close_in(rows, group, wanted, max_values).groupBy(*group)
-        by_name = F.map_from_entries(F.collect_list(F.struct("name", F.struct("low", "high"))))
-        rows = rows.join(ranges.agg(by_name.alias("ranges")), group, "left")
+    if not rows.groupBy(*keys).count().where(F.col("count") > max_values).isEmpty():
+        rows = _with_ranges(rows, keys, _close_in(rows, keys, wanted, max_values))
         values = {name: _clamp(value, F.col("ranges")[name]) for name, value in values.items()}
     percentiles = [F.percentile(values[name], at).alias(name) for name, (_, at) in wanted.items()]
     return rows.groupBy(*keys).agg(*aggregates, *percentiles)
 
 
+def _with_ranges(rows: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
+    """Add `ranges`, which maps a percentile's name to its range; null in a small group."""
+    by_name = F.map_from_entries(F.collect_list(F.struct("name", F.struct("low", "high"))))
+    per_group = ranges.groupBy(*keys).agg(by_name.alias("ranges"))
+    if keys:
+        return rows.join(per_group, list(keys), "left")
+    return rows.withColumn("ranges", per_group.scalar())
+
+
 def _clamp(value: Column, bounds: Column) -> Column:
     low, high = bounds["low"], bounds["high"]
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _close_in(rows: DataFrame, group: list[str], wanted: Wanted, max_values: int) -> DataFrame:
+def _close_in(rows: DataFrame, keys: Sequence[str], wanted: Wanted, max_values: int) -> DataFrame:
     """For each large group and percentile `name`: a `low` and a `high` with few values between."""
-    target = [*group, "name", "fraction"]
+    target = [*keys, "name", "fraction"]
     cells = [(F.lit(name), F.lit(float(at)), column) for name, (column, at) in wanted.items()]
     stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("name", "fraction", "value")
-    values = rows.select(*group, stacked).where(F.col("value").isNotNull())
+    values = rows.select(*keys, stacked).where(F.col("value").isNotNull())
     is_crowded = F.col("between") > max_values
     ranges = materialize(_extents(values, target).where(is_crowded))
     while not ranges.where(is_crowded & (F.col("low") < F.col("high"))).isEmpty():

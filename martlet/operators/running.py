@@ -86,9 +86,11 @@ def running(
 ) -> DataFrame:
     """Add a column for each of `measures`, taken along every group of `keys` in ascending `order`.
 
-    Keys must not be null; without any, all rows are one group. A group is hot above `max_rows`.
+    Keys must not be null. A group is hot above `max_rows`; without keys, all rows are a hot group.
     `rows` is read more than once, so materialize it first if it is costly.
     """
+    if not keys:
+        return _in_blocks(rows, keys, order, measures)
     return split_hot_keys(
         rows,
         keys,

@@ -41,8 +41,6 @@ def split_hot_keys(
     found = hot_keys(rows, keys, max_rows)
     if found is None:
         return ordinary(rows)
-    if not keys:
-        return hot(rows)
     small, large = (rows.join(found, list(keys), how) for how in ("left_anti", "left_semi"))
     return ordinary(small.select(*rows.columns)).unionByName(hot(large))
 
@@ -67,6 +65,16 @@ def salted_join(
     return dealt.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The few `rows` whose key occurs in `others`, where a key may be hot on either side.
+
+    Spark declines to split a skewed join if the next step relies on its partitioning, so the
+    result gives that partitioning up.
+    """
+    keys = as_lookup(others.select(key).distinct())
+    return rows.join(keys, key, "left_semi").select(*rows.columns).hint("rebalance")
+
+
 def as_lookup(totals: DataFrame) -> DataFrame:
     """Prepare a per-key aggregate to be joined to detail rows in which a key may be hot.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.changes.feed import CHANGE_ORDER, along_changes, change_state, of_orders
+from martlet.changes.feed import CHANGE_ORDER, along_changes, of_orders
+from martlet.changes.history import change_states
 from martlet.functions.commerce import (
     DELIVERED,
     NEGATIVE,
@@ -14,7 +15,7 @@ from martlet.functions.commerce import (
 )
 from martlet.functions.time import days, elapsed_days
 from martlet.operators.running import Following
-from martlet.schemas import DELIVERY, ESTIMATE, MOMENT
+from martlet.schemas import DELIVERY, ESTIMATE
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import start_stream
@@ -79,23 +80,24 @@ def start_stalled_orders(
     never returns, and a batch needs the log only from its own earliest change onwards.
     """
     log, watch = warehouse.table("stall_change_log"), _watch_table(warehouse)
+    deadline, resumed = F.col("change_ts") + days(patience_days), F.col("resumed_ts")
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = batch.select("order_id", *CHANGE_ORDER, change_state().alias("order_status"))
-        log.append(arrived, tag)
+        log.append(change_states(batch), tag)
+        earlier, arrived = log.read_last_write()
+        # As text, the time passes through Python without meeting any time zone.
         earliest = arrived.agg(F.min("change_ts").cast("string")).first()[0]
-        recent = log.read().where(F.col("change_ts") >= F.lit(earliest).cast(MOMENT))
-        now = recent.agg(F.max("change_ts")).scalar()
-        deadline = F.col("change_ts") + days(patience_days)
+        is_recent = F.col("change_ts") >= F.lit(earliest).cast("timestamp_ntz")
+        now = log.read().where(is_recent).agg(F.max("change_ts")).scalar()
 
-        known = of_orders(recent, arrived).withColumn("resumed_ts", F.lit(None).cast(MOMENT))
+        logged = arrived.unionByName(of_orders(earlier.where(is_recent), arrived))
+        known = logged.withColumn("resumed_ts", F.lit(None).cast("timestamp_ntz"))
         if watch.table.exists():
             watched = watch.read()
             overdue = watched.where(~F.col("stalled") & (deadline < now))
             for rows in (of_orders(watched, arrived), overdue):
                 known = known.unionByName(rows.select(*known.columns))
 
-        resumed = F.col("resumed_ts")
         waits = _open_changes(known).withColumns(
             {"deadline_ts": deadline, "stalled": F.coalesce(resumed, now) > deadline}
         )
@@ -107,7 +109,8 @@ def start_stalled_orders(
 def stalled_orders(warehouse: Warehouse) -> DataFrame:
     """The current alerts. `resumed_ts` tells when the order moved again, if it has."""
     alerts = _watch_table(warehouse).read().where("stalled")
-    return alerts.select("change_id", "order_id", "order_status", "deadline_ts", "resumed_ts")
+    status = F.col("state").alias("order_status")
+    return alerts.select("change_id", "order_id", status, "deadline_ts", "resumed_ts")
 
 
 def _watch_table(warehouse: Warehouse) -> KeyedTable:
@@ -116,10 +119,10 @@ def _watch_table(warehouse: Warehouse) -> KeyedTable:
 
 def _open_changes(changes: DataFrame) -> DataFrame:
     """The open changes, with `resumed_ts` brought forward where the next change here is earlier."""
-    columns = ["order_id", *CHANGE_ORDER, "order_status"]
+    columns = ["order_id", *CHANGE_ORDER, "state"]
     distinct = changes.groupBy(*columns).agg(F.min("resumed_ts").alias("resumed_ts"))
     return (
         along_changes(distinct, {"next_ts": Following("change_ts")})
-        .where(F.col("order_status").isin(*OPEN_STATUSES))
+        .where(F.col("state").isin(*OPEN_STATUSES))
         .select(*columns, F.least("resumed_ts", "next_ts").alias("resumed_ts"))
     )

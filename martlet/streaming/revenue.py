@@ -9,6 +9,7 @@ from martlet.functions.measures import money_total
 from martlet.functions.time import month_start
 from martlet.marts.facts import order_payment_totals
 from martlet.marts.selections import billable_orders, with_customer
+from martlet.operators.skew import as_lookup, semi_join
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import add_to_totals, start_stream
@@ -34,10 +35,11 @@ def start_state_revenue(
 
     def write(batch: DataFrame, tag: str) -> None:
         with cached(headers.join(order_payment_totals(batch), "order_id")) as paid:
-            buyers = customers.join(paid.select("customer_id"), "customer_id", "left_semi")
+            buyers = semi_join(customers, paid, "customer_id")
             increments = _by_month_and_state(billable_orders(paid), buyers)
             totals.replace(add_to_totals(totals, increments, ["month", "customer_state"]), tag)
-            set_aside.append(batch.join(paid.select("order_id"), "order_id", "left_anti"), tag)
+            known = as_lookup(paid.select("order_id"))
+            set_aside.append(batch.join(known, "order_id", "left_anti"), tag)
 
     return start_stream(payments, warehouse, STATE_REVENUE, write, every)
 

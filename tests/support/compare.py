@@ -46,6 +46,11 @@ def assert_matches_sql(result, folder, statement):
     assert_same_rows(result, run_sql(folder, reference_sql(statement)))
 
 
+def plan_of(result):
+    """The physical plan as text; once `result` has been fetched, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _as_arrow(result):
     return result.toArrow() if hasattr(result, "toArrow") else result
 

@@ -18,7 +18,7 @@ from martlet.operators.percentiles import agg_with_percentiles
 from martlet.operators.ranking import top_k, top_k_per_group
 from martlet.operators.running import Following, Previous, SumSoFar, row_number, running
 from martlet.operators.skew import hot_keys, salted_join
-from tests.support.compare import assert_same_rows, by_key, rows_of
+from tests.support.compare import assert_same_rows, by_key, plan_of, rows_of
 
 
 def test_only_hot_keys_are_reported(spark):
@@ -86,6 +86,13 @@ def test_percentiles_are_exact_whatever_the_distribution(cluster, max_values):
     }
 
 
+def test_a_large_table_needs_no_key_and_no_nested_loop_for_its_median(spark):
+    squares = spark.range(1000).selectExpr("double(id * id) AS value")
+    median = agg_with_percentiles(squares, [], {"median": ("value", 0.5)}, max_values=10)
+    assert rows_of(median) == [((499**2 + 500**2) / 2,)]
+    assert "Join" not in plan_of(median)
+
+
 @pytest.mark.parametrize("small_basket", [1, 5, 1000])
 def test_repeated_pairs_are_complete_however_large_the_baskets(spark, small_basket):
     random = Random(3)

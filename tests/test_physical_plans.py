@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from martlet.marts import facts
 from martlet.marts.catalog import lazy_marts, narrow_marts
 from martlet.operators.ranking import top_k_per_group
-from martlet.operators.skew import as_lookup
+from martlet.operators.skew import as_lookup, semi_join
 from martlet.registry import QUERIES
 from martlet.sources.raw import RawData
+from tests.support.compare import plan_of
 
 MAX_SHUFFLES = {
     "order_time_anomalies": 0,
@@ -26,7 +27,7 @@ MAX_SHUFFLES = {
 
 def executed_plan(rows):
     rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
 @pytest.fixture
@@ -76,6 +77,11 @@ def test_a_hot_key_is_split_against_an_aggregate_only_if_that_is_a_lookup(hot_li
     assert "skew=true" in executed_plan(hot_lines.join(as_lookup(totals), "order_id"))
 
 
+def test_a_semi_join_is_split_although_its_result_is_grouped_by_the_same_key(hot_lines):
+    chosen = semi_join(hot_lines, hot_lines.where("id > 400"), "order_id")
+    assert "skew=true" in executed_plan(chosen.groupBy("order_id").sum("id"))
+
+
 def test_a_hot_group_is_cut_to_its_top_rows_before_the_shuffle(hot_lines):
     plan = executed_plan(top_k_per_group(hot_lines, ["order_id"], 3, "id"))
     assert re.search(r"Exchange .*WindowGroupLimit .*Partial", plan, re.DOTALL)
