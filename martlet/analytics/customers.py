@@ -3,13 +3,14 @@
 All functions take `purchases`: billable orders with their person, from `marts.selections`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import as_money, money_total, ratio
 from martlet.functions.time import day_of, elapsed_days, month_start, months_apart
 from martlet.marts.selections import PERSON
 from martlet.operators.running import Previous, SumSoFar, row_number, running
+from martlet.schemas import PURCHASE
 from martlet.sources.scratch import materialize
 
 RFM_LEVELS = 5
@@ -17,8 +18,7 @@ RFM_LEVELS = 5
 
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """Of the people who first bought in a month, the share that bought in each later month."""
-    activity = _cohort_months(purchases.withColumn("payment_total", F.lit(0)))
-    return activity.select(
+    return _cohort_months(purchases, amount=F.lit(0)).select(
         "cohort_month",
         "month_offset",
         "cohort_size",
@@ -38,7 +38,7 @@ def cohort_lifetime_value(purchases: DataFrame) -> DataFrame:
         F.lead(offset).over(in_cohort), months_apart("cohort_month", last_month) + 1
     )
     return (
-        _cohort_months(purchases)
+        _cohort_months(purchases, amount=F.col("payment_total"))
         .withColumn("cumulative_revenue", as_money(F.sum("revenue").over(in_cohort)))
         .withColumn("next_active", next_active)
         .withColumn("filled", F.explode(F.sequence(offset, F.col("next_active") - 1)))
@@ -60,7 +60,7 @@ def rfm_values(purchases: DataFrame) -> DataFrame:
     """
     persons = materialize(
         purchases.groupBy(PERSON).agg(
-            day_of(F.max("order_purchase_ts")).alias("last_day"),
+            day_of(F.max(PURCHASE)).alias("last_day"),
             F.count("*").alias("frequency"),
             money_total("payment_total").alias("monetary"),
         )
@@ -96,13 +96,13 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Each order's number in its person's history, the time since the last, and spend so far."""
     history = running(
-        materialize(purchases.select(PERSON, "order_purchase_ts", "order_id", "payment_total")),
+        materialize(purchases.select(PERSON, PURCHASE, "order_id", "payment_total")),
         [PERSON],
-        ["order_purchase_ts", "order_id"],
+        [PURCHASE, "order_id"],
         {
             "order_number": row_number(),
             "previous_order_id": Previous("order_id"),
-            "previous_ts": Previous("order_purchase_ts"),
+            "previous_ts": Previous(PURCHASE),
             "paid_so_far": SumSoFar("payment_total"),
         },
     )
@@ -111,19 +111,19 @@ def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
         PERSON,
         "order_number",
         "previous_order_id",
-        elapsed_days("previous_ts", "order_purchase_ts").alias("days_since_previous"),
+        elapsed_days("previous_ts", PURCHASE).alias("days_since_previous"),
         as_money(F.col("paid_so_far")).alias("paid_so_far"),
     )
 
 
-def _cohort_months(purchases: DataFrame) -> DataFrame:
+def _cohort_months(purchases: DataFrame, amount: Column) -> DataFrame:
     """Buyers and revenue per cohort and month. A person is one row per month before any window."""
     cohort = F.min("month").over(Window.partitionBy(PERSON))
     # The whole cohort is active in its first month.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        purchases.groupBy(PERSON, month_start("order_purchase_ts").alias("month"))
-        .agg(F.sum("payment_total").alias("paid"))
+        purchases.groupBy(PERSON, month_start(PURCHASE).alias("month"))
+        .agg(F.sum(amount).alias("paid"))
         .withColumn("cohort_month", cohort)
         .groupBy("cohort_month", months_apart("cohort_month", "month").alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), money_total("paid").alias("revenue"))

@@ -14,17 +14,13 @@ from martlet.analytics import (
 )
 from martlet.marts.dimensions import dim_products
 from martlet.marts.facts import with_item_total, with_payments
-from martlet.marts.selections import deliveries, purchases
+from martlet.marts.selections import deliveries, paid_purchases, purchases
 from martlet.reports.delivery import delivered_cohort
 from martlet.sources.raw import RawData
 from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
 
 
-def _paid_purchases(raw: RawData) -> DataFrame:
-    return purchases(with_payments(raw.orders, raw.payments), raw.customers)
-
-
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each first-purchase month's customers who buy in later months."""
     raw = RawData(spark, data_dir)
@@ -33,17 +29,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue per customer builds up in each first-purchase cohort."""
-    return customers.cohort_lifetime_value(_paid_purchases(RawData(spark, data_dir)))
+    return customers.cohort_lifetime_value(_paid_purchases(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores for recency, frequency and spend."""
-    return customers.customer_rfm(_paid_purchases(RawData(spark, data_dir)))
+    return customers.customer_rfm(_paid_purchases(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's place in its customer's history."""
-    return customers.repeat_purchase_gaps(_paid_purchases(RawData(spark, data_dir)))
+    return customers.repeat_purchase_gaps(_paid_purchases(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +176,8 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers and products with a large share of all order lines."""
     return sketches.approx_heavy_hitters(RawData(spark, data_dir).items)
+
+
+def _paid_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawData(spark, data_dir)
+    return paid_purchases(raw.orders, raw.customers, raw.payments)

@@ -8,6 +8,7 @@ from martlet.functions.measures import boolean_rate, money_total, ratio, zero_fi
 from martlet.functions.time import days
 from martlet.marts.facts import join_order_header, order_review_summary, with_timing
 from martlet.marts.selections import deliveries, with_known_state
+from martlet.operators.iteration import iterate
 from martlet.operators.running import SumSoFar, running
 from martlet.schemas import DELIVERY, HANDOVER, PURCHASE
 from martlet.sources.scratch import materialize
@@ -121,14 +122,17 @@ def seller_delay_effects(
     seller = Window.partitionBy("seller_id")
     weight = F.sum("orders")
     seller_effect = unexplained("state_effect").over(seller) / (weight.over(seller) + shrinkage)
-    fitted = cells.withColumn("state_effect", F.lit(0.0))
-    for _ in range(passes - 1):
+
+    def refit(fitted: DataFrame) -> DataFrame:
         state_effects = (
             fitted.withColumn("seller_effect", seller_effect)
             .groupBy("customer_state")
             .agg((unexplained("seller_effect") / (weight + shrinkage)).alias("state_effect"))
         )
-        fitted = cells.join(materialize(state_effects), "customer_state")
+        return cells.join(state_effects, "customer_state")
+
+    # The last pass ends with the sellers, so it needs no new state effects.
+    fitted = iterate(cells.withColumn("state_effect", F.lit(0.0)), refit, passes - 1)
     return fitted.groupBy("seller_id").agg(
         weight.alias("orders"),
         (F.sum("days") / weight).alias("avg_days"),

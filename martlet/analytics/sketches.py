@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martlet.functions.commerce import default_label
 from martlet.functions.time import month_start
 from martlet.marts.selections import PERSON
+from martlet.schemas import PURCHASE
 
 QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -40,7 +41,7 @@ def monthly_customer_sketches(purchases: DataFrame) -> DataFrame:
     """Per month: its orders and a HyperLogLog sketch of its buyers."""
     # The sketch skips empty text, so it is given a hash of the id.
     buyers = F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_LOG_REGISTERS)
-    return purchases.groupBy(month_start("order_purchase_ts").alias("month")).agg(
+    return purchases.groupBy(month_start(PURCHASE).alias("month")).agg(
         F.count("*").alias("orders"), buyers.alias("buyers")
     )
 

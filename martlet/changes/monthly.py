@@ -12,7 +12,7 @@ from martlet.functions.measures import money_total
 from martlet.functions.time import month_start
 from martlet.marts.facts import fct_orders
 from martlet.operators.frames import literal_rows
-from martlet.schemas import ORDERS
+from martlet.schemas import ORDERS, PURCHASE
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.raw import Inputs
 from martlet.sources.scratch import materialize
@@ -77,7 +77,7 @@ def month_summary(order_facts: DataFrame, rewritten: Months) -> DataFrame:
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.withColumn(MONTH, month_start("order_purchase_ts"))
+    return orders.withColumn(MONTH, month_start(PURCHASE))
 
 
 def _merge_changes(

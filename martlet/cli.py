@@ -1,13 +1,15 @@
 """Marketplace analytics on Spark.
 
-The exit code is 0 on success, 1 if data checks that act as a gate failed, and 2 if the arguments
-or the input tables are unusable.
+The exit code is 0 on success, 1 after a crash, 2 if the arguments or the input tables are unusable,
+and 3 if data checks that act as a gate failed.
 """
 
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from operator import methodcaller
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.changes.apply import apply_feed
@@ -16,35 +18,37 @@ from martlet.marts.catalog import MARTS
 from martlet.plans import build, dashboards, refresh, serving
 from martlet.quality.checks import Outcome, run_checks
 from martlet.registry import QUERIES
-from martlet.session import session_builder
+from martlet.session import local_defaults, session_builder
 from martlet.sources.database import Database
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.catalog import STREAMS, run_stream
 
-CHECKS_FAILED, UNUSABLE_INPUT = 1, 2
-
+UNUSABLE_INPUT, CHECKS_FAILED = 2, 3
+
+FOLDERS = {
+    "csv_folder": "a folder with <table>.csv for each raw table and for category_map",
+    "data": "a folder of input tables",
+    "export": "a folder with the table csv_records",
+    "project": "the folder for the layers raw, marts, snapshots and reports",
+    "warehouse": "a folder of stored tables",
+    "snapshots": "the folder for the snapshots",
+    "reports": "the folder for the report tables",
+    "--snapshots": "the folder of snapshots, read unless a database is given",
+    "--output": "write the result to this new Parquet folder instead of showing it",
+}
 DATABASE_HELP = "a TOML file with `url`, and optionally `schema` and `[properties]`"
 ARGUMENTS = {
-    "csv_folder": {"help": "a folder with <table>.csv for each raw table and for category_map"},
+    **{name: {"help": text, "type": methodcaller("rstrip", "/")} for name, text in FOLDERS.items()},
     "csv_file": {"help": "the category lookup as CSV, with a header"},
-    "data": {"help": "a folder of input tables"},
-    "export": {"help": "a folder with the table csv_records"},
-    "project": {"help": "the folder for the layers raw, marts, snapshots and reports"},
-    "warehouse": {"help": "a folder of stored tables"},
-    "snapshots": {"help": "the folder for the snapshots"},
-    "reports": {"help": "the folder for the report tables"},
     "database": {"help": DATABASE_HELP},
     "statement": {"help": "Spark SQL that names the marts without a schema"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of those shown by `list`"},
-    "--run-id": {"help": "give a stopped run's id again to skip the tables that it finished"},
     "--catalog": {"action": "store_true", "help": "`data` is a catalog namespace, not a folder"},
     "--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS), "metavar": "MART"},
-    "--snapshots": {"help": "the folder of snapshots, read unless a database is given"},
     "--database": {"help": DATABASE_HELP},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
-    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
 
@@ -68,10 +72,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martlet").setLevel(logging.INFO)
+    spark = session_builder(f"martlet {args.command}").getOrCreate()
+    for key, value in local_defaults(spark).items():
+        spark.conf.set(key, value)
     try:
-        return run(session_builder(f"martlet {args.command}").getOrCreate(), args) or 0
-    except (FileNotFoundError, SourceSchemaError) as problem:
-        log.error("%s", problem)
+        return run(spark, args) or 0
+    except (FileNotFoundError, SourceSchemaError, AnalysisException) as problem:
+        log.error("%s", str(problem).strip().partition("\n")[0])
         return UNUSABLE_INPUT
 
 
@@ -94,17 +101,17 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("refresh", "csv_folder", "project", "--run-id")
+@_command("refresh", "csv_folder", "project")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV files to raw tables, marts, checks, snapshots and both dashboards."""
-    _log_outcome(refresh.full_refresh(spark, args.csv_folder, args.project, args.run_id))
+    _log_outcome(refresh.full_refresh(spark, args.csv_folder, args.project))
 
 
-@_command("load", "export", "warehouse", "--run-id")
+@_command("load", "export", "warehouse")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load exported CSV records into raw tables, setting bad ones aside."""
     warehouse = Warehouse(spark, args.warehouse)
-    load.load_records(RawData(spark, args.export).csv_records, warehouse, args.run_id)
+    load.load_records(RawData(spark, args.export).csv_records, warehouse)
     load.load_summary(warehouse.read(load.LEDGER)).show()
 
 
@@ -119,28 +126,27 @@ def _seed(spark: SparkSession, args: Namespace) -> int:
     return CHECKS_FAILED
 
 
-@_command("merge", "export", "data", "project", "--run-id")
+@_command("merge", "export", "data", "project")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the next export into the raw tables, and rebuild the marts."""
-    records = RawData(spark, args.export).csv_records
-    refresh.apply_export(records, RawData(spark, args.data), args.project, args.run_id)
+    refresh.apply_export(RawData(spark, args.export), RawData(spark, args.data), args.project)
     merge.merge_summary(refresh.Project(spark, args.project).raw).show()
 
 
-@_command("build", "data", "warehouse", "--catalog", "--marts", "--run-id")
+@_command("build", "data", "warehouse", "--catalog", "--marts")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all or some marts and check them. Failed checks are only recorded."""
     raw = (CatalogData if args.catalog else RawData)(spark, args.data)
     warehouse = Warehouse(spark, args.warehouse)
-    _log_outcome(build.build_star_schema(raw, warehouse, args.marts, args.run_id))
+    _log_outcome(build.build_star_schema(raw, warehouse, args.marts))
     build.control_totals(warehouse, args.marts).show(truncate=False)
 
 
-@_command("strict-build", "data", "warehouse", "--catalog", "--run-id")
+@_command("strict-build", "data", "warehouse", "--catalog")
 def _strict_build(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the marts, but none that rests on a table that failed a check."""
     raw = (CatalogData if args.catalog else RawData)(spark, args.data)
-    outcome = build.strict_build(raw, Warehouse(spark, args.warehouse), args.run_id)
+    outcome = build.strict_build(raw, Warehouse(spark, args.warehouse))
     build.table_statuses(spark, outcome).show(truncate=False)
     return _gate(outcome)
 
@@ -152,11 +158,11 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return _gate(run_checks(warehouse.read, warehouse))
 
 
-@_command("export", "warehouse", "snapshots", "--marts", "--run-id")
+@_command("export", "warehouse", "snapshots", "--marts")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export stored marts as compressed Parquet snapshots."""
     marts, snapshots = Warehouse(spark, args.warehouse), Warehouse(spark, args.snapshots)
-    serving.export_snapshots(marts.read, snapshots, args.marts, args.run_id)
+    serving.export_snapshots(marts.read, snapshots, args.marts)
     serving.describe_snapshots(snapshots, args.marts).show(truncate=False)
 
 
@@ -167,11 +173,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     serving.publish_marts(Warehouse(spark, args.warehouse).read, database, args.marts)
 
 
-@_command("dashboards", "reports", "--snapshots", "--database", "--run-id")
+@_command("dashboards", "reports", "--snapshots", "--database")
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables behind the executive and the delivery page."""
     source = _mart_source(spark, args)
-    dashboards.refresh_dashboards(source.load_mart, Warehouse(spark, args.reports), args.run_id)
+    dashboards.refresh_dashboards(source.load_mart, Warehouse(spark, args.reports))
 
 
 @_command("sql", "statement", "--snapshots", "--database", "--output", "--rows")
@@ -221,7 +227,7 @@ def _present(result: DataFrame, args: Namespace) -> None:
 
 
 def _log_outcome(outcome: Outcome) -> None:
-    for table, column, check, failures, _ in outcome.failures:
+    for table, column, check, failures, _ in sorted(outcome.failures):
         log.warning("%s.%s fails %s: %d", table, column, check, failures)
     for table in sorted(outcome.skipped):
         log.warning("%s was not rebuilt, as a table that it rests on failed", table)

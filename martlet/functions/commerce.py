@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
 from martlet.functions.measures import as_money
+from martlet.schemas import DELIVERY, PURCHASE
 
 UNKNOWN = "Unknown"
 DELIVERED = "delivered"
@@ -20,15 +21,15 @@ def has_status(status: str) -> Column:
 
 def is_billable() -> Column:
     """An order counts as revenue if it has a purchase time and is not known to be canceled."""
-    return F.col("order_purchase_ts").isNotNull() & ~has_status(CANCELED)
+    return F.col(PURCHASE).isNotNull() & ~has_status(CANCELED)
 
 
 def is_timed_delivery() -> Column:
     """An order counts in delivery figures if it is delivered and its delivery time is known."""
     return (
         has_status(DELIVERED)
-        & F.col("order_purchase_ts").isNotNull()
-        & F.col("order_delivered_customer_ts").isNotNull()
+        & F.col(PURCHASE).isNotNull()
+        & F.col(DELIVERY).isNotNull()
     )
 
 

@@ -25,10 +25,13 @@ def load_csv_files(folder: str, warehouse: Warehouse, run_id: str | None = None)
     """
 
     def load(name: str) -> None:
-        table = warehouse.table(name)
-        if not table.has_tag(run_id):
-            rows = ingest_csv(warehouse.spark, f"{folder}/{name}.csv", CSV_TABLES[name])
-            table.replace(rows, run_id)
+        path = f"{folder}/{name}.csv"
+        rows = ingest_csv(warehouse.spark, path, CSV_TABLES[name])
+        try:
+            warehouse.table(name).replace(rows, run_id)
+        except Exception as error:
+            error.add_note(f"This happened while loading {path}")
+            raise
 
     run_together(warehouse.spark, [partial(load, name) for name in CSV_TABLES])
 
@@ -42,10 +45,10 @@ def load_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load_records(records: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+def load_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Replace the eight raw tables, the quarantine and the ledger with an export's records."""
     with cached(parse_records(records)) as parsed:
-        warehouse.store_all(load_outputs(parsed), run_id)
+        warehouse.store_all(load_outputs(parsed))
 
 
 def load_summary(ledger: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet import schemas
 from martlet.functions.commerce import (
     CANCELED,
     DELIVERED,
@@ -14,20 +13,21 @@ from martlet.functions.commerce import (
 )
 from martlet.functions.measures import as_money
 from martlet.functions.time import elapsed_days
+from martlet.schemas import CUSTOMERS, PRODUCTS, PURCHASE, SELLERS
 
-PRODUCT_MEASURES = schemas.PRODUCTS.names[2:]
+PRODUCT_MEASURES = PRODUCTS.names[2:]
 CUSTOMER_LOCATION = ("customer_state", "customer_city", "customer_zip_code_prefix")
 ORDER_AMOUNTS = ("items_subtotal", "freight_total", "payment_total")
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
     """One row per customer record. Each order gets its own; `customer_unique_id` is the person."""
-    return customers.select(*schemas.CUSTOMERS.names)
+    return customers.select(*CUSTOMERS.names)
 
 
 def dim_sellers(sellers: DataFrame) -> DataFrame:
     """One row per seller."""
-    return sellers.select(*schemas.SELLERS.names)
+    return sellers.select(*SELLERS.names)
 
 
 def dim_products(products: DataFrame, category_map: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def dim_customers_unique(customers: DataFrame, order_facts: DataFrame) -> DataFr
     The latest location is the newest order's, even where that is null. Undated orders rank oldest
     and the greatest `order_id` wins a tie. Customer records without a person share one profile.
     """
-    first_order, last_order = F.min("order_purchase_ts"), F.max("order_purchase_ts")
-    location = F.max_by(F.struct(*CUSTOMER_LOCATION), F.struct("order_purchase_ts", "order_id"))
+    first_order, last_order = F.min(PURCHASE), F.max(PURCHASE)
+    location = F.max_by(F.struct(*CUSTOMER_LOCATION), F.struct(PURCHASE, "order_id"))
     return (
         order_facts.join(customers, "customer_id")
         .groupBy("customer_unique_id")

@@ -40,20 +40,28 @@ def with_item_total(items: DataFrame) -> DataFrame:
     return items.withColumn("item_total", item_total("price", "freight_value"))
 
 
+def order_item_amounts(items: DataFrame, *further: Column) -> DataFrame:
+    """Per order: its lines, any `further` aggregates, and the sums of price and freight."""
+    return items.groupBy("order_id").agg(
+        F.count("*").alias("item_count"),
+        *further,
+        F.sum("price").alias("items_subtotal"),
+        F.sum("freight_value").alias("freight_total"),
+    )
+
+
 def order_item_totals(items: DataFrame, large_order: int = LARGE_ORDER_LINES) -> DataFrame:
-    """Per order: its lines, distinct products and sellers, and the sums of price and freight.
+    """Per order: its amounts, and its numbers of distinct products and sellers.
 
     Two `count_distinct` shuffle every line three times over, and then once more. Sets do the same
     in one small shuffle, so only orders too large for a set take the costly way.
     """
 
     def totals(lines: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
-        return lines.groupBy("order_id").agg(
-            F.count("*").alias("item_count"),
+        return order_item_amounts(
+            lines,
             distinct("product_id").cast("long").alias("distinct_product_count"),
             distinct("seller_id").cast("long").alias("distinct_seller_count"),
-            F.sum("price").alias("items_subtotal"),
-            F.sum("freight_value").alias("freight_total"),
         )
 
     return split_hot_keys(
@@ -130,7 +138,7 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
         "product_id",
         "seller_id",
         "order_status",
-        "order_purchase_ts",
+        PURCHASE,
         "shipping_limit_ts",
         "price",
         "freight_value",

@@ -8,10 +8,6 @@ from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Warehouse.fresh(spark, name).store(name, MARTS[name].plan(RawData(spark, data_dir).read))
-
-
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: one row per customer record."""
     return _stored_mart(spark, data_dir, "dim_customers")
@@ -31,7 +27,7 @@ def dim_customers_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's orders, spend, active span and latest location."""
     raw = RawData(spark, data_dir)
     order_facts = facts.join_order_rollups(
-        raw.orders, facts.order_item_totals(raw.items), facts.order_payment_totals(raw.payments)
+        raw.orders, facts.order_item_amounts(raw.items), facts.order_payment_totals(raw.payments)
     )
     profiles = dimensions.dim_customers_unique(raw.customers, order_facts)
     return Warehouse.fresh(spark, "dim_customers_unique").store("dim_customers_unique", profiles)
@@ -77,3 +73,7 @@ def billable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawData(spark, data_dir)
     orders = selections.billable_orders(facts.with_payments(raw.orders, raw.payments))
     return orders.select("order_id", *facts.ORDER_HEADER, "payment_total")
+
+
+def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Warehouse.fresh(spark, name).store(name, MARTS[name].plan(RawData(spark, data_dir).read))

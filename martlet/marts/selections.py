@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import is_billable, is_timed_delivery
-from martlet.marts.facts import with_timing
+from martlet.marts.facts import with_payments, with_timing
 
 PERSON = "customer_unique_id"
 
@@ -34,3 +34,8 @@ def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The billable orders of known persons, with `customer_unique_id`."""
     attributed = with_customer(billable_orders(orders), customers, PERSON)
     return attributed.where(F.col(PERSON).isNotNull())
+
+
+def paid_purchases(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """`purchases` with their `payment_total`, which is null for an unpaid one."""
+    return purchases(with_payments(orders, payments), customers)

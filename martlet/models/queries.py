@@ -13,8 +13,7 @@ from martlet.analytics.customers import rfm_values
 from martlet.analytics.geography import zip_locations
 from martlet.functions.time import midnight
 from martlet.marts.dimensions import dim_products
-from martlet.marts.facts import with_payments
-from martlet.marts.selections import purchases
+from martlet.marts.selections import paid_purchases, purchases
 from martlet.models import delivery, demand, recommendations, retention, segments, sentiment
 from martlet.schemas import PURCHASE
 from martlet.sources.raw import RawData
@@ -61,7 +60,9 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = CAMPAIGN_START, output: str | None = None
 ) -> DataFrame:
     """How likely each customer is to buy again in the 90 days from the cutoff."""
-    history = materialize(_paid_purchases(RawData(spark, data_dir)).select(*retention.INPUTS))
+    raw = RawData(spark, data_dir)
+    history = paid_purchases(raw.orders, raw.customers, raw.payments)
+    history = materialize(history.select(*retention.INPUTS))
     model = retention.train_repeat_purchase(history, cutoff)
     model.save(output or new_folder(spark, "repeat_purchase_model"))
     return retention.predict_repeat_purchase(model, history, cutoff)
@@ -69,7 +70,8 @@ def repeat_purchase_model(
 
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's segment, one of five, by recency, frequency and spend."""
-    people = rfm_values(_paid_purchases(RawData(spark, data_dir)))
+    raw = RawData(spark, data_dir)
+    people = rfm_values(paid_purchases(raw.orders, raw.customers, raw.payments))
     model = segments.train_segments(people)
     model.save(output or new_folder(spark, "customer_segments"))
     return segments.assign_segments(model, people)
@@ -102,9 +104,5 @@ def _parcels(raw: RawData, locations: DataFrame | None = None) -> DataFrame:
     return materialize(delivery.order_parcels(*tables, locations))
 
 
-def _paid_purchases(raw: RawData) -> DataFrame:
-    return purchases(with_payments(raw.orders, raw.payments), raw.customers)
-
-
 def _since(rows: DataFrame, moment: str, day: date) -> DataFrame:
     return rows.where(F.col(moment) >= midnight(day))

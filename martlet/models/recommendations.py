@@ -35,7 +35,7 @@ def recommend_products(purchases: DataFrame, items: DataFrame, count: int = 10)
     bought = materialize(baskets.join(purchases.select("order_id", PERSON), "order_id"))
     buyers = materialize(bought.groupBy("product_id").agg(F.count_distinct(PERSON).alias("buyers")))
     rated = bought.join(buyers, "product_id")
-    depth = (F.count("*") + count).alias("depth")
+    depth = F.least(F.count("*") + count, F.lit(buyers.count())).alias("depth")
     people = materialize(rated.groupBy(PERSON).agg(_anchor(), depth))
 
     shelves = _shelves(rated, buyers, people.agg(F.max("depth")).scalar())

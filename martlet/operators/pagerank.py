@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators.iteration import iterate
 from martlet.operators.skew import HOT_KEY_ROWS
 from martlet.sources.scratch import materialize
 
-ITERATIONS_PER_PLAN = 5
-
 
 def pagerank(
     edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_shard: int = HOT_KEY_ROWS
@@ -17,37 +16,39 @@ def pagerank(
     Score flows along edges in proportion to their `weight`. A hub's edges are spread over shards,
     each of which gets a copy of the hub's score, so no task has to process them all.
     """
-    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "target"), "weight")
+    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"), "weight")
+    # The iterations shuffle numbers in place of long names. Writing the numbers down fixes them.
     nodes = materialize(
-        arcs.groupBy("node").agg(
+        arcs.groupBy("node")
+        .agg(
             F.count("*").alias("links"),
             F.sum("weight").alias("total_weight"),
             F.ceil(F.count("*") / edges_per_shard).alias("shards"),
         )
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    # An arc carries what is known of its target, so an iteration needs only one join.
-    transitions = materialize(
-        arcs.join(nodes, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            "target",
-            (F.col("weight") / F.col("total_weight")).alias("share"),
-        )
-        .join(nodes.select(F.col("node").alias("target"), "links", "shards"), "target")
-    )
+    transitions = materialize(_transitions(arcs, nodes))
 
     uniform = 1 / max(nodes.count(), 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.withColumn("score", F.lit(uniform))
-    for finished in range(iterations):
-        if finished and finished % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-        scores = (
-            scores.select("node", every_shard, "score")
-            .join(transitions, ["node", "shard"])
-            .groupBy(F.col("target").alias("node"), "links", "shards")
+
+    def spread(scores: DataFrame) -> DataFrame:
+        return (
+            scores.select("number", every_shard, "score")
+            .join(transitions, ["number", "shard"])
+            .groupBy(F.col("target").alias("number"), "shards")
             .agg(new_score.alias("score"))
         )
-    return scores.select("node", "links", "score")
+
+    scores = iterate(nodes.withColumn("score", F.lit(uniform)), spread, iterations)
+    return nodes.join(scores.select("number", "score"), "number").select("node", "links", "score")
+
+
+def _transitions(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each arc's `share` of its source's score. Its target's `shards` spare a later join."""
+    shard = F.pmod(F.xxhash64("other"), "shards").alias("shard")
+    share = (F.col("weight") / F.col("total_weight")).alias("share")
+    targets = nodes.select("node", "number", "shards").toDF("other", "target", "shards")
+    leaving = arcs.join(nodes, "node").select("number", shard, share, "other")
+    return leaving.join(targets, "other").drop("other")

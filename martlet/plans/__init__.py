@@ -1,5 +1,5 @@
 """Jobs of several steps: building, checking, exporting and serving the marts.
 
-These jobs take an optional `run_id`, with which they tag every table they write. Running a stopped
-job again under the same id skips the tables it had finished. A new id, or none, redoes everything.
+A job tags every table that it writes with a `run_id`, and skips the tables that already have it.
+The long jobs choose that id themselves, so after a stop they resume when they are started again.
 """

@@ -1,6 +1,6 @@
 """Building the star schema into a warehouse, with checks that either report or act as gates."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from martlet.functions.measures import money_total
 from martlet.ingest.load import staging_view
 from martlet.marts.catalog import MARTS
 from martlet.operators.frames import literal_rows, union_all
+from martlet.plans.runs import resumable_run
 from martlet.quality import checks
-from martlet.quality.checks import CheckResult, Outcome
-from martlet.quality.rules import RULES, Rule
+from martlet.quality.checks import Outcome
+from martlet.quality.rules import RULES
 from martlet.schemas import SOURCES, raw_name
 from martlet.session import run_together
 from martlet.sources.raw import Inputs
@@ -39,47 +40,52 @@ def build_marts(
     raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
 ) -> None:
     """Rebuild the named marts. A mart that they need, but that is not named, is read as stored."""
-    if unknown := set(names) - set(MARTS):
-        raise ValueError(f"Unknown marts {sorted(unknown)}; choose from {list(MARTS)}")
     _stage_sources(raw, names)
-    tables = [LOOKUP, *names] if any(LOOKUP in MARTS[name].inputs for name in names) else names
+    tables = [LOOKUP, *names] if LOOKUP in _sources(names) else names
     _write_tables(raw, warehouse, [name for name in tables if name not in PARENTS], run_id)
     _write_tables(raw, warehouse, [name for name in tables if name in PARENTS], run_id)
 
 
-def build_star_schema(
-    raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS, run_id: str | None = None
-) -> Outcome:
-    """Rebuild marts, then run every check whose tables are stored. Failures are only recorded."""
-    build_marts(raw, warehouse, names, run_id)
+def build_star_schema(raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS) -> Outcome:
+    """Rebuild all or some marts and check them. Failed checks are only recorded.
+
+    Started again after a stop, it builds only the marts that it had not finished.
+    """
+    inputs = raw.fingerprint(_sources(names))
+    with resumable_run(warehouse.spark, warehouse.root, "build", inputs) as run_id:
+        build_marts(raw, warehouse, names, run_id)
+        return check_stored_marts(warehouse, run_id)
+
+
+def check_stored_marts(warehouse: Warehouse, run_id: str | None = None) -> Outcome:
+    """Run and record every check whose tables are stored."""
     stored = {name for name in TABLES if warehouse.table(name).exists()}
     rules = [rule for rule in RULES if rule.tables <= stored]
     return checks.run_checks(warehouse.read, warehouse, rules, run_id)
 
 
-def strict_build(raw: Inputs, warehouse: Warehouse, run_id: str | None = None) -> Outcome:
+def strict_build(raw: Inputs, warehouse: Warehouse) -> Outcome:
     """Rebuild the marts, except those that would rest on a table that failed a check.
 
     A skipped mart keeps its stored rows, and the checks that need it are not run.
     """
+    spark, built, results = warehouse.spark, set(), []
 
-    def check(rules: Sequence[Rule]) -> list[CheckResult]:
-        return checks.as_results(checks.quality_report(warehouse.spark, warehouse.read, rules))
+    def write_and_check(names: set[str], run_id: str) -> None:
+        _write_tables(raw, warehouse, names, run_id)
+        built.update(names)
+        due = [rule for rule in RULES if rule.tables & names and rule.tables <= built]
+        results.extend(checks.as_results(checks.quality_report(spark, warehouse.read, due)))
 
     _stage_sources(raw, MARTS)
-    independent = set(TABLES) - set(PARENTS)
-    _write_tables(raw, warehouse, independent, run_id)
-    results = check([rule for rule in RULES if rule.tables <= independent])
-
-    failed = {result.table_name for result in results if not result.passed}
-    skipped = {name for name, parents in PARENTS.items() if parents & failed}
-    cleared = set(PARENTS) - skipped
-    _write_tables(raw, warehouse, cleared, run_id)
-    unlocked = [rule for rule in RULES if rule.tables & cleared and not rule.tables & skipped]
-    results += check(unlocked)
-
-    report = literal_rows(warehouse.spark, results, checks.RESULT_SCHEMA)
-    warehouse.table(checks.CHECK_RESULTS).replace(report.hint("rebalance"))
+    with resumable_run(spark, warehouse.root, "strict", raw.fingerprint(_sources(MARTS))) as run_id:
+        write_and_check(set(TABLES) - set(PARENTS), run_id)
+        failed = {result.table_name for result in Outcome(results).failures}
+        skipped = {name for name, parents in PARENTS.items() if parents & failed}
+        write_and_check(set(PARENTS) - skipped, run_id)
+
+        report = literal_rows(spark, results, checks.RESULT_SCHEMA)
+        warehouse.table(checks.CHECK_RESULTS).replace(report.hint("rebalance"), run_id)
     return Outcome(results, skipped)
 
 
@@ -107,10 +113,17 @@ def control_totals(warehouse: Warehouse, names: Collection[str] = MARTS) -> Data
     )
 
 
+def _sources(marts: Collection[str]) -> list[str]:
+    """The input tables that some marts read."""
+    if unknown := set(marts) - set(MARTS):
+        raise ValueError(f"Unknown marts {sorted(unknown)}; choose from {list(MARTS)}")
+    return sorted({table for name in marts for table in MARTS[name].inputs} - set(MARTS))
+
+
 def _stage_sources(raw: Inputs, marts: Collection[str]) -> None:
     """Verify the inputs of some marts before anything is written, and expose them as views."""
-    inputs = {table for name in marts for table in MARTS[name].inputs} - set(MARTS)
-    raw.verify(sorted(inputs))
+    inputs = _sources(marts)
+    raw.verify(inputs)
     for source in SOURCES:
         if raw_name(source) in inputs:
             staging_view(source, raw.read(raw_name(source)))

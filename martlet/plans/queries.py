@@ -46,7 +46,7 @@ def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into copies of the raw tables, rebuild the marts, and report per source."""
     raw, folder = RawData(spark, data_dir), new_folder(spark, "project")
-    refresh.apply_export(raw.csv_records, raw, folder)
+    refresh.apply_export(raw, raw, folder)
     return merge_summary(refresh.Project(spark, folder).raw)
 
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from martlet.functions.measures import as_money, money_total, zero_fill
 from martlet.functions.time import month_start
-from martlet.ingest.load import load_csv_files
+from martlet.ingest.load import CSV_TABLES, load_csv_files
 from martlet.ingest.merge import merge_export
 from martlet.marts.catalog import TableReader
-from martlet.plans.build import LOOKUP, build_marts, build_star_schema
+from martlet.plans.build import LOOKUP, build_marts, check_stored_marts
 from martlet.plans.dashboards import refresh_dashboards
+from martlet.plans.runs import resumable_run
 from martlet.plans.serving import MartSource, export_snapshots
 from martlet.quality.checks import Outcome
-from martlet.sources.raw import RawData
+from martlet.schemas import PURCHASE
+from martlet.sources import files
+from martlet.sources.raw import Inputs, RawData
 from martlet.sources.warehouse import Warehouse
 
 
@@ -28,32 +31,37 @@ class Project:
         self.load_snapshot = MartSource(spark, self.snapshots.root).load_mart
 
 
-def full_refresh(
-    spark: SparkSession, csv_folder: str, output_folder: str, run_id: str | None = None
-) -> Outcome:
+def full_refresh(spark: SparkSession, csv_folder: str, output_folder: str) -> Outcome:
     """CSV files to raw tables, marts, checks, snapshots and both dashboards.
 
-    Failed checks are stored and returned but stop nothing.
+    Failed checks are stored and returned but stop nothing. Started again after a stop, the job
+    skips the tables that it had finished, unless the CSV files have changed since.
     """
     project = Project(spark, output_folder)
-    load_csv_files(csv_folder, project.raw, run_id)
-    outcome = build_star_schema(project.sources, project.marts, run_id=run_id)
-    export_snapshots(project.marts.read, project.snapshots, run_id=run_id)
-    refresh_dashboards(project.load_snapshot, project.reports, run_id)
+    inputs = files.fingerprint(spark, [f"{csv_folder}/*.csv"])
+    with resumable_run(spark, output_folder, "refresh", inputs) as run_id:
+        load_csv_files(csv_folder, project.raw, run_id)
+        build_marts(project.sources, project.marts, run_id=run_id)
+        outcome = check_stored_marts(project.marts, run_id)
+        export_snapshots(project.marts.read, project.snapshots, run_id=run_id)
+        refresh_dashboards(project.load_snapshot, project.reports, run_id)
     return outcome
 
 
-def apply_export(
-    records: DataFrame, stored: RawData, output_folder: str, run_id: str | None = None
-) -> None:
-    """Merge an export into the raw tables of `stored`, and rebuild the marts from the outcome.
+def apply_export(export: Inputs, stored: Inputs, output_folder: str) -> None:
+    """Merge the `csv_records` of `export` into the raw tables of `stored`, and rebuild the marts.
 
-    To update a project in place, pass its own `sources` as `stored`.
+    To update a project in place, pass its own `sources` as `stored`. Started again after a stop,
+    the job skips the tables that it had finished.
     """
     project = Project(stored.spark, output_folder)
-    merge_export(records, stored, project.raw, run_id)
-    project.raw.table(LOOKUP).replace(stored.category_map, run_id)
-    build_marts(project.sources, project.marts, run_id=run_id)
+    inputs = export.fingerprint(["csv_records"])
+    if stored != project.sources:
+        inputs += stored.fingerprint(CSV_TABLES)
+    with resumable_run(stored.spark, output_folder, "merge", inputs) as run_id:
+        merge_export(export.csv_records, stored, project.raw, run_id)
+        project.raw.table(LOOKUP).replace(stored.category_map, run_id)
+        build_marts(project.sources, project.marts, run_id=run_id)
 
 
 def monthly_totals(load_mart: TableReader) -> DataFrame:
@@ -63,14 +71,14 @@ def monthly_totals(load_mart: TableReader) -> DataFrame:
         dated = load_mart(mart).where(F.col(moment).isNotNull())
         return dated.groupBy(month_start(moment).alias("month"))
 
-    orders = by_month("fct_orders", "order_purchase_ts").agg(
+    orders = by_month("fct_orders", PURCHASE).agg(
         F.count("*").alias("orders"),
         F.count_if("delivered_on_time").alias("on_time_orders"),
         F.sum("item_count").alias("item_lines"),
         money_total("payment_total").alias("payment_total"),
         F.sum("review_count").alias("reviews"),
     )
-    lines = by_month("fct_order_items", "order_purchase_ts").agg(
+    lines = by_month("fct_order_items", PURCHASE).agg(
         F.sum("item_total").alias("item_revenue")
     )
     newcomers = by_month("dim_customers_unique", "first_order_ts").agg(

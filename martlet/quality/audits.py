@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martlet.functions.commerce import DELIVERED, has_status, item_total
 from martlet.functions.measures import as_money, money_total, zero_fill
 from martlet.functions.time import day_of, elapsed_hours
-from martlet.marts.facts import order_item_totals, order_payment_totals
 from martlet.operators.frames import union_all
 from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
@@ -21,22 +20,23 @@ EXPECTED_SEQUENCE = {
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order id whose order, lines and payments disagree by any cent, with its issue."""
-    accounts = (
-        orders.select("order_id", "order_status", F.lit(True).alias("has_order"))
-        .join(_order_amounts(items, payments), "order_id", "full")
-        .withColumn("billed", as_money(zero_fill("items_subtotal") + zero_fill("freight_total")))
-        .withColumn("paid", as_money(zero_fill("payment_total")))
-        .withColumn("difference", as_money(F.col("paid") - F.col("billed")))
-    )
+    headers = orders.select("order_id", "order_status", F.lit(True).alias("has_order"))
+    billed, paid = zero_fill("charges"), zero_fill("receipts")
     issue = (
         F.when(F.col("has_order").isNull(), "no_order")
-        .when(F.col("item_count").isNull(), "no_items")
-        .when(F.col("payment_count").isNull(), "no_payment")
-        .when(F.col("difference") > 0, "overpaid")
-        .when(F.col("difference") < 0, "underpaid")
+        .when(F.col("charges").isNull(), "no_items")
+        .when(F.col("receipts").isNull(), "no_payment")
+        .when(paid > billed, "overpaid")
+        .when(paid < billed, "underpaid")
     )
+    accounts = headers.join(_order_accounts(items, payments), "order_id", "full")
     return accounts.where(issue.isNotNull()).select(
-        "order_id", "order_status", "billed", "paid", "difference", issue.alias("issue")
+        "order_id",
+        "order_status",
+        as_money(billed).alias("billed"),
+        as_money(paid).alias("paid"),
+        as_money(paid - billed).alias("difference"),
+        issue.alias("issue"),
     )
 
 
@@ -107,8 +107,14 @@ def unusual_order_days(
     )
 
 
-def _order_amounts(items: DataFrame, payments: DataFrame) -> DataFrame:
-    return order_item_totals(items).join(order_payment_totals(payments), "order_id", "full")
+def _order_accounts(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order id: its `charges` and `receipts`, each null only if it has no such row."""
+    charge = zero_fill("price") + zero_fill("freight_value")
+    entries = items.select("order_id", charge.alias("charges")).unionByName(
+        payments.select("order_id", zero_fill("payment_value").alias("receipts")),
+        allowMissingColumns=True,
+    )
+    return entries.groupBy("order_id").agg(*(F.sum(n).alias(n) for n in ("charges", "receipts")))
 
 
 def _finding(name: str, applies: Column, gap_hours: Column) -> Column:

@@ -12,6 +12,7 @@ from martlet.functions.measures import boolean_rate, money_total, ratio, share_o
 from martlet.functions.time import month_start
 from martlet.marts.selections import billable_orders, with_known_state
 from martlet.operators.ranking import top_k, with_positions
+from martlet.schemas import PURCHASE
 
 
 def executive_kpis(order_facts: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def monthly_revenue(order_facts: DataFrame) -> DataFrame:
     """Billable orders and their payments by purchase month. Months without orders are absent."""
     months = (
         billable_orders(order_facts)
-        .groupBy(month_start("order_purchase_ts").alias("month"))
+        .groupBy(month_start(PURCHASE).alias("month"))
         .agg(F.count("*").alias("orders"), money_total("payment_total").alias("revenue"))
     )
     return with_positions(months, "month")

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and a way to run independent jobs together."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,19 @@ def session_builder(app_name: str = "martlet") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, and not on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a one-process session is better off with, unless it has made its own choice."""
+    partitions = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(partitions, None) is None:
+        return {partitions: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones fill cores that large ones leave.
 

@@ -1,11 +1,12 @@
 """Small files on any file system that the session can reach, through Hadoop's client."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,10 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last name in each path that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [match.getPath().getName() for match in file_system.globStatus(location) or []]
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -31,6 +37,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def fingerprint(spark: SparkSession, patterns: Sequence[str]) -> str:
+    """A short text that changes whenever a file under `patterns` does. No content is read."""
+    paths = [path for pattern in patterns for path in matching_paths(spark, pattern)]
+    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.hex(combined)).first()[0] or "0"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -32,11 +32,10 @@ class KeyedTable:
         self.table.append(rows.withColumn(REMOVED, F.lit(False) if remove is None else remove), tag)
 
     def read(self) -> DataFrame:
-        commit = self.table.latest_commit()
-        rows = self.table.read_commit(commit)
-        if len(commit.folders) > 1:
-            # Only the upserts are grouped. The bulk of the table just loses the keys they hold.
-            in_bulk = F.col(VERSION) == commit.folders[0].removeprefix(f"{VERSION}=")
-            newest = latest_per_key(rows.where(~in_bulk), self.key, [VERSION])
-            rows = upsert(rows.where(in_bulk), newest, self.key)
+        """The current rows. Only upserts are grouped; the bulk just loses the keys they hold."""
+        bulk, upserts = self.table.latest_commit().split_at(1)
+        rows = self.table.read_commit(bulk)
+        if upserts.folders:
+            newest = latest_per_key(self.table.read_commit(upserts), self.key, [VERSION])
+            rows = upsert(rows, newest, self.key)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(VERSION, REMOVED)

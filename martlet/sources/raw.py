@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +60,10 @@ class Inputs(ABC):
     def verify(self, names: Iterable[str]) -> None:
         """Raise unless the tables exist and hold their declared columns. No rows are read."""
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A text that recurs only while the tables are known to be unchanged."""
+        return uuid4().hex
+
 
 @dataclass(frozen=True)
 class RawData(Inputs):
@@ -86,6 +91,10 @@ class RawData(Inputs):
         if problems := [problem for found in findings for problem in found]:
             raise SourceSchemaError("; ".join(problems))
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        either_form = [f"{self.folder}/{{{name},{name}.parquet}}" for name in names]
+        return files.fingerprint(self.spark, either_form)
+
     def _mismatches(self, name: str) -> list[str]:
         if files.exists(self.spark, self._parquet_path(name)):
             found = dict(self.spark.read.parquet(self._parquet_path(name)).dtypes)

@@ -18,6 +18,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,26 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Commit:
+    """One version of a table: the folders that hold its rows, oldest first, and its schema."""
+
     number: int
     tag: str | None
     folders: list[str]
     schema: dict
 
+    def split_at(self, index: int) -> tuple[Self, Self]:
+        """Two parts to read apart, so that Spark plans joins by the true size of each."""
+        before, after = self.folders[:index], self.folders[index:]
+        return replace(self, folders=before), replace(self, folders=after)
+
 
 NO_COMMIT = Commit(number=0, tag=None, folders=[], schema={})
 
 
 @dataclass(frozen=True)
 class Table:
+    """One stored table, whether or not it has been written yet."""
+
     spark: SparkSession
     path: str
 
@@ -80,20 +90,18 @@ class Table:
         ]
 
     def read(self) -> DataFrame:
+        """The current rows. The result keeps showing them when the table is written again."""
         return self.read_commit(self.latest_commit()).drop(VERSION)
 
     def read_last_write(self) -> tuple[DataFrame, DataFrame]:
         """The rows from before the latest append, and those that it added."""
         commit = self.latest_commit()
-        earlier, added = (
-            self.read_commit(replace(commit, folders=folders)).drop(VERSION)
-            for folders in (commit.folders[:-1], commit.folders[-1:])
-        )
+        earlier, added = (self.read_commit(part).drop(VERSION) for part in commit.split_at(-1))
         return earlier, added
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows as of a commit, with a `table_version` column that sorts in order of writing."""
-        if commit is NO_COMMIT:
+        if commit == NO_COMMIT:
             raise MissingTableError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(commit.schema).add(VERSION, "string")
         if not commit.folders:
@@ -111,6 +119,7 @@ class Table:
         self._commit(previous, tag, [folder], rows)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add `rows`, which must have the table's columns."""
         if self.has_tag(tag):
             return
         previous, folder = self._begin(extending_with=rows)
@@ -161,7 +170,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, label: str) -> Self:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, label))
 

@@ -8,6 +8,7 @@ from martlet.changes.feed import CHANGE_ORDER, is_delete, latest_changes, of_ord
 from martlet.functions.commerce import is_timed_delivery, on_time_flag
 from martlet.functions.measures import ratio
 from martlet.functions.time import SECONDS_PER_DAY, day_of, elapsed_seconds
+from martlet.schemas import DELIVERY, ESTIMATE, PURCHASE
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
@@ -50,13 +51,12 @@ def delivery_kpis(warehouse: Warehouse) -> DataFrame:
 
 def _outcomes(changes: DataFrame) -> DataFrame:
     """What each change would count for. `delivery_date` is null for one that counts for nothing."""
-    delivery = "order_delivered_customer_ts"
     return changes.select(
         "order_id",
         *CHANGE_ORDER,
-        F.when(~is_delete() & is_timed_delivery(), day_of(delivery)).alias("delivery_date"),
-        on_time_flag(delivery, "order_estimated_delivery_ts").alias("on_time"),
-        elapsed_seconds("order_purchase_ts", delivery).alias("seconds"),
+        F.when(~is_delete() & is_timed_delivery(), day_of(DELIVERY)).alias("delivery_date"),
+        on_time_flag(DELIVERY, ESTIMATE).alias("on_time"),
+        elapsed_seconds(PURCHASE, DELIVERY).alias("seconds"),
     )
 
 

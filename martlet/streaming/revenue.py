@@ -10,6 +10,7 @@ from martlet.functions.time import month_start
 from martlet.marts.facts import order_payment_totals
 from martlet.marts.selections import billable_orders, with_customer
 from martlet.operators.skew import as_lookup, semi_join
+from martlet.schemas import PURCHASE
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import add_to_totals, start_stream
@@ -31,7 +32,7 @@ def start_state_revenue(
     broadcast a small batch, whereas an outer join would shuffle both tables for every batch.
     """
     totals, set_aside = warehouse.table(STATE_REVENUE), warehouse.table(UNKNOWN_ORDER_PAYMENTS)
-    headers = orders.select("order_id", "customer_id", "order_status", "order_purchase_ts")
+    headers = orders.select("order_id", "customer_id", "order_status", PURCHASE)
 
     def write(batch: DataFrame, tag: str) -> None:
         with cached(headers.join(order_payment_totals(batch), "order_id")) as paid:
@@ -53,7 +54,7 @@ def _by_month_and_state(paid_orders: DataFrame, customers: DataFrame) -> DataFra
     return (
         with_customer(paid_orders, customers, "customer_state")
         .groupBy(
-            month_start("order_purchase_ts").alias("month"),
+            month_start(PURCHASE).alias("month"),
             default_label("customer_state").alias("customer_state"),
         )
         .agg(

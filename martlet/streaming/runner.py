@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martlet.session import local_defaults
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.scratch import scratch_scope
 from martlet.sources.warehouse import Table, Warehouse
@@ -95,9 +96,10 @@ def await_all(*streams: StreamingQuery) -> None:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, while a stream copies its own."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    unset |= local_defaults(spark)
+    for key, value in unset.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:

@@ -16,13 +16,13 @@ from martlet.sources.warehouse import MissingTableError
 from tests.support import small_shop
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
 from tests.support.faults import stopped_before_commit_of, versions
-from tests.support.tables import frame, write_inputs
+from tests.support.tables import write_inputs
 
 
 def test_a_stopped_refresh_resumes_and_equals_a_direct_build(spark, odd, tmp_path):
     for name in CSV_TABLES:
         write_csv(odd.read(name), f"{tmp_path}/csv/{name}.csv")
-    arguments = (spark, f"{tmp_path}/csv", f"{tmp_path}/project", "nightly")
+    arguments = (spark, f"{tmp_path}/csv", f"{tmp_path}/project")
     for table in ("dim_customers_unique", "worst_sellers"):
         with stopped_before_commit_of(table):
             refresh.full_refresh(*arguments)
@@ -38,16 +38,35 @@ def test_a_stopped_refresh_resumes_and_equals_a_direct_build(spark, odd, tmp_pat
     assert_matches_sql(project.marts.read(CHECK_RESULTS), odd.folder, "quality_report")
 
 
+def test_a_build_resumes_only_an_unfinished_run_on_the_same_inputs(spark, tmp_path, warehouse):
+    raw = RawData(spark, write_inputs(tmp_path / "raw", {}))
+
+    def seller_versions_after_build():
+        build.build_star_schema(raw, warehouse, ["dim_sellers"])
+        return versions(warehouse)["dim_sellers"]
+
+    with stopped_before_commit_of(CHECK_RESULTS):
+        seller_versions_after_build()
+    assert seller_versions_after_build() == 1
+    assert seller_versions_after_build() == 2
+
+    with stopped_before_commit_of(CHECK_RESULTS):
+        seller_versions_after_build()
+    write_inputs(raw.folder, small_shop.TABLES)
+    assert seller_versions_after_build() == 4
+    assert warehouse.read("dim_sellers").count() == 2
+
+
 def test_chosen_marts_are_built_from_the_stored_ones(small, empty, warehouse):
     outcome = build.build_star_schema(small, warehouse, ["dim_customers", "fct_orders"])
     assert {result.table_name for result in outcome.results} == {"dim_customers", "fct_orders"}
-    build.build_marts(empty, warehouse, ["dim_customers_unique"])
+    build.build_star_schema(empty, warehouse, ["dim_customers_unique"])
     assert warehouse.read("dim_customers_unique").count() == 4
 
 
 def test_a_build_verifies_all_sources_before_it_writes(spark, tmp_path, warehouse):
     with pytest.raises(MissingTableError):
-        build.build_marts(RawData(spark, str(tmp_path)), warehouse)
+        build.build_star_schema(RawData(spark, str(tmp_path)), warehouse)
     with pytest.raises(ValueError, match="fct_returns"):
         build.build_marts(RawData(spark, str(tmp_path)), warehouse, ["fct_returns"])
     assert not warehouse.tables()
@@ -70,11 +89,17 @@ def test_a_failed_gate_leaves_the_marts_behind_it_untouched(spark, small, tmp_pa
     assert rows_of(warehouse.read(CHECK_RESULTS)) == sorted(outcome.results)
 
 
-def test_an_export_reaches_the_marts(spark, small, tmp_path):
-    records = frame(spark, "csv_records", (1, "payments", "a.csv", 1, "o1,2,voucher,1,9.00"))
-    refresh.apply_export(records, small, str(tmp_path))
-    people = refresh.Project(spark, str(tmp_path)).marts.read("dim_customers_unique")
+def test_an_export_reaches_the_marts_despite_a_stop(spark, small, tmp_path):
+    records = [(1, "payments", "a.csv", 1, "o1,2,voucher,1,9.00")]
+    export = RawData(spark, write_inputs(tmp_path / "export", {"csv_records": records}))
+    with stopped_before_commit_of("fct_orders"):
+        refresh.apply_export(export, small, f"{tmp_path}/project")
+    refresh.apply_export(export, small, f"{tmp_path}/project")
+
+    project = refresh.Project(spark, f"{tmp_path}/project")
+    people = project.marts.read("dim_customers_unique")
     assert by_key(people, "customer_unique_id", "lifetime_payment_total")["u1"] == 73
+    assert set(versions(project.raw).values()) == {1}
 
 
 def test_a_snapshot_replaces_the_last_and_is_plain_zstd_parquet(small, odd, warehouse):
