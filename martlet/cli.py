@@ -29,7 +29,7 @@ UNUSABLE_INPUT, CHECKS_FAILED = 2, 3
 FOLDERS = {
     "csv_folder": "a folder with <table>.csv for each raw table and for category_map",
     "data": "a folder of input tables",
-    "export": "a folder with the table csv_records",
+    "export": "the folder of the table csv_records",
     "project": "the folder for the layers raw, marts, snapshots and reports",
     "warehouse": "a folder of stored tables",
     "snapshots": "the folder for the snapshots",
@@ -107,6 +107,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _log_outcome(refresh.full_refresh(spark, args.csv_folder, args.project))
 
 
+@_command("split", "csv_folder", "export")
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Cut untrusted CSV files into the table csv_records, for `load` or `merge` to read."""
+    load.store_export(args.csv_folder, Warehouse(spark, args.export))
+
+
 @_command("load", "export", "warehouse")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load exported CSV records into raw tables, setting bad ones aside."""

@@ -9,7 +9,9 @@ from martlet.functions.commerce import category_key
 from martlet.ingest.records import accepted_rows, file_ledger, parse_records, rejected_records
 from martlet.schemas import CATEGORY_MAP, RAW_TABLES, SOURCES, raw_name
 from martlet.session import run_together
+from martlet.sources import files
 from martlet.sources.csv_files import ingest_csv
+from martlet.sources.csv_records import split_records
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
 
@@ -36,6 +38,18 @@ def load_csv_files(folder: str, warehouse: Warehouse, run_id: str | None = None)
     run_together(warehouse.spark, [partial(load, name) for name in CSV_TABLES])
 
 
+def store_export(folder: str, warehouse: Warehouse) -> None:
+    """Store the records of whichever `raw_<source>.csv` lie in `folder`, as `csv_records`.
+
+    This starts the route for untrusted exports, on which a malformed record is set aside.
+    """
+    paths = {source: f"{folder}/{raw_name(source)}.csv" for source in SOURCES}
+    present = {name: path for name, path in paths.items() if files.exists(warehouse.spark, path)}
+    if not present:
+        raise FileNotFoundError(f"{folder} holds no export such as {paths['orders']}")
+    warehouse.table("csv_records").replace(split_records(warehouse.spark, present))
+
+
 def load_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     """What a load of parsed records writes, by table name."""
     return {

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from martlet.schemas import DEGREES, INTEGER, MOMENT, MONEY, SOURCES, TEXT
+from martlet.sources.csv_records import FIELD, QUOTED_TEXT
 
 HEADER_RECORD = 0
 BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong field count"
 
-# The quantifiers are possessive, so matching takes linear time and no stack however long a text is.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 NEXT_FIELD = rf'\G"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
 

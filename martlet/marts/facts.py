@@ -68,7 +68,8 @@ def order_item_totals(items: DataFrame, large_order: int = LARGE_ORDER_LINES) ->
         items,
         ["order_id"],
         ordinary=lambda lines: totals(lines, lambda ids: F.size(F.collect_set(ids))),
-        hot=lambda lines: totals(lines, F.count_distinct),
+        # Spark 4.1 can misplan a join on the union of two inputs that are partitioned alike.
+        hot=lambda lines: totals(lines, F.count_distinct).hint("rebalance"),
         max_rows=large_order,
     )
 

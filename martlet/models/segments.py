@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import log_scale
@@ -17,25 +17,23 @@ def train_segments(people: DataFrame, segments: int = 5, seed: int = 0) -> Pipel
     """The scaling and the k-means centres for the output of `analytics.customers.rfm_values`.
 
     Measures are compared on a log scale, or the few largest buyers would take up all segments but
-    one. Fewer distinct people than `segments` give fewer segments.
+    one. Fewer distinct people than `segments` give fewer segments, and none give a single one.
     """
-    points = people.select(_logs().alias("logs"))
-    if not points.agg(F.min("logs") < F.max("logs")).first()[0]:
-        # MLlib's k-means fails on fewer than two distinct points.
-        stand_ins = [([value] * len(MEASURES),) for value in (0.0, 1.0)]
-        points = literal_rows(people.sparkSession, stand_ins, "logs array<double>")
+    if people.isEmpty():
+        columns = ", ".join(f"{name} int" for name in MEASURES)
+        people = literal_rows(people.sparkSession, [[0] * len(MEASURES)], columns)
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.02, maxIter=50, predictionCol="segment"),
+        # MLlib's default solver fails on fewer distinct points than centres.
+        KMeans(k=segments, solver="row", seed=seed, tol=0.02, maxIter=50, predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(points.select(array_to_vector(points.logs).alias("point")))
+    return Pipeline(stages=stages).fit(_with_points(people))
 
 
 def assign_segments(model: PipelineModel, people: DataFrame) -> DataFrame:
     """Add the `segment` whose centre is nearest, also for people whom the model has not seen."""
-    located = people.withColumn("point", array_to_vector(_logs()))
-    return model.transform(located).select(*people.columns, "segment")
+    return model.transform(_with_points(people)).select(*people.columns, "segment")
 
 
-def _logs() -> Column:
-    return F.array(*map(log_scale, MEASURES))
+def _with_points(people: DataFrame) -> DataFrame:
+    return people.withColumn("point", array_to_vector(F.array(*map(log_scale, MEASURES))))

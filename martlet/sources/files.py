@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,15 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def listing(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of all data files under `patterns`."""
+    paths = [path for pattern in patterns for path in matching_paths(spark, pattern)]
+    return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def fingerprint(spark: SparkSession, patterns: Sequence[str]) -> str:
     """A short text that changes whenever a file under `patterns` does. No content is read."""
-    paths = [path for pattern in patterns for path in matching_paths(spark, pattern)]
-    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(combined)).first()[0] or "0"
+    return listing(spark, patterns).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "0"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.merge import latest_per_key, upsert
+from martlet.operators.skew import as_lookup
 from martlet.sources.warehouse import VERSION, Table
 
 REMOVED = "row_removed"
@@ -37,5 +38,5 @@ class KeyedTable:
         rows = self.table.read_commit(bulk)
         if upserts.folders:
             newest = latest_per_key(self.table.read_commit(upserts), self.key, [VERSION])
-            rows = upsert(rows, newest, self.key)
+            rows = upsert(rows, as_lookup(newest), self.key)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(VERSION, REMOVED)

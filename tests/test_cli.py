@@ -39,6 +39,18 @@ def test_sql_runs_over_exported_snapshots(spark, small, tmp_path):
     assert rows_of(spark.read.parquet(answer)) == [(101,)]
 
 
+def test_untrusted_files_are_loaded_around_their_bad_records(spark, tmp_path):
+    # The second record is corrupted on purpose.
+    lines = ["id,zip,city,state", 's1,007,"Upper', 'Alder",AA', '"s2,008,Birch,BB', "s3,009,,BB"]
+    (tmp_path / "raw_sellers.csv").write_text("\n".join(lines))
+    raw = Warehouse(spark, f"{tmp_path}/raw")
+
+    assert main(["split", str(tmp_path), raw.root]) == main(["load", raw.root, raw.root]) == 0
+    cities = rows_of(raw.read("raw_sellers"), "seller_id", "seller_city")
+    assert cities == [("s1", "Upper\nAlder"), ("s3", None)]
+    assert rows_of(raw.read("quarantine"), "record_no", "reason") == [(3, "broken quoting")]
+
+
 def test_a_query_is_shown(small, capsys):
     assert main(["query", "leading_state_share", small.folder]) == 0
     assert "|AA " in capsys.readouterr().out

@@ -1,7 +1,10 @@
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from martlet.marts import dimensions, facts
 from martlet.marts.catalog import MARTS, lazy_marts, narrow_marts
+from martlet.quality.queries import quality_report
 from tests.support.compare import assert_matches_sql, by_key, rows_of
 from tests.support.tables import frame
 
@@ -46,6 +49,11 @@ def test_large_orders_are_totalled_like_small_ones(odd):
     assert_matches_sql(totals, odd.folder, "order_item_totals")
 
 
+def test_the_checks_run_on_marts_with_large_orders(cluster, odd, monkeypatch):
+    monkeypatch.setattr(facts, "order_item_totals", partial(facts.order_item_totals, large_order=4))
+    assert_matches_sql(quality_report(cluster, odd.folder), odd.folder, "quality_report")
+
+
 def test_a_person_takes_the_location_of_their_newest_order_even_if_it_is_null(small):
     people = lazy_marts(small)("dim_customers_unique")
     columns = ("total_orders", "days_active", "lifetime_payment_total", "latest_customer_state")

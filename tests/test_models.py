@@ -122,6 +122,10 @@ def test_segments_are_tight_and_a_saved_model_assigns_the_same(spark, sample, tm
     assert rows_of(segments.assign_segments(saved, result.drop("segment"))) == rows_of(result)
 
 
+def test_fewer_people_than_segments_get_one_each(spark, small):
+    assert rows_of(queries.customer_segments(spark, small.folder), "segment") == [(0,), (1,), (2,)]
+
+
 class TestRecommendations:
     @staticmethod
     def bought(raw, condition):

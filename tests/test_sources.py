@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martlet.ingest.load import CSV_TABLES
 from martlet.operators.frames import literal_rows
-from martlet.schemas import PAYMENTS
+from martlet.schemas import ORDER_REVIEWS, PAYMENTS
 from martlet.sources import files, scratch
 from martlet.sources.csv_files import ingest_csv, write_csv
+from martlet.sources.csv_records import split_records
 from martlet.sources.database import Database
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
@@ -116,6 +117,28 @@ class TestCsvFiles:
         write_csv(odd.read(name), path)
         assert_same_rows(ingest_csv(spark, path, CSV_TABLES[name]), odd.read(name))
 
+    def test_a_large_file_is_read_by_many_tasks(self, cluster, odd, tmp_path):
+        path = f"{tmp_path}/reviews.csv"
+        write_csv(odd.reviews, path)
+        cluster.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+        reviews = ingest_csv(cluster, path, ORDER_REVIEWS, large_file_bytes=10_000)
+        assert_same_rows(reviews, odd.reviews)
+
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_records_are_found_wherever_a_file_is_cut(self, cluster, tmp_path, line_end):
+        # The records are made up, and those with stray quotes are corrupted on purpose.
+        either_way = ['a,"\n",b', '",\n,"', 'c,"x,\n\n""y"",\n"']
+        stray = ['"never closed,1', 'mid"dle,2']
+        records = ["head", *either_way, "", *stray, 'd,"1\n2","3\r\n4"', stray[0], '"e\nf"', "last"]
+        (tmp_path / "a.csv").write_bytes(line_end.join(records).encode())
+        (tmp_path / "b.csv").write_bytes(b"head\nonly\n")
+        cluster.conf.set("spark.sql.files.maxPartitionBytes", 7)
+
+        found = split_records(cluster, {"sellers": str(tmp_path)})
+        in_order = rows_of(found, "record_id", "record_no", "record_text")
+        assert [text for *_, text in in_order] == [*records, "head", "only"]
+        assert [number for _, number, _ in in_order[:3] + in_order[-2:]] == [0, 1, 3, 0, 1]
+
     @pytest.mark.parametrize("record", ["o1,n/a,card,1,2.00", "o1,1,card", 'o1,1,card,1,"12,50"'])
     def test_a_malformed_record_fails_the_read(self, spark, tmp_path, record):
         # The records are corrupted on purpose.
