@@ -36,10 +36,10 @@ def seller_scorecard(
             boolean_rate(F.col(HANDOVER) > F.col("shipping_limit_ts")).alias("late_handover_rate"),
         )
     )
-    outcomes = deliveries(orders).join(order_review_summary(reviews), "order_id", "full")
     over_orders = (
         shipments(lines)
-        .join(outcomes, "order_id", "left")
+        .join(deliveries(orders), "order_id", "left")
+        .join(order_review_summary(reviews), "order_id", "left")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("orders"),

@@ -21,77 +21,115 @@ from martlet.sources.scratch import materialize
 # A rare product's shelf is scored as if this many more people had bought that product alone.
 SHRINKAGE = 5
 
-# Shelves are joined in pages, so a long shelf meets only the people who reach that far into it.
-PAGE_SIZE = 16
+# Shelves are read in pages, of which the first is enough for anyone with this many purchases.
+SHORT_HISTORY = 50
 SHELF = ["is_catalog", "anchor"]
 
 
-def recommend_products(purchases: DataFrame, items: DataFrame, count: int = 10) -> DataFrame:
+def recommend_products(
+    purchases: DataFrame, items: DataFrame, count: int = 10, short_history: int = SHORT_HISTORY
+) -> DataFrame:
     """The `count` best products for each person, among those that only others have bought.
 
-    `score` estimates the share of comparable purchases that include the product.
+    `score` estimates the share of comparable purchases that include the product. `short_history`
+    decides only how a person's products are found.
     """
     baskets = items.select("order_id", "product_id").dropna().distinct()
     bought = materialize(baskets.join(purchases.select("order_id", PERSON), "order_id"))
     buyers = materialize(bought.groupBy("product_id").agg(F.count_distinct(PERSON).alias("buyers")))
-    rated = bought.join(buyers, "product_id")
-    depth = F.least(F.count("*") + count, F.lit(buyers.count())).alias("depth")
-    people = materialize(rated.groupBy(PERSON).agg(_anchor(), depth))
 
-    shelves = _shelves(rated, buyers, people.agg(F.max("depth")).scalar())
-    offers = (
-        salted_join(_requested_pages(people), shelves, [*SHELF, "page"], HOT_KEY_ROWS // PAGE_SIZE)
-        .where(F.col("place") <= F.col("depth"))
-        .select(PERSON, "product_id", "score")
-    )
-    # An owned product enters without a score, which marks it for removal in the same shuffle.
-    unowned = (
-        offers.unionByName(bought.drop("order_id"), allowMissingColumns=True)
-        .groupBy(PERSON, "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
-        .where(~F.col("owned"))
+    page_size = short_history + count
+    entries = materialize(_companions(bought, buyers).unionByName(_best_sellers(buyers)))
+    placed = running(entries, SHELF, [-F.col("score"), "product_id"], {"place": row_number()})
+    shelves = materialize(placed.withColumn("page", _page("place", page_size)))
+
+    regulars = materialize(bought.groupBy(PERSON).count().where(F.col("count") > short_history))
+    short, long = (
+        bought.join(regulars, PERSON, how).join(buyers, "product_id")
+        for how in ("left_anti", "left_semi")
     )
-    best = top_k_per_group(unowned, [PERSON], count, F.desc("score"), "product_id")
-    return best.select(PERSON, POSITION, "product_id", "score")
+    offers = _from_first_pages(short, shelves, count)
+    return offers.unionByName(_from_all_pages(long, shelves, count, page_size))
 
 
 def _anchor() -> Column:
-    return F.max(F.struct("buyers", "product_id")).alias("top")
+    return F.max(F.struct("buyers", "product_id"))
 
 
-def _page(place: str) -> Column:
-    return F.floor((F.col(place) - 1) / PAGE_SIZE)
+def _page(place: str, page_size: int) -> Column:
+    return F.floor((F.col(place) - 1) / page_size)
 
 
-def _shelves(rated: DataFrame, buyers: DataFrame, depth: Column) -> DataFrame:
-    """All shelf entries down to `depth`, with their `score`, `place` and `page`."""
-    orders = as_lookup(rated.groupBy("order_id").agg(_anchor()))
+def _companions(bought: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The scored entries of every product's shelf."""
+    rated = bought.join(buyers, "product_id")
+    orders = as_lookup(rated.groupBy("order_id").agg(_anchor().alias("top")))
     own, top = F.struct("buyers", "product_id"), F.col("top")
-    both_ways = [F.struct(a.alias("on"), b.alias("entry")) for a, b in ((own, top), (top, own))]
-    companions = (
+    return (
         rated.join(orders, "order_id")
         .where(own != top)
-        .select(F.inline(F.array(*both_ways)))
-        .groupBy(F.col("on.product_id").alias("anchor"), "entry.product_id")
-        .agg((F.count("*") / (F.max("on.buyers") + SHRINKAGE)).alias("score"))
+        .select(F.stack(F.lit(2), own, top, top, own).alias("owner", "entry"))
+        .groupBy(F.col("owner.product_id").alias("anchor"), "entry.product_id")
+        .agg((F.count("*") / (F.max("owner.buyers") + SHRINKAGE)).alias("score"))
         .withColumn("is_catalog", F.lit(False))
     )
-    catalog = buyers.select(
-        F.lit(True).alias("is_catalog"),
+
+
+def _best_sellers(buyers: DataFrame) -> DataFrame:
+    """The scored entries of the catalog's shelf."""
+    return buyers.select(
         F.lit("").alias("anchor"),
         "product_id",
         (F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()).alias("score"),
+        F.lit(True).alias("is_catalog"),
     )
-    entries = materialize(companions.unionByName(catalog))
-    placed = running(entries, SHELF, [-F.col("score"), "product_id"], {"place": row_number()})
-    return placed.where(F.col("place") <= depth).withColumn("page", _page("place"))
 
 
-def _requested_pages(people: DataFrame) -> DataFrame:
-    """One row per person and page that they need, of their anchor's shelf and the catalog's."""
-    pages = F.sequence(F.lit(0), _page("depth"))
+def _from_first_pages(rated: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """For short histories: a person's products and both first pages fit into one row."""
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "product_id", "score")))
+    first_pages = shelves.where(F.col("page") == 0)
+    catalog = first_pages.where("is_catalog").agg(best_first).scalar()
+    own = first_pages.where(~F.col("is_catalog")).groupBy("anchor").agg(best_first.alias("own"))
+
+    within_reach = (F.slice(page, 1, F.size("owned") + count) for page in ("own", "catalog"))
+    offered, offers = F.col("offers.product_id"), F.col("offers")
     return (
-        people.withColumn("is_catalog", F.explode(F.lit([False, True])))
+        rated.groupBy(PERSON)
+        .agg(_anchor()["product_id"].alias("anchor"), F.collect_set("product_id").alias("owned"))
+        .join(as_lookup(own), "anchor", "left")
+        .withColumn("catalog", catalog)
+        .withColumn("offers", F.sort_array(F.flatten(F.array_compact(F.array(*within_reach)))))
+        .select(PERSON, offers, F.posexplode(F.slice(F.array_except(offered, "owned"), 1, count)))
+        .select(
+            PERSON,
+            (F.col("pos") + 1).alias(POSITION),
+            F.col("col").alias("product_id"),
+            offers[F.array_position(offered, F.col("col")) - 1]["score"].alias("score"),
+        )
+    )
+
+
+def _from_all_pages(rated: DataFrame, shelves: DataFrame, count: int, page_size: int) -> DataFrame:
+    """For histories of any length: one row per person and product, so no task holds them all."""
+    depth = F.count_distinct("product_id") + count
+    requests = (
+        materialize(rated.groupBy(PERSON).agg(_anchor().alias("top"), depth.alias("depth")))
+        .withColumn("is_catalog", F.explode(F.lit([False, True])))
         .withColumn("anchor", F.when(F.col("is_catalog"), "").otherwise(F.col("top.product_id")))
-        .select(PERSON, "depth", *SHELF, F.explode(pages).alias("page"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth", page_size))))
+    )
+    offers = (
+        salted_join(requests, shelves, [*SHELF, "page"], HOT_KEY_ROWS // page_size)
+        .where(F.col("place") <= F.col("depth"))
+        .select(PERSON, "product_id", "score")
     )
+    # An owned product enters without a score, which marks it for removal in the same shuffle.
+    unowned = (
+        offers.unionByName(rated.select(PERSON, "product_id"), allowMissingColumns=True)
+        .groupBy(PERSON, "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
+        .where(~F.col("owned"))
+    )
+    best = top_k_per_group(unowned, [PERSON], count, F.desc("score"), "product_id")
+    return best.select(PERSON, POSITION, "product_id", "score")

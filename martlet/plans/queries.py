@@ -1,7 +1,5 @@
 """The multi-step jobs, run from a folder of input tables into a fresh output folder."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.ingest.merge import merge_summary
@@ -70,7 +68,7 @@ def read_database_mart(
     The default database lives in this process's memory. Executors in other processes cannot see
     it, so on a cluster pass one that they can reach.
     """
-    database = database or Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    database = database or Database.in_memory(spark)
     serving.publish_marts(lazy_marts(RawData(spark, data_dir)), database, ["dim_customers"])
     return MartSource(spark, database=database).load_mart("dim_customers")
 

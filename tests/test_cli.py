@@ -1,9 +1,8 @@
-from uuid import uuid4
-
 import pytest
 
 from martlet.cli import CHECKS_FAILED, UNUSABLE_INPUT, main
 from martlet.registry import QUERIES
+from martlet.sources.database import Database
 from martlet.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import versions
@@ -19,7 +18,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_marts_reach_the_dashboards_through_a_database(spark, odd, tmp_path):
     marts, reports, settings = (str(tmp_path / name) for name in ("marts", "reports", "db.toml"))
-    (tmp_path / "db.toml").write_text(f'url = "jdbc:derby:memory:{uuid4().hex};create=true"')
+    (tmp_path / "db.toml").write_text(f'url = "{Database.in_memory(spark).url}"')
 
     assert main(["build", odd.folder, marts]) == 0
     assert main(["check", marts]) == CHECKS_FAILED

@@ -18,10 +18,17 @@ from martlet.models.recommendations import SHRINKAGE, recommend_products
 from martlet.operators.frames import literal_rows
 from martlet.schemas import DELIVERY, PURCHASE
 from martlet.sources.scratch import materialize
-from tests.support.compare import by_key, rows_of
+from tests.support.compare import assert_matches_sql, by_key, rows_of
 from tests.support.tables import frame
 
 DAILY_UNITS = "category_group string, day date, units long"
+PREDICTIONS = {
+    "late_delivery_model": "late_probability",
+    "delivery_time_model": "predicted_days",
+    "review_sentiment_model": "predicted_sentiment",
+    "repeat_purchase_model": "repeat_probability",
+    "customer_segments": "segment",
+}
 
 
 def as_pandas(result):
@@ -41,6 +48,13 @@ def after(cutoff, moment, rows, **changed):
     )
 
 
+@pytest.mark.parametrize(("query", "prediction"), PREDICTIONS.items())
+def test_every_due_row_gets_a_prediction_however_awkward(spark, odd, query, prediction):
+    result = getattr(queries, query)(spark, odd.folder).toArrow()
+    assert result[prediction].to_pandas().notna().all()
+    assert_matches_sql(result.drop_columns(prediction), odd.folder, f"{query}_cases")
+
+
 class TestDelivery:
     def test_late_orders_rank_above_punctual_ones(self, spark, sample):
         scored = as_pandas(queries.late_delivery_model(spark, sample.folder))
@@ -139,8 +153,8 @@ class TestRecommendations:
             products[line[position]].add(line[2])
         return products
 
-    @pytest.mark.parametrize("inputs", ["small", "odd"])
-    def test_they_equal_scoring_every_product_for_everyone(self, request, inputs):
+    @pytest.mark.parametrize(("inputs", "short_history"), [("small", 1), ("odd", 5), ("odd", 999)])
+    def test_they_equal_scoring_every_product_for_everyone(self, request, inputs, short_history):
         raw = request.getfixturevalue(inputs)
         lines = self.bought(raw, "true")
         owned, baskets = self.products_by(0, lines), self.products_by(1, lines)
@@ -163,7 +177,8 @@ class TestRecommendations:
             best = sorted(scores.items(), key=lambda entry: -entry[1])[:10]
             expected += [(person, position, *entry) for position, entry in enumerate(best, 1)]
 
-        offers = recommend_products(purchases(raw.orders, raw.customers), raw.items)
+        history = purchases(raw.orders, raw.customers)
+        offers = recommend_products(history, raw.items, short_history=short_history)
         assert rows_of(offers) == sorted(expected)
 
     def test_they_are_bought_more_often_than_best_sellers(self, spark, sample):

@@ -1,7 +1,6 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -149,8 +148,8 @@ class TestCsvFiles:
 
 class TestDatabase:
     @pytest.fixture
-    def database(self):
-        return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    def database(self, spark):
+        return Database.in_memory(spark)
 
     @pytest.mark.parametrize("bounds", [(), ("u2",), ("", "it's", "u10", "z")])
     def test_any_key_ranges_return_each_row_once(self, spark, odd, database, bounds):
