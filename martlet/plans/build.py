@@ -41,9 +41,9 @@ def build_marts(
 ) -> None:
     """Rebuild the named marts. A mart that they need, but that is not named, is read as stored."""
     _stage_sources(raw, names)
-    tables = [LOOKUP, *names] if LOOKUP in _sources(names) else names
-    _write_tables(raw, warehouse, [name for name in tables if name not in PARENTS], run_id)
-    _write_tables(raw, warehouse, [name for name in tables if name in PARENTS], run_id)
+    tables = {*names, *_sources(names)} & set(TABLES)
+    _write_tables(raw, warehouse, tables - set(PARENTS), run_id)
+    _write_tables(raw, warehouse, tables & set(PARENTS), run_id)
 
 
 def build_star_schema(raw: Inputs, warehouse: Warehouse, names: Collection[str] = MARTS) -> Outcome:
@@ -51,8 +51,8 @@ def build_star_schema(raw: Inputs, warehouse: Warehouse, names: Collection[str]
 
     Started again after a stop, it builds only the marts that it had not finished.
     """
-    inputs = raw.fingerprint(_sources(names))
-    with resumable_run(warehouse.spark, warehouse.root, "build", inputs) as run_id:
+    job, inputs = "+".join(sorted(names)), raw.fingerprint(_sources(names))
+    with resumable_run(warehouse.spark, warehouse.root, job, inputs) as run_id:
         build_marts(raw, warehouse, names, run_id)
         return check_stored_marts(warehouse, run_id)
 
@@ -139,4 +139,4 @@ def _write_tables(
         rows = raw.category_map if name == LOOKUP else MARTS[name].plan(read)
         warehouse.table(name).replace(rows, run_id)
 
-    run_together(warehouse.spark, [partial(write, name) for name in names])
+    run_together(warehouse.spark, [partial(write, name) for name in sorted(names)])

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Short jobs finish before the optimizing compiler would pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.shuffle.partitions": "2",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the zone, so the tests run in one with daylight saving time.
     "spark.sql.session.timeZone": "America/New_York",
@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
 def cluster(spark):
     """A session that plans as for large data: no broadcasts, and no merging of partitions."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
