@@ -8,10 +8,9 @@ from martlet.functions.measures import boolean_rate, money_total, ratio, zero_fi
 from martlet.functions.time import days
 from martlet.marts.facts import join_order_header, order_review_summary, with_timing
 from martlet.marts.selections import deliveries, with_known_state
-from martlet.operators.iteration import iterate
 from martlet.operators.running import SumSoFar, running
 from martlet.schemas import DELIVERY, HANDOVER, PURCHASE
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import cached, materialize, materialize_small
 
 
 def shipments(lines: DataFrame) -> DataFrame:
@@ -106,7 +105,8 @@ def seller_delay_effects(
 
     Seller and state effects are fitted in turn. Both are pulled towards 0 as if there were
     `shrinkage` more average deliveries, so that a few unlucky orders do not condemn a small seller.
-    The fit needs only totals per seller and state, so the orders are read once.
+    The fit needs only totals per seller and state. Those are partitioned by seller once, and a pass
+    then shuffles just one row per task and state.
     """
     cells = materialize(
         shipments(lines)
@@ -122,17 +122,20 @@ def seller_delay_effects(
     seller = Window.partitionBy("seller_id")
     weight = F.sum("orders")
     seller_effect = unexplained("state_effect").over(seller) / (weight.over(seller) + shrinkage)
-
-    def refit(fitted: DataFrame) -> DataFrame:
-        state_effects = (
-            fitted.withColumn("seller_effect", seller_effect)
-            .groupBy("customer_state")
-            .agg((unexplained("seller_effect") / (weight + shrinkage)).alias("state_effect"))
-        )
-        return cells.join(state_effects, "customer_state")
-
-    # The last pass ends with the sellers, so it needs no new state effects.
-    fitted = iterate(cells.withColumn("state_effect", F.lit(0.0)), refit, passes - 1)
+    state_effect = unexplained("seller_effect") / (weight + shrinkage)
+
+    states = cells.select("customer_state").distinct().withColumn("state_effect", F.lit(0.0))
+    states = materialize_small(states)
+    with cached(cells.repartition("seller_id").sortWithinPartitions("seller_id")) as by_seller:
+        # The last pass ends with the sellers, so it needs no new state effects.
+        for _ in range(passes - 1):
+            states = materialize_small(
+                by_seller.join(states, "customer_state")
+                .withColumn("seller_effect", seller_effect)
+                .groupBy("customer_state")
+                .agg(state_effect.alias("state_effect"))
+            )
+    fitted = cells.join(states, "customer_state")
     return fitted.groupBy("seller_id").agg(
         weight.alias("orders"),
         (F.sum("days") / weight).alias("avg_days"),

@@ -50,8 +50,9 @@ def refresh_order_facts(changes: DataFrame, raw: Inputs, warehouse: Warehouse) -
     children = (raw.items, raw.payments, raw.reviews)
 
     def as_facts(upserts: DataFrame) -> DataFrame:
-        own_children = (of_orders(rows, upserts) for rows in children)
-        return fct_orders(upserts.select(*ORDERS.names), *own_children)
+        items, payments, reviews = (of_orders(rows, upserts) for rows in children)
+        # The lines are read twice, first to look for large orders.
+        return fct_orders(upserts.select(*ORDERS.names), materialize(items), payments, reviews)
 
     table = warehouse.table(FACT_TABLE)
     if not table.exists():

@@ -14,6 +14,8 @@ type TableReader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Mart:
+    """`build` takes the tables named by `inputs`, and `key` should identify a row of its result."""
+
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: str
@@ -40,6 +42,7 @@ MARTS = {
     "fct_payments": Mart(facts.fct_payments, ("raw_payments", "raw_orders"), "payment_key"),
     "fct_reviews": Mart(facts.fct_reviews, ("raw_order_reviews", "raw_orders"), "review_key"),
 }
+CHILD_FACTS = ("fct_order_items", "fct_payments", "fct_reviews")
 
 
 def lazy_marts(raw: Inputs) -> TableReader:
@@ -56,15 +59,20 @@ def narrow_marts(raw: Inputs) -> TableReader:
     """Like `lazy_marts`, for queries that use few of the marts' columns.
 
     Spark drops a left join whose columns go unused only if it can see that the other side has one
-    row per key. So here the child facts get their orders in a form that shows it.
+    row per key. Here every such side is a plain aggregate by that key, so a query on a fact's own
+    columns reads nothing but the fact's raw table.
     """
-    whole = lazy_marts(raw)
 
     @cache
     def read(name: str) -> DataFrame:
-        match MARTS.get(name):
-            case Mart(build, (children, "raw_orders")):
-                return build(whole(children), whole("raw_orders").dropDuplicates(["order_id"]))
-        return whole(name)
+        if name not in MARTS:
+            return raw.read(name)
+        inputs = [read(table) for table in MARTS[name].inputs]
+        if name == "fct_orders":
+            return facts.fct_orders(*inputs, large_order=0)
+        if name in CHILD_FACTS:
+            children, orders = inputs
+            return MARTS[name].build(children, orders.dropDuplicates(["order_id"]))
+        return MARTS[name].build(*inputs)
 
     return read

@@ -40,30 +40,25 @@ def with_item_total(items: DataFrame) -> DataFrame:
     return items.withColumn("item_total", item_total("price", "freight_value"))
 
 
-def order_item_amounts(items: DataFrame, *further: Column) -> DataFrame:
-    """Per order: its lines, any `further` aggregates, and the sums of price and freight."""
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        *further,
-        F.sum("price").alias("items_subtotal"),
-        F.sum("freight_value").alias("freight_total"),
-    )
-
-
 def order_item_totals(items: DataFrame, large_order: int = LARGE_ORDER_LINES) -> DataFrame:
-    """Per order: its amounts, and its numbers of distinct products and sellers.
+    """Per order: its lines, distinct products and sellers, and the sums of price and freight.
 
     Two `count_distinct` shuffle every line three times over, and then once more. Sets do the same
-    in one small shuffle, so only orders too large for a set take the costly way.
+    in one small shuffle, so only orders of more than `large_order` lines take the costly way. With
+    0 all orders take it, which spares the scan that looks for large ones.
     """
 
     def totals(lines: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
-        return order_item_amounts(
-            lines,
+        return lines.groupBy("order_id").agg(
+            F.count("*").alias("item_count"),
             distinct("product_id").cast("long").alias("distinct_product_count"),
             distinct("seller_id").cast("long").alias("distinct_seller_count"),
+            F.sum("price").alias("items_subtotal"),
+            F.sum("freight_value").alias("freight_total"),
         )
 
+    if large_order == 0:
+        return totals(items, F.count_distinct)
     return split_hot_keys(
         items,
         ["order_id"],
@@ -118,12 +113,16 @@ def join_order_header(children: DataFrame, orders: DataFrame, *columns: str) ->
 
 
 def fct_orders(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    large_order: int = LARGE_ORDER_LINES,
 ) -> DataFrame:
     """One row per order, with its timing and the totals of its lines, payments and reviews."""
     return join_order_rollups(
         with_timing(orders),
-        order_item_totals(items),
+        order_item_totals(items, large_order),
         order_payment_totals(payments),
         order_review_summary(reviews),
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.marts import dimensions, facts, selections
-from martlet.marts.catalog import MARTS
+from martlet.marts import facts, selections
+from martlet.marts.catalog import MARTS, narrow_marts
 from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
 
@@ -25,11 +25,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's orders, spend, active span and latest location."""
-    raw = RawData(spark, data_dir)
-    order_facts = facts.join_order_rollups(
-        raw.orders, facts.order_item_amounts(raw.items), facts.order_payment_totals(raw.payments)
-    )
-    profiles = dimensions.dim_customers_unique(raw.customers, order_facts)
+    profiles = narrow_marts(RawData(spark, data_dir))("dim_customers_unique")
     return Warehouse.fresh(spark, "dim_customers_unique").store("dim_customers_unique", profiles)
 
 

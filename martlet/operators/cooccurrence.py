@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.operators.skew import as_lookup, split_hot_keys
+from martlet.operators.skew import as_lookup, semi_join, split_hot_keys
 from martlet.sources.scratch import materialize
 
 SMALL_BASKET = 256
@@ -48,7 +48,7 @@ def _pairs_in_small_baskets(small: DataFrame) -> DataFrame:
 def _pairs_in_large_baskets(large: DataFrame, members: DataFrame, tile: int) -> DataFrame:
     """One row per large basket and pair, leaving out only pairs that no other basket holds."""
     large = materialize(large.distinct())
-    elsewhere = materialize(members.join(large, "item", "left_semi").distinct())
+    elsewhere = materialize(semi_join(members, large, "item").distinct())
     entries = materialize(
         large.join(_at_least_two(elsewhere, "item", "support"), "item")
         .join(_at_least_two(large, "basket", "size"), "basket")

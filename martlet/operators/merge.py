@@ -1,7 +1,9 @@
-"""Picking the newest row of a key, and merging such rows into a table."""
+"""Reducing the rows of a key to one, and merging such rows into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One row per `key` of a stream, however often and however far apart its copies arrive.
+
+    In a stream `dropDuplicates` combines nothing before it shuffles, so one task would get every
+    copy of a row that is resent in a loop. Each Arrow batch therefore sheds its own copies first.
+    """
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates([key])
+
+
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """`updates`, and the stored rows whose key is not among them.
 

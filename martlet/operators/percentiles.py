@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import zero_fill
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import materialize_small
 
 MEDIAN = 0.5
 MAX_VALUES = 50_000
@@ -64,9 +64,9 @@ def _close_in(rows: DataFrame, keys: Sequence[str], wanted: Wanted, max_values:
     stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("name", "fraction", "value")
     values = rows.select(*keys, stacked).where(F.col("value").isNotNull())
     is_crowded = F.col("between") > max_values
-    ranges = materialize(_extents(values, target).where(is_crowded))
+    ranges = materialize_small(_extents(values, target).where(is_crowded))
     while not ranges.where(is_crowded & (F.col("low") < F.col("high"))).isEmpty():
-        ranges = materialize(_narrow(values.join(ranges, target), target))
+        ranges = materialize_small(_narrow(values.join(ranges, target), target))
     return ranges
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import materialize_small
 
 HOT_KEY_ROWS = 100_000
 
@@ -23,11 +23,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame |
     """The keys with more than about `max_rows` rows, and into how many such `pieces` each falls.
 
     Returns None if there are none. Sizes are estimates, so they may pick a plan but never a result.
+    The keys are marked for broadcast only if they were counted and found to be few.
     """
     fraction = min(1.0, SIGHTINGS / max_rows)
     pieces = F.ceil(F.count("*") / (fraction * max_rows)).alias("pieces")
-    hot = rows.sample(fraction, seed=0).groupBy(*keys).agg(pieces).where(F.col("pieces") > 1)
-    return None if hot.isEmpty() else materialize(hot)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(pieces)
+    hot = materialize_small(sizes.where(F.col("pieces") > 1))
+    if hot.isEmpty():
+        return None
+    return F.broadcast(hot) if hot.isLocal() else hot
 
 
 def split_hot_keys(

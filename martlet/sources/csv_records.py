@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martlet.operators.frames import union_all
 from martlet.operators.running import Following, SumSoFar, running
 from martlet.schemas import CSV_RECORDS
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import materialize, materialize_small
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -66,7 +66,7 @@ def _numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         (F.sum(size).over(Window.partitionBy(*FILE).orderBy("block")) - end).alias("record_no"),
     )
     numbers = {name: F.col("serial") + F.col(name) for name in ("record_id", "record_no")}
-    return lines.join(materialize(shifts), [*FILE, "block"]).withColumns(numbers)
+    return lines.join(materialize_small(shifts), [*FILE, "block"]).withColumns(numbers)
 
 
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:

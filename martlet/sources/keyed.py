@@ -30,7 +30,8 @@ class KeyedTable:
             return
         if len(self.table.data_folders()) > self.fold_after:
             self.table.replace(self.read().withColumn(REMOVED, F.lit(False)))
-        self.table.append(rows.withColumn(REMOVED, F.lit(False) if remove is None else remove), tag)
+        marked = rows.withColumn(REMOVED, F.lit(False) if remove is None else remove)
+        self.table.append(marked, tag, max_folders=None)
 
     def read(self) -> DataFrame:
         """The current rows. Only upserts are grouped; the bulk just loses the keys they hold."""

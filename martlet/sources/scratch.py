@@ -12,6 +12,7 @@ from martlet.session import is_local
 from martlet.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FEW_ROWS = 2000
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -47,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_small(rows: DataFrame, max_rows: int = FEW_ROWS) -> DataFrame:
+    """Like `materialize`, but quicker for a result that is usually tiny.
+
+    Up to `max_rows` rows are fetched and become a literal table, for which `isLocal()` is true.
+    A larger result is written whole, as by `materialize`.
+    """
+    fetched = rows.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(fetched, rows.schema)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block at its end, for jobs that never stop."""

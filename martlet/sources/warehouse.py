@@ -18,6 +18,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import pairwise
 from typing import Self
 from uuid import uuid4
 
@@ -31,6 +32,7 @@ from martlet.sources.scratch import new_folder
 
 VERSION = "table_version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS = 32
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +91,10 @@ class Table:
             if name not in in_use and name < _folder_prefix(commit.number + 1)
         ]
 
+    def obsolete_commits(self) -> list[str]:
+        """All commit files but the latest. Nothing reads them, and many of them slow a listing."""
+        return files.matching_paths(self.spark, f"{self.path}/_commits/*.json")[:-1]
+
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them when the table is written again."""
         return self.read_commit(self.latest_commit()).drop(VERSION)
@@ -118,10 +124,18 @@ class Table:
         rows.write.options(**options).parquet(f"{self.path}/{folder}")
         self._commit(previous, tag, [folder], rows)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`, which must have the table's columns."""
+    def append(
+        self, rows: DataFrame, tag: str | None = None, max_folders: int | None = MAX_FOLDERS
+    ) -> None:
+        """Add `rows`, which must have the table's columns.
+
+        A table that has reached `max_folders` is compacted first, so that a stream can append to it
+        for years. With None, every append keeps its own folder and `table_version`.
+        """
         if self.has_tag(tag):
             return
+        if max_folders is not None and len(self.data_folders()) >= max_folders:
+            self._compact()
         previous, folder = self._begin(extending_with=rows)
         rows.write.parquet(f"{self.path}/{folder}")
         self._commit(previous, tag, [*previous.folders, folder], rows)
@@ -144,6 +158,22 @@ class Table:
             kept = [old for old in previous.folders if old.rpartition("/")[2] not in replaced]
         self._commit(previous, None, kept + [f"{folder}/{name}" for name in written], rows)
 
+    def _compact(self) -> None:
+        """Rewrite the newest folders as one.
+
+        An old folder stays while it holds more writes than all later ones together, so a row is
+        rewritten only a logarithmic number of times.
+        """
+        previous, folder = self._begin()
+        spans = pairwise([0, *map(_write_number, previous.folders)])
+        is_outweighed = [last - before <= previous.number - last for before, last in spans]
+        if not any(is_outweighed):
+            return
+        kept, newest = previous.split_at(is_outweighed.index(True))
+        rows = self.read_commit(newest).drop(VERSION)
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._commit(previous, previous.tag, [*kept.folders, folder], rows)
+
     def _begin(self, extending_with: DataFrame | None = None) -> tuple[Commit, str]:
         """The commit to build on, and a folder name that no failed attempt has used."""
         previous = self.latest_commit()
@@ -197,3 +227,7 @@ class Warehouse:
 
 def _folder_prefix(number: int) -> str:
     return f"{VERSION}={number:010d}"
+
+
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix(f"{VERSION}=").partition("-")[0])

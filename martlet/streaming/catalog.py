@@ -11,6 +11,8 @@ from martlet.sources.warehouse import Warehouse
 from martlet.streaming import alerts, deliveries, ingest, orders, revenue
 from martlet.streaming.runner import await_all
 
+BATCH_BYTES_PER_CORE = 2**29
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -48,9 +50,13 @@ def run_stream(
     """Run a stream from where it last stopped in `warehouse`, and return its result.
 
     It ends once it has read all that has arrived, unless `every` gives a trigger interval.
-    `options` go to Spark's file source, such as `maxFilesPerTrigger`.
+    `options` go to Spark's file source. Unless they limit a batch, a backlog is worked off in
+    batches sized for the cluster, so that a stop costs little and no batch is too large to cache.
     """
     stream = STREAMS[name]
+    if "maxFilesPerTrigger" not in options:
+        cores = raw.spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(cores * BATCH_BYTES_PER_CORE))
     inputs = [raw.stream(table, **options) for table in stream.arriving]
     inputs += [raw.read(table) for table in stream.fixed]
     await_all(*(start(*inputs, warehouse, every) for start in stream.starts))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.changes.feed import CHANGE_ORDER, change_state, is_delete
 from martlet.functions.commerce import default_label
 from martlet.functions.time import elapsed_hours, hour_start
+from martlet.operators.merge import without_copies
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import stream_to_table
@@ -28,9 +29,9 @@ def start_order_state(
         F.col("change_ts").alias("last_change_ts"),
     )
     last = F.max_by(outcome, F.struct(*CHANGE_ORDER))
+    needed = changes.select("order_id", *CHANGE_ORDER, "change_type", "order_status")
     states = (
-        changes.select("order_id", *CHANGE_ORDER, "change_type", "order_status")
-        .dropDuplicates(["change_id"])
+        without_copies(needed, "change_id")
         .groupBy("order_id")
         .agg(last.alias("last"), F.count("*").alias("changes"))
         .select("order_id", "last.*", "changes")
@@ -47,11 +48,13 @@ def start_status_counts(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count distinct changes per hour and state, leaving out those that came too late."""
-    state = default_label(change_state())
+    timely = changes.where(~_is_too_late()).select(
+        "change_id",
+        hour_start("change_ts").alias("hour_start"),
+        default_label(change_state()).alias("state"),
+    )
     counts = (
-        changes.where(~_is_too_late())
-        .select("change_id", hour_start("change_ts").alias("hour_start"), state.alias("state"))
-        .dropDuplicates(["change_id"])
+        without_copies(timely, "change_id")
         .groupBy(*STATUS_COUNTS_KEY)
         .agg(F.count("*").alias("changes"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martlet.operators.components import connected_components
 from martlet.operators.cooccurrence import repeated_pairs
 from martlet.operators.frames import literal_rows
-from martlet.operators.merge import latest_per_key, upsert
+from martlet.operators.merge import latest_per_key, upsert, without_copies
 from martlet.operators.pagerank import pagerank
 from martlet.operators.percentiles import agg_with_percentiles
 from martlet.operators.ranking import top_k, top_k_per_group
@@ -145,3 +145,9 @@ def test_the_latest_update_replaces_every_stored_row_of_its_key(spark):
     updates = literal_rows(spark, [(2, "a", None), (1, "a", "old"), (None, "b", "new")], schema)
     merged = upsert(stored, latest_per_key(updates, ["id"], ["version"]), ["id"])
     assert rows_of(merged) == [(None, "b", "new"), (0, None, "z"), (2, "a", None)]
+
+
+def test_copies_are_removed_within_and_across_arrow_batches(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 7)
+    rows = spark.range(50_000, numPartitions=2).select(key.alias("key"), (key * 2).alias("value"))
+    assert_same_rows(without_copies(rows, "key"), rows.distinct())

@@ -42,6 +42,16 @@ class TestStoredTables:
             table.append(spark.range(number), tag=f"batch {number}")
         assert [part.count() for part in table.read_last_write()] == [1, 2]
 
+    def test_compaction_keeps_every_row_and_spares_the_oldest(self, spark, warehouse):
+        table, oldest_folders = warehouse.table("numbers"), set()
+        for number in range(14):
+            table.append(spark.range(number, number + 1), f"batch {number}", max_folders=4)
+            assert len(table.data_folders()) <= 4
+            oldest_folders.add(table.data_folders()[0])
+        earlier, added = map(rows_of, table.read_last_write())
+        assert (earlier, added) == ([(number,) for number in range(13)], [(13,)])
+        assert len(oldest_folders) <= 3
+
     def test_rows_of_another_shape_cannot_be_appended(self, spark, warehouse):
         warehouse.store("numbers", spark.range(1))
         with pytest.raises(ValueError, match="Cannot add rows"):
@@ -64,6 +74,7 @@ class TestStoredTables:
         with stopped_before_commit_of("numbers"):
             table.append(spark.range(4))
         assert table.obsolete_folders() == replaced
+        assert [int(Path(path).stem) for path in table.obsolete_commits()] == [1, 2]
 
     def test_a_missing_table_is_named(self, warehouse):
         with pytest.raises(MissingTableError, match="warehouse/absent"):
@@ -151,13 +162,25 @@ class TestDatabase:
     def database(self, spark):
         return Database.in_memory(spark)
 
-    @pytest.mark.parametrize("bounds", [(), ("u2",), ("", "it's", "u10", "z")])
-    def test_any_key_ranges_return_each_row_once(self, spark, odd, database, bounds):
+    @pytest.mark.parametrize("key", ["customer_unique_id", "customer_city"])
+    def test_ranges_of_awkward_keys_return_each_row_once(self, spark, odd, database, key):
         database.publish("people", odd.customers)
-        loaded = database.read(spark, "people", "customer_unique_id", bounds)
-        assert loaded.rdd.getNumPartitions() == len(bounds) + 1
+        loaded = database.read(spark, "people", key, rows_per_task=10)
+        assert 1 < loaded.rdd.getNumPartitions() <= database.connections
         assert_same_rows(loaded, odd.customers)
 
+    def test_tasks_get_even_shares_whatever_the_keys_look_like(self, spark, database):
+        database.publish("tickets", spark.range(2000).selectExpr("'ticket-' || id AS id"))
+        loaded = database.read(spark, "tickets", "id", rows_per_task=500)
+        sizes = rows_of(loaded.groupBy(F.spark_partition_id()).count(), "count")
+        assert sizes == [(pytest.approx(500, rel=0.2),)] * 4
+
+    def test_a_failed_publication_keeps_the_previous_rows(self, spark, database):
+        database.publish("numbers", spark.range(2).selectExpr("string(id)"))
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            database.publish("numbers", spark.range(9).selectExpr("string(1 / (id - 8)) AS id"))
+        assert rows_of(database.read(spark, "numbers", "id")) == [("0",), ("1",)]
+
     def test_publishing_replaces_the_table_and_keeps_wall_clock_times(self, spark, odd, database):
         database.publish("lines", odd.sellers)
         database.publish("lines", odd.items)
@@ -186,6 +209,11 @@ class TestScratch:
             assert all(path.is_relative_to(shared) for path in written)
         assert not any(path.exists() for path in written)
 
+    @pytest.mark.parametrize(("rows", "is_fetched"), [(0, True), (3, True), (4, False), (9, False)])
+    def test_only_a_small_result_is_fetched_and_any_stays_whole(self, spark, rows, is_fetched):
+        kept = scratch.materialize_small(spark.range(rows), max_rows=3)
+        assert (kept.count(), kept.isLocal()) == (rows, is_fetched)
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
