@@ -5,10 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.commerce import CANCELED, DELIVERED, has_status
+from martlet.functions.commerce import (
+    CANCELED,
+    DELIVERED,
+    OPEN_STATUSES,
+    has_status,
+    is_timed_delivery,
+)
 from martlet.functions.time import day_of, elapsed_days, elapsed_hours, month_start
 from martlet.marts.facts import join_order_header
-from martlet.marts.selections import billable_orders
+from martlet.marts.selections import billable_orders, with_known_state
 from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
 from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
@@ -87,6 +93,33 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
+def delivery_curves(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per state: the share of parcels that arrive within each number of calendar `days`.
+
+    Figures over delivered orders look too good, because the slow parcels are still under way. This
+    Kaplan-Meier estimate also counts each open order as `waiting`, up to its age on the last day
+    with a purchase or delivery. There is a row for every number of days after which one arrived.
+    """
+    today = orders.agg(day_of(F.max(F.greatest(PURCHASE, DELIVERY)))).scalar()
+    is_under_way = F.col("order_status").isin(*OPEN_STATUSES) & F.col(DELIVERY).isNull()
+    age = F.date_diff(F.coalesce(day_of(DELIVERY), today), day_of(PURCHASE))
+
+    in_state = Window.partitionBy("customer_state")
+    still_waiting = F.product(1 - F.col("delivered") / F.col("waiting"))
+    return (
+        with_known_state(orders.where(is_timed_delivery() | is_under_way), customers)
+        .withColumn("days", age)
+        .where(F.col("days") >= 0)
+        .groupBy("customer_state", "days")
+        .agg(
+            F.sum(F.count("*")).over(in_state.orderBy(F.desc("days"))).alias("waiting"),
+            F.count(DELIVERY).alias("delivered"),
+        )
+        .where(F.col("delivered") > 0)
+        .withColumn("delivered_share", 1 - still_waiting.over(in_state.orderBy("days")))
+    )
+
+
 def order_activity_log(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per milestone of an order or a review, with the hours since the purchase."""
     of_reviews = _activities(join_order_header(reviews, orders, PURCHASE), REVIEW_ACTIVITIES)

@@ -1,12 +1,14 @@
-"""Where parcels travel: a location per zip prefix, and delivery by distance and by route."""
+"""Where customers live and parcels travel: locations, addresses, distances and routes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.geo import great_circle_km
 from martlet.functions.measures import boolean_rate, money_total, ratio
-from martlet.marts.selections import deliveries, with_customer, with_known_state
+from martlet.marts.selections import PERSON, deliveries, with_customer, with_known_state
 from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
+from martlet.operators.periods import periods
+from martlet.schemas import PURCHASE
 from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
 
@@ -43,6 +45,18 @@ def store_zip_locations(geolocation: DataFrame, warehouse: Warehouse) -> DataFra
     return warehouse.read("dim_zip_locations")
 
 
+def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's addresses, with the period from the first order at one until the next move.
+
+    An address is a zip prefix and a state. The city is left out, as a new spelling is not a move,
+    and so are orders that lack a part of the address. Orders of every status count.
+    """
+    address = ("customer_zip_code_prefix", "customer_state")
+    addressed = with_customer(orders, customers, PERSON, *address)
+    complete = addressed.dropna(subset=[PERSON, PURCHASE, *address])
+    return periods(complete, [PERSON], [PURCHASE, "order_id"], address)
+
+
 def with_coordinates(parties: DataFrame, locations: DataFrame, role: str) -> DataFrame:
     """Add `<role>_lat` and `<role>_lng` for the column `<role>_zip_code_prefix`."""
     renamed = [F.col(name).alias(f"{role}_{name}") for name in ("zip_code_prefix", "lat", "lng")]

@@ -6,6 +6,7 @@ from martlet.analytics import (
     customers,
     fulfilment,
     geography,
+    loyalty,
     products,
     revenue,
     reviews,
@@ -42,6 +43,25 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_gaps(_paid_purchases(spark, data_dir))
 
 
+def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsed customers."""
+    raw = RawData(spark, data_dir)
+    return loyalty.customer_growth(purchases(raw.orders, raw.customers))
+
+
+def repeat_rate_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers buy again, by how late their first order arrived."""
+    raw = RawData(spark, data_dir)
+    return loyalty.repeat_rate_by_lateness(purchases(raw.orders, raw.customers))
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each customer ordered to each address."""
+    raw = RawData(spark, data_dir)
+    addresses = geography.customer_address_history(raw.orders, raw.customers)
+    return Warehouse.fresh(spark, "addresses").store("dim_customer_addresses", addresses)
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per state and day, with 7-day and 28-day totals."""
     raw = RawData(spark, data_dir)
@@ -55,6 +75,13 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_cube(with_item_total(raw.items), raw.orders, raw.customers, catalog)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in sales, split into volume, price and products gained or lost."""
+    raw = RawData(spark, data_dir)
+    catalog = dim_products(raw.products, raw.category_map)
+    return revenue.revenue_bridge(raw.items, raw.orders, catalog)
+
+
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly use of each payment method."""
     raw = RawData(spark, data_dir)
@@ -101,6 +128,13 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_scorecard(raw.sellers, lines, raw.orders, raw.reviews)
 
 
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category's revenue depends on a few sellers."""
+    raw = RawData(spark, data_dir)
+    catalog = dim_products(raw.products, raw.category_map)
+    return sellers.seller_concentration(with_item_total(raw.items), catalog)
+
+
 def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, its sellers' deliveries in the 90 days before it."""
     raw = RawData(spark, data_dir)
@@ -123,6 +157,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.open_order_backlog(RawData(spark, data_dir).orders)
 
 
+def delivery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's parcels that arrive within so many days, open orders included."""
+    raw = RawData(spark, data_dir)
+    return fulfilment.delivery_curves(raw.orders, raw.customers)
+
+
 def order_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order milestones and review events as one log."""
     raw = RawData(spark, data_dir)

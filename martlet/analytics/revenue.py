@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import default_label, installment_flag
@@ -77,6 +77,48 @@ def revenue_cube(
     )
 
 
+def revenue_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category group's sales, without freight, differ from those of the month before.
+
+    Four parts add up exactly to the difference. For products sold in both months, `volume_effect`
+    is the change in units at the earlier mean price, and `price_effect` is the rest of their change.
+    `gained` and `lost` are the sales of products sold in only the later or only the earlier month.
+    """
+    sales = materialize(
+        lines.where(F.col("price").isNotNull())
+        .join(_purchase_months(orders), "order_id")
+        .groupBy("product_id", "month")
+        .agg(F.count("*").alias("units"), money_total("price").alias("sales"))
+    )
+    a_month_later = sales.select(
+        "product_id",
+        F.add_months("month", 1).alias("month"),
+        F.col("units").alias("previous_units"),
+        F.col("sales").alias("previous_sales"),
+    ).where(F.col("month") <= sales.agg(F.max("month")).scalar())
+    measures = ("units", "sales", "previous_units", "previous_sales")
+    compared = (
+        sales.unionByName(a_month_later, allowMissingColumns=True)
+        .groupBy("product_id", "month")
+        .agg(*(F.max(name).alias(name) for name in measures))
+    )
+
+    units, now, units_before, before = map(F.col, measures)
+    volume_effect = _in_whole_cents((units - units_before) * before, units_before)
+    return (
+        compared.join(products.select("product_id", "category_group"), "product_id", "left")
+        .groupBy("month", default_label("category_group").alias("category_group"))
+        .agg(
+            money_total(before).alias("previous_sales"),
+            money_total(volume_effect).alias("volume_effect"),
+            money_total(now - before - volume_effect).alias("price_effect"),
+            money_total(F.when(before.isNull(), now)).alias("gained"),
+            money_total(F.when(now.isNull(), -before)).alias("lost"),
+            money_total(now).alias("sales"),
+        )
+    )
+
+
 def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Per purchase month and payment type: its use, its share of the value, and installments."""
     method = default_label("payment_type").alias("payment_type")
@@ -136,3 +178,8 @@ def installment_schedule(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _purchase_months(orders: DataFrame) -> DataFrame:
     return billable_orders(orders).select("order_id", month_start(PURCHASE).alias("month"))
+
+
+def _in_whole_cents(amount: Column, divisor: Column) -> Column:
+    """`amount / divisor`, cut toward zero. Without the remainder, the division is exact."""
+    return as_money((amount - amount % (divisor * F.lit(CENT))) / divisor)

@@ -1,4 +1,4 @@
-"""How well sellers deliver: overall, at the time of each order, and net of where they ship to."""
+"""How well sellers deliver, and how much the marketplace depends on a few of them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +60,30 @@ def seller_scorecard(
     )
 
 
+def seller_concentration(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: its sellers, the share of the largest, and how evenly revenue is spread.
+
+    `effective_sellers` is the number of equally large sellers that would be as concentrated: the
+    inverse of the Herfindahl index. Only sellers that earned money in the category count.
+    """
+    earned, total = F.col("earned"), F.sum("earned")
+    return (
+        lines.where(F.col("seller_id").isNotNull())
+        .join(products.select("product_id", "product_category"), "product_id")
+        .groupBy("product_category", "seller_id")
+        .agg(money_total("item_total").alias("earned"))
+        .where(earned > 0)
+        .groupBy("product_category")
+        .agg(
+            F.count("*").alias("sellers"),
+            money_total(earned).alias("revenue"),
+            F.min_by("seller_id", F.struct(-earned, "seller_id")).alias("top_seller_id"),
+            ratio(F.max(earned), total).alias("top_seller_share"),
+            ratio(total**2, F.sum(earned**2)).alias("effective_sellers"),
+        )
+    )
+
+
 def seller_track_record(lines: DataFrame, orders: DataFrame, lookback_days: int = 90) -> DataFrame:
     """For each order and seller: the seller's deliveries in the days before the purchase.
 

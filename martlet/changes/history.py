@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from martlet.changes.feed import CHANGE_ORDER, along_changes, change_state, of_orders
 from martlet.functions.measures import share_of_total
 from martlet.functions.time import elapsed_hours
-from martlet.operators.running import Following, Previous, row_number
+from martlet.operators.periods import period_starts, periods
+from martlet.operators.running import Following
 from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 
@@ -21,15 +22,7 @@ def status_periods(states: DataFrame) -> DataFrame:
 
     A period ends where the next begins, and only the last one is open.
     """
-    measures = {"version": row_number(), "valid_to": Following("change_ts")}
-    return along_changes(_period_starts(states), measures).select(
-        "order_id",
-        F.col("version").cast("int"),
-        "state",
-        F.col("change_ts").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    return periods(states.distinct(), ["order_id"], CHANGE_ORDER, ["state"])
 
 
 def status_transitions(states: DataFrame) -> DataFrame:
@@ -37,9 +30,10 @@ def status_transitions(states: DataFrame) -> DataFrame:
 
     `share` is a move's part of all moves out of its first state.
     """
+    starts = period_starts(states.distinct(), ["order_id"], CHANGE_ORDER, ["state"])
     measures = {"to_state": Following("state"), "moved_ts": Following("change_ts")}
     return (
-        along_changes(_period_starts(states), measures)
+        along_changes(starts, measures)
         .where(F.col("moved_ts").isNotNull())
         .withColumnRenamed("state", "from_state")
         .groupBy("from_state", "to_state")
@@ -65,12 +59,5 @@ def update_status_history(changes: DataFrame, warehouse: Warehouse) -> None:
     log = warehouse.table("order_state_log")
     log.append(change_states(changes))
     earlier, arrived = log.read_last_write()
-    periods = status_periods(arrived.unionByName(of_orders(earlier, arrived)))
-    history_table(warehouse).upsert(periods)
-
-
-def _period_starts(states: DataFrame) -> DataFrame:
-    # In a struct a null state differs from having no earlier change at all.
-    state = F.struct("state")
-    steps = along_changes(states.distinct(), {"before": Previous(state)})
-    return steps.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    all_states = arrived.unionByName(of_orders(earlier, arrived))
+    history_table(warehouse).upsert(status_periods(all_states))

@@ -7,6 +7,7 @@ and 3 if data checks that act as a gate failed.
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from operator import methodcaller
 
 from pyspark.errors import AnalysisException
@@ -15,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.changes.apply import apply_feed
 from martlet.ingest import load, merge
 from martlet.marts.catalog import MARTS
+from martlet.models.catalog import MODELS, score_with_model, train_model
+from martlet.models.queries import demand_forecast, product_recommendations
 from martlet.plans import build, dashboards, refresh, serving
 from martlet.quality.checks import Outcome, run_checks
+from martlet.quality.reconciliation import reconcile_marts
 from martlet.registry import QUERIES
 from martlet.session import local_defaults, session_builder
 from martlet.sources.database import Database
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
+from martlet.sources.scratch import materialize_small
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.catalog import STREAMS, run_stream
 
@@ -34,6 +39,7 @@ FOLDERS = {
     "warehouse": "a folder of stored tables",
     "snapshots": "the folder for the snapshots",
     "reports": "the folder for the report tables",
+    "model_folder": "the folder of a saved model",
     "--snapshots": "the folder of snapshots, read unless a database is given",
     "--output": "write the result to this new Parquet folder instead of showing it",
 }
@@ -42,8 +48,12 @@ ARGUMENTS = {
     **{name: {"help": text, "type": methodcaller("rstrip", "/")} for name, text in FOLDERS.items()},
     "csv_file": {"help": "the category lookup as CSV, with a header"},
     "database": {"help": DATABASE_HELP},
+    "namespace": {"help": "a namespace of Spark's catalog, which is created if need be"},
+    "table": {"help": "the name of a stored table"},
     "statement": {"help": "Spark SQL that names the marts without a schema"},
     "stream": {"choices": STREAMS},
+    "model": {"choices": MODELS},
+    "day": {"type": date.fromisoformat, "help": "the first day to predict, as 2024-01-31"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of those shown by `list`"},
     "--catalog": {"action": "store_true", "help": "`data` is a catalog namespace, not a folder"},
     "--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS), "metavar": "MART"},
@@ -77,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.conf.set(key, value)
     try:
         return run(spark, args) or 0
-    except (FileNotFoundError, SourceSchemaError, AnalysisException) as problem:
+    except (FileNotFoundError, FileExistsError, SourceSchemaError, AnalysisException) as problem:
         log.error("%s", str(problem).strip().partition("\n")[0])
         return UNUSABLE_INPUT
 
@@ -164,6 +174,14 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return _gate(run_checks(warehouse.read, warehouse))
 
 
+@_command("reconcile", "warehouse")
+def _reconcile(spark: SparkSession, args: Namespace) -> int:
+    """Compare the totals in the stored marts with their details. Fails if any differ."""
+    balances = materialize_small(reconcile_marts(Warehouse(spark, args.warehouse).read))
+    balances.show(truncate=False)
+    return 0 if balances.where("NOT balanced").isEmpty() else CHECKS_FAILED
+
+
 @_command("export", "warehouse", "snapshots", "--marts")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export stored marts as compressed Parquet snapshots."""
@@ -179,6 +197,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     serving.publish_marts(Warehouse(spark, args.warehouse).read, database, args.marts)
 
 
+@_command("expose", "warehouse", "namespace", "--marts")
+def _expose(spark: SparkSession, args: Namespace) -> None:
+    """Make stored marts readable as views in Spark's catalog."""
+    serving.expose_marts(Warehouse(spark, args.warehouse), args.namespace, args.marts)
+
+
 @_command("dashboards", "reports", "--snapshots", "--database")
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables behind the executive and the delivery page."""
@@ -206,12 +230,45 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _present(run_stream(args.stream, raw, warehouse, args.every), args)
 
 
+@_command("train", "model", "data", "model_folder", "day")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a model on the data before a day, and report how it does from then on."""
+    held_out = train_model(args.model, RawData(spark, args.data), args.day, args.model_folder)
+    for metric, value in MODELS[args.model].evaluate(held_out).items():
+        print(f"{metric}: {round(value, 4)}")
+
+
+@_command("score", "model", "data", "model_folder", "day", "--output", "--rows")
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model from a day on."""
+    raw = RawData(spark, args.data)
+    _present(score_with_model(args.model, raw, args.day, args.model_folder), args)
+
+
+@_command("recommend", "data", "warehouse", "day")
+def _recommend(spark: SparkSession, args: Namespace) -> None:
+    """Store ten products for each customer, from the purchases before a day."""
+    product_recommendations(spark, args.data, args.day, args.warehouse)
+
+
+@_command("forecast", "data", "warehouse", "day")
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Store four weeks of daily units for each category group, from a day on."""
+    demand_forecast(spark, args.data, args.day, args.warehouse)
+
+
+@_command("show", "warehouse", "table", "--output", "--rows")
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show the current rows of a stored table, or copy them to plain Parquet."""
+    _present(Warehouse(spark, args.warehouse).read(args.table), args)
+
+
 @_command("obsolete", "warehouse")
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of old table versions, which are safe to clean up."""
+    """List the folders and commit files of old table versions, for a cleanup job."""
     for table in Warehouse(spark, args.warehouse).tables():
-        for folder in table.obsolete_folders():
-            print(folder)
+        for path in table.obsolete_folders() + table.obsolete_commits():
+            print(path)
 
 
 @_command("query", "query", "data", "--output", "--rows")

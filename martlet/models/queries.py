@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.analytics.customers import rfm_values
-from martlet.analytics.geography import zip_locations
 from martlet.functions.time import midnight
 from martlet.marts.dimensions import dim_products
-from martlet.marts.selections import paid_purchases, purchases
-from martlet.models import delivery, demand, recommendations, retention, segments, sentiment
+from martlet.marts.selections import purchases
+from martlet.models import demand, recommendations
+from martlet.models.catalog import train_model
 from martlet.schemas import PURCHASE
 from martlet.sources.raw import RawData
 from martlet.sources.scratch import materialize, new_folder
@@ -29,52 +28,33 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """How likely each order from the cutoff on is to miss its delivery estimate."""
-    parcels = _parcels(RawData(spark, data_dir))
-    model = delivery.train_late_delivery(parcels, cutoff)
-    model.save(output or new_folder(spark, "late_delivery_model"))
-    return delivery.predict_late_delivery(model, _since(parcels, PURCHASE, cutoff))
+    return _train(spark, data_dir, "late_delivery", cutoff, output)
 
 
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """How many days each order from the cutoff on will take to arrive."""
-    raw = RawData(spark, data_dir)
-    parcels = _parcels(raw, materialize(zip_locations(raw.geolocation)))
-    model = delivery.train_delivery_time(parcels, cutoff)
-    model.save(output or new_folder(spark, "delivery_time_model"))
-    return delivery.predict_delivery_time(model, _since(parcels, PURCHASE, cutoff))
+    return _train(spark, data_dir, "delivery_time", cutoff, output)
 
 
 def review_sentiment_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """The sentiment in the title of each review from the cutoff on."""
-    reviews = RawData(spark, data_dir).reviews
-    model = sentiment.train_review_sentiment(reviews, cutoff)
-    model.save(output or new_folder(spark, "review_sentiment_model"))
-    return sentiment.predict_review_sentiment(model, _since(reviews, "review_creation_ts", cutoff))
+    return _train(spark, data_dir, "review_sentiment", cutoff, output)
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = CAMPAIGN_START, output: str | None = None
 ) -> DataFrame:
     """How likely each customer is to buy again in the 90 days from the cutoff."""
-    raw = RawData(spark, data_dir)
-    history = paid_purchases(raw.orders, raw.customers, raw.payments)
-    history = materialize(history.select(*retention.INPUTS))
-    model = retention.train_repeat_purchase(history, cutoff)
-    model.save(output or new_folder(spark, "repeat_purchase_model"))
-    return retention.predict_repeat_purchase(model, history, cutoff)
+    return _train(spark, data_dir, "repeat_purchase", cutoff, output)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's segment, one of five, by recency, frequency and spend."""
-    raw = RawData(spark, data_dir)
-    people = rfm_values(paid_purchases(raw.orders, raw.customers, raw.payments))
-    model = segments.train_segments(people)
-    model.save(output or new_folder(spark, "customer_segments"))
-    return segments.assign_segments(model, people)
+    return _train(spark, data_dir, "customer_segments", date.max, output)
 
 
 def product_recommendations(
@@ -99,10 +79,7 @@ def demand_forecast(
     return warehouse.store("demand_forecast", demand.forecast_demand(daily, cutoff))
 
 
-def _parcels(raw: RawData, locations: DataFrame | None = None) -> DataFrame:
-    tables = (raw.orders, raw.customers, raw.items, raw.products, raw.sellers)
-    return materialize(delivery.order_parcels(*tables, locations))
-
-
-def _since(rows: DataFrame, moment: str, day: date) -> DataFrame:
-    return rows.where(F.col(moment) >= midnight(day))
+def _train(
+    spark: SparkSession, data_dir: str, name: str, cutoff: date, output: str | None
+) -> DataFrame:
+    return train_model(name, RawData(spark, data_dir), cutoff, output or new_folder(spark, name))

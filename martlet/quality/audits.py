@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import DELIVERED, has_status, item_total
-from martlet.functions.measures import as_money, money_total, zero_fill
+from martlet.functions.measures import as_money, money_total, ratio, zero_fill
 from martlet.functions.time import day_of, elapsed_hours
 from martlet.operators.frames import union_all
+from martlet.operators.percentiles import MEDIAN, agg_with_percentiles
+from martlet.operators.skew import as_lookup
 from martlet.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
 # Each anomaly with two milestones, in the order in which they should have happened.
@@ -77,6 +79,27 @@ def copied_child_rows(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(items: DataFrame, factor: float = 2, min_lines: int = 5) -> DataFrame:
+    """The lines priced more than `factor` times above or below their product's median price.
+
+    Such a price is usually a slip, and it distorts every revenue figure. A product with fewer than
+    `min_lines` priced lines has no usual price yet.
+    """
+    priced = items.dropna(subset=["product_id", "price"])
+    usual = agg_with_percentiles(
+        priced.withColumn("price", F.col("price").cast("double")),
+        ["product_id"],
+        {"usual_price": ("price", MEDIAN)},
+        F.count("*").alias("priced_lines"),
+    ).where((F.col("priced_lines") >= min_lines) & (F.col("usual_price") > 0))
+    return (
+        priced.join(as_lookup(usual), "product_id")
+        .select("order_id", "order_item_id", "product_id", "seller_id", "price", "usual_price")
+        .withColumn("price_ratio", ratio("price", "usual_price"))
+        .where(~F.col("price_ratio").between(1 / factor, factor))
+    )
+
+
 def unusual_order_days(
     orders: DataFrame, factor: float = 3, min_difference: int = 10, history_days: int = 28
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.marts.catalog import narrow_marts
 from martlet.marts.facts import with_review_labels
-from martlet.quality import audits, categories, checks, cities, violations
+from martlet.quality import audits, categories, checks, cities, reconciliation, violations
 from martlet.quality.profile import profile_tables
 from martlet.schemas import RAW_TABLES
 from martlet.sources.raw import RawData
@@ -39,6 +39,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.check_accepted_values(tables.get)
 
 
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the totals in the marts equal the rows that they were totalled from."""
+    return reconciliation.reconcile_marts(narrow_marts(RawData(spark, data_dir)))
+
+
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts and distinct values in every column of the eight raw tables."""
     raw = RawData(spark, data_dir)
@@ -75,6 +80,11 @@ def copied_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.copied_child_rows(raw.items, raw.payments)
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines priced far above or below their product's usual price."""
+    return audits.price_outliers(RawData(spark, data_dir).items)
+
+
 def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which orders surged or dropped, as in a sale or with a missing export."""
     return audits.unusual_order_days(RawData(spark, data_dir).orders)

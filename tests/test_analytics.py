@@ -3,9 +3,11 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from martlet.analytics import fulfilment, geography, products, queries, revenue, sellers
+from martlet.analytics import fulfilment, geography, loyalty, products, queries, revenue, sellers
+from martlet.marts.selections import PERSON
 from tests.support.compare import by_key, rows_of
 from tests.support.tables import frame
 
@@ -92,3 +94,79 @@ def test_repeated_points_count_once_and_invalid_ones_are_set_aside(spark, wareho
     points = frame(spark, "raw_geolocation", *valid, *invalid)
     assert rows_of(geography.store_zip_locations(points, warehouse)) == [("007", 3, 1, 10)]
     assert warehouse.read("invalid_geolocation").count() == len(invalid)
+
+
+def purchases_by_initial(spark, *orders):
+    """Orders whose person is the first letter of their id."""
+    return frame(spark, "raw_orders", *orders).withColumn(PERSON, F.substring("order_id", 1, 1))
+
+
+def test_buyers_are_new_retained_or_returning_and_lapse_after_a_month(spark):
+    months = {"a1": 1, "a2": 1, "a3": 2, "b1": 1, "b2": 3, "c1": 3, "c2": 5}
+    orders = [order(order_id, f"2020-0{month}-15") for order_id, month in months.items()]
+    growth = loyalty.customer_growth(purchases_by_initial(spark, *orders))
+    assert rows_of(growth.withColumn("month", F.month("month"))) == [
+        (1, 2, 2, 0, 0, 0),
+        (2, 1, 0, 1, 0, 1),
+        (3, 2, 1, 0, 1, 1),
+        (5, 1, 0, 0, 1, 0),
+    ]
+
+
+def test_only_a_purchase_after_the_first_delivery_counts_as_coming_back(spark):
+    orders = [
+        order("a on time", "2020-01-01", "2020-01-05", "2020-01-09"),
+        order("a on the last day of the follow-up", "2020-01-15"),
+        order("b late", "2020-01-01", "2020-01-10", "2020-01-09"),
+        order("b while waiting", "2020-01-08"),
+        order("b after the follow-up", "2020-01-21"),
+        order("c too recent", "2020-01-10", "2020-01-12", "2020-01-19"),
+    ]
+    rates = loyalty.repeat_rate_by_lateness(purchases_by_initial(spark, *orders), follow_up_days=10)
+    found = rows_of(rates, "band", "customers", "repeat_rate")
+    assert found[:3] == [(1, 1, 1), (2, 1, 0), (3, 0, None)]
+
+
+def test_neither_a_new_spelling_nor_a_missing_zip_prefix_is_a_move(spark):
+    places = [("1", "Alder"), ("1", "ALDER"), (None, "Alder"), ("2", "Birch"), ("1", "Alder")]
+    records = [(f"c{day}", "u", *place, "AA") for day, place in enumerate(places, 1)]
+    orders = [(f"o{day}", f"c{day}", None, f"2020-01-0{day}") for day in range(1, 6)]
+    addresses = geography.customer_address_history(
+        frame(spark, "raw_orders", *orders), frame(spark, "raw_customers", *records)
+    )
+    days = addresses.select(F.day("valid_from"), F.day("valid_to"), "customer_zip_code_prefix")
+    assert rows_of(days) == [(1, 4, "1"), (4, 5, "2"), (5, None, "1")]
+
+
+def test_parcels_under_way_count_as_waiting_up_to_their_age(spark, small):
+    orders = frame(
+        spark,
+        "raw_orders",
+        order("two days", "2020-01-01", "2020-01-03"),
+        order("nine days", "2020-01-11", "2020-01-20"),
+        order("five days so far", "2020-01-15", status="shipped"),
+        order("nineteen days so far", "2020-01-01", status="shipped"),
+        order("never sent", "2020-01-01", status="canceled"),
+    ).withColumn("customer_id", F.lit("c1"))
+    curves = fulfilment.delivery_curves(orders, small.customers)
+    assert rows_of(curves) == [("AA", 2, 4, 1, 1 / 4), ("AA", 9, 2, 1, 1 - 3 / 4 * 1 / 2)]
+
+
+def test_a_change_in_sales_is_split_into_parts_that_add_up(spark, small):
+    orders = frame(spark, "raw_orders", order("jan", "2020-01-31"), order("feb", "2020-02-01"))
+    sold = [("jan", "kept", 10)] * 2 + [("feb", "kept", 11)] * 3
+    sold += [("jan", "dropped", 7), ("feb", "launched", 5)]
+    lines = frame(spark, "raw_order_items", *[(o, 1, p, "s", None, price) for o, p, price in sold])
+    catalog = small.products.withColumn("category_group", F.lit("Hardware"))
+    assert rows_of(revenue.revenue_bridge(lines, orders, catalog)) == [
+        (date(2020, 1, 1), "Unknown", 0, 0, 0, 27, 0, 27),
+        (date(2020, 2, 1), "Unknown", 27, 10, 3, 5, -7, 38),
+    ]
+
+
+def test_unequal_sellers_count_as_fewer_effective_ones(spark):
+    sales = "('p', 'b', 2), ('p', 'a', 2), ('p', 'c', 1), ('p', 'refunded', -1)"
+    lines = spark.sql(f"VALUES {sales} AS (product_id, seller_id, item_total)")
+    catalog = spark.sql("VALUES ('p', 'Tools') AS (product_id, product_category)")
+    concentration = sellers.seller_concentration(lines, catalog)
+    assert rows_of(concentration) == [("Tools", 3, 5, "a", 0.4, pytest.approx(25 / 9))]

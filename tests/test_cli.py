@@ -33,11 +33,37 @@ def test_sql_runs_over_exported_snapshots(spark, small, tmp_path):
     question = "SELECT sum(payment_value) AS paid FROM fct_payments"
 
     assert main(["strict-build", small.folder, marts]) == 0
+    assert main(["reconcile", marts]) == 0
     assert main(["export", marts, snapshots]) == 0
     assert main(["sql", question, "--snapshots", snapshots, "--output", answer]) == 0
     assert rows_of(spark.read.parquet(answer)) == [(101,)]
 
 
+def test_catalog_views_follow_a_rebuild_once_exposed_again(spark, small, odd, warehouse):
+    for raw in (small, odd):
+        assert main(["build", raw.folder, warehouse.root, "--marts", "dim_sellers"]) == 0
+        assert main(["expose", warehouse.root, "shop", "--marts", "dim_sellers"]) == 0
+        assert_matches_sql(spark.newSession().table("shop.dim_sellers"), raw.folder, "dim_sellers")
+
+
+def test_a_trained_model_is_evaluated_and_scores_other_data(spark, sample, odd, tmp_path, capsys):
+    saved, scores = [f"{tmp_path}/model", "2023-08-01"], f"{tmp_path}/scores"
+    assert main(["score", "late_delivery", odd.folder, *saved]) == UNUSABLE_INPUT
+    assert main(["train", "late_delivery", sample.folder, *saved]) == 0
+    assert "area_under_roc: 0." in capsys.readouterr().out
+    assert main(["train", "late_delivery", sample.folder, *saved]) == UNUSABLE_INPUT
+
+    assert main(["score", "late_delivery", odd.folder, *saved, "--output", scores]) == 0
+    scored = spark.read.parquet(scores).where("late_probability BETWEEN 0 AND 1")
+    assert_matches_sql(scored.drop("late_probability"), odd.folder, "late_delivery_model_cases")
+
+
+def test_a_stored_forecast_is_shown(small, warehouse, capsys):
+    assert main(["forecast", small.folder, warehouse.root, "2020-03-02"]) == 0
+    assert main(["show", warehouse.root, "demand_forecast", "--rows", "99"]) == 0
+    assert capsys.readouterr().out.count("|Hardware") == 28
+
+
 def test_untrusted_files_are_loaded_around_their_bad_records(spark, tmp_path):
     # The second record is corrupted on purpose.
     lines = ["id,zip,city,state", 's1,007,"Upper', 'Alder",AA', '"s2,008,Birch,BB', "s3,009,,BB"]

@@ -12,7 +12,7 @@ from martlet.functions.time import midnight
 from martlet.marts.dimensions import dim_products
 from martlet.marts.facts import with_payments
 from martlet.marts.selections import PERSON, deliveries, purchases
-from martlet.models import delivery, demand, queries, retention, segments, sentiment
+from martlet.models import delivery, demand, evaluation, queries, retention, segments, sentiment
 from martlet.models.queries import CAMPAIGN_START, FORECAST_START, TRAINING_CUTOFF
 from martlet.models.recommendations import SHRINKAGE, recommend_products
 from martlet.operators.frames import literal_rows
@@ -55,6 +55,20 @@ def test_every_due_row_gets_a_prediction_however_awkward(spark, odd, query, pred
     assert_matches_sql(result.drop_columns(prediction), odd.folder, f"{query}_cases")
 
 
+def test_metrics_cover_only_the_rows_with_an_outcome(spark):
+    rows = [(0.9, 1.0), (0.6, 0.0), (0.4, 1.0), (0.1, 0.0), (0.5, None)]
+    scored = literal_rows(spark, rows, "guess double, truth double")
+    assert evaluation.probability_metrics(scored, "guess", "truth") == pytest.approx(
+        {"cases": 4, "mean_probability": 0.5, "true_rate": 0.5, "area_under_roc": 0.75}
+    )
+    assert evaluation.error_metrics(scored, "guess", "truth") == pytest.approx(
+        {"cases": 4, "mean_absolute_error": 0.35, "bias": 0}
+    )
+    labelled = scored.withColumn("guess", F.round("guess"))
+    assert evaluation.label_metrics(labelled, "guess", "truth") == {"cases": 4, "accuracy": 0.5}
+    assert evaluation.probability_metrics(scored.where("truth IS NULL"), "guess", "truth") == {}
+
+
 class TestDelivery:
     def test_late_orders_rank_above_punctual_ones(self, spark, sample):
         scored = as_pandas(queries.late_delivery_model(spark, sample.folder))

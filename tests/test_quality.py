@@ -1,7 +1,7 @@
 import pytest
 
 from martlet.marts.catalog import narrow_marts
-from martlet.quality import categories, checks, cities, violations
+from martlet.quality import audits, categories, checks, cities, reconciliation, violations
 from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Unique
 from tests.support.compare import by_key, rows_of
 from tests.support.tables import frame
@@ -99,3 +99,23 @@ def test_city_variants_are_matched_within_their_zip_prefix(spark, empty):
         "sa\u0303o bento": ("São Bento", "styling"),
         "São Bneto": ("São Bento", "typo"),
     }
+
+
+def test_a_price_is_an_outlier_only_against_enough_other_lines(spark):
+    prices = {"common": [10, 10, 10, 10, 20, 5, 100, 1, None], "rare": [10, 10, 100]}
+    lines = [("o", 1, product, "s", None, price) for product in prices for price in prices[product]]
+    outliers = audits.price_outliers(frame(spark, "raw_order_items", *lines))
+    assert rows_of(outliers, "product_id", "price_ratio") == [("common", 0.1), ("common", 10)]
+
+
+def test_a_mart_from_another_load_unbalances_its_totals(small):
+    current = narrow_marts(small)
+
+    def read(name):
+        return current(name).where("order_id != 'o2'") if name == "fct_payments" else current(name)
+
+    unbalanced = reconciliation.reconcile_marts(read).where("NOT balanced")
+    assert by_key(unbalanced, "column_name", "detail_total", "summary_total") == {
+        "payment_count": (4, 5),
+        "payment_total": (57, 101),
+    }
