@@ -21,6 +21,8 @@ from martlet.models.queries import demand_forecast, product_recommendations
 from martlet.plans import build, dashboards, refresh, serving
 from martlet.quality.checks import Outcome, run_checks
 from martlet.quality.reconciliation import reconcile_marts
+from martlet.quality.rules import RULES, RuleFileError, load_rules
+from martlet.quality.violations import store_violations
 from martlet.registry import QUERIES
 from martlet.session import local_defaults, session_builder
 from martlet.sources.database import Database
@@ -30,6 +32,13 @@ from martlet.sources.warehouse import Warehouse
 from martlet.streaming.catalog import STREAMS, run_stream
 
 UNUSABLE_INPUT, CHECKS_FAILED = 2, 3
+INPUT_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    FileNotFoundError,
+    RuleFileError,
+    SourceSchemaError,
+)
 
 FOLDERS = {
     "csv_folder": "a folder with <table>.csv for each raw table and for category_map",
@@ -58,6 +67,8 @@ ARGUMENTS = {
     "--catalog": {"action": "store_true", "help": "`data` is a catalog namespace, not a folder"},
     "--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS), "metavar": "MART"},
     "--database": {"help": DATABASE_HELP},
+    "--rules": {"help": "a TOML file of checks to run in place of the built-in ones"},
+    "--keep-violations": {"action": "store_true", "help": "also store the offending rows"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
@@ -87,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.conf.set(key, value)
     try:
         return run(spark, args) or 0
-    except (FileNotFoundError, FileExistsError, SourceSchemaError, AnalysisException) as problem:
+    except INPUT_ERRORS as problem:
         log.error("%s", str(problem).strip().partition("\n")[0])
         return UNUSABLE_INPUT
 
@@ -144,7 +155,7 @@ def _seed(spark: SparkSession, args: Namespace) -> int:
 
 @_command("merge", "export", "data", "project")
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge the next export into the raw tables, and rebuild the marts."""
+    """Merge the next export into the raw tables, and bring the marts up to date."""
     refresh.apply_export(RawData(spark, args.export), RawData(spark, args.data), args.project)
     merge.merge_summary(refresh.Project(spark, args.project).raw).show()
 
@@ -167,11 +178,15 @@ def _strict_build(spark: SparkSession, args: Namespace) -> int:
     return _gate(outcome)
 
 
-@_command("check", "warehouse")
+@_command("check", "warehouse", "--rules", "--keep-violations")
 def _check(spark: SparkSession, args: Namespace) -> int:
-    """Run all data checks on the stored marts. Fails if one of them does."""
+    """Run the data checks on the stored marts. Fails if one of them does."""
     warehouse = Warehouse(spark, args.warehouse)
-    return _gate(run_checks(warehouse.read, warehouse))
+    rules = load_rules(args.rules) if args.rules else RULES
+    outcome = run_checks(warehouse.read, warehouse, rules)
+    if args.keep_violations:
+        store_violations(warehouse.read, warehouse, rules)
+    return _gate(outcome)
 
 
 @_command("reconcile", "warehouse")

@@ -32,11 +32,11 @@ MERGE_KEYS = {
 
 def merge_export(
     records: DataFrame, stored: Inputs, warehouse: Warehouse, run_id: str | None = None
-) -> None:
+) -> dict[str, DataFrame]:
     """Upsert an export into the tables of `stored`, and store the outcome in `warehouse`.
 
     Give both the same folder to merge in place. A key's last record replaces all stored rows with
-    that key, so merging an export again changes nothing.
+    that key, so merging an export again changes nothing. Returns those last records by raw table.
     """
     with cached(parse_records(records, MERGE_KEYS, required=MERGE_KEYS)) as parsed:
         before = {source: stored.read(raw_name(source)) for source in MERGE_KEYS}
@@ -49,6 +49,7 @@ def merge_export(
         # The ledger goes first: once a table is merged in place, new keys look like old ones.
         warehouse.table(MERGE_LEDGER).replace(_merge_ledger(parsed, before, winners), run_id)
         warehouse.store_all({**merged, QUARANTINE: rejected_records(parsed)}, run_id)
+    return {raw_name(source): rows for source, rows in winners.items()}
 
 
 def merge_summary(warehouse: Warehouse) -> DataFrame:

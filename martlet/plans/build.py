@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions.measures import money_total
+from martlet.functions.measures import as_money, money_total
 from martlet.ingest.load import staging_view
 from martlet.marts.catalog import MARTS
 from martlet.operators.frames import literal_rows, union_all
@@ -102,14 +102,23 @@ def table_statuses(spark: SparkSession, outcome: Outcome) -> DataFrame:
 
 def control_totals(warehouse: Warehouse, names: Collection[str] = MARTS) -> DataFrame:
     """Rows, distinct keys and one sum per stored mart, to compare builds with each other."""
-    return union_all(
-        warehouse.read(name).agg(
-            F.lit(name).alias("mart"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(MARTS[name].key).alias("distinct_keys"),
-            money_total(CONTROL_COLUMNS.get(name, F.lit(0))).alias("control_total"),
+
+    def entries(name: str) -> DataFrame:
+        amount = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(0)
+        rows = warehouse.read(name).select(F.lit(name), MARTS[name].key, as_money(amount), F.lit(1))
+        return rows.toDF("mart", "key", "amount", "rows")
+
+    # An entry that counts for nothing keeps an empty mart in the result.
+    blanks = [(name, None, None, 0) for name in names]
+    schema = "mart string, key string, amount decimal(28,2), rows int"
+    return (
+        union_all([literal_rows(warehouse.spark, blanks, schema), *map(entries, names)])
+        .groupBy("mart")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("key").alias("distinct_keys"),
+            money_total("amount").alias("control_total"),
         )
-        for name in names
     )
 
 

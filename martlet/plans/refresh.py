@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from martlet.functions.measures import as_money, money_total, zero_fill
 from martlet.functions.time import month_start
 from martlet.ingest.load import CSV_TABLES, load_csv_files
-from martlet.ingest.merge import merge_export
-from martlet.marts.catalog import TableReader
+from martlet.ingest.merge import MERGE_KEYS, merge_export
+from martlet.marts.catalog import MARTS, TableReader
 from martlet.plans.build import LOOKUP, build_marts, check_stored_marts
 from martlet.plans.dashboards import refresh_dashboards
+from martlet.plans.incremental import update_marts
 from martlet.plans.runs import resumable_run
 from martlet.plans.serving import MartSource, export_snapshots
 from martlet.quality.checks import Outcome
-from martlet.schemas import PURCHASE
+from martlet.schemas import PURCHASE, raw_name
 from martlet.sources import files
 from martlet.sources.raw import Inputs, RawData
 from martlet.sources.warehouse import Warehouse
@@ -30,6 +31,13 @@ class Project:
         self.sources = RawData(spark, self.raw.root)
         self.load_snapshot = MartSource(spark, self.snapshots.root).load_mart
 
+    def has_current_marts(self) -> bool:
+        """Whether the marts and the raw tables under them were all written by the same run."""
+        tables = [self.raw.table(raw_name(source)) for source in MERGE_KEYS]
+        tables += map(self.marts.table, MARTS)
+        runs = {table.latest_commit().tag for table in tables}
+        return len(runs) == 1 and None not in runs
+
 
 def full_refresh(spark: SparkSession, csv_folder: str, output_folder: str) -> Outcome:
     """CSV files to raw tables, marts, checks, snapshots and both dashboards.
@@ -49,19 +57,25 @@ def full_refresh(spark: SparkSession, csv_folder: str, output_folder: str) -> Ou
 
 
 def apply_export(export: Inputs, stored: Inputs, output_folder: str) -> None:
-    """Merge the `csv_records` of `export` into the raw tables of `stored`, and rebuild the marts.
+    """Merge the `csv_records` of `export` into the raw tables of `stored`, and update the marts.
 
-    To update a project in place, pass its own `sources` as `stored`. Started again after a stop,
-    the job skips the tables that it had finished.
+    To update a project in place, pass its own `sources` as `stored`. If its marts are current, only
+    the rows that the export affects are rebuilt. Started again after a stop, the job skips the
+    tables that it had finished and builds the other marts in full.
     """
     project = Project(stored.spark, output_folder)
+    in_place = stored == project.sources
+    is_incremental = in_place and project.has_current_marts()
     inputs = export.fingerprint(["csv_records"])
-    if stored != project.sources:
+    if not in_place:
         inputs += stored.fingerprint(CSV_TABLES)
     with resumable_run(stored.spark, output_folder, "merge", inputs) as run_id:
-        merge_export(export.csv_records, stored, project.raw, run_id)
+        changes = merge_export(export.csv_records, stored, project.raw, run_id)
         project.raw.table(LOOKUP).replace(stored.category_map, run_id)
-        build_marts(project.sources, project.marts, run_id=run_id)
+        if is_incremental:
+            update_marts(project.sources, project.marts, changes, run_id)
+        else:
+            build_marts(project.sources, project.marts, run_id=run_id)
 
 
 def monthly_totals(load_mart: TableReader) -> DataFrame:
@@ -78,9 +92,7 @@ def monthly_totals(load_mart: TableReader) -> DataFrame:
         money_total("payment_total").alias("payment_total"),
         F.sum("review_count").alias("reviews"),
     )
-    lines = by_month("fct_order_items", PURCHASE).agg(
-        F.sum("item_total").alias("item_revenue")
-    )
+    lines = by_month("fct_order_items", PURCHASE).agg(F.sum("item_total").alias("item_revenue"))
     newcomers = by_month("dim_customers_unique", "first_order_ts").agg(
         F.count("customer_unique_id").alias("new_customers")
     )

@@ -15,11 +15,22 @@ log = logging.getLogger(__name__)
 def resumable_run(spark: SparkSession, folder: str, job: str, inputs: str) -> Iterator[str]:
     """Yield a run id for a job that writes into `folder`, given a fingerprint of its `inputs`.
 
-    Attempts get the same id until one of them finishes or the inputs change. So a resumed run never
-    mixes tables from old and new inputs, and the run after a finished one redoes everything.
+    An attempt takes over the id of the run before it only if that run is unfinished and was the
+    same job on the same inputs. So a resumed run never mixes tables from different inputs, and the
+    run after a finished one redoes everything.
     """
-    finished = files.matching_names(spark, f"{folder}/_runs/*.finished")
-    run_id = f"{len(finished) + 1:06d}-{job}-{inputs}"
-    log.info("Run %s writes to %s", run_id, folder)
+
+    def marker(run: str, state: str) -> str:
+        return f"{folder}/_runs/{run}.{state}"
+
+    runs_so_far = len(files.matching_names(spark, marker("*", "started")))
+    run_id = f"{runs_so_far:06d}-{job}-{inputs}"
+    was_started = files.exists(spark, marker(run_id, "started"))
+    if was_started and not files.exists(spark, marker(run_id, "finished")):
+        log.info("Resuming run %s in %s", run_id, folder)
+    else:
+        run_id = f"{runs_so_far + 1:06d}-{job}-{inputs}"
+        log.info("Starting run %s in %s", run_id, folder)
+        files.write_new_text(spark, marker(run_id, "started"), "")
     yield run_id
-    files.write_new_text(spark, f"{folder}/_runs/{run_id}.finished", "")
+    files.write_new_text(spark, marker(run_id, "finished"), "")

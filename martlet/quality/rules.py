@@ -1,7 +1,9 @@
 """The four kinds of data check, and the checks declared for the marts and the category lookup."""
 
+import tomllib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from pathlib import Path
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -101,6 +103,44 @@ class AcceptedValues(Rule):
         return F.count("*")
 
 
+class RuleFileError(ValueError):
+    """A file of checks cannot be understood."""
+
+
+def load_rules(path: str) -> list[Rule]:
+    """The checks declared in a TOML file, which has one section for each table and column:
+
+    [fct_orders.order_status]
+    not_null = true
+    accepted_values = ["shipped", "delivered"]
+
+    `unique = true` and `relationships = "<parent table>"` declare the other two kinds.
+    """
+    try:
+        tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return [
+            _declared_rule(table, column, check, setting)
+            for table, columns in tables.items()
+            for column, checks in columns.items()
+            for check, setting in checks.items()
+        ]
+    except (tomllib.TOMLDecodeError, AttributeError) as error:
+        raise RuleFileError(f"{path} must hold TOML sections [table.column]: {error}") from error
+
+
+def _declared_rule(table: str, column: str, check: str, setting: object) -> Rule:
+    match check, setting:
+        case NotNull.check_name, True:
+            return NotNull(table, column)
+        case Unique.check_name, True:
+            return Unique(table, column)
+        case Relationship.check_name, str(parent):
+            return Relationship(table, column, parent)
+        case AcceptedValues.check_name, list(values):
+            return AcceptedValues(table, column, tuple(values))
+    raise RuleFileError(f"{table}.{column} has the unknown check {check} = {setting!r}")
+
+
 def _not_null(table: str, *columns: str) -> list[Rule]:
     return [NotNull(table, column) for column in columns]
 

@@ -9,6 +9,23 @@ from pyspark.sql import functions as F
 from martlet.marts.catalog import TableReader
 from martlet.operators.frames import union_all
 from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Rule, Unique
+from martlet.sources.warehouse import Warehouse
+
+
+def store_violations(
+    read: TableReader, warehouse: Warehouse, rules: Sequence[Rule] = RULES
+) -> None:
+    """Replace the table `violations_<check name>` for each kind of check among `rules`."""
+    listings = {
+        NotNull: check_not_null,
+        Unique: check_unique,
+        Relationship: check_relationships,
+        AcceptedValues: check_accepted_values,
+    }
+    kinds = {type(rule) for rule in rules}
+    warehouse.store_all(
+        {f"violations_{kind.check_name}": listings[kind](read, rules) for kind in kinds}
+    )
 
 
 def check_not_null(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFrame:

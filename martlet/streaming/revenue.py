@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.functions.commerce import UNKNOWN, default_label
+from martlet.functions.commerce import default_label
 from martlet.functions.measures import money_total
 from martlet.functions.time import month_start
 from martlet.marts.facts import order_payment_totals
-from martlet.marts.selections import billable_orders
-from martlet.operators.skew import as_lookup
+from martlet.marts.selections import billable_orders, with_customer
+from martlet.operators.skew import as_lookup, semi_join
 from martlet.schemas import PURCHASE
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
@@ -28,8 +28,8 @@ def start_state_revenue(
 ) -> StreamingQuery:
     """Add payments of billable orders to stored totals, and set those without an order aside.
 
-    The fixed tables meet a batch only in inner joins. Spark can then broadcast a small batch,
-    whereas outer joins would shuffle both tables for every one.
+    The fixed tables are first narrowed to a batch's orders and customers. Spark can do that by
+    broadcasting a small batch, whereas outer joins would shuffle both tables for every one.
     """
     totals, set_aside = warehouse.table(STATE_REVENUE), warehouse.table(UNKNOWN_ORDER_PAYMENTS)
     headers = orders.select("order_id", "customer_id", "order_status", PURCHASE)
@@ -50,19 +50,13 @@ def state_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def _by_month_and_state(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Book every order under 'Unknown', and move it from there if its customer is found."""
-    unknown, sign = F.lit(UNKNOWN), F.col("sign")
-    amounts = (month_start(PURCHASE).alias("month"), "payment_count", "payment_total")
-    booked = paid_orders.select(*amounts).withColumns({"customer_state": unknown, "sign": F.lit(1)})
-    move = F.stack(F.lit(2), unknown, F.lit(-1), default_label("customer_state"), F.lit(1))
+    buyers = semi_join(customers, paid_orders, "customer_id")
+    month, state = month_start(PURCHASE), default_label("customer_state")
     return (
-        paid_orders.join(customers, "customer_id")
-        .select(*amounts, move.alias("customer_state", "sign"))
-        .unionByName(booked)
-        .groupBy("month", "customer_state")
+        with_customer(paid_orders, buyers, "customer_state")
+        .groupBy(month.alias("month"), state.alias("customer_state"))
         .agg(
-            F.sum(sign * F.col("payment_count")).alias("payments"),
-            money_total(sign * F.col("payment_total")).alias("revenue"),
+            F.sum("payment_count").alias("payments"),
+            money_total("payment_total").alias("revenue"),
         )
-        .where(F.col("payments") > 0)
     )

@@ -4,7 +4,7 @@ from martlet.cli import CHECKS_FAILED, UNUSABLE_INPUT, main
 from martlet.registry import QUERIES
 from martlet.sources.database import Database
 from martlet.sources.warehouse import Warehouse
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, by_key, rows_of
 from tests.support.faults import versions
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -39,6 +39,29 @@ def test_sql_runs_over_exported_snapshots(spark, small, tmp_path):
     assert rows_of(spark.read.parquet(answer)) == [(101,)]
 
 
+def test_checks_from_a_file_keep_their_violations(small, warehouse, tmp_path):
+    warehouse.store_all({"orders": small.orders, "payments": small.payments})
+    rules = tmp_path / "rules.toml"
+    rules.write_text("""
+        [orders.order_status]
+        not_null = true
+        accepted_values = ["delivered", "canceled"]
+
+        [payments.order_id]
+        unique = true
+        relationships = "orders"
+    """)
+    command = ["check", warehouse.root, "--rules", str(rules), "--keep-violations"]
+    assert main(command) == CHECKS_FAILED
+    failures = by_key(warehouse.read("check_results"), "check_name", "failures")
+    assert failures == {"not_null": 0, "accepted_values": 1, "unique": 1, "relationships": 0}
+    assert rows_of(warehouse.read("violations_unique"), "value", "row_count") == [("o1", 2)]
+
+    for mistake in ("[orders.order_id]\nuniqe = true", "[orders]\nunique = true", "[orders"):
+        rules.write_text(mistake)
+        assert main(command) == UNUSABLE_INPUT
+
+
 def test_catalog_views_follow_a_rebuild_once_exposed_again(spark, small, odd, warehouse):
     for raw in (small, odd):
         assert main(["build", raw.folder, warehouse.root, "--marts", "dim_sellers"]) == 0

@@ -1,3 +1,4 @@
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from martlet.ingest.load import CSV_TABLES
 from martlet.marts.catalog import MARTS, lazy_marts
 from martlet.plans import build, dashboards, refresh, serving
+from martlet.plans.runs import resumable_run
 from martlet.quality.checks import CHECK_RESULTS
 from martlet.sources.csv_files import write_csv
 from martlet.sources.database import Database
@@ -102,6 +104,34 @@ def test_an_export_reaches_the_marts_despite_a_stop(spark, small, tmp_path):
     assert set(versions(project.raw).values()) == {1}
 
 
+def test_updating_only_the_affected_rows_equals_a_full_build(spark, odd, empty, tmp_path):
+    project = refresh.Project(spark, f"{tmp_path}/project")
+    refresh.apply_export(empty, odd, f"{tmp_path}/project")
+    moves = [("orders", "o1,c5,shipped,,,,,"), ("customers", "c0,new,,,"), ("customers", "c1,,,,")]
+    records = [(n, source, "a.csv", n, text) for n, (source, text) in enumerate(moves, 1)]
+    new_owners = RawData(spark, write_inputs(tmp_path / "export", {"csv_records": records}))
+
+    for export in (odd, new_owners):
+        assert project.has_current_marts()
+        refresh.apply_export(export, project.sources, f"{tmp_path}/project")
+    rebuilt = lazy_marts(project.sources)
+    for name in MARTS:
+        assert_same_rows(project.marts.read(name), rebuilt(name))
+    project.raw.store("raw_payments", odd.payments)
+    assert not project.has_current_marts()
+
+
+def test_a_stopped_run_is_not_resumed_once_another_has_started(spark, tmp_path):
+    def stopped_attempt(inputs):
+        with suppress(InterruptedError), resumable_run(spark, str(tmp_path), "job", inputs) as run:
+            raise InterruptedError
+        return run
+
+    first, resumed, other, again = map(stopped_attempt, "aaba")
+    assert first == resumed
+    assert len({first, other, again}) == 3
+
+
 def test_a_snapshot_replaces_the_last_and_is_plain_zstd_parquet(small, odd, warehouse):
     for raw in (small, odd):
         serving.export_snapshots(lazy_marts(raw), warehouse, ["fct_payments"])
