@@ -23,53 +23,80 @@ from martlet.sources.warehouse import Warehouse
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each first-purchase month's customers who buy in later months."""
+    """The share of each first-purchase month's customers who buy in later months.
+
+    One row per cohort and month in which any of them bought, to compare old cohorts with new ones.
+    """
     raw = RawData(spark, data_dir)
     return customers.cohort_retention(purchases(raw.orders, raw.customers))
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How revenue per customer builds up in each first-purchase cohort."""
+    """How revenue per customer builds up in each first-purchase cohort.
+
+    One row per cohort and month since, which shows when a customer has paid back their acquisition.
+    """
     return customers.cohort_lifetime_value(_paid_purchases(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's scores for recency, frequency and spend."""
+    """Every customer's scores for recency, frequency and spend.
+
+    Scores run from 1 to 5, the best fifth getting 5. They pick the audience of a campaign.
+    """
     return customers.customer_rfm(_paid_purchases(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's place in its customer's history."""
+    """Each order's place in its customer's history.
+
+    The gaps between orders show when a reminder is due.
+    """
     return customers.repeat_purchase_gaps(_paid_purchases(spark, data_dir))
 
 
 def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's new, retained, returning and lapsed customers."""
+    """Each month's new, retained, returning and lapsed customers.
+
+    It tells growth that is bought with new customers from growth that comes from keeping them.
+    """
     raw = RawData(spark, data_dir)
     return loyalty.customer_growth(purchases(raw.orders, raw.customers))
 
 
 def repeat_rate_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers buy again, by how late their first order arrived."""
+    """How many customers buy again, by how late their first order arrived.
+
+    Six rows, one per band of lateness, which show what late deliveries cost in later orders.
+    """
     raw = RawData(spark, data_dir)
     return loyalty.repeat_rate_by_lateness(purchases(raw.orders, raw.customers))
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored periods in which each customer ordered to each address."""
+    """The stored periods in which each customer ordered to each address.
+
+    It lets a report place a person where they lived at the time, and not where they live now.
+    """
     raw = RawData(spark, data_dir)
     addresses = geography.customer_address_history(raw.orders, raw.customers)
     return Warehouse.fresh(spark, "addresses").store("dim_customer_addresses", addresses)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per state and day, with 7-day and 28-day totals."""
+    """Revenue per state and day, with 7-day and 28-day totals.
+
+    Days without orders are shown as 0, so that charts and trailing totals have no gaps.
+    """
     raw = RawData(spark, data_dir)
     return revenue.daily_revenue_trend(with_payments(raw.orders, raw.payments), raw.customers)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line revenue by month, state and category group, with all subtotals."""
+    """Line revenue by month, state and category group, with all subtotals.
+
+    Distinct orders do not add up across groups, so a dashboard filter needs its own row from here.
+    """
     raw = RawData(spark, data_dir)
     catalog = dim_products(raw.products, raw.category_map)
     return revenue.revenue_cube(with_item_total(raw.items), raw.orders, raw.customers, catalog)
@@ -83,46 +110,70 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly use of each payment method."""
+    """The monthly use of each payment method.
+
+    One row per purchase month and method, with its share of the money and its installment plans.
+    """
     raw = RawData(spark, data_dir)
     return revenue.payment_method_mix(raw.payments, raw.orders)
 
 
 def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The installments that fall due in each month."""
+    """The installments that fall due in each month.
+
+    A view of cash flow: every payment is spread over its months, to the cent.
+    """
     raw = RawData(spark, data_dir)
     return revenue.installment_schedule(raw.payments, raw.orders)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of every category."""
+    """The five best-selling products of every category.
+
+    Their shares show whether a category lives on a few products.
+    """
     raw = RawData(spark, data_dir)
     catalog = dim_products(raw.products, raw.category_map)
     return products.top_products_per_category(with_item_total(raw.items), catalog)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked and classed by revenue."""
+    """All products ranked and classed by revenue.
+
+    Class A makes the first 80% of the revenue and B the next 15%, which sets stocking priorities.
+    """
     return products.product_abc_classes(with_item_total(RawData(spark, data_dir).items))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs that share orders, for cross-selling."""
+    """The product pairs that share orders, for cross-selling.
+
+    One row per pair found in two orders or more. A lift above 1 is more than chance explains.
+    """
     return products.products_bought_together(RawData(spark, data_dir).items)
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of products linked by joint purchases, for bundling and stock placement."""
+    """Groups of products linked by joint purchases, for bundling and stock placement.
+
+    One row per product that was sold. Two are linked if at least two orders hold both.
+    """
     return products.product_affinity_groups(RawData(spark, data_dir).items)
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of joint purchases."""
+    """How central each product is in the network of joint purchases.
+
+    Products with a high PageRank draw others into the basket, and should never be out of stock.
+    """
     return products.product_centrality(RawData(spark, data_dir).items)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line of sales, punctuality and reviews per seller."""
+    """One line of sales, punctuality and reviews per seller.
+
+    Sellers without sales are listed too, so it can serve as the basis of seller reviews.
+    """
     raw = RawData(spark, data_dir)
     lines = with_item_total(raw.items)
     return sellers.seller_scorecard(raw.sellers, lines, raw.orders, raw.reviews)
@@ -136,24 +187,36 @@ def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order, its sellers' deliveries in the 90 days before it."""
+    """For every order, its sellers' deliveries in the 90 days before it.
+
+    It holds only what was known at the purchase, so it can be used to judge or train predictions.
+    """
     raw = RawData(spark, data_dir)
     return sellers.seller_track_record(raw.items, raw.orders)
 
 
 def seller_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's own slowness, apart from that of the states it ships to."""
+    """Each seller's own slowness, apart from that of the states it ships to.
+
+    It ranks sellers fairly, without blaming those whose customers live far away.
+    """
     raw = RawData(spark, data_dir)
     return sellers.seller_delay_effects(raw.items, raw.orders, raw.customers)
 
 
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's orders reach each stage, and how fast."""
+    """How many of each month's orders reach each stage, and how fast.
+
+    The medians show whether a delay arises at approval, with the seller or with the carrier.
+    """
     return fulfilment.fulfilment_funnel(RawData(spark, data_dir).orders)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undelivered and the overdue orders on every day."""
+    """The undelivered and the overdue orders on every day.
+
+    It shows how work piles up after a sale and how fast it is cleared.
+    """
     return fulfilment.open_order_backlog(RawData(spark, data_dir).orders)
 
 
@@ -164,49 +227,73 @@ def delivery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order milestones and review events as one log."""
+    """All order milestones and review events as one log.
+
+    One row per event, in the shape that timelines and process mining tools expect.
+    """
     raw = RawData(spark, data_dir)
     return fulfilment.order_activity_log(raw.orders, raw.reviews)
 
 
 def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review scores in each band of lateness."""
+    """Review scores in each band of lateness.
+
+    Six rows, which show how many days of delay customers forgive.
+    """
     raw = RawData(spark, data_dir)
     return reviews.review_score_by_lateness(deliveries(raw.orders), raw.reviews)
 
 
 def review_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly review volume, sentiment and answer time."""
+    """Monthly review volume, sentiment and answer time.
+
+    One row per month in which a review was written.
+    """
     return reviews.review_sentiment_trend(RawData(spark, data_dir).reviews)
 
 
 def zip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension of one location per zip prefix."""
+    """The stored dimension of one location per zip prefix.
+
+    The source has many noisy points per prefix, so joining it directly would multiply rows.
+    """
     geolocation = RawData(spark, data_dir).geolocation
     return geography.store_zip_locations(geolocation, Warehouse.fresh(spark, "locations"))
 
 
 def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight, delivery time and punctuality in bands of 250 km."""
+    """Freight, delivery time and punctuality in bands of 250 km.
+
+    The distance is that between the zip prefixes of seller and customer.
+    """
     raw = RawData(spark, data_dir)
     places = materialize(geography.zip_locations(raw.geolocation))
     return geography.delivery_by_distance(raw.items, raw.orders, raw.customers, raw.sellers, places)
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, freight and delivery times from each seller state to each customer state."""
+    """Volume, freight and delivery times from each seller state to each customer state.
+
+    The median and the 90th percentile show what can be promised on each route.
+    """
     raw = RawData(spark, data_dir)
     return geography.shipping_lanes(raw.items, raw.orders, raw.customers, raw.sellers)
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail delivery times, per state and overall."""
+    """Estimated median and tail delivery times, per state and overall.
+
+    One pass over the orders is enough, whereas exact percentiles take several.
+    """
     raw = RawData(spark, data_dir)
     return sketches.approx_delivery_quantiles(delivered_cohort(raw.orders, raw.customers))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active customers over three periods, from stored monthly sketches."""
+    """Estimated active customers over three periods, from stored monthly sketches.
+
+    The periods are the month, the trailing year and all time so far.
+    """
     raw = RawData(spark, data_dir)
     monthly = sketches.monthly_customer_sketches(purchases(raw.orders, raw.customers))
     stored = Warehouse.fresh(spark, "sketches").store("customer_sketches", monthly)
@@ -214,7 +301,10 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers and products with a large share of all order lines."""
+    """The sellers and products with a large share of all order lines.
+
+    These are the keys that the business depends on, and those that skew its joins.
+    """
     return sketches.approx_heavy_hitters(RawData(spark, data_dir).items)
 
 

@@ -8,21 +8,30 @@ from martlet.sources.warehouse import Warehouse
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored order table after the feed's inserts, updates and deletes."""
+    """The stored order table after the feed's inserts, updates and deletes.
+
+    Each order follows its latest change, in whatever order and however often changes arrive.
+    """
     raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "orders")
     monthly.upsert_orders(raw.order_changes, raw, warehouse)
     return warehouse.read(monthly.ORDER_TABLE).drop(monthly.MONTH)
 
 
 def incremental_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored order fact from the feed, and return its totals per purchase month."""
+    """Refresh the stored order fact from the feed, and return its totals per purchase month.
+
+    Only months that a changed order left or entered are rewritten, and the result marks those.
+    """
     raw, warehouse = RawData(spark, data_dir), Warehouse.fresh(spark, "order_facts")
     rewritten = monthly.refresh_order_facts(raw.order_changes, raw, warehouse)
     return monthly.month_summary(warehouse.read(monthly.FACT_TABLE), rewritten)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored periods in which each order had each status."""
+    """The stored periods in which each order had each status.
+
+    It answers what an order's status was at any moment. Late changes correct stored periods.
+    """
     warehouse = Warehouse.fresh(spark, "history")
     history.update_status_history(RawData(spark, data_dir).order_changes, warehouse)
     return history.history_table(warehouse).read()
@@ -35,7 +44,10 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that differ between stored snapshots from before and after the feed."""
+    """The orders that differ between stored snapshots from before and after the feed.
+
+    Read it to see what a refresh would do before its snapshot is put to use.
+    """
     raw, snapshots = RawData(spark, data_dir), Warehouse.fresh(spark, "order_snapshots")
     refreshed = feed.apply_changes(raw.orders, raw.order_changes)
     snapshots.store_all({"before": raw.orders, "after": refreshed})

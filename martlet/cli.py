@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import getdoc
 from operator import methodcaller
 
 from pyspark.errors import AnalysisException
@@ -85,7 +86,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:<27}{query.__doc__.splitlines()[0]}")
+            print(f"{name:<27}{getdoc(query).splitlines()[0]}")
+        return 0
+    if args.command == "describe":
+        print(getdoc(QUERIES[args.query]))
         return 0
     run, arguments = COMMANDS[args.command]
     if "--snapshots" in arguments and not (args.snapshots or args.database):
@@ -111,6 +115,8 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
     commands.add_parser("list", help="List the ready-made queries.")
+    describe = commands.add_parser("describe", help="Tell what a query returns and is for.")
+    describe.add_argument("query", **ARGUMENTS["query"])
     return parser
 
 

@@ -26,11 +26,7 @@ def is_billable() -> Column:
 
 def is_timed_delivery() -> Column:
     """An order counts in delivery figures if it is delivered and its delivery time is known."""
-    return (
-        has_status(DELIVERED)
-        & F.col(PURCHASE).isNotNull()
-        & F.col(DELIVERY).isNotNull()
-    )
+    return has_status(DELIVERED) & F.col(PURCHASE).isNotNull() & F.col(DELIVERY).isNotNull()
 
 
 def on_time_flag(delivered: ColumnOrName, estimate: ColumnOrName) -> Column:

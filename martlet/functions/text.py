@@ -25,3 +25,8 @@ def trigrams(text: ColumnOrName) -> Column:
     """The distinct runs of three characters in the folded text, with a space at both ends."""
     padded = F.concat(F.lit(" "), folded(text), F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
+
+
+def long_words(text: ColumnOrName) -> Column:
+    """The distinct folded words of four letters or more. Shorter ones say little about a topic."""
+    return F.array_distinct(F.regexp_extract_all(folded(text), F.lit(r"\p{L}{4,}"), 0))

@@ -8,25 +8,41 @@ from martlet.sources.warehouse import Warehouse
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all eight sources of the export, and account for every record."""
+    """Load all eight sources of the export, and account for every record.
+
+    It stores a typed table per source, a quarantine and a ledger. The result has one row per
+    source, in which the loaded and the rejected records add up to all records.
+    """
     warehouse = Warehouse.fresh(spark, "load")
     load.load_records(RawData(spark, data_dir).csv_records, warehouse)
     return load.load_summary(warehouse.read(load.LEDGER))
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's readable orders, also available as the view `stg_orders`."""
+    """The export's readable orders, also available as the view `stg_orders`.
+
+    Repeats and implausible values stay for the checks to find. Only a record that cannot be read
+    goes to the quarantine, with the reason.
+    """
     records = RawData(spark, data_dir).csv_records
     return load.stage_records(records, "orders", Warehouse.fresh(spark, "staging"))
 
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's readable reviews, also available as the view `stg_order_reviews`."""
+    """The export's readable reviews, also available as the view `stg_order_reviews`.
+
+    Titles keep their commas, quotes and line breaks. A record that cannot be read goes to the
+    quarantine, with the reason.
+    """
     records = RawData(spark, data_dir).csv_records
     return load.stage_records(records, "order_reviews", Warehouse.fresh(spark, "staging"))
 
 
 def merge_product_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after the export's products are merged in, with what happened to each."""
+    """The catalog after the export's products are merged in, with what happened to each.
+
+    A product's last record replaces its whole row, and nothing is deleted, so the same export can
+    safely be merged again.
+    """
     raw = RawData(spark, data_dir)
     return merge.merge_products(raw.csv_records, raw.products, Warehouse.fresh(spark, "catalog"))

@@ -36,7 +36,8 @@ def parse_records(
     """The records of `sources`, with their `fields` and the `reason`, if any, to reject them.
 
     `required` names, per source, the columns that must not be empty. Headers are kept, so that a
-    file without data is still seen, and are neither accepted nor rejected.
+    file without data is still seen, and are neither accepted nor rejected. Only a rejected record
+    keeps its `record_text`, which halves what a load has to cache.
     """
     required = required or {}
     faults = [
@@ -49,6 +50,7 @@ def parse_records(
         .withColumn("fields", _split(F.col("record_text")))
         .withColumn("reason", F.when(is_data, F.coalesce(*faults)))
         .withColumn("accepted", is_data & F.col("reason").isNull())
+        .withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("record_text")))
     )
 
 

@@ -9,43 +9,70 @@ from martlet.sources.warehouse import Warehouse
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension: one row per customer record."""
+    """The customer dimension: one row per customer record.
+
+    Every order gets a record of its own, with the address that it was sent to. To count people, use
+    `dim_customers_unique`.
+    """
     return _stored_mart(spark, data_dir, "dim_customers")
 
 
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seller dimension."""
+    """The seller dimension.
+
+    One row per seller with its address, whether or not it has sold anything.
+    """
     return _stored_mart(spark, data_dir, "dim_sellers")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension, with display categories and volume."""
+    """The product dimension, with display categories and volume.
+
+    The lookup turns hand-typed categories into labels that reports can group by. A category that it
+    lacks shows as 'Unknown'.
+    """
     return _stored_mart(spark, data_dir, "dim_products")
 
 
 def dim_customers_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's orders, spend, active span and latest location."""
+    """Each person's orders, spend, active span and latest location.
+
+    One row per person with an order of any status. This is the table for questions about lifetime
+    value and repeat buying.
+    """
     profiles = narrow_marts(RawData(spark, data_dir))("dim_customers_unique")
     return Warehouse.fresh(spark, "dim_customers_unique").store("dim_customers_unique", profiles)
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact: timing, and the totals of lines, payments and reviews."""
+    """The order fact: timing, and the totals of lines, payments and reviews.
+
+    One row per order. Both dashboards rest on it, so that they never have to join child rows.
+    """
     return _stored_mart(spark, data_dir, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order line fact."""
+    """The order line fact.
+
+    One row per unit sold, with its order's header, for revenue by product or seller.
+    """
     return _stored_mart(spark, data_dir, "fct_order_items")
 
 
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment fact."""
+    """The payment fact.
+
+    One row per payment, with its order's header and whether it is paid in installments.
+    """
     return _stored_mart(spark, data_dir, "fct_payments")
 
 
 def fct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review fact."""
+    """The review fact.
+
+    One row per review and order, with its sentiment, answer time and distance from the delivery.
+    """
     return _stored_mart(spark, data_dir, "fct_reviews")
 
 

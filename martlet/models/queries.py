@@ -27,40 +27,58 @@ FORECAST_START = date(2023, 12, 4)
 def late_delivery_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """How likely each order from the cutoff on is to miss its delivery estimate."""
+    """How likely each order from the cutoff on is to miss its delivery estimate.
+
+    It uses only what is known at the purchase, so a risky order can be sped up in time.
+    """
     return _train(spark, data_dir, "late_delivery", cutoff, output)
 
 
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """How many days each order from the cutoff on will take to arrive."""
+    """How many days each order from the cutoff on will take to arrive.
+
+    It uses only what is known at the purchase, so it can improve the date that is promised.
+    """
     return _train(spark, data_dir, "delivery_time", cutoff, output)
 
 
 def review_sentiment_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """The sentiment in the title of each review from the cutoff on."""
+    """The sentiment in the title of each review from the cutoff on.
+
+    It labels reviews without a score, and shows scores that contradict their text.
+    """
     return _train(spark, data_dir, "review_sentiment", cutoff, output)
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = CAMPAIGN_START, output: str | None = None
 ) -> DataFrame:
-    """How likely each customer is to buy again in the 90 days from the cutoff."""
+    """How likely each customer is to buy again in the 90 days from the cutoff.
+
+    It picks the people on whom a retention campaign is best spent.
+    """
     return _train(spark, data_dir, "repeat_purchase", cutoff, output)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every customer's segment, one of five, by recency, frequency and spend."""
+    """Every customer's segment, one of five, by recency, frequency and spend.
+
+    The segments are found by k-means, and the saved model assigns later customers to them.
+    """
     return _train(spark, data_dir, "customer_segments", date.max, output)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Ten products for each customer, from the purchases before the cutoff."""
+    """Ten products for each customer, from the purchases before the cutoff.
+
+    Nobody is offered a product that they have bought already.
+    """
     raw = RawData(spark, data_dir)
     history = purchases(raw.orders, raw.customers).where(F.col(PURCHASE) < midnight(cutoff))
     offers = recommendations.recommend_products(history, raw.items)
@@ -71,7 +89,10 @@ def product_recommendations(
 def demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_START, output: str | None = None
 ) -> DataFrame:
-    """The daily units of each category group in the four weeks from the cutoff."""
+    """The daily units of each category group in the four weeks from the cutoff.
+
+    It is meant for planning stock and staff. Sales that are already known stand beside it.
+    """
     raw = RawData(spark, data_dir)
     catalog = dim_products(raw.products, raw.category_map)
     daily = materialize(demand.daily_units(raw.orders, raw.items, catalog))

@@ -29,27 +29,40 @@ SENTIMENT_BY_CATEGORY_GROUP = """
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and check all eight marts, and return their control totals."""
+    """Store and check all eight marts, and return their control totals.
+
+    A failed check is recorded but stops nothing. Equal totals show that two builds agree.
+    """
     warehouse = Warehouse.fresh(spark, "marts")
     build.build_star_schema(RawData(spark, data_dir), warehouse)
     return build.control_totals(warehouse)
 
 
 def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts with their checks as gates, and return each table's status."""
+    """Build the marts with their checks as gates, and return each table's status.
+
+    A mart is skipped if a table under it failed a check, so that bad data spreads no further.
+    """
     outcome = build.strict_build(RawData(spark, data_dir), Warehouse.fresh(spark, "marts"))
     return build.table_statuses(spark, outcome)
 
 
 def apply_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into copies of the raw tables, rebuild the marts, and report per source."""
+    """Merge the export into copies of the raw tables, rebuild the marts, and report per source.
+
+    For each key the export's last record replaces the stored rows. The result counts the records
+    that were rejected, superseded, inserted and replaced.
+    """
     raw, folder = RawData(spark, data_dir), new_folder(spark, "project")
     refresh.apply_export(raw, raw, folder)
     return merge_summary(refresh.Project(spark, folder).raw)
 
 
 def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all eight marts as snapshots, and return their sizes and folders."""
+    """Export all eight marts as snapshots, and return their sizes and folders.
+
+    Snapshots are compact Parquet folders from which the dashboards can run without a database.
+    """
     snapshots = Warehouse.fresh(spark, "snapshots")
     serving.export_snapshots(lazy_marts(RawData(spark, data_dir)), snapshots)
     return serving.describe_snapshots(snapshots)
@@ -81,7 +94,10 @@ def sql_over_marts(
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the executive page from snapshots, and return the figures of its panels."""
+    """Refresh the executive page from snapshots, and return the figures of its panels.
+
+    All five report tables are written from the same marts, so the page is consistent.
+    """
     reports = Warehouse.fresh(spark, "reports")
     source = _exported(spark, data_dir, *dashboards.EXECUTIVE_MARTS)
     dashboards.refresh_executive(source.load_mart, reports)
@@ -89,7 +105,10 @@ def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the delivery page from snapshots, and return the figures of its panels."""
+    """Refresh the delivery page from snapshots, and return the figures of its panels.
+
+    All eight report tables are written from one cohort of orders, so their counts add up.
+    """
     reports = Warehouse.fresh(spark, "reports")
     source = _exported(spark, data_dir, *dashboards.DELIVERY_MARTS)
     dashboards.refresh_delivery(source.load_mart, reports)

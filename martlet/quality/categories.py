@@ -1,18 +1,21 @@
 """Keeping the hand-kept category lookup complete: what it misses, and what to add to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.commerce import UNKNOWN, category_key, default_label
 from martlet.functions.measures import money_total, ratio, share_of_total, zero_fill
-from martlet.functions.text import trigrams
+from martlet.functions.text import long_words, trigrams
 from martlet.marts.dimensions import dim_products
 from martlet.marts.facts import with_item_total
-from martlet.operators.ranking import POSITION, top_k_per_group
+from martlet.operators.ranking import top_k_per_group
 from martlet.operators.skew import as_lookup
+from martlet.sources.scratch import materialize_small
 
 RAW = "product_category_raw"
 MIN_SPELLING_SIMILARITY = 0.45
+MIN_VOTE_SHARE = 0.5
+LABELS = ("category_clean", "category_group")
 
 
 def unmapped_products(products: DataFrame, category_map: DataFrame) -> DataFrame:
@@ -58,61 +61,57 @@ def suggest_category_mapping(
 ) -> DataFrame:
     """A proposed lookup row for every missing raw category, with its `evidence` and `confidence`.
 
+    The first kind of evidence that applies is used:
+
     - 'spelling': it is spelt nearly like a key or display name, and takes that row's labels.
-      Confidence is the similarity.
-    - 'sellers': it is new or in another language, so it gets its own tidied text as display name
-      and the group in which its sellers otherwise sell most. Confidence is that group's share.
-    - 'none': nothing is known beyond its text, and its group stays 'Unknown'.
+    - 'words': the words that it shares with keys and display names point to one group.
+    - 'sellers': its sellers otherwise sell mostly in one group. This works in any language.
+    - 'none': its group stays 'Unknown', which is better than a guess.
 
-    `revenue` tells which proposals are worth reviewing first.
+    Except by spelling, its display name is its own tidied text. `revenue` tells which proposals are
+    worth reviewing first.
     """
-    missing = unmapped_products(products, category_map)
-    by_spelling = _closest_labels(missing.select(RAW).distinct(), category_map, min_similarity)
-    by_sellers = _groups_of_sellers(missing, dim_products(products, category_map), items)
-    tidied = F.initcap(F.trim(F.regexp_replace(RAW, r"[\s_]+", " ")))
-    evidence = (
-        F.when(F.col("similarity").isNotNull(), "spelling")
-        .when(F.col("vote_share").isNotNull(), "sellers")
-        .otherwise("none")
-    )
-    return (
-        unmapped_categories(products, category_map, items)
-        .join(by_spelling, RAW, "left")
-        .join(by_sellers, RAW, "left")
-        .select(
-            RAW,
-            default_label(F.coalesce("category_clean", F.nullif(tidied, F.lit("")))).alias(
-                "category_clean"
-            ),
-            default_label(F.coalesce("category_group", "voted_group")).alias("category_group"),
-            evidence.alias("evidence"),
-            F.coalesce("similarity", "vote_share", F.lit(0.0)).alias("confidence"),
-            "products",
-            "revenue",
-        )
+    missing = materialize_small(unmapped_categories(products, category_map, items))
+    names, spellings = missing.select(RAW), _known_spellings(category_map)
+    by_evidence = {
+        "spelling": _closest_labels(names, spellings, min_similarity),
+        "words": _groups_of_words(names, spellings),
+        "sellers": _groups_of_sellers(products, category_map, items),
+    }
+    proposals = names.withColumns({"evidence": F.lit("none"), "confidence": F.lit(0.0)})
+    for rank, (evidence, found) in enumerate(by_evidence.items()):
+        found = found.withColumns({"evidence": F.lit(evidence), "rank": F.lit(rank)})
+        proposals = proposals.unionByName(found, allowMissingColumns=True)
+
+    best_first = (F.asc_nulls_last("rank"), F.desc("confidence"), *LABELS)
+    tidied = F.nullif(F.initcap(F.trim(F.regexp_replace(RAW, r"[\s_]+", " "))), F.lit(""))
+    return missing.join(top_k_per_group(proposals, [RAW], 1, *best_first), RAW).select(
+        RAW,
+        default_label(F.coalesce("category_clean", tidied)).alias("category_clean"),
+        default_label("category_group").alias("category_group"),
+        "evidence",
+        "confidence",
+        "products",
+        "revenue",
     )
 
 
-def _closest_labels(
-    missing: DataFrame, category_map: DataFrame, min_similarity: float
-) -> DataFrame:
-    """The lookup labels spelt most like each category, by the Jaccard similarity of trigrams."""
-    labels = ["category_clean", "category_group"]
-    spellings = (
-        category_map.dropna(subset=labels)
-        .select(*labels, F.explode(F.array(RAW, "category_clean")).alias("spelling"))
-        .distinct()
-    )
+def _known_spellings(category_map: DataFrame) -> DataFrame:
+    """Every key and display name in the lookup as a `spelling`, with the labels it stands for."""
+    spelling = F.explode(F.array(RAW, "category_clean")).alias("spelling")
+    return category_map.dropna(subset=LABELS).select(*LABELS, spelling).distinct()
+
+
+def _closest_labels(names: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """The labels spelt like each category. Confidence is the Jaccard similarity of trigrams."""
     shared = F.count("*")
-    similarities = (
-        _by_trigram(missing, RAW, "own_size")
+    return (
+        _by_trigram(names, RAW, "own_size")
         .join(_by_trigram(spellings, "spelling", "known_size"), "trigram")
-        .groupBy(RAW, "spelling", *labels)
-        .agg(ratio(shared, F.max("own_size") + F.max("known_size") - shared).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .groupBy(RAW, "spelling", *LABELS)
+        .agg(ratio(shared, F.max("own_size") + F.max("known_size") - shared).alias("confidence"))
+        .where(F.col("confidence") >= min_similarity)
     )
-    closest = top_k_per_group(similarities, [RAW], 1, F.desc("similarity"), *labels)
-    return closest.drop("spelling", POSITION)
 
 
 def _by_trigram(texts: DataFrame, column: str, size_column: str) -> DataFrame:
@@ -121,27 +120,38 @@ def _by_trigram(texts: DataFrame, column: str, size_column: str) -> DataFrame:
     return sized.withColumn("trigram", F.explode(trigrams(column)))
 
 
-def _groups_of_sellers(missing: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
-    """For each category, the group that most of its sellers' other products belong to.
+def _groups_of_words(names: DataFrame, spellings: DataFrame) -> DataFrame:
+    return _elected_groups(
+        voters=names.withColumn("voter", F.explode(long_words(RAW))),
+        ties=spellings.withColumn("voter", F.explode(long_words("spelling"))),
+    )
+
+
+def _groups_of_sellers(products: DataFrame, category_map: DataFrame, items: DataFrame) -> DataFrame:
+    offers = items.select("product_id", F.col("seller_id").alias("voter")).dropna().distinct()
+    grouped = dim_products(products, category_map).where(F.col("category_group") != UNKNOWN)
+    return _elected_groups(
+        voters=offers.join(unmapped_products(products, category_map), "product_id"),
+        ties=offers.join(grouped, "product_id"),
+    )
+
 
-    Every seller has one vote, divided over its groups, so a large seller cannot outvote the rest.
+def _elected_groups(voters: DataFrame, ties: DataFrame) -> DataFrame:
+    """The group on which each category's `voters` agree, if there is one.
+
+    A voter's one vote is divided over groups like its `ties` to them, so a large seller cannot
+    outvote the rest. Confidence is the winner's share if one more voter had abstained, which
+    means that few voters have to be nearly unanimous.
     """
-    offers = items.select("product_id", "seller_id").dropna().distinct()
-    grouped = products.where(F.col("category_group") != UNKNOWN)
-    ballots = (
-        offers.join(grouped, "product_id")
-        .groupBy("seller_id", F.col("category_group").alias("voted_group"))
-        .count()
-        .withColumn("vote", share_of_total("count", "seller_id"))
+    ballots = ties.groupBy("voter", "category_group").agg(
+        share_of_total(F.count("*"), "voter").alias("vote")
     )
-    votes = (
-        offers.join(missing, "product_id")
-        .select(RAW, "seller_id")
+    turnout = F.sum(F.sum("vote")).over(Window.partitionBy(RAW))
+    return (
+        voters.select(RAW, "voter")
         .distinct()
-        .join(as_lookup(ballots), "seller_id")
-        .groupBy(RAW, "voted_group")
-        .agg(F.round(F.sum("vote"), 9).alias("votes"))
-        .withColumn("vote_share", share_of_total("votes", RAW))
+        .join(as_lookup(ballots), "voter")
+        .groupBy(RAW, "category_group")
+        .agg(F.round(F.sum("vote") / (turnout + 1), 9).alias("confidence"))
+        .where(F.col("confidence") >= MIN_VOTE_SHARE)
     )
-    winners = top_k_per_group(votes, [RAW], 1, F.desc("votes"), "voted_group")
-    return winners.select(RAW, "voted_group", "vote_share")

@@ -12,65 +12,98 @@ from martlet.sources.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored outcome of every declared check on the marts and the category lookup."""
+    """The stored outcome of every declared check on the marts and the category lookup.
+
+    One row per check with its number of failures. The `check_` queries list what is behind them.
+    """
     warehouse = Warehouse.fresh(spark, "quality")
     checks.run_checks(narrow_marts(RawData(spark, data_dir)), warehouse)
     return warehouse.read(checks.CHECK_RESULTS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that lack a required value."""
+    """The rows that lack a required value.
+
+    One row per null cell, with the order or key under which to look for it.
+    """
     return violations.check_not_null(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that occur more than once."""
+    """The key values that occur more than once.
+
+    One row per table and value. A repeated key multiplies rows in every join on it.
+    """
     return violations.check_unique(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows whose order, product, seller or customer does not exist."""
+    """The fact rows whose order, product, seller or customer does not exist.
+
+    Such rows silently drop out of any report that joins them to their parent.
+    """
     return violations.check_relationships(narrow_marts(RawData(spark, data_dir)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review scores and sentiments outside their lists."""
+    """The review scores and sentiments outside their lists.
+
+    One row per column and value, with the number of rows that hold it.
+    """
     tables = {"fct_reviews": with_review_labels(RawData(spark, data_dir).reviews)}
     return violations.check_accepted_values(tables.get)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the totals in the marts equal the rows that they were totalled from."""
+    """Whether the totals in the marts equal the rows that they were totalled from.
+
+    It also shows how many rows and how much money the totals miss for lack of a parent.
+    """
     return reconciliation.reconcile_marts(narrow_marts(RawData(spark, data_dir)))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty texts and distinct values in every column of the eight raw tables."""
+    """Nulls, empty texts and distinct values in every column of the eight raw tables.
+
+    Run it before a build to see what a new load holds. It fails if a table or column is missing.
+    """
     raw = RawData(spark, data_dir)
     raw.verify(RAW_TABLES)
     return profile_tables({name: raw.read(name) for name in RAW_TABLES})
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw categories that the lookup lacks, and the revenue behind them."""
+    """The raw categories that the lookup lacks, and the revenue behind them.
+
+    Reports show these sales as 'Unknown', so the largest are the ones to add to the lookup first.
+    """
     raw = RawData(spark, data_dir)
     return categories.unmapped_categories(raw.products, raw.category_map, raw.items)
 
 
 def suggest_category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed display name and group for each raw category that the lookup lacks."""
+    """A proposed display name and group for each raw category that the lookup lacks.
+
+    Each proposal names its evidence and confidence, for a person to review.
+    """
     raw = RawData(spark, data_dir)
     return categories.suggest_category_mapping(raw.products, raw.category_map, raw.items)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose payments differ from their lines, and money without an order."""
+    """The orders whose payments differ from their lines, and money without an order.
+
+    One row per order id that is off by a cent or more or lacks a part, for finance to follow up.
+    """
     raw = RawData(spark, data_dir)
     return audits.payment_reconciliation(raw.orders, raw.items, raw.payments)
 
 
 def order_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose milestones are missing or out of sequence."""
+    """The orders whose milestones are missing or out of sequence.
+
+    One row per order and fault. These orders distort the delivery figures or drop out of them.
+    """
     return audits.order_time_anomalies(RawData(spark, data_dir).orders)
 
 

@@ -10,7 +10,10 @@ from martlet.sources.raw import RawData
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue, order value, punctuality and review score of delivered orders."""
+    """Volume, revenue, order value, punctuality and review score of delivered orders.
+
+    One row, for the tiles of the executive page. Revenue is what was paid for these orders.
+    """
     raw = RawData(spark, data_dir)
     order_facts = facts.join_order_rollups(
         facts.with_timing(raw.orders),
@@ -21,73 +24,112 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billable orders and their revenue by purchase month."""
+    """Billable orders and their revenue by purchase month.
+
+    An order is billable unless it is canceled or undated. Revenue is what was paid for it.
+    """
     raw = RawData(spark, data_dir)
     return executive.monthly_revenue(facts.with_payments(raw.orders, raw.payments))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten product categories with the highest line revenue."""
+    """The ten product categories with the highest line revenue.
+
+    Revenue is price plus freight here, over lines of any status whose product is known.
+    """
     raw = RawData(spark, data_dir)
     products = dimensions.dim_products(raw.products, raw.category_map)
     return executive.top_categories(facts.with_item_total(raw.items), products)
 
 
 def state_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue of every customer state."""
+    """Orders and revenue of every customer state.
+
+    Busiest state first. Orders of any status count, and revenue is what was paid for them.
+    """
     raw = RawData(spark, data_dir)
     return executive.state_orders(facts.with_payments(raw.orders, raw.payments), raw.customers)
 
 
 def leading_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest state and its share of the orders whose state is known."""
+    """The busiest state and its share of the orders whose state is known.
+
+    One row, which shows how much the business depends on a single region.
+    """
     raw = RawData(spark, data_dir)
     by_state = with_known_state(raw.orders, raw.customers).groupBy("customer_state")
     return executive.leading_state_share(by_state.agg(F.count("*").alias("orders")))
 
 
 def delivered_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered orders that all delivery reports describe."""
+    """The delivered orders that all delivery reports describe.
+
+    One row per delivered order with a purchase and a delivery time, for drilling down.
+    """
     raw = RawData(spark, data_dir)
     return delivery.delivered_cohort(raw.orders, raw.customers)
 
 
 def delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline delivery figures, with the exact median delivery time."""
+    """Headline delivery figures, with the exact median delivery time.
+
+    One row, for the tiles of the delivery page.
+    """
     return delivery.delivery_kpis(deliveries(RawData(spark, data_dir).orders))
 
 
 def late_shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many deliveries were late, and by how much."""
+    """How many deliveries were late, and by how much.
+
+    One row. A delivery is late if it came after its estimate, by any margin.
+    """
     return delivery.late_shipment_kpis(deliveries(RawData(spark, data_dir).orders))
 
 
 def delivery_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery times of up to 60 days in one-day bins."""
+    """Delivery times of up to 60 days in one-day bins.
+
+    Empty bins are left out. `delivery_tail` counts the slower deliveries.
+    """
     return delivery.delivery_histogram(deliveries(RawData(spark, data_dir).orders))
 
 
 def delivery_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that took more than 60 days."""
+    """The deliveries that took more than 60 days.
+
+    One row, which accounts for the orders that the histogram leaves out.
+    """
     return delivery.delivery_tail(deliveries(RawData(spark, data_dir).orders))
 
 
 def state_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 busiest states by punctuality."""
+    """The 15 busiest states by punctuality.
+
+    The least punctual comes first. Quiet states are left out, as their rates are noisy.
+    """
     return delivery.state_on_time(delivered_cohort(spark, data_dir))
 
 
 def state_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 busiest states by mean delivery time."""
+    """The 15 busiest states by mean delivery time.
+
+    The slowest comes first. The states are the same as in `state_on_time`.
+    """
     return delivery.state_delivery_days(delivered_cohort(spark, data_dir))
 
 
 def lateness_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries in six bands of lateness."""
+    """Deliveries in six bands of lateness.
+
+    Every band is shown, even an empty one, so that slight delays can be told from severe ones.
+    """
     return delivery.lateness_buckets(deliveries(RawData(spark, data_dir).orders))
 
 
 def worst_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 least punctual sellers among those with at least 50 delivered orders."""
+    """The 15 least punctual sellers among those with at least 50 delivered orders.
+
+    These are the sellers to talk to first. The minimum keeps out those who were merely unlucky.
+    """
     raw = RawData(spark, data_dir)
     return delivery.worst_sellers(raw.items, deliveries(raw.orders))

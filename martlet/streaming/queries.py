@@ -8,37 +8,58 @@ from martlet.streaming.catalog import run_stream
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export as a stream, and return the loaded and rejected records per file."""
+    """Load the export as a stream, and return the loaded and rejected records per file.
+
+    Every file is appended to the raw tables once, also across restarts.
+    """
     return _run(spark, data_dir, "csv_ingest")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status of every order in the change feed."""
+    """The current status of every order in the change feed.
+
+    One row per order. A deleted order stays and is marked, so an old change cannot revive it.
+    """
     return _run(spark, data_dir, "order_state")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes per hour and state, without repeats or changes more than 48 hours late."""
+    """Changes per hour and state, without repeats or changes more than 48 hours late.
+
+    The changes that came too late are kept in a table of their own.
+    """
     return _run(spark, data_dir, "status_counts")
 
 
 def stream_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time figures per day of delivery, after all corrections in the change feed."""
+    """On-time figures per day of delivery, after all corrections in the change feed.
+
+    A delivery that is later corrected, canceled or deleted is taken back out of its day.
+    """
     return _run(spark, data_dir, "delivery_kpis")
 
 
 def stream_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments and revenue per purchase month and customer state."""
+    """Payments and revenue per purchase month and customer state.
+
+    Payments arrive as a stream, and those whose order is unknown are set aside.
+    """
     return _run(spark, data_dir, "state_revenue")
 
 
 def stream_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The negative reviews written within 30 days of a late delivery."""
+    """The negative reviews written within 30 days of a late delivery.
+
+    These are alerts for the support team. The order or its review may arrive first.
+    """
     return _run(spark, data_dir, "order_reviews")
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes after which an open order did not move for seven days."""
+    """The changes after which an open order did not move for seven days.
+
+    An alert is raised as the feed's time passes, and withdrawn if a late change disproves it.
+    """
     return _run(spark, data_dir, "stalled_orders")
 
 

@@ -14,6 +14,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(QUERIES)
+    assert main(["describe", "monthly_revenue"]) == 0
+    assert "An order is billable unless" in capsys.readouterr().out
 
 
 def test_marts_reach_the_dashboards_through_a_database(spark, odd, tmp_path):

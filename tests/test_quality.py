@@ -76,6 +76,33 @@ def test_categories_are_proposed_by_spelling_and_else_by_their_sellers(spark):
     }
 
 
+def test_a_shared_word_names_a_group_but_a_seller_of_everything_does_not(spark):
+    rows = [("garden tools", "Garden Tools", "Workshop"), ("soap", "Soap", "Wellbeing")]
+    raw_categories = ["garden tools", "soap", "garden hoses and reels", "drones"]
+    products = frame(spark, "raw_products", *((f"p{n}", c) for n, c in enumerate(raw_categories)))
+    items = frame(spark, "raw_order_items", *(("o", n, f"p{n}", "s") for n in range(4)))
+
+    lookup = frame(spark, "category_map", *rows)
+    proposals = categories.suggest_category_mapping(products, lookup, items)
+    assert by_key(proposals, *proposals.columns[:4]) == {
+        "garden hoses and reels": ("Garden Hoses And Reels", "Workshop", "words"),
+        "drones": ("Drones", "Unknown", "none"),
+    }
+
+
+def test_categories_hidden_from_the_lookup_seldom_get_a_wrong_group(sample):
+    known = by_key(sample.category_map, categories.RAW, "category_group")
+    proposed = {}
+    for parity in (0, 1):
+        half = sample.category_map.where(f"pmod(xxhash64({categories.RAW}), 2) = {parity}")
+        proposals = categories.suggest_category_mapping(sample.products, half, sample.items)
+        proposed |= by_key(proposals, categories.RAW, "category_group")
+
+    hidden = known.keys() & proposed.keys()
+    wrong = [name for name in hidden if proposed[name] not in (known[name], "Unknown")]
+    assert len(hidden) > 20 and len(wrong) < 0.1 * len(hidden)
+
+
 def test_every_respelt_key_in_the_sample_gets_its_labels_back(sample):
     tables = (sample.products, sample.category_map, sample.items)
     labels = ("product_category_raw", "category_clean", "category_group")
