@@ -81,7 +81,7 @@ def revenue_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     """Why each category group's sales, without freight, differ from those of the month before.
 
     Four parts add up exactly to the difference. For products sold in both months, `volume_effect`
-    is the change in units at the earlier mean price, and `price_effect` is the rest of their change.
+    is the change in units at the earlier mean price, and `price_effect` is what remains.
     `gained` and `lost` are the sales of products sold in only the later or only the earlier month.
     """
     sales = materialize(

@@ -8,9 +8,10 @@ from martlet.functions.measures import share_of_total
 from martlet.functions.time import elapsed_hours
 from martlet.operators.periods import period_starts, periods
 from martlet.operators.running import Following
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 
+STATUS_HISTORY = "order_status_history"
+
 
 def change_states(changes: DataFrame) -> DataFrame:
     """Each change reduced to its order, its place in time and the `state` it leads to."""
@@ -45,10 +46,6 @@ def status_transitions(states: DataFrame) -> DataFrame:
     )
 
 
-def history_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table("order_status_history"), ("order_id", "version"))
-
-
 def update_status_history(changes: DataFrame, warehouse: Warehouse) -> None:
     """Add any part of the feed to the stored history.
 
@@ -60,4 +57,4 @@ def update_status_history(changes: DataFrame, warehouse: Warehouse) -> None:
     log.append(change_states(changes))
     earlier, arrived = log.read_last_write()
     all_states = arrived.unionByName(of_orders(earlier, arrived))
-    history_table(warehouse).upsert(status_periods(all_states))
+    warehouse.table(STATUS_HISTORY).upsert(status_periods(all_states), ["order_id", "version"])

@@ -13,7 +13,6 @@ from martlet.functions.time import month_start
 from martlet.marts.facts import fct_orders
 from martlet.operators.frames import literal_rows
 from martlet.schemas import ORDERS, PURCHASE
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.raw import Inputs
 from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
@@ -90,11 +89,11 @@ def _merge_changes(
     later can neither overwrite a newer one nor revive a deleted order. They are remembered first:
     if the job stops before the table is written, running it again finishes the merge.
     """
-    seen = KeyedTable(warehouse.table(f"{name}_latest_changes"), ("order_id",))
-    if seen.table.exists():
+    seen = warehouse.table(f"{name}_latest_changes")
+    if seen.exists():
         changes = changes.unionByName(of_orders(seen.read(), changes))
     latest = materialize(latest_changes(changes))
-    seen.upsert(latest)
+    seen.upsert(latest, ["order_id"])
 
     stored, upserts = warehouse.read(name), latest.where(~is_delete())
     left, entered = of_orders(stored, latest).select(MONTH), _with_month(upserts).select(MONTH)

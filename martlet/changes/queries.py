@@ -34,7 +34,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark, "history")
     history.update_status_history(RawData(spark, data_dir).order_changes, warehouse)
-    return history.history_table(warehouse).read()
+    return warehouse.read(history.STATUS_HISTORY)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ A table has one writer at a time. Nothing is deleted, so readers of an earlier v
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
@@ -22,15 +22,19 @@ from itertools import pairwise
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlet.operators import merge
 from martlet.operators.frames import literal_rows
+from martlet.operators.skew import as_lookup
 from martlet.session import run_together
 from martlet.sources import files
 from martlet.sources.scratch import new_folder
 
 VERSION = "table_version"
+REMOVED = "row_removed"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_FOLDERS = 32
 
@@ -43,12 +47,16 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the folders that hold its rows, oldest first, and its schema."""
+    """One version of a table: the folders that hold its rows, oldest first, and its schema.
+
+    If it has a `key`, a row in a later folder supersedes the earlier ones with that key.
+    """
 
     number: int
     tag: str | None
     folders: list[str]
     schema: dict
+    key: Sequence[str] = ()
 
     def split_at(self, index: int) -> tuple[Self, Self]:
         """Two parts to read apart, so that Spark plans joins by the true size of each."""
@@ -97,48 +105,62 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them when the table is written again."""
-        return self.read_commit(self.latest_commit()).drop(VERSION)
+        commit = self.latest_commit()
+        if not commit.key:
+            return self._scan(commit).drop(VERSION)
+        # Only the upserts are grouped by key; the bulk just loses the keys that they hold.
+        bulk, upserts = commit.split_at(1)
+        rows = self._scan(bulk)
+        if upserts.folders:
+            newest = merge.latest_per_key(self._scan(upserts), commit.key, [VERSION])
+            rows = merge.upsert(rows, as_lookup(newest), commit.key)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(VERSION, REMOVED)
 
     def read_last_write(self) -> tuple[DataFrame, DataFrame]:
         """The rows from before the latest append, and those that it added."""
-        commit = self.latest_commit()
-        earlier, added = (self.read_commit(part).drop(VERSION) for part in commit.split_at(-1))
-        return earlier, added
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows as of a commit, with a `table_version` column that sorts in order of writing."""
-        if commit == NO_COMMIT:
-            raise MissingTableError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(commit.schema).add(VERSION, "string")
-        if not commit.folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders))
-        return rows.select(*schema.names)
+        earlier, added = self.latest_commit().split_at(-1)
+        return self._scan(earlier).drop(VERSION), self._scan(added).drop(VERSION)
 
     def replace(self, rows: DataFrame, tag: str | None = None, **options: str) -> None:
         """Make `rows` the whole table. `options` go to Spark's Parquet writer."""
-        if self.has_tag(tag):
-            return
-        previous, folder = self._begin()
-        rows.write.options(**options).parquet(f"{self.path}/{folder}")
-        self._commit(previous, tag, [folder], rows)
+        if not self.has_tag(tag):
+            self._write(rows, replace(self.latest_commit(), folders=[], key=()), tag, **options)
 
     def append(
-        self, rows: DataFrame, tag: str | None = None, max_folders: int | None = MAX_FOLDERS
+        self, rows: DataFrame, tag: str | None = None, max_folders: int = MAX_FOLDERS
     ) -> None:
         """Add `rows`, which must have the table's columns.
 
         A table that has reached `max_folders` is compacted first, so that a stream can append to it
-        for years. With None, every append keeps its own folder and `table_version`.
+        for years.
         """
         if self.has_tag(tag):
             return
-        if max_folders is not None and len(self.data_folders()) >= max_folders:
+        if len(self.data_folders()) >= max_folders:
             self._compact()
-        previous, folder = self._begin(extending_with=rows)
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._commit(previous, tag, [*previous.folders, folder], rows)
+        self._write(rows, self.latest_commit(), tag)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        tag: str | None = None,
+        remove: Column | None = None,
+        max_folders: int = MAX_FOLDERS,
+    ) -> None:
+        """Add or replace `rows`, at most one per key. Those that meet `remove` are deleted.
+
+        Only `rows` are written, and readers take each key's newest. A table that has reached
+        `max_folders` is first rewritten without its superseded rows, which bounds that work.
+        """
+        if self.has_tag(tag):
+            return
+        base = self.latest_commit()
+        if len(base.folders) >= max_folders:
+            current = self.read().withColumn(REMOVED, F.lit(False))
+            self._write(current, replace(base, folders=[]), base.tag)
+        marked = rows.withColumn(REMOVED, F.lit(False) if remove is None else remove)
+        self._write(marked, replace(self.latest_commit(), key=key), tag)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[date | None] | None = None
@@ -146,17 +168,28 @@ class Table:
         """Store `rows` partitioned by a date column: as the whole table, or as `only` some dates.
 
         With `only`, which must cover the dates in `rows`, all other partitions keep their files
-        and a listed date without rows is cleared.
+        and a listed date without rows is cleared. The date column is read back as the last one.
         """
-        previous, folder = self._begin(extending_with=None if only is None else rows)
+        base, kept = self.latest_commit(), []
+        if only is not None:
+            replaced = {f"{column}={day or NULL_PARTITION}" for day in only}
+            kept = [old for old in base.folders if old.rpartition("/")[2] not in replaced]
+        base = replace(base, folders=kept)
+        folder = self._next_folder(base, rows)
         # Rebalancing gathers each partition into few files, yet splits one that is too large.
         rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
         written = files.matching_names(self.spark, f"{self.path}/{folder}/{column}=*")
-        kept = []
-        if only is not None:
-            replaced = {f"{column}={day or NULL_PARTITION}" for day in only}
-            kept = [old for old in previous.folders if old.rpartition("/")[2] not in replaced]
-        self._commit(previous, None, kept + [f"{folder}/{name}" for name in written], rows)
+        self._commit(base, None, [f"{folder}/{name}" for name in written], rows.schema)
+
+    def _scan(self, commit: Commit) -> DataFrame:
+        """All rows in a commit's folders, with a `table_version` that sorts in order of writing."""
+        if commit == NO_COMMIT:
+            raise MissingTableError(f"No table has been written at {self.path}")
+        schema = StructType.fromJson(commit.schema).add(VERSION, "string")
+        if not commit.folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders))
 
     def _compact(self) -> None:
         """Rewrite the newest folders as one.
@@ -164,29 +197,29 @@ class Table:
         An old folder stays while it holds more writes than all later ones together, so a row is
         rewritten only a logarithmic number of times.
         """
-        previous, folder = self._begin()
-        spans = pairwise([0, *map(_write_number, previous.folders)])
-        is_outweighed = [last - before <= previous.number - last for before, last in spans]
-        if not any(is_outweighed):
-            return
-        kept, newest = previous.split_at(is_outweighed.index(True))
-        rows = self.read_commit(newest).drop(VERSION)
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._commit(previous, previous.tag, [*kept.folders, folder], rows)
-
-    def _begin(self, extending_with: DataFrame | None = None) -> tuple[Commit, str]:
-        """The commit to build on, and a folder name that no failed attempt has used."""
-        previous = self.latest_commit()
-        if extending_with is not None and previous is not NO_COMMIT:
-            stored = StructType.fromJson(previous.schema).simpleString()
-            if (offered := extending_with.schema.simpleString()) != stored:
+        commit = self.latest_commit()
+        spans = pairwise([0, *map(_write_number, commit.folders)])
+        is_outweighed = [last - before <= commit.number - last for before, last in spans]
+        if any(is_outweighed):
+            kept, newest = commit.split_at(is_outweighed.index(True))
+            self._write(self._scan(newest).drop(VERSION), kept, commit.tag)
+
+    def _write(self, rows: DataFrame, base: Commit, tag: str | None, **options: str) -> None:
+        """Commit a version that consists of the folders of `base` and a new one with `rows`."""
+        folder = self._next_folder(base, rows)
+        rows.write.options(**options).parquet(f"{self.path}/{folder}")
+        self._commit(base, tag, [folder], rows.schema)
+
+    def _next_folder(self, base: Commit, rows: DataFrame) -> str:
+        """A name that no failed attempt has used, for rows that must match those in `base`."""
+        if base.folders:
+            stored = StructType.fromJson(base.schema).simpleString()
+            if (offered := rows.schema.simpleString()) != stored:
                 raise ValueError(f"Cannot add rows of {offered} to {self.path}, which has {stored}")
-        return previous, f"{_folder_prefix(previous.number + 1)}-{uuid4().hex[:8]}"
+        return f"{_folder_prefix(base.number + 1)}-{uuid4().hex[:8]}"
 
-    def _commit(
-        self, previous: Commit, tag: str | None, folders: list[str], rows: DataFrame
-    ) -> None:
-        commit = Commit(previous.number + 1, tag, folders, rows.schema.jsonValue())
+    def _commit(self, base: Commit, tag: str | None, added: list[str], schema: StructType) -> None:
+        commit = Commit(base.number + 1, tag, base.folders + added, schema.jsonValue(), base.key)
         path = f"{self.path}/_commits/{commit.number:010d}.json"
         files.write_new_text(self.spark, path, json.dumps(asdict(commit)))
         log.info("Stored version %d of %s", commit.number, self.path)

@@ -16,7 +16,6 @@ from martlet.functions.commerce import (
 from martlet.functions.time import days, elapsed_days
 from martlet.operators.running import Following
 from martlet.schemas import DELIVERY, ESTIMATE
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import start_stream
 
@@ -79,7 +78,7 @@ def start_stalled_orders(
     its newest change. A late change can only shorten a wait, so a change that has left the watch
     never returns, and a batch needs the log only from its own earliest change onwards.
     """
-    log, watch = warehouse.table("stall_change_log"), _watch_table(warehouse)
+    log, watch = warehouse.table("stall_change_log"), warehouse.table(STALL_WATCH)
     deadline, resumed = F.col("change_ts") + days(patience_days), F.col("resumed_ts")
 
     def write(batch: DataFrame, tag: str) -> None:
@@ -92,7 +91,7 @@ def start_stalled_orders(
 
         logged = arrived.unionByName(of_orders(earlier.where(is_recent), arrived))
         known = logged.withColumn("resumed_ts", F.lit(None).cast("timestamp_ntz"))
-        if watch.table.exists():
+        if watch.exists():
             watched = watch.read()
             overdue = watched.where(~F.col("stalled") & (deadline < now))
             for rows in (of_orders(watched, arrived), overdue):
@@ -101,22 +100,18 @@ def start_stalled_orders(
         waits = _open_changes(known).withColumns(
             {"deadline_ts": deadline, "stalled": F.coalesce(resumed, now) > deadline}
         )
-        watch.upsert(waits, tag, remove=resumed <= deadline)
+        watch.upsert(waits, ["change_id"], tag, remove=resumed <= deadline)
 
     return start_stream(changes, warehouse, STALL_WATCH, write, every)
 
 
 def stalled_orders(warehouse: Warehouse) -> DataFrame:
     """The current alerts. `resumed_ts` tells when the order moved again, if it has."""
-    alerts = _watch_table(warehouse).read().where("stalled")
+    alerts = warehouse.read(STALL_WATCH).where("stalled")
     status = F.col("state").alias("order_status")
     return alerts.select("change_id", "order_id", status, "deadline_ts", "resumed_ts")
 
 
-def _watch_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table(STALL_WATCH), ("change_id",))
-
-
 def _open_changes(changes: DataFrame) -> DataFrame:
     """The open changes, with `resumed_ts` brought forward where the next change here is earlier."""
     columns = ["order_id", *CHANGE_ORDER, "state"]

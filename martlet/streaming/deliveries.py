@@ -9,7 +9,6 @@ from martlet.functions.commerce import is_timed_delivery, on_time_flag
 from martlet.functions.measures import ratio
 from martlet.functions.time import SECONDS_PER_DAY, day_of, elapsed_seconds
 from martlet.schemas import DELIVERY, ESTIMATE, PURCHASE
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import add_to_totals, start_stream
@@ -25,19 +24,18 @@ def start_delivery_kpis(
     A batch takes back what its orders counted for so far and adds what they count for now. The
     totals are exact numbers, so nothing drifts however often an order is corrected.
     """
-    daily = warehouse.table(DAILY_DELIVERIES)
-    counted = KeyedTable(warehouse.table("delivery_outcomes"), ("order_id",))
+    daily, counted = warehouse.table(DAILY_DELIVERIES), warehouse.table("delivery_outcomes")
 
     def write(batch: DataFrame, tag: str) -> None:
         with cached(latest_changes(_outcomes(batch))) as arrived:
-            known = counted.read() if counted.table.exists() else arrived.limit(0)
+            known = counted.read() if counted.exists() else arrived.limit(0)
             before = of_orders(known, arrived)
             after = latest_changes(before.unionByName(arrived))
             increments = _contributions(after, 1).unionByName(_contributions(before, -1))
             totals = add_to_totals(daily, increments, ["delivery_date"])
             # The totals go first, as they need the outcomes from before this batch.
             daily.replace(totals.where(F.col("delivered_orders") > 0), tag)
-            counted.upsert(after, tag)
+            counted.upsert(after, ["order_id"], tag)
 
     return start_stream(changes, warehouse, DAILY_DELIVERIES, write, every)
 

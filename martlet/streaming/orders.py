@@ -8,12 +8,11 @@ from martlet.changes.feed import CHANGE_ORDER, change_state, is_delete
 from martlet.functions.commerce import default_label
 from martlet.functions.time import elapsed_hours, hour_start
 from martlet.operators.merge import without_copies
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import stream_to_table
 
-ORDER_STATE, ORDER_STATE_KEY = "order_state", ("order_id",)
-STATUS_COUNTS, STATUS_COUNTS_KEY = "status_counts", ("hour_start", "state")
+ORDER_STATE = "order_state"
+STATUS_COUNTS = "status_counts"
 LATE_CHANGES = "late_changes"
 MAX_DELAY_HOURS = 48
 
@@ -36,12 +35,12 @@ def start_order_state(
         .agg(last.alias("last"), F.count("*").alias("changes"))
         .select("order_id", "last.*", "changes")
     )
-    return stream_to_table(states, warehouse, ORDER_STATE, every, ORDER_STATE_KEY)
+    return stream_to_table(states, warehouse, ORDER_STATE, every, key=["order_id"])
 
 
 def order_state(warehouse: Warehouse) -> DataFrame:
     """Each order's current status and its number of changes."""
-    return KeyedTable(warehouse.table(ORDER_STATE), ORDER_STATE_KEY).read()
+    return warehouse.read(ORDER_STATE)
 
 
 def start_status_counts(
@@ -55,10 +54,10 @@ def start_status_counts(
     )
     counts = (
         without_copies(timely, "change_id")
-        .groupBy(*STATUS_COUNTS_KEY)
+        .groupBy("hour_start", "state")
         .agg(F.count("*").alias("changes"))
     )
-    return stream_to_table(counts, warehouse, STATUS_COUNTS, every, STATUS_COUNTS_KEY)
+    return stream_to_table(counts, warehouse, STATUS_COUNTS, every, key=["hour_start", "state"])
 
 
 def start_late_changes(
@@ -70,7 +69,7 @@ def start_late_changes(
 
 def status_counts(warehouse: Warehouse) -> DataFrame:
     """The changes counted so far for each hour and state."""
-    return KeyedTable(warehouse.table(STATUS_COUNTS), STATUS_COUNTS_KEY).read()
+    return warehouse.read(STATUS_COUNTS)
 
 
 def _is_too_late() -> Column:

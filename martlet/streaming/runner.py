@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.session import local_defaults
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.scratch import scratch_scope
 from martlet.sources.warehouse import Table, Warehouse
 
@@ -59,7 +58,7 @@ def stream_to_table(
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
-    key: tuple[str, ...] = (),
+    key: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream's rows to a table or, given the `key` of an aggregate, upsert its updates."""
     table = warehouse.table(name)
@@ -69,7 +68,7 @@ def stream_to_table(
             # The rows are stored, but Spark's state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif key:
-            KeyedTable(table, key).upsert(batch, tag)
+            table.upsert(batch, key, tag)
         else:
             table.append(batch, tag)
 

@@ -27,7 +27,7 @@ def test_any_parts_of_the_feed_in_any_order_give_the_same_tables(odd, warehouse)
     orders = warehouse.read(monthly.ORDER_TABLE).drop(monthly.MONTH)
     facts = warehouse.read(monthly.FACT_TABLE).drop(monthly.MONTH)
     assert_matches_sql(orders, odd.folder, "upsert_orders")
-    assert_matches_sql(history.history_table(warehouse).read(), odd.folder, "order_status_history")
+    assert_matches_sql(warehouse.read(history.STATUS_HISTORY), odd.folder, "order_status_history")
     changed = feed.apply_changes(odd.orders, odd.order_changes)
     assert_same_rows(facts, fct_orders(changed, odd.items, odd.payments, odd.reviews))
 
@@ -65,7 +65,7 @@ def test_a_late_change_splits_a_stored_period(spark, warehouse):
     on_time = [change(1, "upsert", "o1", "shipped"), change(5, "upsert", "o1", "shipped")]
     for changes in (on_time, [change(3, "upsert", "o1", None)]):
         history.update_status_history(frame(spark, "order_changes", *changes), warehouse)
-    periods = history.history_table(warehouse).read()
+    periods = warehouse.read(history.STATUS_HISTORY)
     assert rows_of(periods.select("version", "state", F.day("valid_from"), F.day("valid_to"))) == [
         (1, "shipped", 1, 3),
         (2, None, 3, 5),

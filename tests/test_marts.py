@@ -50,7 +50,8 @@ def test_large_orders_are_totalled_like_small_ones(odd):
 
 
 def test_the_checks_run_on_marts_with_large_orders(cluster, odd, monkeypatch):
-    monkeypatch.setattr(facts, "order_item_totals", partial(facts.order_item_totals, large_order=4))
+    with_large_orders = partial(facts.order_item_totals, large_order=4)
+    monkeypatch.setattr(facts, "order_item_totals", lambda items, _: with_large_orders(items))
     assert_matches_sql(quality_report(cluster, odd.folder), odd.folder, "quality_report")
 
 

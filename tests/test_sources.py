@@ -14,7 +14,6 @@ from martlet.sources import files, scratch
 from martlet.sources.csv_files import ingest_csv, write_csv
 from martlet.sources.csv_records import split_records
 from martlet.sources.database import Database
-from martlet.sources.keyed import KeyedTable
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
 from martlet.sources.warehouse import MissingTableError
 from tests.support.compare import assert_same_rows, rows_of
@@ -87,13 +86,13 @@ class TestStoredTables:
         assert files.read_text(spark, f"{tmp_path}/1.json") == "first"
 
     def test_upserts_and_removals_survive_folding(self, spark, warehouse):
-        keyed, expected = KeyedTable(warehouse.table("keyed"), ("id",), fold_after=2), {}
+        keyed, expected = warehouse.table("keyed"), {}
         for batch in ({1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B"}, {1: "back"}, {3: None}):
             rows = literal_rows(spark, batch.items(), "id int, text string")
-            keyed.upsert(rows, remove=F.col("text").isNull())
+            keyed.upsert(rows, ["id"], remove=F.col("text").isNull(), max_folders=3)
             expected = {key: text for key, text in (expected | batch).items() if text}
             assert rows_of(keyed.read()) == sorted(expected.items())
-            assert len(keyed.table.data_folders()) <= 3
+            assert len(keyed.data_folders()) <= 3
 
 
 class TestInputs:
