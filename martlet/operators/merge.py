@@ -18,9 +18,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
-def without_copies(stream: DataFrame, key: str) -> DataFrame:
+def without_copies(
+    stream: DataFrame, key: str, watermark: tuple[str, str] | None = None
+) -> DataFrame:
     """One row per `key` of a stream, however often and however far apart its copies arrive.
 
+    Every key is remembered for good, unless a `watermark` gives a time column and a delay. Keys are
+    then forgotten after that delay, and rows that are older still are ignored.
+
     In a stream `dropDuplicates` combines nothing before it shuffles, so one task would get every
     copy of a row that is resent in a loop. Each Arrow batch therefore sheds its own copies first.
     """
@@ -30,7 +35,13 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(first_of_each_key, stream.schema)
+    if watermark is None:
+        return thinned.dropDuplicates([key])
+    moment, delay = watermark
+    # Spark accepts only a zoned timestamp for a watermark.
+    zoned = thinned.withColumn(moment, F.col(moment).cast("timestamp"))
+    return zoned.withWatermark(moment, delay).dropDuplicates([key, moment])
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

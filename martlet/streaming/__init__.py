@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every job ends with the same tables however its input is cut into batches or restarted. None sets a
-watermark, because a watermark drops late rows and these jobs must count them.
+watermark by default, because a watermark drops late rows and these jobs must count them.
 """

@@ -1,4 +1,9 @@
-"""Live views of the change feed: each order's current state, and changes per hour."""
+"""Live views of the change feed: each order's current state, and changes per hour.
+
+To count a change once, both remember every `change_id`. If the feed is known never to fall behind
+by more than some time, pass that as `forget_after`, such as '30 days'. Older ids are then released,
+and a row whose `arrival_ts` lags further behind the newest one is ignored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +23,10 @@ MAX_DELAY_HOURS = 48
 
 
 def start_order_state(
-    changes: DataFrame, warehouse: Warehouse, every: str | None = None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep one row per order with its latest change. A deleted order stays, marked as such."""
     outcome = F.struct(
@@ -28,9 +36,8 @@ def start_order_state(
         F.col("change_ts").alias("last_change_ts"),
     )
     last = F.max_by(outcome, F.struct(*CHANGE_ORDER))
-    needed = changes.select("order_id", *CHANGE_ORDER, "change_type", "order_status")
     states = (
-        without_copies(needed, "change_id")
+        _distinct_changes(changes, forget_after)
         .groupBy("order_id")
         .agg(last.alias("last"), F.count("*").alias("changes"))
         .select("order_id", "last.*", "changes")
@@ -44,17 +51,16 @@ def order_state(warehouse: Warehouse) -> DataFrame:
 
 
 def start_status_counts(
-    changes: DataFrame, warehouse: Warehouse, every: str | None = None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Count distinct changes per hour and state, leaving out those that came too late."""
-    timely = changes.where(~_is_too_late()).select(
-        "change_id",
-        hour_start("change_ts").alias("hour_start"),
-        default_label(change_state()).alias("state"),
-    )
+    state = default_label(change_state())
     counts = (
-        without_copies(timely, "change_id")
-        .groupBy("hour_start", "state")
+        _distinct_changes(changes.where(~_is_too_late()), forget_after)
+        .groupBy(hour_start("change_ts").alias("hour_start"), state.alias("state"))
         .agg(F.count("*").alias("changes"))
     )
     return stream_to_table(counts, warehouse, STATUS_COUNTS, every, key=["hour_start", "state"])
@@ -72,6 +78,12 @@ def status_counts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(STATUS_COUNTS)
 
 
+def _distinct_changes(changes: DataFrame, forget_after: str | None) -> DataFrame:
+    needed = changes.select("order_id", *CHANGE_ORDER, "arrival_ts", "change_type", "order_status")
+    watermark = ("arrival_ts", forget_after) if forget_after else None
+    return without_copies(needed, "change_id", watermark)
+
+
 def _is_too_late() -> Column:
     """Judged by when the feed received a change, so a replay agrees with the live run."""
     return elapsed_hours("change_ts", "arrival_ts") > MAX_DELAY_HOURS

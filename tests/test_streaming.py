@@ -10,6 +10,7 @@ from martlet.ingest.load import LEDGER
 from martlet.sources.raw import RawData
 from martlet.streaming import alerts, orders, revenue
 from martlet.streaming.catalog import STREAMS, run_stream
+from martlet.streaming.runner import await_all
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.faults import stopped_after_commit_of, stopped_before_commit_of
 from tests.support.tables import arrow_table
@@ -79,3 +80,18 @@ def test_a_stall_is_raised_as_time_passes_and_withdrawn_by_a_late_change(inbox,
     assert stalled_after(8, "other", "delivered") == []
     assert stalled_after(9, "other", "delivered") == [("slow", None)]
     assert stalled_after(3, "slow", "canceled") == []
+
+
+@pytest.mark.parametrize("name", ["order_state", "status_counts"])
+def test_old_change_ids_can_be_forgotten_without_counting_their_copies(inbox, warehouse, name):
+    def ids_released_by(*days):
+        changes = [(day, "upsert", *[f"2024-01-{day:02}"] * 2, "o1") for day in days]
+        deliver(inbox, "order_changes", arrow_table("order_changes", changes))
+        start = STREAMS[name].starts[0]
+        stream = start(inbox.stream("order_changes"), warehouse, forget_after="5 days")
+        await_all(stream)
+        states = [state for batch in stream.recentProgress for state in batch.stateOperators]
+        return sum(state.numRowsRemoved for state in states)
+
+    assert ids_released_by(1, 2, 20) + ids_released_by(1, 18, 20) == 2
+    assert sum(count for (count,) in rows_of(warehouse.read(name), "changes")) == 4
