@@ -12,6 +12,8 @@ from martlet.operators.running import SumSoFar, running
 from martlet.schemas import DELIVERY, HANDOVER, PURCHASE
 from martlet.sources.scratch import cached, materialize, materialize_small
 
+CELLS_PER_TASK = 1_000_000
+
 
 def shipments(lines: DataFrame) -> DataFrame:
     """The distinct pairs of order and seller."""
@@ -138,7 +140,9 @@ def seller_delay_effects(
         .groupBy("seller_id", "customer_state")
         .agg(F.count("*").alias("orders"), F.sum("days_to_delivery").alias("days"))
     )
-    mean_days = cells.agg(ratio(F.sum("days"), F.sum("orders"))).first()[0]
+    mean_days, cell_count = cells.agg(ratio(F.sum("days"), F.sum("orders")), F.count("*")).first()
+    # Spark does not merge small partitions of a cache, and every pass would pay for each of them.
+    tasks = max(cell_count // CELLS_PER_TASK, cells.sparkSession.sparkContext.defaultParallelism)
 
     def unexplained(other_effect: str) -> Column:
         return F.sum(F.col("days") - F.col("orders") * (F.col(other_effect) + mean_days))
@@ -150,7 +154,8 @@ def seller_delay_effects(
 
     states = cells.select("customer_state").distinct().withColumn("state_effect", F.lit(0.0))
     states = materialize_small(states)
-    with cached(cells.repartition("seller_id").sortWithinPartitions("seller_id")) as by_seller:
+    by_seller = cells.repartition(tasks, "seller_id").sortWithinPartitions("seller_id")
+    with cached(by_seller):
         # The last pass ends with the sellers, so it needs no new state effects.
         for _ in range(passes - 1):
             states = materialize_small(
