@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.measures import zero_fill
 from martlet.operators.frames import literal_rows
-from martlet.sources.scratch import cached
+from martlet.sources.scratch import materialize
 
 RIDGE = 1e-4
 PRIOR_WEIGHT = 1e-3
@@ -51,16 +51,17 @@ def with_prior(examples: DataFrame, labels: int) -> DataFrame:
 def _fit(
     estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column
 ) -> PipelineModel:
-    with cached(examples.select(*features, label.cast("double").alias("label"))) as rows:
-        # MLlib's own imputer rejects a feature that is null in every example.
-        means = rows.agg(*(zero_fill(F.avg(name)) for name in features)).first()
-        filled = {
-            f"{name}_filled": f"coalesce({name}, {mean!r}D) AS {name}_filled"
-            for name, mean in zip(features, means, strict=True)
-        }
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(filled.values())} FROM __THIS__"),
-            VectorAssembler(inputCols=list(filled), outputCol="features"),
-            estimator,
-        ]
-        return Pipeline(stages=stages).fit(with_prior(rows, labels=2))
+    # Written rows come back in partitions of a useful size, which every iteration profits from.
+    rows = materialize(examples.select(*features, label.cast("double").alias("label")))
+    # MLlib's own imputer rejects a feature that is null in every example.
+    means = rows.agg(*(zero_fill(F.avg(name)) for name in features)).first()
+    filled = {
+        f"{name}_filled": f"coalesce({name}, {mean!r}D) AS {name}_filled"
+        for name, mean in zip(features, means, strict=True)
+    }
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join(filled.values())} FROM __THIS__"),
+        VectorAssembler(inputCols=list(filled), outputCol="features"),
+        estimator,
+    ]
+    return Pipeline(stages=stages).fit(with_prior(rows, labels=2))
