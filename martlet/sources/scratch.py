@@ -12,6 +12,7 @@ from martlet.session import is_local
 from martlet.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FEW_ROWS = 2000
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -34,6 +35,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/martlet/{label}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is freed when the application ends, or the enclosing `scratch_scope`."""
+    parent = _scope_folder.get() or files.make_transient_folder(spark, shared_folder(spark))
+    return f"{parent}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written result.
 
@@ -42,12 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     the application ends, or the enclosing `scratch_scope` does.
     """
     spark = rows.sparkSession
-    parent = _scope_folder.get() or files.make_transient_folder(spark, shared_folder(spark))
-    folder = f"{parent}/{uuid4().hex}"
+    folder = scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and frees the shuffle files of the computation at once.
+
+    They otherwise stay until the JVM happens to collect garbage, so that a job of several large
+    steps needs disk for all of them together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_small(rows: DataFrame, max_rows: int = FEW_ROWS) -> DataFrame:
     """Like `materialize`, but quicker for a result that is usually tiny.
 
