@@ -62,12 +62,12 @@ class Limits:
     min_words: int = 10
     repeat_percent: int = 20
     class_distance: float = 0.25
-    word_distance: float = 0.28
+    word_distance: float = 0.21
     # Shorter texts are not judged by the histogram in question.
     class_guard_words: int = 20
     word_guard_words: int = 50
     # Small samples stray further by chance: a squared limit rises by this, divided by the words.
-    sampling_allowance: float = 3.0
+    sampling_allowance: float = 5.0
 
 
 STANDARD_LIMITS = Limits()
