@@ -1,8 +1,8 @@
 """An exact Jaccard join on word n-grams, and the groups of near duplicates that it connects.
 
 1. Documents with equal shingle sets form a class, and only its representative goes on.
-2. Each representative posts its prefix under the rarest-first order. The holders of a shared token
-   gather around one of them, the hub, so every similar pair lies in some hub's neighbourhood.
+2. Each representative posts its prefix under the rarest-first order. Sets of like size that share a
+   token gather around one of them, the hub, so every similar pair lies in some hub's neighbourhood.
 3. Neighbourhoods are packed or cut into tiles of bounded size. In a tile, pairs must share prefix
    tokens under three orders before they are verified.
 
@@ -113,7 +113,7 @@ class _Join:
         self._order = _rarest_first(texts, similarity)
         profile = map_texts(
             partial(_profiles, similarity, self._order),
-            "n_shingles long, digest binary, n_rare long, prefix array<long>",
+            "n_shingles long, digest binary, n_rare long, prefix array<long>, short_prefix long",
         )
         profiles = texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*")
         self._profiles = settle(profiles)
@@ -122,7 +122,7 @@ class _Join:
         self.classes = settle(usable.groupBy("digest").agg(smallest))
 
         chosen = usable.join(self.classes.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
-        gathered = settle(_neighbourhoods(chosen))
+        gathered = settle(_neighbourhoods(chosen, similarity))
         self._shared_tiles = ceil((gathered.agg(F.sum("weight")).first()[0] or 1) / block)
         sized = gathered.join(self._block_counts(gathered, "blocks"), "hub")
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
@@ -205,20 +205,35 @@ def _profiles(similarity: Similarity, order: RarestFirst, texts: pa.Array) -> pa
         digest=pa.array([xxhash.xxh3_128_digest(found.tobytes()) for found in sets]),
         n_rare=np.diff(offsets_of(order.is_rare(ranks))[offsets]),
         prefix=pa.ListArray.from_arrays(offsets.astype(np.int32), ranks.view(np.int64)),
+        short_prefix=similarity.short_prefix_length(set_sizes(sets)),
     )
 
 
-def _neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """Each `hub`, with the `doc_id` and `weight` of every holder of the tokens that it leads."""
-    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_DOCUMENT).alias("weight")
-    postings = profiles.select("doc_id", "n_rare", weight, F.explode("prefix").alias("token"))
+def _neighbourhoods(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `hub`, with the `doc_id` and `weight` of everyone in the meetings that it leads.
+
+    A similar pair meets at a token of the smaller set's short prefix, in that set's band of sizes.
+    """
+    size = F.col("n_shingles")
+    postings = profiles.select("*", F.posexplode("prefix").alias("place", "token"))
+    is_early = (F.col("place") < F.col("short_prefix")).alias("is_early")
+    postings = postings.select("token", "doc_id", size, "n_rare", is_early)
+    shared = settle(postings.groupBy("token").count().where("count > 1").select("token"))
+
+    def band_of(shingles: Column) -> Column:
+        return F.floor(F.log(100 / min(similarity.percent, 99), shingles))
+
+    bands = F.sequence(band_of(F.ceil(size * similarity.percent / 100)), band_of(size))
+    guests = settle(postings.join(shared, "token", "semi")).withColumn("band", F.explode(bands))
     # In a family of edited copies, the one with the fewest shingles of its own is nearest to all.
     remoteness = F.shiftleft("n_rare", 32) + F.pmod("doc_id", 2**32 - 5)
-    hubs = postings.groupBy("token").agg(
-        F.min_by("doc_id", remoteness).alias("hub"), F.count("*").alias("holders")
+    has_host = F.bool_or(F.col("is_early") & (F.col("band") == band_of(size)))
+    meetings = guests.groupBy("token", "band").agg(
+        F.min_by("doc_id", remoteness).alias("hub"), (has_host & (F.count("*") > 1)).alias("held")
     )
-    shared = settle(hubs.where(F.col("holders") > 1).select("token", "hub"))
-    return postings.join(shared, "token").select("hub", "doc_id", "weight").distinct()
+    weight = F.ceil(size / SHINGLES_PER_DOCUMENT).alias("weight")
+    attended = guests.join(as_lookup(meetings.where("held")), ["token", "band"])
+    return attended.select("hub", "doc_id", weight).distinct()
 
 
 def _tile_links(tile: pa.Table, join: TileJoin) -> pa.Table:
