@@ -8,7 +8,7 @@ single token outside any entity.
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ EPOCHS = 4
 BATCH_EXAMPLES = 32
 LEARNING_RATE = 0.6
 WEIGHT_DECAY = 1e-3
-MIN_SIGHTINGS = 3
+MIN_EXAMPLES_PER_FEATURE = 3
 
 # The candidate segments that end at one token: the features of each, by its length in tokens.
 # Every segment has the same number of features.
@@ -42,7 +42,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class SemiMarkovCrf:
-    features: dict[str, int]  # rows of `weights`; row 0 serves all that are rare or unknown
+    features: dict[str, int]  # rows of `weights`; row n serves a segment's nth feature if it is rare
     weights: np.ndarray  # by feature and entity label, from label 1 on
     transitions: np.ndarray  # by label before and label after
 
@@ -73,7 +73,7 @@ class SemiMarkovCrf:
         return entities[::-1]
 
     def _rows(self, segments: Iterable[Sequence[str]]) -> np.ndarray:
-        return np.array([[self.features.get(name, 0) for name in names] for names in segments])
+        return np.array([list(map(self.features.get, names, count())) for names in segments])
 
 
 class _Lattice(NamedTuple):
@@ -90,12 +90,15 @@ class _Lattice(NamedTuple):
 def fit(examples: Sequence[Example], label_count: int, seed: int = 0) -> SemiMarkovCrf:
     """Maximise the likelihood of the true segmentations by AdaGrad. Label 0 is counted too."""
     examples = [example for example in examples if any(example.candidates)]
-    segments = (names for one in examples for token in one.candidates for names in token.values())
-    sightings = Counter(name for names in segments for name in names)
-    frequent = sorted(name for name, count in sightings.items() if count >= MIN_SIGHTINGS)
+    sightings, width = Counter(), 0
+    for example in examples:
+        segments = [names for token in example.candidates for names in token.values()]
+        sightings.update({name for names in segments for name in names})
+        width = len(segments[0])
+    frequent = sorted(name for name, seen in sightings.items() if seen >= MIN_EXAMPLES_PER_FEATURE)
     model = SemiMarkovCrf(
-        features={name: row for row, name in enumerate(frequent, start=1)},
-        weights=np.zeros((len(frequent) + 1, label_count - 1)),
+        features={name: row for row, name in enumerate(frequent, start=width)},
+        weights=np.zeros((width + len(frequent), label_count - 1)),
         transitions=np.zeros((label_count, label_count)),
     )
     lattices = [_lattice(model, example) for example in examples]
