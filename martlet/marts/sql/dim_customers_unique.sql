@@ -1,20 +1,28 @@
 -- uses: fct_orders
-SELECT DISTINCT ON (customer_unique_id)
+WITH orders AS (
+    SELECT
+        *,
+        row_number() OVER (
+            PARTITION BY customer_unique_id ORDER BY order_purchase_ts DESC NULLS LAST, order_id DESC
+        ) = 1 AS is_latest
+    FROM fct_orders
+    JOIN raw_customers USING (customer_id)
+)
+SELECT
     customer_unique_id,
-    count(*) OVER person AS total_orders,
-    count(*) FILTER (order_status = 'delivered') OVER person AS delivered_orders,
-    count(*) FILTER (order_status = 'canceled') OVER person AS canceled_orders,
-    min(order_purchase_ts) OVER person AS first_order_ts,
-    order_purchase_ts AS last_order_ts,
+    count(*) AS total_orders,
+    count(*) FILTER (order_status = 'delivered') AS delivered_orders,
+    count(*) FILTER (order_status = 'canceled') AS canceled_orders,
+    min(order_purchase_ts) AS first_order_ts,
+    max(order_purchase_ts) AS last_order_ts,
     epoch(last_order_ts - first_order_ts) / 86400 AS days_active,
-    (sum(item_count) OVER person)::BIGINT AS lifetime_item_count,
-    (sum(COLUMNS('items_subtotal|freight_total|payment_total')) OVER person)::DECIMAL(28, 2)
-        AS 'lifetime_\0',
-    customer_state AS latest_customer_state,
-    customer_city AS latest_customer_city,
-    customer_zip_code_prefix AS latest_customer_zip_code_prefix,
-    count(DISTINCT customer_state) OVER person AS distinct_states_ordered_from
-FROM fct_orders
-JOIN raw_customers USING (customer_id)
-WINDOW person AS (PARTITION BY customer_unique_id)
-ORDER BY order_purchase_ts DESC NULLS LAST, order_id DESC
+    sum(item_count)::BIGINT AS lifetime_item_count,
+    sum(items_subtotal)::DECIMAL(28, 2) AS lifetime_items_subtotal,
+    sum(freight_total)::DECIMAL(28, 2) AS lifetime_freight_total,
+    sum(payment_total)::DECIMAL(28, 2) AS lifetime_payment_total,
+    max(customer_state) FILTER (is_latest) AS latest_customer_state,
+    max(customer_city) FILTER (is_latest) AS latest_customer_city,
+    max(customer_zip_code_prefix) FILTER (is_latest) AS latest_customer_zip_code_prefix,
+    count(DISTINCT customer_state) AS distinct_states_ordered_from
+FROM orders
+GROUP BY customer_unique_id

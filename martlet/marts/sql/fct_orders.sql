@@ -7,6 +7,6 @@ SELECT * REPLACE (
     ifnull(review_count, 0) AS review_count
 )
 FROM timed_orders
-NATURAL LEFT JOIN order_item_totals
-NATURAL LEFT JOIN order_payment_totals
-NATURAL LEFT JOIN order_review_summary
+LEFT JOIN order_item_totals USING (order_id)
+LEFT JOIN order_payment_totals USING (order_id)
+LEFT JOIN order_review_summary USING (order_id)

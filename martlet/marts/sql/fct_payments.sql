@@ -1,7 +1,7 @@
 SELECT
-    format('{}-{}', order_id, payment_sequential) AS payment_key,
+    order_id || '-' || payment_sequential AS payment_key,
     order_id, payment_sequential, customer_id, order_status, order_purchase_ts, payment_type,
     payment_installments, payment_value,
-    (payment_installments > 1) IS TRUE AS is_installment_plan
+    coalesce(payment_installments > 1, false) AS is_installment_plan
 FROM raw_payments
-NATURAL LEFT JOIN raw_orders
+LEFT JOIN raw_orders USING (order_id)

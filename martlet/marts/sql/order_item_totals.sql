@@ -1,9 +1,9 @@
 SELECT
     order_id,
-    len(list(order_id)) AS item_count,
-    list_unique(list(product_id))::BIGINT AS distinct_product_count,
-    list_unique(list(seller_id))::BIGINT AS distinct_seller_count,
+    count(*) AS item_count,
+    count(DISTINCT product_id) AS distinct_product_count,
+    count(DISTINCT seller_id) AS distinct_seller_count,
     sum(price)::DECIMAL(28, 2) AS items_subtotal,
     sum(freight_value)::DECIMAL(28, 2) AS freight_total
 FROM raw_order_items
-GROUP BY ALL
+GROUP BY order_id

@@ -1,7 +1,7 @@
 SELECT
     order_id,
-    count(order_id) AS payment_count,
+    count(*) AS payment_count,
     sum(payment_value)::DECIMAL(28, 2) AS payment_total,
     max(payment_installments) AS max_installments
 FROM raw_payments
-GROUP BY ALL
+GROUP BY order_id

@@ -1,7 +1,7 @@
 SELECT
     order_id,
-    sum(review_score) / count(review_score) AS avg_review_score,
+    avg(review_score) AS avg_review_score,
     max(review_score) AS latest_review_score,
-    count(review_id) AS review_count
+    count(*) AS review_count
 FROM raw_order_reviews
-GROUP BY ALL
+GROUP BY order_id
