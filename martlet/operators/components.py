@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import Relay, materialize
 
 EDGES_PER_TASK = 100_000
 
@@ -26,11 +26,11 @@ ARROW_BATCHES_AT_ONCE = 100
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From edges between `a` and `b`: each `node` and its `component`, named by a member."""
-    edges, merges = edges.select("a", "b"), []
+    edges, merges, write = edges.select("a", "b"), [], Relay()
     while remaining := edges.count():
         pieces = edges.coalesce(ceil(remaining / edges_per_task))
         merges.append(materialize(_pick_leaders(pieces, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = write(_contract(edges, merges[-1]))
 
     # Later merges are smaller, so they are composed first.
     components = merges.pop() if merges else edges.toDF("node", "leader")

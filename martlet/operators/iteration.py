@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import Relay
 
 STEPS_PER_PLAN = 4
 
@@ -13,10 +13,11 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     """Apply `step` to its own result, `times` times in all.
 
     The state is written every few steps. That keeps plans short, and bounds the work that is lost
-    with an executor.
+    with an executor. Only the last written state is kept, so `step` must not hold on to others.
     """
+    write = Relay()
     for finished in range(times):
         if finished and finished % STEPS_PER_PLAN == 0:
-            state = materialize(state)
+            state = write(state)
         state = step(state)
     return state

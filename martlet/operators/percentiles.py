@@ -36,8 +36,9 @@ def agg_with_percentiles(
     Values must be finite doubles, and keys must not be null.
     """
     values = {name: F.col(column) for name, (column, _) in wanted.items()}
-    if not rows.groupBy(*keys).count().where(F.col("count") > max_values).isEmpty():
-        rows = _with_ranges(rows, keys, _close_in(rows, keys, wanted, max_values))
+    ranges = _close_in(rows, keys, wanted, max_values)
+    if not ranges.isEmpty():
+        rows = _with_ranges(rows, keys, ranges)
         values = {name: _clamp(value, F.col("ranges")[name]) for name, value in values.items()}
     percentiles = [F.percentile(values[name], at).alias(name) for name, (_, at) in wanted.items()]
     return rows.groupBy(*keys).agg(*aggregates, *percentiles)

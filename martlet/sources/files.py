@@ -1,7 +1,6 @@
 """Small files on any file system that the session can reach, through Hadoop's client."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same to any other application."""
     file_system, location = _locate(spark, path)
@@ -76,25 +81,15 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another job has already written {path}")
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder under `parent` that is removed when the application ends."""
-    path, file_system, location = _make_folder(spark, parent)
-    file_system.deleteOnExit(location)
-    return path
-
+class ScratchFolder:
+    """A new folder under `parent` that is removed on request, or when the application ends."""
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new folder under `parent` that is removed at the end of the block."""
-    path, file_system, location = _make_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/martlet-scratch-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
-
-def _make_folder(spark: SparkSession, parent: str) -> tuple[str, JavaObject, JavaObject]:
-    path = f"{parent}/martlet-scratch-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    return path, file_system, location
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

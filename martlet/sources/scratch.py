@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is freed when the application ends, or the enclosing `scratch_scope`."""
-    parent = _scope_folder.get() or files.make_transient_folder(spark, shared_folder(spark))
+    parent = _scope_folder.get() or files.ScratchFolder(spark, shared_folder(spark)).path
     return f"{parent}/{uuid4().hex}"
 
 
@@ -48,10 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps prune columns, and gives the planner true sizes to choose joins by. The files last until
     the application ends, or the enclosing `scratch_scope` does.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark)
+    return _through_files(rows, scratch_path(rows.sparkSession))
+
+
+class Relay:
+    """Materializes the successive states of a loop, and frees each once the next is written."""
+
+    def __init__(self) -> None:
+        self._held: files.ScratchFolder | None = None
+
+    def __call__(self, state: DataFrame) -> DataFrame:
+        spark, previous = state.sparkSession, self._held
+        self._held = files.ScratchFolder(spark, _scope_folder.get() or shared_folder(spark))
+        written = _through_files(state, f"{self._held.path}/state")
+        if previous:
+            previous.remove()
+        return written
+
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -73,34 +90,37 @@ def materialize_small(rows: DataFrame, max_rows: int = FEW_ROWS) -> DataFrame:
     """Like `materialize`, but quicker for a result that is usually tiny.
 
     Up to `max_rows` rows are fetched and become a literal table, for which `isLocal()` is true.
-    A larger result is written whole, as by `materialize`.
+    A larger result is written whole, from a cache, so that it too is computed only once.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return materialize(rows)
+    with cached(rows, fill=False):
+        fetched = rows.limit(max_rows + 1).toArrow()
+        if fetched.num_rows > max_rows:
+            return materialize(rows)
     return rows.sparkSession.createDataFrame(fetched, rows.schema)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block at its end, for jobs that never stop."""
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        outer = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(outer)
+    folder = files.ScratchFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several jobs read them; lost blocks are recomputed.
 
-    The cache is filled at once, so those jobs are planned with its measured size.
+    With `fill` the cache is filled at once, so those jobs are planned with its measured size.
     """
     rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
