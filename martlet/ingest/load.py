@@ -1,5 +1,6 @@
 """Loading exports into raw tables and staging views."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.commerce import category_key
 from martlet.ingest.records import accepted_rows, file_ledger, parse_records, rejected_records
-from martlet.schemas import CATEGORY_MAP, RAW_TABLES, SOURCES, raw_name
+from martlet.schemas import CATEGORY_MAP, CSV_RECORDS, RAW_TABLES, SOURCES, raw_name
 from martlet.session import run_together
 from martlet.sources import files
 from martlet.sources.csv_files import ingest_csv
@@ -20,24 +21,39 @@ LEDGER = "load_ledger"
 CSV_TABLES = {**RAW_TABLES, "category_map": CATEGORY_MAP}
 
 
-def load_csv_files(folder: str, warehouse: Warehouse, run_id: str | None = None) -> None:
+def load_csv_files(
+    folder: str,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    renames: Mapping[str, str] | None = None,
+) -> None:
     """Replace the eight raw tables and the lookup with the files or folders `<table>.csv`.
 
-    This is the route for trusted exports: a malformed record stops the load.
+    This is the route for trusted exports: a malformed record stops the load. Columns are matched
+    by their header names, after `renames`.
     """
 
     def load(name: str) -> None:
-        path = f"{folder}/{name}.csv"
-        rows = ingest_csv(warehouse.spark, path, CSV_TABLES[name])
-        try:
-            warehouse.table(name).replace(rows, run_id)
-        except Exception as error:
-            error.add_note(f"This happened while loading {path}")
-            raise
+        table, path = warehouse.table(name), f"{folder}/{name}.csv"
+        if not table.has_tag(run_id):
+            table.replace(ingest_csv(table.spark, path, CSV_TABLES[name], renames=renames), run_id)
 
     run_together(warehouse.spark, [partial(load, name) for name in CSV_TABLES])
 
 
+def load_source(
+    source: str, path: str, warehouse: Warehouse, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace one raw table with CSV files that may reorder, rename or add columns.
+
+    Each file is read by its own header, after `renames`, and blanks are null. The table gains the
+    column `source_file`, so that any row can be traced. A failed load keeps the previous table.
+    """
+    options = {"renames": renames, "blank_is_null": True, "file_column": "source_file"}
+    rows = ingest_csv(warehouse.spark, path, SOURCES[source], **options)
+    return warehouse.store(raw_name(source), rows)
+
+
 def store_export(folder: str, warehouse: Warehouse) -> None:
     """Store the records of whichever `raw_<source>.csv` lie in `folder`, as `csv_records`.
 
@@ -47,7 +63,7 @@ def store_export(folder: str, warehouse: Warehouse) -> None:
     present = {name: path for name, path in paths.items() if files.exists(warehouse.spark, path)}
     if not present:
         raise FileNotFoundError(f"{folder} holds no export such as {paths['orders']}")
-    warehouse.table("csv_records").replace(split_records(warehouse.spark, present))
+    warehouse.table("csv_records").replace(split_records(warehouse.spark, present).to(CSV_RECORDS))
 
 
 def load_outputs(parsed: DataFrame) -> dict[str, DataFrame]:

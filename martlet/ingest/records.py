@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from martlet.schemas import DEGREES, INTEGER, MOMENT, MONEY, SOURCES, TEXT
-from martlet.sources.csv_records import FIELD, QUOTED_TEXT
+from martlet.sources.csv_records import split_fields
 
 HEADER_RECORD = 0
 BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong field count"
 
-RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-NEXT_FIELD = rf'\G"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
-
 WRITTEN_FORMS = {
     INTEGER: r"-?\d+",
     MONEY: r"-?\d+(\.\d\d?)?",
@@ -46,7 +43,7 @@ def parse_records(
     is_data = F.col("record_no") != HEADER_RECORD
     return (
         records.where(F.col("source_name").isin(*sources))
-        .withColumn("fields", _split(F.col("record_text")))
+        .withColumn("fields", split_fields(F.col("record_text")))
         .withColumn("reason", F.when(is_data, F.coalesce(*faults)))
         .withColumn("accepted", is_data & F.col("reason").isNull())
     )
@@ -80,13 +77,6 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _split(text: Column) -> Column:
-    """The fields of a record without their enclosing quotes, or null if the quoting is broken."""
-    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
-    unquoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(NEXT_FIELD), 1)
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(RECORD), unquoted)
-
-
 def _field(position: int) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 

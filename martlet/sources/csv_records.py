@@ -1,4 +1,4 @@
-"""Cutting CSV files of any size into records, in parallel.
+"""The grammar of CSV records, and cutting files of any size into them in parallel.
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell where
 a record begins, and Spark reads such a file in one task. But only a line with an odd number of
@@ -8,7 +8,7 @@ and the lines between a pair are joined again.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.frames import union_all
@@ -19,20 +19,60 @@ from martlet.sources.scratch import materialize, materialize_small
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
+RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 FIRST_LINE = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 LAST_LINE = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
+NEXT_FIELD = rf'\G("?+((?<="){QUOTED_TEXT}|[^,]*+)"?+),'
+
+# Two quotes that lie further apart than this are strays, and do not enclose a field.
+MAX_RECORD_LINES = 1000
 
 FILE = ("source_name", "file_name")
 
 
+class CsvFormatError(ValueError):
+    """A CSV file's header or line ends are unusable."""
+
+
+def split_fields(record: Column, keep_quotes: bool = False) -> Column:
+    """The fields of a record, or null if its quoting is broken. Doubled quotes stay doubled."""
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    closed = F.concat(record, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(NEXT_FIELD), 1 if keep_quotes else 2)
+    return F.when(is_plain, F.split(record, ",")).when(record.rlike(RECORD), fields)
+
+
+def read_lines(spark: SparkSession, source: str, path: str, line_end: str | None) -> DataFrame:
+    """Every line as a `record_text`. Without a `line_end`, any of CR, LF and CRLF ends a line.
+
+    The lines of a file are in the order of `block` and `serial`, which has no gaps within a block.
+    """
+    text = F.col("value")
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        F.lit(source).alias("source_name"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        text.alias("record_text"),
+        (text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)).alias("has_odd_quotes"),
+    )
+
+
 def split_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The table `csv_records` for the file or folder of each source in `paths`.
+    """The table `csv_records` for the file or folder of each source in `paths`."""
+    sources = (read_lines(spark, source, path, "\n") for source, path in paths.items())
+    return join_lines(union_all(sources))
+
 
-    `record_no` is the line on which a record starts, counted from 0. A line with a stray quote
-    stays a record of its own, so it does not spoil the records after it.
+def join_lines(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """The records in lines that `read_lines` has cut at LF. Line breaks in fields stay as written.
+
+    `record_no` is the line on which a record starts, counted from 0 at the header: the first line
+    that is not blank. A line with a stray quote stays a record of its own, with broken quoting, so
+    it does not spoil the records after it. So does one whose field would exceed `max_lines`.
     """
-    lines = _numbered_lines(spark, paths)
-    parts = materialize(_parts_of_long_records(lines))
+    lines = _numbered(materialize(lines))
+    parts = materialize(_parts_of_long_records(lines, max_lines))
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
     joined = (
         lines.join(parts, "record_id")
@@ -45,31 +85,33 @@ def split_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return single.unionByName(joined).withColumn("record_text", without_line_end)
 
 
-def _numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def _numbered(lines: DataFrame) -> DataFrame:
     """Every line as if it were a record, numbered without gaps in its file and over all files."""
-    lines = union_all(
-        spark.read.text(path, lineSep="\n").select(
-            F.lit(source).alias("source_name"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("record_text"),
-            (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("has_odd_quotes"),
-        )
-        for source, path in paths.items()
-    )
-    # Serial numbers are consecutive within a block of a file, once they are written down.
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-
-    size, end = F.count("*"), F.max("serial") + 1
-    shifts = lines.groupBy(*FILE, "block").agg(
+    text, size, end = F.col("record_text"), F.count("*"), F.max("serial") + 1
+    in_file = Window.partitionBy(*FILE)
+    blocks = lines.groupBy(*FILE, "block").agg(
         (F.sum(size).over(Window.orderBy(*FILE, "block")) - end).alias("record_id"),
-        (F.sum(size).over(Window.partitionBy(*FILE).orderBy("block")) - end).alias("record_no"),
+        (F.sum(size).over(in_file.orderBy("block")) - end).alias("line_no"),
+        F.min(F.when(~text.isin("", "\r"), F.col("serial"))).alias("first_filled"),
+        F.min(F.when(F.rtrim(text, F.lit("\r")).contains("\r"), F.col("serial"))).alias("first_cr"),
+    )
+    header, bare_cr = (F.col("line_no") + F.col(name) for name in ("first_filled", "first_cr"))
+    shifts = materialize_small(
+        blocks.select(
+            *FILE,
+            "block",
+            "record_id",
+            (F.col("line_no") - F.min(header).over(in_file)).alias("record_no"),
+            (bare_cr == F.min(header).over(in_file)).alias("ends_in_cr"),
+        )
     )
+    if unusable := shifts.where("ends_in_cr").first():
+        raise CsvFormatError(f"{unusable.file_name} ends its lines in CR alone: use LF or CRLF")
     numbers = {name: F.col("serial") + F.col(name) for name in ("record_id", "record_no")}
-    return lines.join(materialize_small(shifts), [*FILE, "block"]).withColumns(numbers)
+    return lines.join(shifts, [*FILE, "block"]).withColumns(numbers).where("record_no >= 0")
 
 
-def _parts_of_long_records(lines: DataFrame) -> DataFrame:
+def _parts_of_long_records(lines: DataFrame, max_lines: int) -> DataFrame:
     """The `record_id` of each line in a record of several, with the `first_id` of that record.
 
     Most lines with odd quotes can only be a first line or only a last one. One that can be either
@@ -87,7 +129,7 @@ def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     turns = {"turns": SumSoFar(F.col("opens").cast("int"))}
     return (
         running(stretches, [*FILE, "clear_lines"], ["record_id"], turns)
-        .where(F.col("turns") % 2 == 1)
+        .where((F.col("turns") % 2 == 1) & (F.col("last_id") - F.col("record_id") < max_lines))
         .select("record_id", F.explode(F.sequence("record_id", "last_id")))
         .toDF("first_id", "record_id")
     )

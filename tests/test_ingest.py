@@ -6,7 +6,7 @@ from itertools import product
 
 from martlet.ingest import load, merge
 from martlet.ingest.records import accepted_rows, parse_records
-from martlet.schemas import SOURCES, raw_name
+from martlet.schemas import CATEGORY_MAP, SOURCES, raw_name
 from martlet.sources.raw import RawData
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
 from tests.support.faults import stopped_before_commit_of
@@ -85,7 +85,7 @@ def test_staged_rows_are_a_named_view(spark, warehouse):
 
 
 def test_all_blank_lookup_keys_are_one_key(tmp_path, warehouse):
-    lines = ["raw,clean,group", ",A,G", '"",B,G', '"pots, pans",C,G', 'rugs,D,""']
+    lines = [",".join(CATEGORY_MAP.names), ",A,G", '"",B,G', '"pots, pans",C,G', 'rugs,D,""']
     (tmp_path / "lookup.csv").write_bytes("\r\n".join(lines).encode())
     lookup = load.validate_seed(load.load_seed(f"{tmp_path}/lookup.csv", warehouse))
     assert rows_of(lookup) == [
