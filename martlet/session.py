@@ -8,10 +8,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # No result depends on these settings; they only make jobs faster.
 SETTINGS = {
     # Split the partitions of a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SKEW_SETTING: "true",
     # Join by hashing instead of sorting where every build partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A build compiles more classes than the default cache holds, and would compile them again.
@@ -28,6 +30,12 @@ def session_builder(app_name: str = "martlet") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have a session split hot join keys as the recommended one does, unless it says otherwise."""
+    if spark.conf.get(SKEW_SETTING, None) is None:
+        spark.conf.set(SKEW_SETTING, SETTINGS[SKEW_SETTING])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process, and not on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -6,14 +6,17 @@ from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martlet.schemas import INPUT_TABLES
-from martlet.session import run_together
+from martlet.session import run_together, split_skewed_joins
 from martlet.sources import files
 from martlet.sources.warehouse import MissingTableError, Warehouse
 
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
 
 class SourceSchemaError(ValueError):
     """A source lacks a declared column, or holds it with another type."""
@@ -52,13 +55,17 @@ class Inputs(ABC):
     order_changes = _input("order_changes")
     csv_records = _input("csv_records")
 
+    def __post_init__(self) -> None:
+        # One seller, product or person can hold much of these tables.
+        split_skewed_joins(self.spark)
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
-        """A table with its declared columns. A missing one raises `MissingTableError`."""
+        """A table with its declared columns, or `MissingTableError` or `SourceSchemaError`."""
 
-    @abstractmethod
     def verify(self, names: Iterable[str]) -> None:
         """Raise unless the tables exist and hold their declared columns. No rows are read."""
+        run_together(self.spark, [partial(self.read, name) for name in names])
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A text that recurs only while the tables are known to be unchanged."""
@@ -70,43 +77,38 @@ class RawData(Inputs):
     """A folder that holds each input as `<name>.parquet`, or as a table stored by a load job."""
 
     folder: str
+    _verified: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
-        schema = INPUT_TABLES[name]
-        if files.exists(self.spark, self._parquet_path(name)):
-            return self.spark.read.schema(schema).parquet(self._parquet_path(name))
-        return self._loaded_table(name).select(*schema.names)
+        """The first read looks at a file's footer, as a missing column would read as nulls."""
+        path = self._parquet_path(name)
+        if not files.exists(self.spark, path):
+            return _as_declared(name, self._loaded_table(name))
+        if name in self._verified:
+            return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        try:
+            found = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != NO_FILES:
+                raise
+            return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        rows = _as_declared(name, found)
+        self._verified.add(name)
+        return rows
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The files of `<name>.parquet` as they arrive. `options` go to Spark's file source."""
         if not files.exists(self.spark, self._parquet_path(name)):
             raise MissingTableError(f"Source {name} is not at {self._parquet_path(name)}")
+        self.verify([name])
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).options(**options)
         # As a pattern the path may be one file or a folder; as plain text it must be a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def verify(self, names: Iterable[str]) -> None:
-        """Only file footers are read. Without this check a missing column would read as nulls."""
-        findings = run_together(self.spark, [partial(self._mismatches, name) for name in names])
-        if problems := [problem for found in findings for problem in found]:
-            raise SourceSchemaError("; ".join(problems))
-
     def fingerprint(self, names: Iterable[str]) -> str:
         either_form = [f"{self.folder}/{{{name},{name}.parquet}}" for name in names]
         return files.fingerprint(self.spark, either_form)
 
-    def _mismatches(self, name: str) -> list[str]:
-        if files.exists(self.spark, self._parquet_path(name)):
-            found = dict(self.spark.read.parquet(self._parquet_path(name)).dtypes)
-        else:
-            found = dict(self._loaded_table(name).dtypes)
-        declared = {column.name: column.dataType.simpleString() for column in INPUT_TABLES[name]}
-        return [
-            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
-            for column, kind in declared.items()
-            if found.get(column) != kind
-        ]
-
     def _parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -136,6 +138,15 @@ class CatalogData(Inputs):
             raise MissingTableError(f"Source {name} is not in the catalog as {table}")
         return stage_table(self.spark.table(table), INPUT_TABLES[name], self.renames)
 
-    def verify(self, names: Iterable[str]) -> None:
-        for name in names:
-            self.read(name)
+
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    found = dict(rows.dtypes)
+    declared = {column.name: column.dataType.simpleString() for column in INPUT_TABLES[name]}
+    problems = [
+        f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if found.get(column) != kind
+    ]
+    if problems:
+        raise SourceSchemaError("; ".join(problems))
+    return rows if list(found) == list(declared) else rows.select(*declared)
