@@ -1,5 +1,7 @@
 """Estimates from fixed-size summaries, for when exact answers cost more than they are worth."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ QUANTILE_ACCURACY = 10_000
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_LOG_REGISTERS = 14
 
-# Counts are off by less than 0.05% of the rows.
-TRACKED_IDS = 10_000
+# A sketch tracks this many ids for each that could reach the share asked for. Counts are then off
+# by less than a third of that share.
+TRACKED_PER_LEADER = 15
+MAX_TRACKED_IDS = 1_000_000
 
 
 def approx_delivery_quantiles(cohort: DataFrame) -> DataFrame:
@@ -65,11 +69,14 @@ def approx_heavy_hitters(lines: DataFrame, min_share: float = 0.0015) -> DataFra
     """The sellers and products estimated to hold at least `min_share` of the lines.
 
     One pass fills a frequent-items sketch per kind, and no id is shuffled. With the default share,
-    every id with 0.2% of the lines is listed and none with less than 0.1%.
+    every id with 0.2% of the lines is listed and none with less than 0.1%. A share too small for
+    Spark's largest sketch is an error.
     """
+    if min_share * MAX_TRACKED_IDS < TRACKED_PER_LEADER:
+        raise ValueError(f"No sketch can find a share of {min_share}: count the ids exactly")
+    tracked, room = ceil(TRACKED_PER_LEADER / min_share), ceil(2 / min_share)
     ids = [F.col("seller_id").alias("seller"), F.col("product_id").alias("product")]
-    room = min(int(2 / min_share), TRACKED_IDS)
-    leaders = F.call_function("approx_top_k", F.col("id"), F.lit(room), F.lit(TRACKED_IDS))
+    leaders = F.call_function("approx_top_k", F.col("id"), F.lit(room), F.lit(tracked))
     return (
         lines.unpivot([], ids, "kind", "id")
         .where(F.col("id").isNotNull())

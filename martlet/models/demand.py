@@ -1,14 +1,15 @@
 """Forecasting the units that each category group will sell per day.
 
-A single group's days are noisy, so the trend and the weekly rhythm are taken from the whole
-marketplace. A group gets its share of that, corrected by its own weekdays and its own last weeks
-as far as its volume bears them out.
+A single group's days are noisy, so the trend, the seasons and the weekly rhythm are taken from the
+whole marketplace. A group gets its share of that, corrected by its own weekdays and its own last
+weeks as far as its volume bears them out. Every past day counts, a newer one for more.
 """
 
 from collections.abc import Mapping
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,11 +19,13 @@ from martlet.marts.selections import billable_orders
 from martlet.schemas import PURCHASE
 
 GROUP = "category_group"
-HISTORY = timedelta(weeks=26)
+HALF_LIFE = timedelta(weeks=26)
 RECENT = timedelta(weeks=4)
 
-# A day with more than this multiple of a busy day's units is a sale, and is not learnt from.
+# A day with over this multiple of the usual units around it is a sale, and so many days in a row
+# without any are an outage. Neither tells anything about ordinary demand.
 SALE_FACTOR = 2
+OUTAGE_DAYS = 7
 
 # The units at which a group's own pattern counts as much as the marketplace's.
 CREDIBLE_UNITS = 2000
@@ -45,7 +48,7 @@ def forecast_demand(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     `actual_units` shows what `daily` holds for those days. It never enters the forecast.
     """
     past = daily.where(F.col("day") < start)
-    totals = past.where(F.col("day") >= start - HISTORY).groupBy("day").agg(F.sum("units"))
+    totals = past.groupBy("day").agg(F.sum("units"))
     first_day, baseline = _marketplace_baseline(dict(totals.collect()), start, days)
     calendar = (
         past.select(GROUP)
@@ -59,7 +62,8 @@ def forecast_demand(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     def learnt(column: str, window: WindowSpec, since: date = first_day) -> Column:
         is_learnt = (F.col("day") >= since) & (F.col("day") < start)
-        return zero_fill(F.sum(F.when(is_learnt, F.col(column))).over(window))
+        weight = F.pow(0.5, F.date_diff(F.lit(start), "day") / HALF_LIFE.days)
+        return zero_fill(F.sum(F.when(is_learnt, weight * F.col(column))).over(window))
 
     def correction(window: WindowSpec, since: date = first_day) -> Column:
         sold, expected = learnt("units", window, since), learnt("expected", window, since)
@@ -79,23 +83,36 @@ def forecast_demand(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 def _marketplace_baseline(
     totals: Mapping[date, int], start: date, days: int
 ) -> tuple[date, np.ndarray]:
-    """The first day with sales, and a linear trend times a weekday factor for each day from there.
+    """The first day with sales, and from there a linear trend times weekday and month factors.
 
-    Sale days are NaN.
+    The days of sales and outages are NaN.
     """
     if not totals:
         return start, np.zeros(days)
     first_day = min(totals)
     known = (start - first_day).days
-    units = np.array([totals.get(first_day + timedelta(offset), 0) for offset in range(known)])
-    is_sale = units > SALE_FACTOR * np.percentile(units[units > 0], 75)
-    ordinary, offsets = np.flatnonzero(~is_sale), np.arange(known + days)
+    calendar = [first_day + timedelta(offset) for offset in range(known + days)]
+    units = np.array([totals.get(day, 0) for day in calendar[:known]])
+    is_unusual = _sales_and_outages(pd.Series(units))
+    ordinary, offsets = np.flatnonzero(~is_unusual), np.arange(len(calendar))
+    weights = 0.5 ** ((ordinary[-1] - ordinary) / HALF_LIFE.days)
 
     # Within a few weeks the weekly rhythm would pass for a trend.
-    degree = 1 if known >= 2 * RECENT.days else 0
-    baseline = np.polyval(np.polyfit(ordinary, units[ordinary], degree), offsets).clip(min=0)
-    for weekday in range(7):
-        alike = ordinary[ordinary % 7 == weekday]
-        baseline[weekday::7] *= (units[alike].sum() + 1) / (baseline[alike].sum() + 1)
-    baseline[:known][is_sale] = np.nan
+    degree = 1 if len(ordinary) >= 2 * RECENT.days else 0
+    trend = np.polyfit(ordinary, units[ordinary], degree, w=np.sqrt(weights))
+    baseline = np.polyval(trend, offsets).clip(min=0)
+    months = np.array([day.month for day in calendar])
+    for periods, doubt in ((offsets % 7, 1), (months, CREDIBLE_UNITS)):
+        for period in np.unique(periods):
+            alike = ordinary[periods[ordinary] == period]
+            factor = (units[alike].sum() + doubt) / (baseline[alike].sum() + doubt)
+            baseline[periods == period] *= factor
+    baseline[:known][is_unusual] = np.nan
     return first_day, baseline
+
+
+def _sales_and_outages(units: pd.Series) -> np.ndarray:
+    trading = units > 0
+    busy = units.where(trading).rolling(2 * RECENT.days, min_periods=1, center=True).quantile(0.75)
+    idle_days = (~trading).groupby(trading.cumsum()).transform("sum")
+    return ((units > SALE_FACTOR * busy) | (~trading & (idle_days >= OUTAGE_DAYS))).to_numpy()

@@ -235,9 +235,17 @@ class TestDemand:
         rows = rows_of(demand.forecast_demand(daily, FORECAST_START))
         assert [row[2] for row in rows] == pytest.approx([row[3] for row in rows], rel=0.02)
 
-    @pytest.mark.parametrize(("days_ago", "expected"), [(1, 3), (400, 0)])
+    @pytest.mark.parametrize(("days_ago", "expected"), [(1, 3), (400, 3)])
     def test_one_day_of_history_is_enough(self, spark, days_ago, expected):
         cells = [("old", FORECAST_START - timedelta(days_ago), 3), ("new", FORECAST_START, 99)]
         daily = literal_rows(spark, cells, DAILY_UNITS)
         forecast = demand.forecast_demand(daily, FORECAST_START, days=1)
         assert rows_of(forecast) == [("old", FORECAST_START, pytest.approx(expected), 0)]
+
+    def test_year_old_sales_reach_the_forecast(self, spark):
+        days = [FORECAST_START - timedelta(ago) for ago in range(4, 800)]
+        cells = [("gifts", day, 1500 if day.month == 12 else 1000) for day in days]
+        cells += [("retired", day, 10) for day in days[365:]]
+        forecast = demand.forecast_demand(literal_rows(spark, cells, DAILY_UNITS), days[0] + timedelta(1), 1)
+        [(_, _, gifts, _), (_, _, retired, _)] = rows_of(forecast)
+        assert gifts == pytest.approx(1500, rel=0.05) and 0 < retired < 10

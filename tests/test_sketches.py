@@ -57,3 +57,10 @@ def test_heavy_hitters_stand_out_among_far_more_ids_than_are_tracked(spark):
         name: ("seller", pytest.approx(counts[name], abs=total / 1000), total)
         for name in ("giant", "heavy")
     }
+
+
+def test_a_small_share_lists_every_leader_or_is_refused(spark):
+    lines = spark.range(12_000).selectExpr("string(id) AS seller_id", "string(NULL) AS product_id")
+    assert sketches.approx_heavy_hitters(lines, min_share=1 / 12_001).count() == 12_000
+    with pytest.raises(ValueError, match="count the ids exactly"):
+        sketches.approx_heavy_hitters(lines, min_share=1e-6)
