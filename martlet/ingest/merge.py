@@ -11,7 +11,7 @@ from martlet.operators.frames import union_all
 from martlet.operators.merge import latest_per_key, upsert
 from martlet.schemas import PRODUCTS, raw_name
 from martlet.session import run_together
-from martlet.sources.raw import Inputs
+from martlet.sources.raw import Inputs, RawData
 from martlet.sources.scratch import cached, materialize
 from martlet.sources.warehouse import Warehouse
 
@@ -35,20 +35,27 @@ def merge_export(
 ) -> dict[str, DataFrame]:
     """Upsert an export into the tables of `stored`, and store the outcome in `warehouse`.
 
-    Give both the same folder to merge in place. A key's last record replaces all stored rows with
-    that key, so merging an export again changes nothing. Returns those last records by raw table.
+    Give both the same folder to merge in place, which rewrites only the files that hold a replaced
+    row. A key's last record replaces all stored rows with that key, so merging an export again
+    changes nothing. Returns those last records by raw table.
     """
+    stored.verify(map(raw_name, MERGE_KEYS))
     with cached(parse_records(records, MERGE_KEYS, required=MERGE_KEYS)) as parsed:
         before = {source: stored.read(raw_name(source)) for source in MERGE_KEYS}
         picks = [partial(_last_records, parsed, source) for source in MERGE_KEYS]
         winners = dict(zip(MERGE_KEYS, run_together(warehouse.spark, picks), strict=True))
-        merged = {
-            raw_name(source): upsert(before[source], winners[source], key)
-            for source, key in MERGE_KEYS.items()
-        }
+
+        def merge(source: str) -> None:
+            table, key = warehouse.table(raw_name(source)), MERGE_KEYS[source]
+            if stored == RawData(warehouse.spark, warehouse.root) and table.exists():
+                table.replace_keys(winners[source].select(*key), winners[source], run_id)
+            else:
+                table.replace(upsert(before[source], winners[source], key), run_id)
+
         # The ledger goes first: once a table is merged in place, new keys look like old ones.
         warehouse.table(MERGE_LEDGER).replace(_merge_ledger(parsed, before, winners), run_id)
-        warehouse.store_all({**merged, QUARANTINE: rejected_records(parsed)}, run_id)
+        set_aside = partial(warehouse.table(QUARANTINE).replace, rejected_records(parsed), run_id)
+        run_together(warehouse.spark, [set_aside, *(partial(merge, name) for name in MERGE_KEYS)])
     return {raw_name(source): rows for source, rows in winners.items()}
 
 

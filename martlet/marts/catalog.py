@@ -6,7 +6,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from martlet.functions.time import month_start
 from martlet.marts import dimensions, facts
+from martlet.schemas import PURCHASE
 from martlet.sources.raw import Inputs
 
 type TableReader = Callable[[str], DataFrame]
@@ -19,10 +21,22 @@ class Mart:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: str
+    moment: str | None = None
 
     def plan(self, read: TableReader) -> DataFrame:
         return self.build(*map(read, self.inputs))
 
+    def by_month(self, rows: DataFrame) -> DataFrame:
+        """Gather a fact's rows into files by the month of their `moment`.
+
+        Changes mostly concern recent orders, and then touch few files. A filter on the time skips
+        the other files by their statistics.
+        """
+        if self.moment is None:
+            return rows
+        dated = rows.withColumn("month", month_start(self.moment))
+        return dated.hint("rebalance", "month").drop("month")
+
 
 MARTS = {
     "dim_customers": Mart(dimensions.dim_customers, ("raw_customers",), "customer_id"),
@@ -35,15 +49,26 @@ MARTS = {
         facts.fct_orders,
         ("raw_orders", "raw_order_items", "raw_payments", "raw_order_reviews"),
         "order_id",
+        PURCHASE,
     ),
     "fct_order_items": Mart(
-        facts.fct_order_items, ("raw_order_items", "raw_orders"), "order_item_key"
+        facts.fct_order_items, ("raw_order_items", "raw_orders"), "order_item_key", PURCHASE
+    ),
+    "fct_payments": Mart(
+        facts.fct_payments, ("raw_payments", "raw_orders"), "payment_key", PURCHASE
+    ),
+    "fct_reviews": Mart(
+        facts.fct_reviews, ("raw_order_reviews", "raw_orders"), "review_key", "review_creation_ts"
     ),
-    "fct_payments": Mart(facts.fct_payments, ("raw_payments", "raw_orders"), "payment_key"),
-    "fct_reviews": Mart(facts.fct_reviews, ("raw_order_reviews", "raw_orders"), "review_key"),
 }
 CHILD_FACTS = ("fct_order_items", "fct_payments", "fct_reviews")
 
+# The marts that read only inputs, and then those that read other marts.
+BUILD_ORDER = (
+    [name for name, mart in MARTS.items() if MARTS.keys().isdisjoint(mart.inputs)],
+    [name for name, mart in MARTS.items() if not MARTS.keys().isdisjoint(mart.inputs)],
+)
+
 
 def lazy_marts(raw: Inputs) -> TableReader:
     """A reader of marts and inputs by name that stores nothing: each mart is a plan over `raw`."""

@@ -18,30 +18,29 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
-def without_copies(
-    stream: DataFrame, key: str, watermark: tuple[str, str] | None = None
-) -> DataFrame:
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """One row per `key` of a stream, however often and however far apart its copies arrive.
 
-    Every key is remembered for good, unless a `watermark` gives a time column and a delay. Keys are
-    then forgotten after that delay, and rows that are older still are ignored.
+    Every key is remembered for good.
+    """
+    return thinned(stream, key).dropDuplicates([key])
+
+
+def thinned(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Of each Arrow batch, one row for each `key`: the last by `order`.
 
-    In a stream `dropDuplicates` combines nothing before it shuffles, so one task would get every
-    copy of a row that is resent in a loop. Each Arrow batch therefore sheds its own copies first.
+    A stateful step of a stream combines nothing before it shuffles, so without this one task would
+    get every row of a hot key, such as a row that is resent in a loop.
     """
+    last_first = [(column, "descending") for column in order]
 
     # Nested, so that it is sent to the executors whole and they need not have this package.
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+            ranked = batch.sort_by(last_first) if last_first else batch
+            yield ranked.take(pc.index_in(ranked[key].unique(), ranked[key]))
 
-    thinned = stream.mapInArrow(first_of_each_key, stream.schema)
-    if watermark is None:
-        return thinned.dropDuplicates([key])
-    moment, delay = watermark
-    # Spark accepts only a zoned timestamp for a watermark.
-    zoned = thinned.withColumn(moment, F.col(moment).cast("timestamp"))
-    return zoned.withWatermark(moment, delay).dropDuplicates([key, moment])
+    return stream.mapInArrow(one_of_each_key, stream.schema)
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,3 +51,9 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFra
     """
     untouched = stored.join(updates.select(*key), list(key), "left_anti")
     return untouched.select(*stored.columns).unionByName(updates)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in which null equals null."""
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.col(n).eqNullSafe(F.col(f"wanted_{n}")) for n in keys.columns], how)

@@ -1,21 +1,21 @@
 """Bringing stored marts up to date by rebuilding only the rows that some changes can affect.
 
 A full build shuffles every order and line. Here only the changed orders and their buyers go through
-the joins and aggregates, while all other rows are copied from the stored marts as they are.
+the joins and aggregates, and only the stored files that held one of them are rewritten.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martlet.marts.catalog import CHILD_FACTS, MARTS
 from martlet.marts.dimensions import dim_customers_unique
 from martlet.marts.selections import PERSON
 from martlet.operators.frames import union_all
+from martlet.operators.merge import with_keys
 from martlet.operators.skew import semi_join
-from martlet.plans.build import build_marts
+from martlet.plans.build import LOOKUP, build_marts
 from martlet.session import run_together
 from martlet.sources.raw import Inputs
 from martlet.sources.scratch import materialize
@@ -24,7 +24,7 @@ from martlet.sources.warehouse import Warehouse
 FACTS = ("fct_orders", *CHILD_FACTS)
 FACT_SOURCES = MARTS["fct_orders"].inputs
 
-# Building these needs no shuffle, so it is as cheap as copying them.
+# Each row of these comes from one raw row.
 PLAIN_DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers")
 
 
@@ -40,14 +40,25 @@ def update_marts(
     # This needs the marts as they are before the update.
     persons = materialize(_affected_persons(raw, marts, order_ids, changes["raw_customers"]))
 
-    steps = [
-        partial(build_marts, raw, marts, PLAIN_DIMENSIONS, run_id),
-        partial(_update_facts, raw, marts, order_ids, run_id),
-    ]
-    run_together(marts.spark, steps)
+    steps = [partial(_update_dimension, raw, marts, n, changes, run_id) for n in PLAIN_DIMENSIONS]
+    run_together(marts.spark, [*steps, partial(_update_facts, raw, marts, order_ids, run_id)])
     _update_profiles(marts, persons, run_id)
 
 
+def _update_dimension(
+    raw: Inputs, marts: Warehouse, name: str, changes: Mapping[str, DataFrame], run_id: str | None
+) -> None:
+    mart = MARTS[name]
+    if LOOKUP in mart.inputs and _differ(raw.category_map, marts.read(LOOKUP)):
+        return build_marts(raw, marts, [name], run_id)
+    rows = mart.plan({**changes, LOOKUP: raw.category_map}.get)
+    marts.table(name).replace_keys(rows.select(mart.key), rows, run_id)
+
+
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    return not one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
+
+
 def _affected_persons(
     raw: Inputs, marts: Warehouse, order_ids: DataFrame, changed_customers: DataFrame
 ) -> DataFrame:
@@ -70,17 +81,14 @@ def _update_facts(raw: Inputs, marts: Warehouse, order_ids: DataFrame, run_id: s
     picked = run_together(marts.spark, [partial(of_changed_orders, name) for name in FACT_SOURCES])
     sources = dict(zip(FACT_SOURCES, picked, strict=True))
 
-    def updated(name: str) -> DataFrame:
-        untouched = marts.read(name).join(order_ids, "order_id", "left_anti")
-        return MARTS[name].plan(sources.get).unionByName(untouched)
+    def update(name: str) -> None:
+        marts.table(name).replace_keys(order_ids, MARTS[name].plan(sources.get), run_id)
 
-    marts.store_all({name: updated(name) for name in FACTS}, run_id)
+    run_together(marts.spark, [partial(update, name) for name in FACTS])
 
 
 def _update_profiles(marts: Warehouse, persons: DataFrame, run_id: str | None) -> None:
     # Customer records without a person share one profile, so null is a key like any other.
-    affected, is_affected = persons.toDF("affected"), F.col(PERSON).eqNullSafe(F.col("affected"))
-    records = materialize(marts.read("dim_customers").join(affected, is_affected, "left_semi"))
-    untouched = marts.read("dim_customers_unique").join(affected, is_affected, "left_anti")
-    profiles = dim_customers_unique(records, marts.read("fct_orders")).unionByName(untouched)
-    marts.table("dim_customers_unique").replace(profiles, run_id)
+    records = materialize(with_keys(marts.read("dim_customers"), persons, "left_semi"))
+    profiles = dim_customers_unique(records, marts.read("fct_orders"))
+    marts.table("dim_customers_unique").replace_keys(persons, profiles, run_id)

@@ -1,5 +1,7 @@
 """The end-to-end jobs: a full refresh from CSV files, and an update from the next export."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,22 @@ class Project:
         return len(runs) == 1 and None not in runs
 
 
-def full_refresh(spark: SparkSession, csv_folder: str, output_folder: str) -> Outcome:
+def full_refresh(
+    spark: SparkSession,
+    csv_folder: str,
+    output_folder: str,
+    renames: Mapping[str, str] | None = None,
+) -> Outcome:
     """CSV files to raw tables, marts, checks, snapshots and both dashboards.
 
     Failed checks are stored and returned but stop nothing. Started again after a stop, the job
-    skips the tables that it had finished, unless the CSV files have changed since.
+    skips the tables that it had finished, unless the CSV files have changed since. `renames` maps
+    names in the files' headers to the declared ones.
     """
     project = Project(spark, output_folder)
     inputs = files.fingerprint(spark, [f"{csv_folder}/*.csv"])
     with resumable_run(spark, output_folder, "refresh", inputs) as run_id:
-        load_csv_files(csv_folder, project.raw, run_id)
+        load_csv_files(csv_folder, project.raw, run_id, renames)
         build_marts(project.sources, project.marts, run_id=run_id)
         outcome = check_stored_marts(project.marts, run_id)
         export_snapshots(project.marts.read, project.snapshots, run_id=run_id)
@@ -64,6 +72,8 @@ def apply_export(export: Inputs, stored: Inputs, output_folder: str) -> None:
     tables that it had finished and builds the other marts in full.
     """
     project = Project(stored.spark, output_folder)
+    stored.verify([LOOKUP, *map(raw_name, MERGE_KEYS)])
+    export.verify(["csv_records"])
     in_place = stored == project.sources
     is_incremental = in_place and project.has_current_marts()
     inputs = export.fingerprint(["csv_records"])

@@ -15,7 +15,7 @@ A table has one writer at a time. Nothing is deleted, so readers of an earlier v
 import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -49,7 +49,8 @@ class MissingTableError(FileNotFoundError):
 class Commit:
     """One version of a table: the folders that hold its rows, oldest first, and its schema.
 
-    If it has a `key`, a row in a later folder supersedes the earlier ones with that key.
+    Of a folder that was partly rewritten, the remaining files are listed instead. If it has a `key`,
+    a row in a later folder supersedes the earlier ones with that key.
     """
 
     number: int
@@ -67,16 +68,22 @@ class Commit:
 NO_COMMIT = Commit(number=0, tag=None, folders=[], schema={})
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table:
     """One stored table, whether or not it has been written yet."""
 
     spark: SparkSession
     path: str
+    _seen: int = field(default=0, init=False, compare=False, repr=False)
 
     def latest_commit(self) -> Commit:
-        newest = files.last_match(self.spark, f"{self.path}/_commits/*.json")
-        return Commit(**json.loads(files.read_text(self.spark, newest))) if newest else NO_COMMIT
+        """Commit files are listed only if the last one seen is no longer the latest."""
+        newest, successor = self._commit_path(self._seen), self._commit_path(self._seen + 1)
+        if not (self._seen and files.exists(self.spark, newest)) or files.exists(self.spark, successor):
+            newest = files.last_match(self.spark, f"{self.path}/_commits/*.json")
+        commit = Commit(**json.loads(files.read_text(self.spark, newest))) if newest else NO_COMMIT
+        self._seen = commit.number
+        return commit
 
     def exists(self) -> bool:
         return self.latest_commit() is not NO_COMMIT
@@ -86,7 +93,7 @@ class Table:
         return tag is not None and self.latest_commit().tag == tag
 
     def data_folders(self) -> list[str]:
-        """The plain Parquet folders that hold the current rows, oldest first."""
+        """The plain Parquet folders or files that hold the current rows, oldest first."""
         return [f"{self.path}/{folder}" for folder in self.latest_commit().folders]
 
     def obsolete_folders(self) -> list[str]:
@@ -151,17 +158,37 @@ class Table:
         """Add or replace `rows`, at most one per key. Those that meet `remove` are deleted.
 
         Only `rows` are written, and readers take each key's newest. A table that has reached
-        `max_folders` is first rewritten without its superseded rows, which bounds that work.
+        `max_folders` is compacted first, which bounds that work.
         """
         if self.has_tag(tag):
             return
-        base = self.latest_commit()
-        if len(base.folders) >= max_folders:
-            current = self.read().withColumn(REMOVED, F.lit(False))
-            self._write(current, replace(base, folders=[]), base.tag)
+        if len(self.data_folders()) >= max_folders:
+            self._compact()
         marked = rows.withColumn(REMOVED, F.lit(False) if remove is None else remove)
         self._write(marked, replace(self.latest_commit(), key=key), tag)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
+        """Put `rows` in the place of all stored rows with one of `keys`, null being a key too.
+
+        Only the files that hold such a row are rewritten, so without keys nothing is.
+        """
+        if self.has_tag(tag):
+            return
+        base = self.latest_commit()
+        if keys.isEmpty():
+            return self._commit(base, tag, [], StructType.fromJson(base.schema))
+        file = F.regexp_extract("_metadata.file_path", f"{VERSION}=[^/]+/[^/]+$", 0).alias("file")
+        hits = merge.with_keys(self._scan(base).select(*keys.columns, file), keys, "left_semi")
+        touched = {name for (name,) in hits.select("file").distinct().collect()}
+        spared = set(base.folders)
+        for folder in spared & {name.partition("/")[0] for name in touched}:
+            names = files.matching_names(self.spark, f"{self.path}/{folder}/*.parquet")
+            spared = spared - {folder} | {f"{folder}/{name}" for name in names}
+        old = self._scan(replace(base, folders=sorted(touched))).drop(VERSION)
+        neighbours = merge.with_keys(old, keys, "left_anti")
+        renewed = neighbours.unionByName(rows, allowMissingColumns=True)
+        self._write(renewed, replace(base, folders=sorted(spared - touched)), tag)
+
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[date | None] | None = None
     ) -> None:
@@ -194,15 +221,23 @@ class Table:
     def _compact(self) -> None:
         """Rewrite the newest folders as one.
 
-        An old folder stays while it holds more writes than all later ones together, so a row is
-        rewritten only a logarithmic number of times.
+        An old folder stays while it holds more writes or bytes than all later ones together, so a
+        row is rewritten only a logarithmic number of times.
         """
         commit = self.latest_commit()
         spans = pairwise([0, *map(_write_number, commit.folders)])
-        is_outweighed = [last - before <= commit.number - last for before, last in spans]
-        if any(is_outweighed):
-            kept, newest = commit.split_at(is_outweighed.index(True))
-            self._write(self._scan(newest).drop(VERSION), kept, commit.tag)
+        sizes = [files.size(self.spark, f"{self.path}/{folder}") for folder in commit.folders]
+        is_outweighed = [
+            last - before <= commit.number - last and sizes[place] <= sum(sizes[place + 1 :])
+            for place, (before, last) in enumerate(spans)
+        ]
+        kept, newest = commit.split_at([*is_outweighed[:-2], True].index(True))
+        rows = self._scan(newest)
+        if commit.key:
+            rows = merge.latest_per_key(rows, commit.key, [VERSION])
+            # The mark of a removed row is needed only while an older folder may hold the row.
+            rows = rows if kept.folders else rows.where(~F.col(REMOVED).eqNullSafe(True))
+        self._write(rows.drop(VERSION), kept, commit.tag)
 
     def _write(self, rows: DataFrame, base: Commit, tag: str | None, **options: str) -> None:
         """Commit a version that consists of the folders of `base` and a new one with `rows`."""
@@ -220,10 +255,14 @@ class Table:
 
     def _commit(self, base: Commit, tag: str | None, added: list[str], schema: StructType) -> None:
         commit = Commit(base.number + 1, tag, base.folders + added, schema.jsonValue(), base.key)
-        path = f"{self.path}/_commits/{commit.number:010d}.json"
-        files.write_new_text(self.spark, path, json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        files.write_new_text(self.spark, self._commit_path(commit.number), text)
+        self._seen = commit.number
         log.info("Stored version %d of %s", commit.number, self.path)
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
 
 @dataclass(frozen=True)
 class Warehouse:

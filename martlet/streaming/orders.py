@@ -1,8 +1,6 @@
 """Live views of the change feed: each order's current state, and changes per hour.
 
-To count a change once, both remember every `change_id`. If the feed is known never to fall behind
-by more than some time, pass that as `forget_after`, such as '30 days'. Older ids are then released,
-and a row whose `arrival_ts` lags further behind the newest one is ignored.
+To count a change once however late its copy comes, both remember every `change_id`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +21,7 @@ MAX_DELAY_HOURS = 48
 
 
 def start_order_state(
-    changes: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    forget_after: str | None = None,
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per order with its latest change. A deleted order stays, marked as such."""
     outcome = F.struct(
@@ -37,7 +32,7 @@ def start_order_state(
     )
     last = F.max_by(outcome, F.struct(*CHANGE_ORDER))
     states = (
-        _distinct_changes(changes, forget_after)
+        _distinct_changes(changes)
         .groupBy("order_id")
         .agg(last.alias("last"), F.count("*").alias("changes"))
         .select("order_id", "last.*", "changes")
@@ -51,15 +46,12 @@ def order_state(warehouse: Warehouse) -> DataFrame:
 
 
 def start_status_counts(
-    changes: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    forget_after: str | None = None,
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count distinct changes per hour and state, leaving out those that came too late."""
     state = default_label(change_state())
     counts = (
-        _distinct_changes(changes.where(~_is_too_late()), forget_after)
+        _distinct_changes(changes.where(~_is_too_late()))
         .groupBy(hour_start("change_ts").alias("hour_start"), state.alias("state"))
         .agg(F.count("*").alias("changes"))
     )
@@ -78,10 +70,9 @@ def status_counts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(STATUS_COUNTS)
 
 
-def _distinct_changes(changes: DataFrame, forget_after: str | None) -> DataFrame:
-    needed = changes.select("order_id", *CHANGE_ORDER, "arrival_ts", "change_type", "order_status")
-    watermark = ("arrival_ts", forget_after) if forget_after else None
-    return without_copies(needed, "change_id", watermark)
+def _distinct_changes(changes: DataFrame) -> DataFrame:
+    needed = changes.select("order_id", *CHANGE_ORDER, "change_type", "order_status")
+    return without_copies(needed, "change_id")
 
 
 def _is_too_late() -> Column:
