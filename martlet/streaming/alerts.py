@@ -14,13 +14,17 @@ from martlet.functions.commerce import (
     review_sentiment,
 )
 from martlet.functions.time import days, elapsed_days
+from martlet.operators.frames import union_all
 from martlet.operators.running import Following
 from martlet.schemas import DELIVERY, ESTIMATE
+from martlet.sources.scratch import materialize
 from martlet.sources.warehouse import Warehouse
-from martlet.streaming.runner import start_stream
+from martlet.streaming.runner import start_stream, stream_to_table
 
 REVIEW_ALERTS = "review_alerts"
-STALL_WATCH = "stall_watch"
+PENDING_CHANGES = "pending_changes"
+ENDED_STALLS = "ended_stalls"
+SALTS = 16
 
 
 def start_review_alerts(
@@ -32,11 +36,10 @@ def start_review_alerts(
 ) -> StreamingQuery:
     """Append an alert for each negative review written around the time of a late delivery.
 
-    Either side may come first, by any margin, so late orders and negative reviews must be kept for
-    good. They are kept in a table and matched batch by batch. A stream-stream join would hold them
-    in the executors' state instead, where a hot order cannot be split.
+    Either side may come first, by any margin, so late orders and negative reviews are kept for good
+    in Spark's state store, where a batch looks up only its own orders. A late order is kept once
+    for each salt, so that the reviews of a hot one are spread over several tasks.
     """
-    waiting, alerts = warehouse.table("review_alert_candidates"), warehouse.table(REVIEW_ALERTS)
     days_late = elapsed_days(ESTIMATE, DELIVERY)
     late_orders = orders.where(has_status(DELIVERED) & (days_late > 0)).select(
         "order_id", DELIVERY, days_late.alias("days_late")
@@ -44,24 +47,15 @@ def start_review_alerts(
     bad_reviews = reviews.where(review_sentiment("review_score") == NEGATIVE).select(
         "order_id", "review_id", "review_score", "review_creation_ts"
     )
-
-    def matches(with_orders: DataFrame, with_reviews: DataFrame) -> DataFrame:
-        late = with_orders.select(*late_orders.columns).where(F.col(DELIVERY).isNotNull())
-        return (
-            with_reviews.select(*bad_reviews.columns)
-            .join(late, "order_id")
-            .withColumn("days_after_delivery", elapsed_days(DELIVERY, "review_creation_ts"))
-            .where(F.abs("days_after_delivery") <= within_days)
-            .select("order_id", "review_id", "review_score", "days_late", "days_after_delivery")
-        )
-
-    def write(batch: DataFrame, tag: str) -> None:
-        waiting.append(batch, tag)
-        earlier, arrived = waiting.read_last_write()
-        alerts.append(matches(waiting.read(), arrived).unionByName(matches(arrived, earlier)), tag)
-
-    candidates = late_orders.unionByName(bad_reviews, allowMissingColumns=True)
-    return start_stream(candidates, warehouse, REVIEW_ALERTS, write, every)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    alerts = (
+        bad_reviews.withColumn("salt", F.pmod(F.hash(*bad_reviews.columns), SALTS))
+        .join(late_orders.withColumn("salt", every_salt), ["order_id", "salt"])
+        .withColumn("days_after_delivery", elapsed_days(DELIVERY, "review_creation_ts"))
+        .where(F.abs("days_after_delivery") <= within_days)
+        .select("order_id", "review_id", "review_score", "days_late", "days_after_delivery")
+    )
+    return stream_to_table(alerts, warehouse, REVIEW_ALERTS, every)
 
 
 def review_alerts(warehouse: Warehouse) -> DataFrame:
@@ -74,11 +68,11 @@ def start_stalled_orders(
 ) -> StreamingQuery:
     """Raise an alert for each change that left an order open and was not followed up in time.
 
-    The watch table holds the open changes that have stalled or still may. Time is the feed's own:
-    its newest change. A late change can only shorten a wait, so a change that has left the watch
-    never returns, and a batch needs the log only from its own earliest change onwards.
+    Time is the feed's own: its newest change. Open changes that nothing has followed are pending,
+    one for each open order. Stalls that have ended are kept apart. A late change can only shorten a
+    wait, so a batch reads those and the log only from its own earliest change onwards.
     """
-    log, watch = warehouse.table("stall_change_log"), warehouse.table(STALL_WATCH)
+    log, pending, ended = map(warehouse.table, ("stall_change_log", PENDING_CHANGES, ENDED_STALLS))
     deadline, resumed = F.col("change_ts") + days(patience_days), F.col("resumed_ts")
 
     def write(batch: DataFrame, tag: str) -> None:
@@ -86,30 +80,38 @@ def start_stalled_orders(
         earlier, arrived = log.read_last_write()
         # As text, the time passes through Python without meeting any time zone.
         earliest = arrived.agg(F.min("change_ts").cast("string")).first()[0]
-        is_recent = F.col("change_ts") >= F.lit(earliest).cast("timestamp_ntz")
+        earliest = F.lit(earliest).cast("timestamp_ntz")
+        is_recent = F.col("change_ts") >= earliest
         now = log.read().where(is_recent).agg(F.max("change_ts")).scalar()
 
         logged = arrived.unionByName(of_orders(earlier.where(is_recent), arrived))
-        known = logged.withColumn("resumed_ts", F.lit(None).cast("timestamp_ntz"))
-        if watch.exists():
-            watched = watch.read()
-            overdue = watched.where(~F.col("stalled") & (deadline < now))
-            for rows in (of_orders(watched, arrived), overdue):
-                known = known.unionByName(rows.select(*known.columns))
+        logged = logged.withColumn("resumed_ts", F.lit(None).cast("timestamp_ntz"))
+        waiting = revisable = logged.limit(0)
+        if pending.exists():
+            overdue = pending.read().where(~F.col("stalled") & (deadline < now))
+            waiting = of_orders(pending.read(), arrived).unionByName(overdue)
+            revisable = materialize(of_orders(ended.read().where(resumed >= earliest), arrived))
+        known = union_all(rows.select(*logged.columns) for rows in (logged, waiting, revisable))
+        waits = materialize(_open_changes(known).withColumn("deadline_ts", deadline))
 
-        waits = _open_changes(known).withColumns(
-            {"deadline_ts": deadline, "stalled": F.coalesce(resumed, now) > deadline}
-        )
-        watch.upsert(waits, ["change_id"], tag, remove=resumed <= deadline)
+        # A stall that a late change disproves is recorded again, with the earlier time.
+        disproved = waits.where(resumed <= deadline).join(revisable, "change_id", "left_semi")
+        ended.append(waits.where(resumed > deadline).unionByName(disproved), tag)
+        watched = waits.withColumn("stalled", now > deadline)
+        pending.upsert(watched, ["change_id"], tag, remove=resumed.isNotNull())
 
-    return start_stream(changes, warehouse, STALL_WATCH, write, every)
+    return start_stream(changes, warehouse, "stalled_orders", write, every)
 
 
 def stalled_orders(warehouse: Warehouse) -> DataFrame:
     """The current alerts. `resumed_ts` tells when the order moved again, if it has."""
-    alerts = warehouse.read(STALL_WATCH).where("stalled")
-    status = F.col("state").alias("order_status")
-    return alerts.select("change_id", "order_id", status, "deadline_ts", "resumed_ts")
+    ongoing = warehouse.read(PENDING_CHANGES).where("stalled").drop("stalled")
+    return (
+        ongoing.unionByName(warehouse.read(ENDED_STALLS))
+        .groupBy("change_id", "order_id", F.col("state").alias("order_status"), "deadline_ts")
+        .agg(F.min("resumed_ts").alias("resumed_ts"))
+        .where("resumed_ts IS NULL OR resumed_ts > deadline_ts")
+    )
 
 
 def _open_changes(changes: DataFrame) -> DataFrame:

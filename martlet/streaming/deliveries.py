@@ -1,19 +1,25 @@
 """Daily on-time figures that follow corrections, cancellations and deletes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from datetime import date
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martlet.changes.feed import CHANGE_ORDER, is_delete, latest_changes, of_orders
+from martlet.changes.feed import is_delete
 from martlet.functions.commerce import is_timed_delivery, on_time_flag
-from martlet.functions.measures import ratio
-from martlet.functions.time import SECONDS_PER_DAY, day_of, elapsed_seconds
+from martlet.functions.measures import ratio, zero_fill
+from martlet.functions.time import SECONDS_PER_DAY, day_of, elapsed_seconds, midnight
+from martlet.operators.merge import thinned
 from martlet.schemas import DELIVERY, ESTIMATE, PURCHASE
-from martlet.sources.scratch import cached
 from martlet.sources.warehouse import Warehouse
-from martlet.streaming.runner import add_to_totals, start_stream
+from martlet.streaming.runner import add_to_totals, advance_state, start_stream
 
 DAILY_DELIVERIES = "daily_deliveries"
+MICROSECONDS = 10**6
 
 
 def start_delivery_kpis(
@@ -21,47 +27,68 @@ def start_delivery_kpis(
 ) -> StreamingQuery:
     """Keep totals per delivery day over the orders whose latest change is a delivery.
 
-    A batch takes back what its orders counted for so far and adds what they count for now. The
-    totals are exact numbers, so nothing drifts however often an order is corrected.
+    Spark's state store holds what each order counts for. A batch looks up only its own orders,
+    takes back what they counted for so far and adds what they count for now. The totals are exact
+    numbers, so nothing drifts however often an order is corrected.
     """
-    daily, counted = warehouse.table(DAILY_DELIVERIES), warehouse.table("delivery_outcomes")
+    daily = warehouse.table(DAILY_DELIVERIES)
 
     def write(batch: DataFrame, tag: str) -> None:
-        with cached(latest_changes(_outcomes(batch))) as arrived:
-            known = counted.read() if counted.exists() else arrived.limit(0)
-            before = of_orders(known, arrived)
-            after = latest_changes(before.unionByName(arrived))
-            increments = _contributions(after, 1).unionByName(_contributions(before, -1))
-            totals = add_to_totals(daily, increments, ["delivery_date"])
-            # The totals go first, as they need the outcomes from before this batch.
-            daily.replace(totals.where(F.col("delivered_orders") > 0), tag)
-            counted.upsert(after, ["order_id"], tag)
+        if daily.has_tag(tag):
+            return advance_state(batch)
+        totals = add_to_totals(daily, batch, ["delivery_date"])
+        daily.replace(totals.where(F.col("delivered_orders") > 0), tag)
 
-    return start_stream(changes, warehouse, DAILY_DELIVERIES, write, every)
+    return start_stream(_increments(_outcomes(changes)), warehouse, DAILY_DELIVERIES, write, every)
 
 
 def delivery_kpis(warehouse: Warehouse) -> DataFrame:
     """Deliveries, those on time and the mean delivery time for each day of delivery."""
-    mean_days = ratio("delivery_seconds", "delivered_orders") / SECONDS_PER_DAY
+    mean_days = ratio("microseconds", "delivered_orders") / (SECONDS_PER_DAY * MICROSECONDS)
     totals = warehouse.read(DAILY_DELIVERIES)
-    return totals.withColumn("avg_days_to_delivery", mean_days).drop("delivery_seconds")
+    return totals.withColumn("avg_days_to_delivery", mean_days).drop("microseconds")
 
 
 def _outcomes(changes: DataFrame) -> DataFrame:
-    """What each change would count for. `delivery_date` is null for one that counts for nothing."""
-    return changes.select(
-        "order_id",
-        *CHANGE_ORDER,
-        F.when(~is_delete() & is_timed_delivery(), day_of(DELIVERY)).alias("delivery_date"),
-        on_time_flag(DELIVERY, ESTIMATE).alias("on_time"),
-        elapsed_seconds(PURCHASE, DELIVERY).alias("seconds"),
-    )
+    """When each change happened and what it would count for, all as whole numbers."""
+
+    def microseconds(start: Column | str, end: str) -> Column:
+        return elapsed_seconds(start, end) * MICROSECONDS
+
+    numbers = {
+        "moment": microseconds(midnight(date(1970, 1, 1)), "change_ts"),
+        "change_id": F.col("change_id"),
+        "counts": ~is_delete() & is_timed_delivery(),
+        "day": F.unix_date(day_of(DELIVERY)),
+        "on_time": on_time_flag(DELIVERY, ESTIMATE),
+        "microseconds": microseconds(PURCHASE, DELIVERY),
+    }
+    columns = (zero_fill(number.cast("long")).alias(name) for name, number in numbers.items())
+    return changes.select("order_id", *columns)
+
+
+def _increments(outcomes: DataFrame) -> DataFrame:
+    """What the daily totals gain and lose as each order's latest change gives way to a later one."""
+    kept = outcomes.drop("order_id")
+    names = kept.columns
 
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def supersede(
+        order: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(max(rows[names].to_numpy().tolist()) for rows in arrivals)
+        before = list(state.get) if state.exists else []
+        if newest > before:
+            state.update(tuple(newest))
+            entries = [[*newest, 1], [*before, -1]] if before else [[*newest, 1]]
+            yield pd.DataFrame(entries, columns=[*names, "sign"])
 
-def _contributions(outcomes: DataFrame, sign: int) -> DataFrame:
-    return outcomes.where(F.col("delivery_date").isNotNull()).select(
-        "delivery_date",
-        F.lit(sign).cast("long").alias("delivered_orders"),
-        (F.col("on_time").cast("long") * sign).alias("on_time_orders"),
-        (F.col("seconds") * sign).cast("decimal(38,6)").alias("delivery_seconds"),
+    by_order = thinned(outcomes, "order_id", ["moment", "change_id"]).groupBy("order_id")
+    schemas = (kept.withColumn("sign", F.lit(1).cast("long")).schema, kept.schema)
+    signed = by_order.applyInPandasWithState(supersede, *schemas, "append", GroupStateTimeout.NoTimeout)
+    return signed.where("counts = 1").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("delivery_date"),
+        F.col("sign").alias("delivered_orders"),
+        (F.col("on_time") * F.col("sign")).alias("on_time_orders"),
+        (F.col("microseconds") * F.col("sign")).cast("decimal(38,0)").alias("microseconds"),
     )

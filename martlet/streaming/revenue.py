@@ -1,22 +1,46 @@
 """Monthly revenue per state, kept current as payments arrive."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlet.functions.commerce import default_label
+from martlet.functions.commerce import default_label, is_billable
 from martlet.functions.measures import money_total
 from martlet.functions.time import month_start
 from martlet.marts.facts import order_payment_totals
-from martlet.marts.selections import billable_orders, with_customer
-from martlet.operators.skew import as_lookup, semi_join
+from martlet.marts.selections import with_customer
+from martlet.operators.skew import as_lookup
 from martlet.schemas import PURCHASE
-from martlet.sources.scratch import cached
+from martlet.sources.scratch import cached, scratch_path
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import add_to_totals, start_stream
 
 STATE_REVENUE = "state_revenue"
 UNKNOWN_ORDER_PAYMENTS = "unknown_order_payments"
+ORDERS_PER_BUCKET = 500_000
+
+
+class OrderLookup:
+    """Each order's state and billable month, joined once and written in buckets by order id."""
+
+    def __init__(self, orders: DataFrame, customers: DataFrame, per_bucket: int = ORDERS_PER_BUCKET):
+        self._bucket = F.pmod(F.xxhash64("order_id"), max(ceil(orders.count() / per_bucket), 1))
+        entries = with_customer(orders, customers, "customer_state").select(
+            "order_id",
+            F.when(is_billable(), month_start(PURCHASE)).alias("month"),
+            default_label("customer_state").alias("customer_state"),
+            self._bucket.alias("bucket"),
+        )
+        folder = scratch_path(orders.sparkSession)
+        entries.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        self._entries = orders.sparkSession.read.schema(entries.schema).parquet(folder)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The buckets that hold the orders of `rows`. No other bucket is read."""
+        wanted = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return self._entries.where(F.col("bucket").isin(wanted))
 
 
 def start_state_revenue(
@@ -28,15 +52,21 @@ def start_state_revenue(
 ) -> StreamingQuery:
     """Add payments of billable orders to stored totals, and set those without an order aside.
 
-    The fixed tables are first narrowed to a batch's orders and customers. Spark can do that by
-    broadcasting a small batch, whereas outer joins would shuffle both tables for every one.
+    Orders and customers are read once, when the stream starts.
     """
     totals, set_aside = warehouse.table(STATE_REVENUE), warehouse.table(UNKNOWN_ORDER_PAYMENTS)
-    headers = orders.select("order_id", "customer_id", "order_status", PURCHASE)
+    lookup = OrderLookup(orders, customers)
 
     def write(batch: DataFrame, tag: str) -> None:
-        with cached(headers.join(order_payment_totals(batch), "order_id")) as paid:
-            increments = _by_month_and_state(billable_orders(paid), customers)
+        with cached(order_payment_totals(batch).join(lookup.around(batch), "order_id")) as paid:
+            increments = (
+                paid.where(F.col("month").isNotNull())
+                .groupBy("month", "customer_state")
+                .agg(
+                    F.sum("payment_count").alias("payments"),
+                    money_total("payment_total").alias("revenue"),
+                )
+            )
             totals.replace(add_to_totals(totals, increments, ["month", "customer_state"]), tag)
             known = as_lookup(paid.select("order_id"))
             set_aside.append(batch.join(known, "order_id", "left_anti"), tag)
@@ -47,16 +77,3 @@ def start_state_revenue(
 def state_revenue(warehouse: Warehouse) -> DataFrame:
     """The payments and revenue so far for each purchase month and customer state."""
     return warehouse.read(STATE_REVENUE)
-
-
-def _by_month_and_state(paid_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    buyers = semi_join(customers, paid_orders, "customer_id")
-    month, state = month_start(PURCHASE), default_label("customer_state")
-    return (
-        with_customer(paid_orders, buyers, "customer_state")
-        .groupBy(month.alias("month"), state.alias("customer_state"))
-        .agg(
-            F.sum("payment_count").alias("payments"),
-            money_total("payment_total").alias("revenue"),
-        )
-    )

@@ -65,8 +65,7 @@ def stream_to_table(
 
     def write(batch: DataFrame, tag: str) -> None:
         if table.has_tag(tag):
-            # The rows are stored, but Spark's state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         elif key:
             table.upsert(batch, key, tag)
         else:
@@ -75,6 +74,11 @@ def stream_to_table(
     return start_stream(rows, warehouse, name, write, every, "update" if key else "append")
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Compute a replayed batch whose rows are stored already, as Spark's state moves on only then."""
+    batch.write.format("noop").mode("append").save()
+
+
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored totals plus `increments`, whose columns other than `keys` are all summed."""
     rows = increments.unionByName(table.read()) if table.exists() else increments

@@ -8,11 +8,11 @@ import pytest
 
 from martlet.ingest.load import LEDGER
 from martlet.sources.raw import RawData
-from martlet.streaming import alerts, orders, revenue
+from martlet.streaming import alerts, deliveries, orders, revenue
 from martlet.streaming.catalog import STREAMS, run_stream
-from martlet.streaming.runner import await_all
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 from tests.support.faults import stopped_after_commit_of, stopped_before_commit_of
+from tests.support.plans import watching_plans
 from tests.support.tables import arrow_table
 
 # For each stream, a table that it writes last in every batch.
@@ -20,10 +20,10 @@ LAST_WRITTEN = {
     "csv_ingest": LEDGER,
     "order_state": orders.ORDER_STATE,
     "status_counts": orders.STATUS_COUNTS,
-    "delivery_kpis": "delivery_outcomes",
+    "delivery_kpis": deliveries.DAILY_DELIVERIES,
     "state_revenue": revenue.UNKNOWN_ORDER_PAYMENTS,
     "order_reviews": alerts.REVIEW_ALERTS,
-    "stalled_orders": alerts.STALL_WATCH,
+    "stalled_orders": alerts.PENDING_CHANGES,
 }
 SET_ASIDE = {
     orders.LATE_CHANGES: "FROM order_changes WHERE arrival_ts > change_ts + INTERVAL 48 HOUR",
@@ -83,15 +83,42 @@ def test_a_stall_is_raised_as_time_passes_and_withdrawn_by_a_late_change(inbox,
 
 
 @pytest.mark.parametrize("name", ["order_state", "status_counts"])
-def test_old_change_ids_can_be_forgotten_without_counting_their_copies(inbox, warehouse, name):
-    def ids_released_by(*days):
-        changes = [(day, "upsert", *[f"2024-01-{day:02}"] * 2, "o1") for day in days]
+def test_a_change_counts_once_however_far_the_feed_has_moved_on(inbox, warehouse, name):
+    def counted_after(*years):
+        changes = [(year, "upsert", *[f"{year}-01-01"] * 2, "o1") for year in years]
         deliver(inbox, "order_changes", arrow_table("order_changes", changes))
-        start = STREAMS[name].starts[0]
-        stream = start(inbox.stream("order_changes"), warehouse, forget_after="5 days")
-        await_all(stream)
-        states = [state for batch in stream.recentProgress for state in batch.stateOperators]
-        return sum(state.numRowsRemoved for state in states)
-
-    assert ids_released_by(1, 2, 20) + ids_released_by(1, 18, 20) == 2
-    assert sum(count for (count,) in rows_of(warehouse.read(name), "changes")) == 4
+        return sum(count for (count,) in rows_of(run_stream(name, inbox, warehouse), "changes"))
+
+    assert [counted_after(2001, 2024), counted_after(2001), counted_after(2000)] == [2, 2, 3]
+
+
+@pytest.mark.parametrize("name", ["delivery_kpis", "order_reviews"])
+def test_a_batch_scans_no_stored_state(sample, inbox, warehouse, name):
+    plans = []
+    for rows in (slice(1, None), slice(1)):
+        for table in STREAMS[name].arriving:
+            deliver(inbox, table, pq.read_table(f"{sample.folder}/{table}.parquet")[rows])
+        with watching_plans(plans.append):
+            run_stream(name, inbox, warehouse)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert len(plans) == 2 and not any("order_id" in scan for scan in scans)
+
+
+def test_a_batch_reads_ended_stalls_and_the_log_only_from_its_own_time_on(sample, inbox, warehouse):
+    deliver(inbox, "order_changes", pq.read_table(f"{sample.folder}/order_changes.parquet"))
+    run_stream("stalled_orders", inbox, warehouse)
+    deliver(inbox, "order_changes", arrow_table("order_changes", [(-1, "upsert", *["2030-01-01"] * 2, "o")]))
+    plans = []
+    with watching_plans(plans.append):
+        run_stream("stalled_orders", inbox, warehouse)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    ended = [scan for scan in scans if "resumed_ts" in scan and "table_version" in scan and "row_removed" not in scan]
+    assert ended and all(">= 2030-01-01" in scan for scan in ended)
+
+
+def test_a_small_batch_of_payments_reads_a_small_part_of_the_orders(sample):
+    lookup = revenue.OrderLookup(sample.orders, sample.customers, per_bucket=100)
+    batch = sample.orders.select("order_id").orderBy("order_id").limit(2)
+    nearby = rows_of(lookup.around(batch), "order_id")
+    assert set(rows_of(batch)) <= set(nearby) and len(nearby) < 0.1 * sample.orders.count()
+    assert "PartitionFilters: [bucket" in plan_of(lookup.around(batch))
