@@ -18,7 +18,7 @@ from martlet.sources.scratch import materialize
 
 
 def customer_growth(purchases: DataFrame) -> DataFrame:
-    """Per month with purchases: its buyers by where they come from, and those lost since the last.
+    """For every month from the first purchase to the last: where its buyers come from, and who left.
 
     Buyers are new, retained from the month before, or returning after a pause. Lapsed ones bought
     the month before but not in this one. So active = previous active + new + returning - lapsed.
@@ -37,9 +37,16 @@ def customer_growth(purchases: DataFrame) -> DataFrame:
             F.count_if(pause > 1).alias("returning_customers"),
         )
     )
-    month_before = Window.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
-    active_before = zero_fill(F.sum("active_customers").over(month_before))
-    return months.withColumn("lapsed_customers", active_before - F.col("retained_customers"))
+    # Each month is followed by those in which nobody bought, as its buyers lapse in the first.
+    by_month, counts = Window.orderBy("month"), months.columns[1:]
+    quiet_until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "month")
+    calendar = (
+        months.withColumn("months", F.sequence("month", quiet_until, F.expr("INTERVAL 1 MONTH")))
+        .select(*counts, F.posexplode("months").alias("offset", "month"))
+        .select("month", *(zero_fill(F.when(F.col("offset") == 0, F.col(n))).alias(n) for n in counts))
+    )
+    active_before = F.lag("active_customers", default=0).over(by_month)
+    return calendar.withColumn("lapsed_customers", active_before - F.col("retained_customers"))
 
 
 def repeat_rate_by_lateness(purchases: DataFrame, follow_up_days: int = 180) -> DataFrame:

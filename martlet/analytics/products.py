@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.measures import money_total, ratio
 from martlet.operators.components import connected_components
-from martlet.operators.cooccurrence import repeated_pairs
+from martlet.operators.cooccurrence import connecting_pairs, repeated_pairs
 from martlet.operators.pagerank import pagerank
 from martlet.operators.ranking import POSITION, top_k_per_group
 from martlet.operators.running import SumSoFar, row_number, running
@@ -100,10 +100,11 @@ def product_affinity_groups(lines: DataFrame) -> DataFrame:
     A group is named by its smallest `product_id`. A product without links is a group of its own.
     """
     members = _baskets(lines)
+    links = materialize(connecting_pairs(members).toDF("a", "b"))
     grouped = materialize(
         members.select(F.col("item").alias("node"))
         .distinct()
-        .join(connected_components(_links(members)), "node", "left")
+        .join(connected_components(links), "node", "left")
         .select("node", F.coalesce("component", "node"))
         .toDF("product_id", "component")
     )
@@ -115,13 +116,10 @@ def product_affinity_groups(lines: DataFrame) -> DataFrame:
 
 def product_centrality(lines: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of products in the network of repeated joint purchases. Scores sum to 1."""
-    return pagerank(_links(_baskets(lines)), iterations).withColumnRenamed("node", "product_id")
+    links = materialize(repeated_pairs(_baskets(lines)).toDF("a", "b", "weight"))
+    return pagerank(links, iterations).withColumnRenamed("node", "product_id")
 
 
 def _baskets(lines: DataFrame) -> DataFrame:
     members = lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
     return members.where(F.col("item").isNotNull())
-
-
-def _links(members: DataFrame) -> DataFrame:
-    return materialize(repeated_pairs(members).toDF("a", "b", "weight"))

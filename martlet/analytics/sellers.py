@@ -28,37 +28,36 @@ def seller_scorecard(
     Deadlines are set per line and rated over lines. Punctuality and reviews belong to the order,
     which counts once for each of its sellers.
     """
-    over_lines = (
-        join_order_header(lines, orders, HANDOVER)
-        .groupBy("seller_id")
+    on_time = F.when(is_timed_delivery(), F.col("delivered_on_time"))
+    headers = with_timing(orders).withColumn("on_time", on_time)
+    handed_over_late = F.col(HANDOVER) > F.col("shipping_limit_ts")
+    scores = (
+        join_order_header(lines, headers, HANDOVER, "on_time")
+        .groupBy("order_id", "seller_id", "on_time")
         .agg(
             F.count("*").alias("lines"),
-            money_total("item_total").alias("revenue"),
-            boolean_rate(F.col(HANDOVER) > F.col("shipping_limit_ts")).alias("late_handover_rate"),
+            F.sum("item_total").alias("revenue"),
+            F.count(handed_over_late).alias("deadlines"),
+            F.count_if(handed_over_late).alias("missed"),
         )
-    )
-    over_orders = (
-        shipments(lines)
-        .join(deliveries(orders), "order_id", "left")
         .join(order_review_summary(reviews), "order_id", "left")
         .groupBy("seller_id")
         .agg(
+            F.sum("lines").alias("lines"),
             F.count("*").alias("orders"),
-            boolean_rate("delivered_on_time").alias("on_time_rate"),
+            money_total("revenue").alias("revenue"),
+            boolean_rate("on_time").alias("on_time_rate"),
+            ratio(F.sum("missed"), F.sum("deadlines")).alias("late_handover_rate"),
             F.avg("avg_review_score").alias("avg_review_score"),
         )
     )
-    return (
-        sellers.join(over_lines, "seller_id", "left")
-        .join(over_orders, "seller_id", "left")
-        .select(
-            "seller_id",
-            "seller_state",
-            *(zero_fill(name).alias(name) for name in ("lines", "orders", "revenue")),
-            "on_time_rate",
-            "late_handover_rate",
-            "avg_review_score",
-        )
+    return sellers.join(scores, "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        *(zero_fill(name).alias(name) for name in ("lines", "orders", "revenue")),
+        "on_time_rate",
+        "late_handover_rate",
+        "avg_review_score",
     )
 
 

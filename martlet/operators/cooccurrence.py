@@ -7,17 +7,21 @@ is an item with more baskets than this basket has items. This is the rule of Chi
 (1985) for finding four-cycles: always walk the shorter of two lists.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.operators.skew import as_lookup, semi_join, split_hot_keys
+from martlet.operators.skew import as_lookup, salted_join, semi_join, split_hot_keys
 from martlet.sources.scratch import materialize
 
 SMALL_BASKET = 256
 PAIR = ("item_a", "item_b")
 
+# Makes pairs of the items that a basket shares with a witness, in tiles of a given size.
+type PairUp = Callable[[DataFrame, int], DataFrame]
+
 
 def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """From rows of `basket` and `item`, which may repeat: the pairs found in at least two baskets.
@@ -25,11 +29,23 @@ def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
     Returns `item_a`, the smaller of the two, `item_b` and their number of `baskets`.
     `small_basket` decides only how a pair is found, never whether.
     """
+    return _repeated(members, small_basket, _all_pairs)
+
+
+def connecting_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """Enough of the `repeated_pairs` to connect the same items.
+
+    The n items that a large basket shares with another give n - 1 pairs, and not all n² / 2.
+    """
+    return _repeated(members, small_basket, _stars).select(*PAIR)
+
+
+def _repeated(members: DataFrame, small_basket: int, pair_up: PairUp) -> DataFrame:
     meetings = split_hot_keys(
         members,
         ["basket"],
         ordinary=_pairs_in_small_baskets,
-        hot=partial(_pairs_in_large_baskets, members=members, tile=small_basket),
+        hot=partial(_pairs_in_large_baskets, members=members, tile=small_basket, pair_up=pair_up),
         max_rows=small_basket,
     )
     return meetings.groupBy(*PAIR).agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
@@ -45,7 +61,9 @@ def _pairs_in_small_baskets(small: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_large_baskets(large: DataFrame, members: DataFrame, tile: int) -> DataFrame:
+def _pairs_in_large_baskets(
+    large: DataFrame, members: DataFrame, tile: int, pair_up: PairUp
+) -> DataFrame:
     """One row per large basket and pair, leaving out only pairs that no other basket holds."""
     large = materialize(large.distinct())
     elsewhere = materialize(semi_join(members, large, "item").distinct())
@@ -55,13 +73,30 @@ def _pairs_in_large_baskets(large: DataFrame, members: DataFrame, tile: int) ->
         .select("basket", "item", "size", (F.col("support") < F.col("size")).alias("rare"))
     )
     rare, common = entries.where("rare"), entries.where(~F.col("rare"))
-    overlaps = materialize(_overlaps(rare, elsewhere))
+    witnesses = elsewhere.withColumnRenamed("basket", "witness")
+    shared = salted_join(witnesses, rare, ["item"], tile).where("basket != witness")
+    met_again = pair_up(materialize(shared.select("basket", "witness", "item")), tile)
+    met_directly = _meet(common, entries, ["basket"], _in_order() | F.col("other.rare"), tile)
+    return met_directly.select(*PAIR).unionByName(met_again)
 
-    # Two items of one kind would find each other twice, so the smaller one does it.
-    in_order = F.col("one.item") < F.col("other.item")
-    met_directly = _meet(common, entries, ["basket"], in_order | F.col("other.rare"), tile)
-    met_again = _meet(overlaps, overlaps, ["basket", "witness"], in_order, tile)
-    return met_directly.unionByName(met_again.distinct()).select(*PAIR)
+
+def _in_order() -> Column:
+    """Two items of one kind would find each other twice, so the smaller one does it."""
+    return F.col("one.item") < F.col("other.item")
+
+
+def _all_pairs(shared: DataFrame, tile: int) -> DataFrame:
+    overlaps = materialize(_overlaps(shared))
+    pairs = _meet(overlaps, overlaps, ["basket", "witness"], _in_order(), tile)
+    return pairs.distinct().select(*PAIR)
+
+
+def _stars(shared: DataFrame, tile: int) -> DataFrame:
+    """Each overlap's smallest item with each of its others, once for either of its two baskets."""
+    centres = as_lookup(shared.groupBy("basket", "witness").agg(F.min("item").alias("item_a")))
+    rays = shared.join(centres, ["basket", "witness"]).where("item_a != item")
+    both = rays.withColumn("holder", F.explode(F.array("basket", "witness")))
+    return both.select("item_a", F.col("item").alias("item_b"))
 
 
 def _at_least_two(members: DataFrame, key: str, name: str) -> DataFrame:
@@ -84,16 +119,12 @@ def _meet(one: DataFrame, other: DataFrame, group: list[str], keep: Column, tile
     )
 
 
-def _overlaps(rare: DataFrame, elsewhere: DataFrame) -> DataFrame:
+def _overlaps(shared: DataFrame) -> DataFrame:
     """The rare items of each basket, grouped by a `witness`: another basket that holds them too.
 
     Near copies of a basket would yield the same pairs over and over. Where its overlaps hold more
     pairs than their union does, they are merged into that union.
     """
-    witnesses = elsewhere.withColumnRenamed("basket", "witness")
-    shared = rare.join(witnesses, "item").where(F.col("basket") != F.col("witness"))
-    shared = materialize(shared.select("basket", "witness", "item"))
-
     sizes = shared.groupBy("basket", "witness").agg(F.count("*").alias("size")).where("size > 1")
     separate = sizes.groupBy("basket").agg(F.sum(F.pow("size", 2)).alias("separate_cost"))
     unions = shared.groupBy("basket").agg(F.count_distinct("item").alias("size"))

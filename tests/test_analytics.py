@@ -2,12 +2,13 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet.analytics import fulfilment, geography, loyalty, products, queries, revenue, sellers
-from martlet.marts.selections import PERSON
+from martlet.marts.selections import PERSON, purchases
 from tests.support.compare import by_key, rows_of
 from tests.support.tables import frame
 
@@ -109,10 +110,18 @@ def test_buyers_are_new_retained_or_returning_and_lapse_after_a_month(spark):
         (1, 2, 2, 0, 0, 0),
         (2, 1, 0, 1, 0, 1),
         (3, 2, 1, 0, 1, 1),
+        (4, 0, 0, 0, 0, 2),
         (5, 1, 0, 0, 1, 0),
     ]
 
 
+def test_each_months_buyers_follow_from_those_of_the_month_before(sample):
+    months = rows_of(loyalty.customer_growth(purchases(sample.orders, sample.customers)))
+    assert 0 in [active for _, active, *_ in months]
+    for (_, before, *_), (_, active, new, _, returning, lapsed) in pairwise(months):
+        assert active == before + new + returning - lapsed
+
+
 def test_only_a_purchase_after_the_first_delivery_counts_as_coming_back(spark):
     orders = [
         order("a on time", "2020-01-01", "2020-01-05", "2020-01-09"),

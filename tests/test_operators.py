@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martlet.operators.components import connected_components
-from martlet.operators.cooccurrence import repeated_pairs
+from martlet.operators.cooccurrence import connecting_pairs, repeated_pairs
 from martlet.operators.frames import literal_rows
 from martlet.operators.merge import latest_per_key, upsert, without_copies
 from martlet.operators.pagerank import pagerank
@@ -102,8 +102,23 @@ def test_repeated_pairs_are_complete_however_large_the_baskets(spark, small_bask
     members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
 
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(set(items)), 2))
-    found = repeated_pairs(literal_rows(spark, members, "basket int, item int"), small_basket)
-    assert rows_of(found) == sorted((*pair, count) for pair, count in pairs.items() if count > 1)
+    members = literal_rows(spark, members, "basket int, item int")
+    found = rows_of(repeated_pairs(members, small_basket))
+    assert found == sorted((*pair, count) for pair, count in pairs.items() if count > 1)
+    assert groups_of(rows_of(connecting_pairs(members, small_basket))) == groups_of(found)
+
+
+def groups_of(links):
+    groups = {}
+    for a, b, *_ in links:
+        merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups |= dict.fromkeys(merged, merged)
+    return groups
+
+
+def test_two_large_baskets_are_connected_by_a_star(spark):
+    members = spark.range(4000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    assert rows_of(connecting_pairs(members)) == [(0, item) for item in range(1, 2000)]
 
 
 def test_components_follow_chains_of_any_length(cluster):
