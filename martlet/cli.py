@@ -20,12 +20,15 @@ from martlet.marts.catalog import MARTS
 from martlet.models.catalog import MODELS, score_with_model, train_model
 from martlet.models.queries import demand_forecast, product_recommendations
 from martlet.plans import build, dashboards, refresh, serving
+from martlet.plans.clean_build import CleanBuild
 from martlet.quality.checks import Outcome, run_checks
 from martlet.quality.reconciliation import reconcile_marts
 from martlet.quality.rules import RULES, RuleFileError, load_rules
 from martlet.quality.violations import store_violations
 from martlet.registry import QUERIES
+from martlet.schemas import SOURCES
 from martlet.session import local_defaults, session_builder
+from martlet.sources.csv_records import CsvFormatError
 from martlet.sources.database import Database
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
 from martlet.sources.scratch import materialize_small
@@ -35,6 +38,7 @@ from martlet.streaming.catalog import STREAMS, run_stream
 UNUSABLE_INPUT, CHECKS_FAILED = 2, 3
 INPUT_ERRORS = (
     AnalysisException,
+    CsvFormatError,
     FileExistsError,
     FileNotFoundError,
     RuleFileError,
@@ -60,7 +64,16 @@ ARGUMENTS = {
     "database": {"help": DATABASE_HELP},
     "namespace": {"help": "a namespace of Spark's catalog, which is created if need be"},
     "table": {"help": "the name of a stored table"},
-    "statement": {"help": "Spark SQL that names the marts without a schema"},
+    "statement": {"help": "SQL that names the marts without a schema"},
+    "source": {"choices": SOURCES},
+    "csv_path": {"help": "a CSV file with a header, or a folder of them"},
+    "--rename": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("HEADER", "COLUMN"),
+        "help": "read the CSV column HEADER as the declared COLUMN; may be repeated",
+    },
     "stream": {"choices": STREAMS},
     "model": {"choices": MODELS},
     "day": {"type": date.fromisoformat, "help": "the first day to predict, as 2024-01-31"},
@@ -128,10 +141,16 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("refresh", "csv_folder", "project")
+@_command("refresh", "csv_folder", "project", "--rename")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV files to raw tables, marts, checks, snapshots and both dashboards."""
-    _log_outcome(refresh.full_refresh(spark, args.csv_folder, args.project))
+    _log_outcome(refresh.full_refresh(spark, args.csv_folder, args.project, dict(args.rename)))
+
+
+@_command("load-csv", "source", "csv_path", "warehouse", "--rename")
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Replace one raw table with CSV files, each read by the names in its header."""
+    load.load_source(args.source, args.csv_path, Warehouse(spark, args.warehouse), dict(args.rename))
 
 
 @_command("split", "csv_folder", "export")
@@ -184,6 +203,15 @@ def _strict_build(spark: SparkSession, args: Namespace) -> int:
     return _gate(outcome)
 
 
+@_command("clean-build", "data", "project", "--catalog")
+def _clean_build(spark: SparkSession, args: Namespace) -> int:
+    """Quarantine the source rows that would break a check, and build the marts from the rest."""
+    job = CleanBuild((CatalogData if args.catalog else RawData)(spark, args.data), args.project)
+    outcome = job.run()
+    job.summary().show(truncate=False)
+    return _gate(outcome)
+
+
 @_command("check", "warehouse", "--rules", "--keep-violations")
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on the stored marts. Fails if one of them does."""
@@ -211,6 +239,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     serving.describe_snapshots(snapshots, args.marts).show(truncate=False)
 
 
+@_command("inspect", "snapshots", "--output", "--rows")
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Report the columns, rows and nulls of a folder of snapshots, whichever tool wrote them."""
+    _present(serving.import_snapshots(spark, args.snapshots), args)
+
+
 @_command("publish", "warehouse", "database", "--marts")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy stored marts into a relational database."""
@@ -233,8 +267,8 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 
 @_command("sql", "statement", "--snapshots", "--database", "--output", "--rows")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer SQL over the marts."""
-    _present(serving.sql_query(spark, _mart_source(spark, args).load_mart, args.statement), args)
+    """Answer SQL over the marts. A database answers it itself, in its own dialect."""
+    _present(_mart_source(spark, args).sql(args.statement), args)
 
 
 @_command("changes", "data", "warehouse")

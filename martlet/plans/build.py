@@ -101,22 +101,25 @@ def table_statuses(spark: SparkSession, outcome: Outcome) -> DataFrame:
 
 
 def control_totals(warehouse: Warehouse, names: Collection[str] = MARTS) -> DataFrame:
-    """Rows, distinct keys and one sum per stored mart, to compare builds with each other."""
+    """Rows, distinct keys and one sum per stored and checked mart, to compare builds.
+
+    The distinct keys are those that the checks have counted, so no key is shuffled again.
+    """
 
     def entries(name: str) -> DataFrame:
         amount = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(0)
-        rows = warehouse.read(name).select(F.lit(name), MARTS[name].key, as_money(amount), F.lit(1))
-        return rows.toDF("mart", "key", "amount", "rows")
+        rows = warehouse.read(name).select(F.lit(name), F.lit(1), F.lit(0), as_money(amount))
+        return rows.toDF("mart", "rows", "keys", "amount")
 
-    # An entry that counts for nothing keeps an empty mart in the result.
-    blanks = [(name, None, None, 0) for name in names]
-    schema = "mart string, key string, amount decimal(28,2), rows int"
+    counted = F.col("table_name").isin(*names) & F.col("distinct_values").isNotNull()
+    keys = warehouse.read(checks.CHECK_RESULTS).where(counted)
     return (
-        union_all([literal_rows(warehouse.spark, blanks, schema), *map(entries, names)])
+        union_all(map(entries, names))
+        .union(keys.select("table_name", F.lit(0), "distinct_values", F.lit(None)))
         .groupBy("mart")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
+            F.sum("keys").alias("distinct_keys"),
             money_total("amount").alias("control_total"),
         )
     )
@@ -145,7 +148,7 @@ def _write_tables(
         return warehouse.read(name) if name in TABLES else raw.read(name)
 
     def write(name: str) -> None:
-        rows = raw.category_map if name == LOOKUP else MARTS[name].plan(read)
+        rows = raw.category_map if name == LOOKUP else MARTS[name].by_month(MARTS[name].plan(read))
         warehouse.table(name).replace(rows, run_id)
 
     run_together(warehouse.spark, [partial(write, name) for name in sorted(names)])

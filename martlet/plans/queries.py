@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.ingest.merge import merge_summary
 from martlet.marts.catalog import lazy_marts, narrow_marts
 from martlet.plans import build, dashboards, refresh, serving
+from martlet.plans.clean_build import CleanBuild
 from martlet.plans.serving import MartSource
 from martlet.sources.database import Database
 from martlet.sources.raw import RawData
@@ -27,6 +28,18 @@ SENTIMENT_BY_CATEGORY_GROUP = """
     GROUP BY category_group, review_sentiment
 """
 
+# Marts are published under lower-case names, which some databases find only in quotes.
+PAYMENTS_BY_INSTALLMENTS = """
+    SELECT
+        "payment_installments",
+        CAST(COUNT(*) AS BIGINT) AS "payments",
+        CAST(SUM(CAST("payment_value" AS DECIMAL(28, 2))) AS DECIMAL(28, 2)) AS "payment_total",
+        MIN("order_purchase_ts") AS "first_purchase_ts",
+        MAX("order_purchase_ts") AS "last_purchase_ts"
+    FROM "fct_payments"
+    GROUP BY "payment_installments"
+"""
+
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check all eight marts, and return their control totals.
@@ -47,6 +60,16 @@ def strict_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.table_statuses(spark, outcome)
 
 
+def quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build marts that pass every check, and count the source rows that were set aside for it.
+
+    A row is quarantined as invalid, orphaned, a copy or conflicting, and takes its children along.
+    """
+    job = CleanBuild(RawData(spark, data_dir), new_folder(spark, "clean"))
+    job.run()
+    return job.summary()
+
+
 def apply_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into copies of the raw tables, rebuild the marts, and report per source.
 
@@ -64,7 +87,7 @@ def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     Snapshots are compact Parquet folders from which the dashboards can run without a database.
     """
     snapshots = Warehouse.fresh(spark, "snapshots")
-    serving.export_snapshots(lazy_marts(RawData(spark, data_dir)), snapshots)
+    serving.build_snapshots(RawData(spark, data_dir), snapshots)
     return serving.describe_snapshots(snapshots)
 
 
@@ -86,6 +109,22 @@ def read_database_mart(
     return MartSource(spark, database=database).load_mart("dim_customers")
 
 
+def sql_in_database(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str = PAYMENTS_BY_INSTALLMENTS,
+    database: Database | None = None,
+) -> DataFrame:
+    """Have a database answer SQL over the marts; by default, payments by installment plan.
+
+    Only the marts that the SQL names are published first, and only the answer is fetched. The
+    default database lives in this process's memory, so on a cluster pass one of your own.
+    """
+    database = database or Database.in_memory(spark)
+    serving.publish_marts(lazy_marts(RawData(spark, data_dir)), database, serving.named_marts(sql))
+    return MartSource(spark, database=database).sql(sql)
+
+
 def sql_over_marts(
     spark: SparkSession, data_dir: str, sql: str = SENTIMENT_BY_CATEGORY_GROUP
 ) -> DataFrame:

@@ -105,25 +105,28 @@ def unusual_order_days(
 ) -> DataFrame:
     """The days with far more or far fewer orders than the median of the days before.
 
-    A 'surge' is a sale or a double load, and a 'drop' is often an export that went missing.
+    A 'surge' is a sale or a double load, and a 'drop' is often an export that went missing. Only
+    days with orders make up the median, so an outage stays unusual however long it lasts.
     """
     by_day, count, usual = Window.orderBy("day"), F.col("orders"), F.col("usual_orders")
     quiet_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
-    calendar = (
+    # Spark's `median` accepts no sliding frame, so the few counts in the frame are sorted instead.
+    recent = F.sort_array(F.collect_list("count").over(by_day.rowsBetween(1 - history_days, 0)))
+    middle = (F.size("recent") - 1) / 2
+    median = sum(F.get("recent", way(middle).cast("int")) for way in (F.floor, F.ceil)) / 2
+    is_quiet = F.col("offset") > 0
+    return (
         orders.where(F.col(PURCHASE).isNotNull())
         .groupBy(day_of(PURCHASE).alias("day"))
         .count()
-        .select("count", F.sequence("day", quiet_until).alias("days"))
-        .select("count", F.posexplode("days").alias("offset", "day"))
-        .select("day", F.when(F.col("offset") == 0, F.col("count")).otherwise(0).alias("orders"))
-    )
-    # Spark's `median` accepts no sliding frame, so the few counts in the frame are sorted instead.
-    earlier = F.sort_array(F.collect_list(count).over(by_day.rowsBetween(-history_days, -1)))
-    middle = (F.size("earlier") - 1) / 2
-    median = sum(F.get("earlier", way(middle).cast("int")) for way in (F.floor, F.ceil)) / 2
-    return (
-        calendar.withColumn("earlier", earlier)
-        .select("day", count, median.alias("usual_orders"))
+        .withColumns({"recent": recent, "days": F.sequence("day", quiet_until)})
+        .withColumn("median_before", F.lag(median).over(by_day))
+        .select("count", "recent", "median_before", F.posexplode("days").alias("offset", "day"))
+        .select(
+            "day",
+            F.when(is_quiet, 0).otherwise(F.col("count")).alias("orders"),
+            F.when(is_quiet, median).otherwise(F.col("median_before")).alias("usual_orders"),
+        )
         .where(~count.between(usual / factor, usual * factor))
         .where(F.abs(count - usual) >= min_difference)
         .withColumn("change", F.when(count > usual, "surge").otherwise("drop"))

@@ -61,36 +61,40 @@ def suggest_category_mapping(
 ) -> DataFrame:
     """A proposed lookup row for every missing raw category, with its `evidence` and `confidence`.
 
-    The first kind of evidence that applies is used:
+    The first kind of evidence that is strong enough makes the proposal `reliable`:
 
     - 'spelling': it is spelt nearly like a key or display name, and takes that row's labels.
     - 'words': the words that it shares with keys and display names point to one group.
     - 'sellers': its sellers otherwise sell mostly in one group. This works in any language.
-    - 'none': its group stays 'Unknown', which is better than a guess.
 
-    Except by spelling, its display name is its own tidied text. `revenue` tells which proposals are
-    worth reviewing first.
+    Failing that, the likeliest group by any of them is offered as a candidate for review. Only with
+    evidence 'none' does the group stay 'Unknown'. Except by reliable spelling, the display name is
+    the category's own tidied text. `revenue` tells which proposals are worth reviewing first.
     """
     missing = materialize_small(unmapped_categories(products, category_map, items))
     names, spellings = missing.select(RAW), _known_spellings(category_map)
     by_evidence = {
-        "spelling": _closest_labels(names, spellings, min_similarity),
-        "words": _groups_of_words(names, spellings),
-        "sellers": _groups_of_sellers(products, category_map, items),
+        "spelling": (_closest_labels(names, spellings), min_similarity),
+        "words": (_groups_of_words(names, spellings), MIN_VOTE_SHARE),
+        "sellers": (_groups_of_sellers(products, category_map, items), MIN_VOTE_SHARE),
     }
     proposals = names.withColumns({"evidence": F.lit("none"), "confidence": F.lit(0.0)})
-    for rank, (evidence, found) in enumerate(by_evidence.items()):
-        found = found.withColumns({"evidence": F.lit(evidence), "rank": F.lit(rank)})
+    for place, (evidence, (found, enough)) in enumerate(by_evidence.items()):
+        rank = F.when(F.col("confidence") >= enough, place)
+        found = found.withColumns({"evidence": F.lit(evidence), "rank": rank})
         proposals = proposals.unionByName(found, allowMissingColumns=True)
 
     best_first = (F.asc_nulls_last("rank"), F.desc("confidence"), *LABELS)
     tidied = F.nullif(F.initcap(F.trim(F.regexp_replace(RAW, r"[\s_]+", " "))), F.lit(""))
+    reliable = F.col("rank").isNotNull()
+    name = F.coalesce(F.when(reliable, F.col("category_clean")), tidied)
     return missing.join(top_k_per_group(proposals, [RAW], 1, *best_first), RAW).select(
         RAW,
-        default_label(F.coalesce("category_clean", tidied)).alias("category_clean"),
+        default_label(name).alias("category_clean"),
         default_label("category_group").alias("category_group"),
         "evidence",
         "confidence",
+        reliable.alias("reliable"),
         "products",
         "revenue",
     )
@@ -102,7 +106,7 @@ def _known_spellings(category_map: DataFrame) -> DataFrame:
     return category_map.dropna(subset=LABELS).select(*LABELS, spelling).distinct()
 
 
-def _closest_labels(names: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+def _closest_labels(names: DataFrame, spellings: DataFrame) -> DataFrame:
     """The labels spelt like each category. Confidence is the Jaccard similarity of trigrams."""
     shared = F.count("*")
     return (
@@ -110,7 +114,6 @@ def _closest_labels(names: DataFrame, spellings: DataFrame, min_similarity: floa
         .join(_by_trigram(spellings, "spelling", "known_size"), "trigram")
         .groupBy(RAW, "spelling", *LABELS)
         .agg(ratio(shared, F.max("own_size") + F.max("known_size") - shared).alias("confidence"))
-        .where(F.col("confidence") >= min_similarity)
     )
 
 
@@ -137,10 +140,10 @@ def _groups_of_sellers(products: DataFrame, category_map: DataFrame, items: Data
 
 
 def _elected_groups(voters: DataFrame, ties: DataFrame) -> DataFrame:
-    """The group on which each category's `voters` agree, if there is one.
+    """The groups that each category's `voters` vote for.
 
     A voter's one vote is divided over groups like its `ties` to them, so a large seller cannot
-    outvote the rest. Confidence is the winner's share if one more voter had abstained, which
+    outvote the rest. Confidence is a group's share if one more voter had abstained, which
     means that few voters have to be nearly unanimous.
     """
     ballots = ties.groupBy("voter", "category_group").agg(
@@ -153,5 +156,4 @@ def _elected_groups(voters: DataFrame, ties: DataFrame) -> DataFrame:
         .join(as_lookup(ballots), "voter")
         .groupBy(RAW, "category_group")
         .agg(F.round(F.sum("vote") / (turnout + 1), 9).alias("confidence"))
-        .where(F.col("confidence") >= MIN_VOTE_SHARE)
     )

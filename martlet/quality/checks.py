@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from martlet.functions.measures import zero_fill
 from martlet.marts.catalog import TableReader
 from martlet.operators.frames import literal_rows, union_all
-from martlet.quality.rules import RULES, Rule
+from martlet.quality.rules import RULES, Rule, Unique
 from martlet.sources.warehouse import Warehouse
 
 CHECK_RESULTS = "check_results"
 CHECK_COLUMNS = "table_name string, column_name string, check_name string"
-RESULT_SCHEMA = f"{CHECK_COLUMNS}, failures bigint, passed boolean"
+RESULT_SCHEMA = f"{CHECK_COLUMNS}, failures bigint, passed boolean, distinct_values bigint"
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ class CheckResult(NamedTuple):
     check_name: str
     failures: int
     passed: bool
+    distinct_values: int | None  # which only a uniqueness check counts
 
 
 @dataclass(frozen=True)
@@ -80,23 +81,26 @@ def quality_report(
         f"{rule.check_name} {slot}": rule.failures(F.col(f"rows_{slot}"), F.col("rows_0"))
         for rule, (_, slot) in places.items()
     }
+    distinct_values = F.count_if(F.col("rows_0") > 0).alias("distinct_values")
     counted = (
         _suspect_values(read, places)
         .groupBy("family", "value")
         .agg(*(F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in slots))
         .groupBy("family")
-        .agg(*(failures.alias(name) for name, failures in measures.items()))
-        .unpivot("family", list(measures), "measure", "failures")
+        .agg(distinct_values, *(failures.alias(name) for name, failures in measures.items()))
+        .unpivot(["family", "distinct_values"], list(measures), "measure", "failures")
     )
     declared = [
         (rule.table, rule.column, rule.check_name, family, f"{rule.check_name} {slot}")
         for rule, (family, slot) in places.items()
         if rule in rules
     ]
+    is_unique = F.col("check_name") == Unique.check_name
     return (
         literal_rows(spark, declared, f"{CHECK_COLUMNS}, family int, measure string")
         .join(counted, ["family", "measure"], "left")
         .withColumns({"failures": zero_fill("failures"), "passed": zero_fill("failures") == 0})
+        .withColumn("distinct_values", F.when(is_unique, zero_fill("distinct_values")))
         .select(*CheckResult._fields)
     )
 
@@ -118,8 +122,13 @@ def _suspect_values(read: TableReader, places: dict[Rule, tuple[int, int]]) -> D
     """One row per rule and suspect row, with the `value` as text and the rule's place."""
 
     def scan(table: str, rules: list[Rule]) -> DataFrame:
+        rules = sorted(rules, key=lambda rule: rule.is_row_wise)
         families, slots = zip(*(places[rule] for rule in rules), strict=True)
-        values = F.array(*(rule.suspect_value() for rule in rules))
+        keys = [rule.suspect_value() for rule in rules if not rule.is_row_wise]
+        faults = [rule.suspect_value() for rule in rules if rule.is_row_wise]
+        # A row without a fault of its own yields only its keys.
+        is_sound = F.coalesce(*faults, F.lit(None)).isNull()
+        values = F.when(is_sound, F.array(*keys)).otherwise(F.array(*keys, *faults))
         return (
             read(table)
             .select(F.posexplode(values).alias("rule", "value"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.marts.catalog import narrow_marts
 from martlet.marts.facts import with_review_labels
+from martlet.plans.build import build_marts
 from martlet.quality import audits, categories, checks, cities, reconciliation, violations
 from martlet.quality.profile import profile_tables
+from martlet.quality.rules import LOOKUP_REFERENCES
 from martlet.schemas import RAW_TABLES
 from martlet.sources.raw import RawData
 from martlet.sources.warehouse import Warehouse
@@ -18,7 +20,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark, "quality")
     checks.run_checks(narrow_marts(RawData(spark, data_dir)), warehouse)
-    return warehouse.read(checks.CHECK_RESULTS)
+    return warehouse.read(checks.CHECK_RESULTS).drop("distinct_values")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.check_relationships(narrow_marts(RawData(spark, data_dir)))
 
 
+def check_lookup_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zip prefixes and categories that their lookup tables lack.
+
+    One row per column and missing value, with the rows that get no location or label because of it.
+    """
+    return violations.missing_references(RawData(spark, data_dir).read, LOOKUP_REFERENCES)
+
+
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review scores and sentiments outside their lists.
 
@@ -54,12 +64,18 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.check_accepted_values(tables.get)
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, marts_folder: str | None = None
+) -> DataFrame:
     """Whether the totals in the marts equal the rows that they were totalled from.
 
-    It also shows how many rows and how much money the totals miss for lack of a parent.
+    It also shows how many rows and how much money the totals miss for lack of a parent. It examines
+    the marts stored in `marts_folder`, or else builds and stores them first.
     """
-    return reconciliation.reconcile_marts(narrow_marts(RawData(spark, data_dir)))
+    marts = Warehouse(spark, marts_folder) if marts_folder else Warehouse.fresh(spark, "marts")
+    if not marts_folder:
+        build_marts(RawData(spark, data_dir), marts, reconciliation.RECONCILED_MARTS)
+    return reconciliation.reconcile_marts(marts.read)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ The declared checks look at keys and labels, so they would pass marts that were
 loads, or whose totals a repeated key has doubled. These balances would not.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.commerce import CANCELED, DELIVERED
 from martlet.functions.measures import money_total
 from martlet.marts.catalog import MARTS, TableReader
 from martlet.operators.frames import union_all
+from martlet.operators.skew import as_lookup
 
 EACH_ROW = "1"
 
@@ -39,42 +41,56 @@ ROLLUPS = (
     Rollup("fct_reviews", {"review_count": EACH_ROW}),
     Rollup(
         "fct_orders",
-        {"total_orders": EACH_ROW, "lifetime_payment_total": "payment_total"},
+        {
+            "total_orders": EACH_ROW,
+            "delivered_orders": f"int(order_status = '{DELIVERED}')",
+            "canceled_orders": f"int(order_status = '{CANCELED}')",
+            "lifetime_item_count": "item_count",
+            "lifetime_items_subtotal": "items_subtotal",
+            "lifetime_freight_total": "freight_total",
+            "lifetime_payment_total": "payment_total",
+        },
         summary="dim_customers_unique",
         parent="dim_customers",
     ),
 )
+RECONCILED_MARTS = {name for each in ROLLUPS for name in (each.details, each.summary, each.parent)}
 
 
 def reconcile_marts(read: TableReader) -> DataFrame:
     """One row per totalled column of a mart, compared with the rows that it was totalled from.
 
-    It is `balanced` if the details equal the summary plus the details that have no parent.
+    It is `balanced` if the details equal the summary plus the details that have no parent. Each
+    mart of details takes one join and one aggregate, and each summary one aggregate.
     """
-    sides = ("detail_total", "orphan_total", "summary_total")
-    details, orphans, summary = map(F.col, sides)
-    return (
-        union_all(_totals(read, rollup) for rollup in ROLLUPS)
-        .groupBy("table_name", "column_name")
-        .agg(*(F.max(F.when(F.col("side") == side, F.col("total"))).alias(side) for side in sides))
-        .withColumn("balanced", details == summary + orphans)
-    )
-
-
-def _totals(read: TableReader, rollup: Rollup) -> DataFrame:
-    def side(name: str, rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
-        sums = [money_total(F.expr(expression)) for expression in expressions]
-        return rows.agg(F.lit(name), *sums).toDF("side", *rollup.measures)
-
-    details = read(rollup.details)
-    orphans = details.join(read(rollup.parent), MARTS[rollup.parent].key, "left_anti")
-    sides = [
-        side("detail_total", details, rollup.measures.values()),
-        side("orphan_total", orphans, rollup.measures.values()),
-        side("summary_total", read(rollup.summary), rollup.measures.keys()),
+    details = union_all(_detail_totals(read, rollup) for rollup in ROLLUPS)
+    summaries = union_all(_summary_totals(read, name) for name in {each.summary for each in ROLLUPS})
+    balanced = F.col("detail_total") == F.col("summary_total") + F.col("orphan_total")
+    return details.join(summaries, ["table_name", "column_name"]).withColumn("balanced", balanced)
+
+
+def _detail_totals(read: TableReader, rollup: Rollup) -> DataFrame:
+    key = MARTS[rollup.parent].key
+    parents = as_lookup(read(rollup.parent).select(F.col(key).alias("parent")).distinct())
+    entries = [
+        _entry(
+            rollup.summary,
+            column,
+            detail_total=money_total(F.expr(amount)),
+            orphan_total=money_total(F.when(F.col("parent").isNull(), F.expr(amount))),
+        )
+        for column, amount in rollup.measures.items()
     ]
-    return (
-        union_all(sides)
-        .unpivot("side", list(rollup.measures), "column_name", "total")
-        .withColumn("table_name", F.lit(rollup.summary))
-    )
+    matched = read(rollup.details).join(parents, F.col(key) == F.col("parent"), "left")
+    return matched.select(F.inline(F.array(*entries)))
+
+
+def _summary_totals(read: TableReader, name: str) -> DataFrame:
+    columns = [column for rollup in ROLLUPS if rollup.summary == name for column in rollup.measures]
+    entries = [_entry(name, column, summary_total=money_total(column)) for column in columns]
+    return read(name).select(F.inline(F.array(*entries)))
+
+
+def _entry(table: str, column: str, **totals: Column) -> Column:
+    fields = {"table_name": F.lit(table), "column_name": F.lit(column)} | totals
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -18,6 +18,8 @@ class Rule(ABC):
     """A constraint on one column. Except for `NotNull`, a null value always passes."""
 
     check_name: ClassVar[str]
+    # Whether a suspect row is a failure by itself, without a look at any other row.
+    is_row_wise: ClassVar[bool] = False
     table: str
     column: str
 
@@ -49,6 +51,7 @@ class NotNull(Rule):
     """Every null row is a failure."""
 
     check_name = "not_null"
+    is_row_wise = True
 
     def suspects(self) -> Column:
         return F.col(self.column).isNull()
@@ -72,10 +75,18 @@ class Unique(Rule):
 
 @dataclass(frozen=True)
 class Relationship(Rule):
-    """Every row whose value is missing from the same column of `parent` is a failure."""
+    """Every row whose value is missing from the column `field` of `parent` is a failure.
+
+    Without a `field`, the parent's column has the same name.
+    """
 
     check_name = "relationships"
     parent: str
+    field: str | None = None
+
+    @property
+    def parent_column(self) -> str:
+        return self.field or self.column
 
     @property
     def tables(self) -> set[str]:
@@ -83,7 +94,7 @@ class Relationship(Rule):
 
     @property
     def basis(self) -> Rule:
-        return Unique(self.parent, self.column)
+        return Unique(self.parent, self.parent_column)
 
     def failures(self, rows: Column, basis_rows: Column) -> Column:
         return F.sum(F.when(basis_rows == 0, rows))
@@ -94,6 +105,7 @@ class AcceptedValues(Rule):
     """Every distinct value outside `values` is a failure."""
 
     check_name = "accepted_values"
+    is_row_wise = True
     values: tuple[int | str, ...]
 
     def suspects(self) -> Column:
@@ -114,7 +126,8 @@ def load_rules(path: str) -> list[Rule]:
     not_null = true
     accepted_values = ["shipped", "delivered"]
 
-    `unique = true` and `relationships = "<parent table>"` declare the other two kinds.
+    `unique = true` and `relationships = "<parent table>"` declare the other two kinds. For a parent
+    column of another name, write `relationships = { to = "<parent table>", field = "<column>" }`.
     """
     try:
         tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
@@ -136,6 +149,8 @@ def _declared_rule(table: str, column: str, check: str, setting: object) -> Rule
             return Unique(table, column)
         case Relationship.check_name, str(parent):
             return Relationship(table, column, parent)
+        case Relationship.check_name, {"to": str(parent), "field": str(field)}:
+            return Relationship(table, column, parent, field)
         case AcceptedValues.check_name, list(values):
             return AcceptedValues(table, column, tuple(values))
     raise RuleFileError(f"{table}.{column} has the unknown check {check} = {setting!r}")
@@ -166,3 +181,10 @@ RULES: tuple[Rule, ...] = (
     AcceptedValues("fct_reviews", "review_score", (1, 2, 3, 4, 5)),
     AcceptedValues("fct_reviews", "review_sentiment", SENTIMENTS),
 )
+
+_ZIP_PREFIXES = ("raw_geolocation", "geolocation_zip_code_prefix")
+LOOKUP_REFERENCES = (
+    Relationship("raw_customers", "customer_zip_code_prefix", *_ZIP_PREFIXES),
+    Relationship("raw_sellers", "seller_zip_code_prefix", *_ZIP_PREFIXES),
+    Relationship("raw_products", "product_category", "category_map", "product_category_raw"),
+)

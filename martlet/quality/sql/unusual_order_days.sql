@@ -7,14 +7,19 @@ daily AS (
     FROM calendar
     LEFT JOIN raw_orders ON order_purchase_ts::DATE = day
     GROUP BY day
+),
+history AS (
+    SELECT this.day, this.orders, earlier.orders AS earlier_orders
+    FROM daily AS this
+    JOIN daily AS earlier ON earlier.day < this.day AND earlier.orders > 0
+    QUALIFY row_number() OVER (PARTITION BY this.day ORDER BY earlier.day DESC) <= 28
 )
 SELECT
-    this.day,
-    this.orders,
-    median(earlier.orders) AS usual_orders,
-    if(this.orders > usual_orders, 'surge', 'drop') AS change
-FROM daily AS this
-JOIN daily AS earlier ON this.day - earlier.day BETWEEN 1 AND 28
-GROUP BY this.day, this.orders
-HAVING this.orders NOT BETWEEN usual_orders / 3 AND usual_orders * 3
-    AND abs(this.orders - usual_orders) >= 10
+    day,
+    orders,
+    median(earlier_orders) AS usual_orders,
+    if(orders > usual_orders, 'surge', 'drop') AS change
+FROM history
+GROUP BY day, orders
+HAVING orders NOT BETWEEN usual_orders / 3 AND usual_orders * 3
+    AND abs(orders - usual_orders) >= 10

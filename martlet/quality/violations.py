@@ -3,14 +3,17 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.marts.catalog import TableReader
-from martlet.operators.frames import union_all
+from martlet.operators.frames import literal_rows, union_all
 from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Rule, Unique
 from martlet.sources.warehouse import Warehouse
 
+LABELS = "table_name string, column_name string"
+VALUE_COUNTS = "value string, row_count bigint"
+
 
 def store_violations(
     read: TableReader, warehouse: Warehouse, rules: Sequence[Rule] = RULES
@@ -37,23 +40,53 @@ def check_not_null(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFram
     rules_by_table = defaultdict(list)
     for rule in _of_kind(NotNull, rules):
         rules_by_table[rule.table].append(rule)
-    return union_all(_null_cells(name, read(name), own) for name, own in rules_by_table.items())
+    cells = [_null_cells(name, read(name), own) for name, own in rules_by_table.items()]
+    return _stacked(cells, "row_ref string")
 
 
 def check_unique(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per key value that several rows hold, with their number."""
-    counts = union_all(_value_counts(read, rule) for rule in _of_kind(Unique, rules))
-    return counts.where(F.col("row_count") > 1)
+    counts = [_value_counts(read, rule) for rule in _of_kind(Unique, rules)]
+    return _stacked(counts, VALUE_COUNTS).where(F.col("row_count") > 1)
 
 
 def check_relationships(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per child row and reference that leads nowhere. `row_key` is its first column."""
-    return union_all(_orphans(read, rule) for rule in _of_kind(Relationship, rules))
+    orphans = [_orphans(read, rule) for rule in _of_kind(Relationship, rules)]
+    return _stacked(orphans, "parent_table string, missing_value string, row_key string")
+
+
+def missing_references(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per reference and value that its parent lacks, with the rows that hold it.
+
+    Values are counted before they are looked up, so a hot one is a single row in the join.
+    """
+
+    def missing(rule: Relationship) -> DataFrame:
+        counts = read(rule.table).where(rule.suspects()).groupBy(rule.column).count()
+        return counts.join(_parent_keys(read, rule).distinct(), rule.column, "left_anti").select(
+            *_labels(rule),
+            F.lit(rule.parent).alias("parent_table"),
+            F.lit(rule.parent_column).alias("parent_column"),
+            F.col(rule.column).cast("string").alias("missing_value"),
+            F.col("count").alias("row_count"),
+        )
+
+    columns = "parent_table string, parent_column string, missing_value string, row_count bigint"
+    return _stacked([missing(rule) for rule in _of_kind(Relationship, rules)], columns)
 
 
 def check_accepted_values(read: TableReader, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per value outside its column's list, with the number of rows that hold it."""
-    return union_all(_value_counts(read, rule) for rule in _of_kind(AcceptedValues, rules))
+    counts = [_value_counts(read, rule) for rule in _of_kind(AcceptedValues, rules)]
+    return _stacked(counts, VALUE_COUNTS)
+
+
+def _stacked(findings: Sequence[DataFrame], columns: str) -> DataFrame:
+    """The findings of all rules. Without a rule that is no rows, with the labels and `columns`."""
+    if findings:
+        return union_all(findings)
+    return literal_rows(SparkSession.active(), [], f"{LABELS}, {columns}")
 
 
 def _of_kind[R: Rule](kind: type[R], rules: Sequence[Rule]) -> list[R]:
@@ -81,8 +114,12 @@ def _value_counts(read: TableReader, rule: Rule) -> DataFrame:
     return counts.select(*_labels(rule), value.alias("value"), F.col("count").alias("row_count"))
 
 
+def _parent_keys(read: TableReader, rule: Relationship) -> DataFrame:
+    return read(rule.parent).select(F.col(rule.parent_column).alias(rule.column))
+
+
 def _orphans(read: TableReader, rule: Relationship) -> DataFrame:
-    children, parents = read(rule.table), read(rule.parent).select(rule.column)
+    children, parents = read(rule.table), _parent_keys(read, rule)
     return (
         children.where(rule.suspects())
         .join(parents, rule.column, "left_anti")

@@ -9,12 +9,15 @@ from pyspark.errors import PySparkException
 from martlet.ingest.load import CSV_TABLES
 from martlet.marts.catalog import MARTS, lazy_marts
 from martlet.plans import build, dashboards, refresh, serving
+from martlet.plans.clean_build import CleanBuild
 from martlet.plans.runs import resumable_run
 from martlet.quality.checks import CHECK_RESULTS
+from martlet.registry import QUERIES
 from martlet.sources.csv_files import write_csv
 from martlet.sources.database import Database
-from martlet.sources.raw import RawData
+from martlet.sources.raw import RawData, SourceSchemaError
 from martlet.sources.warehouse import MissingTableError
+from martlet.streaming.catalog import run_stream
 from tests.support import small_shop
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
 from tests.support.faults import stopped_before_commit_of, versions
@@ -37,7 +40,8 @@ def test_a_stopped_refresh_resumes_and_equals_a_direct_build(spark, odd, tmp_pat
         assert_matches_sql(project.load_snapshot(name), odd.folder, name)
     for name in versions(project.reports):
         assert_matches_sql(project.reports.read(name), odd.folder, name)
-    assert_matches_sql(project.marts.read(CHECK_RESULTS), odd.folder, "quality_report")
+    results = project.marts.read(CHECK_RESULTS).drop("distinct_values")
+    assert_matches_sql(results, odd.folder, "quality_report")
 
 
 def test_a_build_resumes_only_an_unfinished_run_on_the_same_inputs(spark, tmp_path, warehouse):
@@ -121,6 +125,88 @@ def test_updating_only_the_affected_rows_equals_a_full_build(spark, odd, empty,
     assert not project.has_current_marts()
 
 
+def test_a_one_order_export_leaves_the_files_of_other_orders_in_place(cluster, sample, empty, tmp_path):
+    def stored_files():
+        tables = project.raw.tables() + project.marts.tables()
+        return {Path(table.path).name: set(table.read().inputFiles()) for table in tables}
+
+    for name in CSV_TABLES:
+        sample.read(name).repartition(4, sample.read(name).columns[0]).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    folder = f"{tmp_path}/project"
+    project = refresh.Project(cluster, folder)
+    refresh.apply_export(RawData(cluster, empty.folder), RawData(cluster, f"{tmp_path}/raw"), folder)
+    order, before = sample.orders.first(), stored_files()
+    record = (1, "orders", "a.csv", 1, f"{order.order_id},{order.customer_id},canceled,,,,,")
+    export = RawData(cluster, write_inputs(tmp_path / "export", {"csv_records": [record]}))
+    refresh.apply_export(export, project.sources, folder)
+
+    after, rebuilt = stored_files(), lazy_marts(project.sources)
+    for name in ("raw_order_items", "raw_customers", "dim_customers", "dim_products", "dim_sellers"):
+        assert after[name] == before[name]
+    for name in ("raw_orders", "fct_orders", "fct_order_items", "dim_customers_unique"):
+        assert len(before[name]) == 4 and len(before[name] - after[name]) == 1
+    serving.expose_marts(project.marts, "merged")
+    for name in MARTS:
+        assert_same_rows(cluster.table(f"merged.{name}"), rebuilt(name))
+
+
+def test_a_missing_source_column_stops_every_kind_of_job_before_it_writes(spark, small, tmp_path, warehouse):
+    folder = write_inputs(tmp_path / "raw", small_shop.TABLES)
+    renamed = small.payments.withColumnRenamed("payment_value", "amount")
+    pq.write_table(renamed.toArrow(), f"{folder}/raw_payments.parquet")
+    jobs = [
+        lambda: QUERIES["monthly_revenue"](spark, folder),
+        lambda: QUERIES["fct_payments"](spark, folder),
+        lambda: run_stream("state_revenue", RawData(spark, folder), warehouse),
+        lambda: refresh.apply_export(small, RawData(spark, folder), warehouse.root),
+    ]
+    for job in jobs:
+        with pytest.raises(SourceSchemaError, match="raw_payments.payment_value .* missing"):
+            job()
+    assert not Path(warehouse.root).exists()
+
+
+def test_a_clean_build_sets_faulty_rows_aside_with_their_children(spark, tmp_path):
+    tables = {name: list(rows) for name, rows in small_shop.TABLES.items()}
+    tables["raw_customers"][1] = ("c2", None)
+    tables["raw_order_items"] += [tables["raw_order_items"][0]] * 2 + [("o3", 1, None, None, None, 9)]
+    tables["raw_order_reviews"] += [("r9", "o9", 6)] * 2
+    tables["category_map"].append(("", "Blank too", "Blank"))
+    job = CleanBuild(RawData(spark, write_inputs(tmp_path / "raw", tables)), f"{tmp_path}/clean")
+    with stopped_before_commit_of("raw_payments"):
+        job.run()
+    outcome = job.run()
+
+    counts = by_key(job.summary(), *job.summary().columns)
+    assert (outcome.failed, len(outcome.results)) == (False, 42)
+    assert counts["category_map"] == (3, 0, 0, 0, 2, 1)
+    assert counts["raw_orders"] == (6, 0, 1, 0, 0, 5)
+    assert counts["raw_order_items"] == (9, 0, 1, 2, 2, 4)
+    set_aside = rows_of(job.quarantine.read("raw_order_reviews"), "order_id", "verdict")
+    assert set_aside == [("o2", "orphaned"), ("o9", "invalid"), ("o9", "invalid")]
+
+
+def test_cleaning_awkward_rows_passes_every_check_and_leaves_nothing_to_clean(spark, odd, tmp_path):
+    first = CleanBuild(odd, f"{tmp_path}/first")
+    second = CleanBuild(RawData(spark, first.kept.root), f"{tmp_path}/second")
+    assert not first.run().failed and not second.run().failed
+    assert all(rows == kept for rows, kept in rows_of(second.summary(), "row_count", "kept"))
+
+
+def test_plain_parquet_snapshots_of_another_tool_feed_the_dashboards(spark, small, tmp_path, warehouse):
+    folder, marts = tmp_path / "theirs", lazy_marts(small)
+    marts("fct_orders").write.parquet(f"{folder}/fct_orders.parquet")
+    for name in MARTS.keys() - {"fct_orders"}:
+        pq.write_table(marts(name).toArrow(), folder / f"{name}.parquet")
+    contents = sorted(folder.rglob("*"))
+
+    report = rows_of(serving.import_snapshots(spark, str(folder)))
+    assert ("dim_products", "product_category_raw", 2, 4, 1) in report
+    dashboards.refresh_executive(serving.MartSource(spark, str(folder)).load_mart, warehouse)
+    assert_matches_sql(warehouse.read("top_categories"), small.folder, "top_categories")
+    assert sorted(folder.rglob("*")) == contents
+
+
 def test_a_stopped_run_is_not_resumed_once_another_has_started(spark, tmp_path):
     def stopped_attempt(inputs):
         with suppress(InterruptedError), resumable_run(spark, str(tmp_path), "job", inputs) as run:

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.marts.catalog import narrow_marts
+from martlet.plans.build import build_marts
 from martlet.quality import audits, categories, checks, cities, reconciliation, violations
-from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Unique
+from martlet.quality.queries import mart_reconciliation
+from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Unique, load_rules
 from tests.support.compare import by_key, rows_of
 from tests.support.tables import frame
 
@@ -55,6 +58,25 @@ def test_no_rules_give_an_empty_report(spark, read):
     assert checks.quality_report(spark, read, []).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "listing",
+    ["check_not_null", "check_unique", "check_relationships", "check_accepted_values", "missing_references"],
+)
+def test_no_rules_give_an_empty_listing_with_the_usual_columns(read, listing):
+    nothing, usual = (getattr(violations, listing)(read, rules) for rules in ([], CHILD_RULES))
+    assert nothing.isEmpty() and nothing.dtypes == usual.dtypes
+
+
+def test_a_reference_may_name_another_parent_column(read, warehouse, tmp_path):
+    (tmp_path / "rules.toml").write_text('[child.id]\nrelationships = {to = "codes", field = "code"}')
+    rules = load_rules(f"{tmp_path}/rules.toml")
+    tables = {"child": read("child"), "codes": read("parent").toDF("code")}.get
+    assert [result.failures for result in checks.run_checks(tables, warehouse, rules).results] == [4]
+    assert violations.check_relationships(tables, rules).count() == 4
+    missing = violations.missing_references(tables, rules)
+    assert by_key(missing, "missing_value", "row_count") == {"": 1, "A": 3}
+
+
 def test_categories_are_proposed_by_spelling_and_else_by_their_sellers(spark):
     lookup = frame(
         spark,
@@ -74,9 +96,10 @@ def test_categories_are_proposed_by_spelling_and_else_by_their_sellers(spark):
         "陶器": ("陶器", "Workshop", "sellers"),
         "odd  bits": ("Odd Bits", "Unknown", "none"),
     }
+    assert rows_of(proposals.where("NOT reliable"), categories.RAW) == [("odd  bits",)]
 
 
-def test_a_shared_word_names_a_group_but_a_seller_of_everything_does_not(spark):
+def test_a_shared_word_names_a_group_but_a_seller_of_everything_only_a_candidate(spark):
     rows = [("garden tools", "Garden Tools", "Workshop"), ("soap", "Soap", "Wellbeing")]
     raw_categories = ["garden tools", "soap", "garden hoses and reels", "drones"]
     products = frame(spark, "raw_products", *((f"p{n}", c) for n, c in enumerate(raw_categories)))
@@ -84,23 +107,35 @@ def test_a_shared_word_names_a_group_but_a_seller_of_everything_does_not(spark):
 
     lookup = frame(spark, "category_map", *rows)
     proposals = categories.suggest_category_mapping(products, lookup, items)
-    assert by_key(proposals, *proposals.columns[:4]) == {
-        "garden hoses and reels": ("Garden Hoses And Reels", "Workshop", "words"),
-        "drones": ("Drones", "Unknown", "none"),
+    assert by_key(proposals, *proposals.columns[:6]) == {
+        "garden hoses and reels": ("Garden Hoses And Reels", "Workshop", "words", 0.5, True),
+        "drones": ("Drones", "Wellbeing", "sellers", 0.25, False),
     }
 
 
-def test_categories_hidden_from_the_lookup_seldom_get_a_wrong_group(sample):
+def test_hidden_categories_all_get_a_candidate_and_few_a_wrong_reliable_one(sample):
     known = by_key(sample.category_map, categories.RAW, "category_group")
     proposed = {}
     for parity in (0, 1):
         half = sample.category_map.where(f"pmod(xxhash64({categories.RAW}), 2) = {parity}")
         proposals = categories.suggest_category_mapping(sample.products, half, sample.items)
-        proposed |= by_key(proposals, categories.RAW, "category_group")
+        proposed |= by_key(proposals, categories.RAW, "category_group", "reliable")
 
     hidden = known.keys() & proposed.keys()
-    wrong = [name for name in hidden if proposed[name] not in (known[name], "Unknown")]
-    assert len(hidden) > 20 and len(wrong) < 0.1 * len(hidden)
+    wrong = [proposed[name] for name in hidden if proposed[name][0] != known[name]]
+    assert len(hidden) > 20 and "Unknown" not in {group for group, _ in wrong}
+    assert sum(reliable for _, reliable in wrong) < 0.1 * len(hidden)
+
+
+def test_new_categories_get_their_group_where_sellers_lean_towards_one(spark):
+    # Each seller has two fifths of its known products in its own group, and one new product.
+    groups = ["Culture", "Gadgets", "Living", "Pantry"]
+    offers = [(seller, group) for seller in groups for group in [seller, *groups, f"{len(seller)}{seller[0]}"]]
+    products = frame(spark, "raw_products", *((f"p{n}", raw) for n, (_, raw) in enumerate(offers)))
+    items = frame(spark, "raw_order_items", *(("o", n, f"p{n}", by) for n, (by, _) in enumerate(offers)))
+    lookup = frame(spark, "category_map", *((group,) * 3 for group in groups))
+    proposals = categories.suggest_category_mapping(products, lookup, items)
+    assert by_key(proposals, categories.RAW, "category_group") == dict(zip(["7C", "7G", "6L", "6P"], groups))
 
 
 def test_every_respelt_key_in_the_sample_gets_its_labels_back(sample):
@@ -146,3 +181,12 @@ def test_a_mart_from_another_load_unbalances_its_totals(small):
         "payment_count": (4, 5),
         "payment_total": (57, 101),
     }
+
+
+def test_altering_any_lifetime_total_of_a_stored_mart_unbalances_it(spark, small, warehouse):
+    build_marts(small, warehouse)
+    people = warehouse.read("dim_customers_unique")
+    totals = {name for name in people.columns if "lifetime_" in name or name.endswith("_orders")}
+    warehouse.store("dim_customers_unique", people.withColumns({n: F.col(n) * 2 for n in totals}))
+    balanced = by_key(mart_reconciliation(spark, small.folder, warehouse.root), "column_name", "balanced")
+    assert {name for name in balanced if not balanced[name]} == totals and len(totals) == 7

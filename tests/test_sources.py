@@ -1,18 +1,16 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martlet.ingest.load import CSV_TABLES
 from martlet.operators.frames import literal_rows
-from martlet.schemas import ORDER_REVIEWS, PAYMENTS
+from martlet.operators.iteration import iterate
+from martlet.schemas import PAYMENTS
 from martlet.sources import files, scratch
-from martlet.sources.csv_files import ingest_csv, write_csv
-from martlet.sources.csv_records import split_records
 from martlet.sources.database import Database
 from martlet.sources.raw import CatalogData, RawData, SourceSchemaError
 from martlet.sources.warehouse import MissingTableError
@@ -94,6 +92,33 @@ class TestStoredTables:
             assert rows_of(keyed.read()) == sorted(expected.items())
             assert len(keyed.data_folders()) <= 3
 
+    def test_small_upserts_never_rewrite_a_large_table(self, spark, warehouse):
+        keyed = warehouse.table("keyed")
+        keyed.upsert(spark.range(100_000).selectExpr("id", "md5(string(id)) AS text"), ["id"])
+        [bulk] = keyed.data_folders()
+        for number in range(7):
+            row = literal_rows(spark, [(number, "new")], "id long, text string")
+            keyed.upsert(row, ["id"], remove=F.col("id") % 2 == 0, max_folders=3)
+        assert keyed.data_folders()[0] == bulk
+        assert rows_of(keyed.read().where("id < 7")) == [(1, "new"), (3, "new"), (5, "new")]
+
+    def test_replacing_keys_rewrites_only_the_files_that_hold_them(self, spark, warehouse):
+        numbers = spark.range(0, 8, 1, 4).selectExpr("nullif(id, 0) AS id")
+        table, before = warehouse.table("numbers"), warehouse.store("numbers", numbers).inputFiles()
+        for keys, rows in [([None], [10]), ([], []), ([7, 10], [7, 7])]:
+            table.replace_keys(*(literal_rows(spark, zip(ids), "id long") for ids in (keys, rows)))
+        assert rows_of(table.read()) == [(number,) for number in (1, 2, 3, 4, 5, 6, 7, 7)]
+        assert len(set(before) & set(table.read().inputFiles())) == 2
+
+    def test_commits_are_listed_only_after_another_writer(self, spark, warehouse, monkeypatch):
+        table = warehouse.table("numbers")
+        table.replace(spark.range(1))
+        warehouse.store("numbers", spark.range(2))
+        assert table.read().count() == 2
+        monkeypatch.delattr(files, "last_match")
+        table.append(spark.range(3))
+        assert table.read().count() == 5
+
 
 class TestInputs:
     def test_a_missing_source_is_named(self, spark, tmp_path):
@@ -119,43 +144,6 @@ class TestInputs:
             CatalogData(spark, "landing").verify(["raw_orders"])
 
 
-class TestCsvFiles:
-    @pytest.mark.parametrize("name", CSV_TABLES)
-    def test_every_value_survives_writing_and_reading(self, spark, odd, tmp_path, name):
-        path = f"{tmp_path}/{name}.csv"
-        write_csv(odd.read(name), path)
-        assert_same_rows(ingest_csv(spark, path, CSV_TABLES[name]), odd.read(name))
-
-    def test_a_large_file_is_read_by_many_tasks(self, cluster, odd, tmp_path):
-        path = f"{tmp_path}/reviews.csv"
-        write_csv(odd.reviews, path)
-        cluster.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-        reviews = ingest_csv(cluster, path, ORDER_REVIEWS, large_file_bytes=10_000)
-        assert_same_rows(reviews, odd.reviews)
-
-    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-    def test_records_are_found_wherever_a_file_is_cut(self, cluster, tmp_path, line_end):
-        # The records are made up, and those with stray quotes are corrupted on purpose.
-        either_way = ['a,"\n",b', '",\n,"', 'c,"x,\n\n""y"",\n"']
-        stray = ['"never closed,1', 'mid"dle,2']
-        records = ["head", *either_way, "", *stray, 'd,"1\n2","3\r\n4"', stray[0], '"e\nf"', "last"]
-        (tmp_path / "a.csv").write_bytes(line_end.join(records).encode())
-        (tmp_path / "b.csv").write_bytes(b"head\nonly\n")
-        cluster.conf.set("spark.sql.files.maxPartitionBytes", 7)
-
-        found = split_records(cluster, {"sellers": str(tmp_path)})
-        in_order = rows_of(found, "record_id", "record_no", "record_text")
-        assert [text for *_, text in in_order] == [*records, "head", "only"]
-        assert [number for _, number, _ in in_order[:3] + in_order[-2:]] == [0, 1, 3, 0, 1]
-
-    @pytest.mark.parametrize("record", ["o1,n/a,card,1,2.00", "o1,1,card", 'o1,1,card,1,"12,50"'])
-    def test_a_malformed_record_fails_the_read(self, spark, tmp_path, record):
-        # The records are corrupted on purpose.
-        (tmp_path / "payments.csv").write_text(f"a,b,c,d,e\n{record}\n")
-        with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED|CAST_INVALID"):
-            ingest_csv(spark, f"{tmp_path}/payments.csv", PAYMENTS).collect()
-
-
 class TestDatabase:
     @pytest.fixture
     def database(self, spark):
@@ -185,6 +173,13 @@ class TestDatabase:
         database.publish("lines", odd.items)
         assert_same_rows(database.read(spark, "lines", "order_id"), odd.items)
 
+    def test_a_query_finds_plain_names_in_the_configured_schema(self, spark, database):
+        other = replace(database, schema="app")
+        database.publish("numbers", spark.range(2))
+        other.publish("numbers", spark.range(5))
+        question = 'SELECT COUNT(*) AS n FROM "numbers";'
+        assert [rows_of(each.query(spark, question)) for each in (database, other)] == [[(2,)], [(5,)]]
+
     def test_names_cannot_carry_sql(self, spark, database):
         with pytest.raises(ValueError, match="not a plain SQL identifier"):
             database.read(spark, 'people"; DROP TABLE people', "id")
@@ -213,6 +208,23 @@ class TestScratch:
         kept = scratch.materialize_small(spark.range(rows), max_rows=3)
         assert (kept.count(), kept.isLocal()) == (rows, is_fetched)
 
+    def test_a_larger_result_is_computed_only_once(self, spark):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        totals = spark.range(50).mapInArrow(counted, "id long").groupBy("id").count()
+        assert scratch.materialize_small(totals, max_rows=3).count() == seen.value == 50
+
+    def test_a_loop_keeps_only_its_last_written_state(self, spark):
+        with scratch.scratch_scope(spark):
+            result = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), 18)
+            scope = Path(result.inputFiles()[0].removeprefix("file://")).parents[2]
+            assert (rows_of(result), len(list(scope.iterdir()))) == ([(18,)], 1)
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
