@@ -1,17 +1,22 @@
 """What Spark would do on large data: how much it reads and shuffles, and whether it splits skew."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet.marts import facts
-from martlet.marts.catalog import lazy_marts, narrow_marts
+from martlet.marts.catalog import MARTS, lazy_marts, narrow_marts
 from martlet.operators.ranking import top_k_per_group
 from martlet.operators.skew import as_lookup, semi_join
+from martlet.plans.build import build_marts
+from martlet.quality.reconciliation import reconcile_marts
 from martlet.registry import QUERIES
 from martlet.sources.raw import RawData
+from martlet.sources.warehouse import Warehouse
 from tests.support.compare import plan_of
+from tests.support.plans import assert_scalable, watching_plans
 
 MAX_SHUFFLES = {
     "order_time_anomalies": 0,
@@ -46,6 +51,39 @@ def test_shuffles_stay_within_their_budget(cluster, sample, name):
     assert plan.count("- Exchange ") <= MAX_SHUFFLES[name]
 
 
+def plans_of_job(spark, name, folder):
+    plans = []
+    with watching_plans(plans.append):
+        QUERIES[name](spark, folder).toArrow()
+    return plans
+
+
+@pytest.mark.parametrize("name", MAX_SHUFFLES)
+def test_at_most_one_pass_comes_before_the_returned_plan(cluster, sample, name):
+    assert len(plans_of_job(cluster, name, sample.folder)) <= 2
+
+
+@pytest.mark.parametrize("name", ["build_star_schema", "export_snapshots"])
+def test_a_job_computes_the_order_fact_once_and_shuffles_keys_once(cluster, sample, name):
+    plans = plans_of_job(cluster, name, sample.folder)
+    assert sum("partial_sum(payment_value" in plan for plan in plans) == 1
+    assert "key#" not in plans[-1]
+
+
+def test_a_cross_join_inside_a_stored_mart_is_noticed(spark, small, monkeypatch):
+    squared = replace(MARTS["dim_sellers"], build=lambda sellers: sellers.crossJoin(spark.range(2)))
+    monkeypatch.setitem(MARTS, "dim_sellers", squared)
+    with watching_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        QUERIES["dim_sellers"](spark, small.folder)
+
+
+def test_reconciling_takes_one_join_for_each_stored_fact(cluster, small, tmp_path):
+    marts = Warehouse(cluster, str(tmp_path))
+    build_marts(RawData(cluster, small.folder), marts)
+    plan = plan_of(reconcile_marts(marts.read))
+    assert (plan.count("LeftOuter"), plan.count("FileScan")) == (4, 10)
+
+
 def test_the_order_fact_shuffles_each_input_once(cluster, sample):
     plan = executed_plan(lazy_marts(RawData(cluster, sample.folder))("fct_orders"))
     assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["order_id"] * 4
