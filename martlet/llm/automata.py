@@ -72,7 +72,9 @@ def infer_automaton(examples: Sequence[str], significance: float = SIGNIFICANCE)
             cost = math.log2(len(characters) * state.counts.total() / count)
             target = settled.index(state.children.get(symbol, state))
             # Where a character is both literal and in a class, the literal move holds.
-            yield from ((c, (target, cost)) for c in characters if c == symbol or not state.counts[c])
+            for character in characters:
+                if character == symbol or character not in state.counts:
+                    yield character, (target, cost)
 
     lengths = range(min(map(len, examples)), max(map(len, examples)) + 1)
     return Automaton([dict(moves(state)) for state in settled], lengths)

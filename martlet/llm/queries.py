@@ -41,7 +41,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and report what each page's record holds."""
     archives = scratch_path(spark)
     write_warc(read_table(spark, folder, "pages"), archives)
-    payload = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    payload = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = read_warc(spark, archives).withColumns(payload)
     records = records.select("page_id", *payload, "record_type", "record_id", "refers_to")
     return resolve_revisits(materialize(records), "page_id", *payload).select(

@@ -69,7 +69,8 @@ class Formats:
         return kind, min(rivals, default=UNSEEN_BITS * len(candidate)) - bits
 
     def spans(self, text: str) -> Iterator[Span]:
-        whole, part = (re.compile(f"{c}{{{self.shortest},}}={{0,{PADDING}}}") for c in (WHOLE, PART))
+        long_enough = f"{{{self.shortest},}}={{0,{PADDING}}}"
+        whole, part = re.compile(WHOLE + long_enough), re.compile(PART + long_enough)
         for token in whole.finditer(text):
             if found := self._secret(token):
                 yield found

@@ -42,7 +42,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class SemiMarkovCrf:
-    features: dict[str, int]  # rows of `weights`; row n serves a segment's nth feature if it is rare
+    features: dict[str, int]  # rows of `weights`; row n stands in for a rare nth feature
     weights: np.ndarray  # by feature and entity label, from label 1 on
     transitions: np.ndarray  # by label before and label after
 

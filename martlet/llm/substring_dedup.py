@@ -45,7 +45,7 @@ RESULT = (
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Cut every word that lies in `window` consecutive words which also start somewhere else.
 
-    Returns, for each row, `doc_id`, `n_words`, `n_removed`, `kept_text` and the `removed` stretches,
+    Returns each row's `doc_id`, `n_words`, `n_removed`, `kept_text` and the `removed` stretches,
     counted in words. Words are separated by ASCII white space and compared as they are, by 96-bit
     names of whole windows. All occurrences go, also within one document. What is kept keeps its
     white space.

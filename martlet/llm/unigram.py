@@ -55,7 +55,7 @@ class UnigramTokenizer:
 
     def __init__(self, pieces: Sequence[str | int | None], scores: Sequence[float]):
         surfaces = [_surface(piece) for piece in pieces]
-        text_ids = {surfaces[id_]: id_ for id_, piece in enumerate(pieces) if isinstance(piece, str)}
+        text_ids = {surfaces[n]: n for n, piece in enumerate(pieces) if isinstance(piece, str)}
         byte_ids = {piece: id_ for id_, piece in enumerate(pieces) if isinstance(piece, int)}
         if len(byte_ids) < 256:
             raise ValueError("The vocabulary needs a fallback piece for each byte.")
@@ -78,7 +78,8 @@ class UnigramTokenizer:
         data, offsets = flat_bytes(texts)
         filled = np.diff(offsets) > 0
         # A leading space makes the first word look like any other.
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + offsets_of(filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True

@@ -33,7 +33,7 @@ SPLIT_BYTES = 8 << 20
 BATCH_BYTES = 4 << 20
 ROWS_AT_ONCE = 256
 
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_HEADER = "X-Page-ID"
 
@@ -90,7 +90,7 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record of the `.warc.gz` files at or under `path`, one task for each `split_bytes`.
 
-    Returns its `path`, `offset` and `length` there, its `headers` by lower-case name, its `payload`,
+    Returns its `path`, `offset` and `length`, its `headers` by lower-case name, its `payload`,
     and from the headers `record_type`, `record_id`, `refers_to`, `url` and `page_id`, where it has
     them. No files give no rows. A damaged file fails the job, with its name and the place.
     """
@@ -121,7 +121,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID, so that a repeated task writes the same ids."""
     digits = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.*)$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -185,9 +186,10 @@ def _read_splits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         file_system, place = _locate(path)
         with file_system.open_input_file(place) as file:
             for record in Archive(file, path).records(start, start + split_bytes):
-                where = {"path": path, "offset": record.offset, "length": record.end - record.offset}
-                rows.append(where | {"headers": record.headers, "payload": record.payload})
-                held += len(record.block) + where["length"]
+                length = record.end - record.offset
+                values = (path, record.offset, length, record.headers, record.payload)
+                rows.append(dict(zip(RECORDS.names, values, strict=True)))
+                held += len(record.block) + length
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)
                     rows, held = [], 0

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "\t\n\v\f\r ",
     "word",
     "  two   words\n",
-    "naïve café ▁ 陶器 🙂 no break   İß",
+    "naïve café ▁ 陶器 🙂 no\u00a0break \u2003 İß",
     "nul\0byte \x1c\x1f \x85",
     "a " * 90,
     "x" * 5000,
@@ -39,7 +39,8 @@ def with_clashing_columns(rows):
 
 
 def random_words(random, count):
-    return ["".join(random.choices(string.ascii_lowercase, k=random.randint(4, 9))) for _ in range(count)]
+    letters = string.ascii_lowercase
+    return ["".join(random.choices(letters, k=random.randint(4, 9))) for _ in range(count)]
 
 
 def prose(seed, count=200, lang="en"):

@@ -94,7 +94,8 @@ def test_every_document_is_encoded_and_placed(spark, sample):
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample, tmp_path):
     # The password is made up for the test.
     item, leak = prose("item", 40), f"{prose(6)} password = made-up-for-the-test"
-    texts = [prose(0), junk(1), None, "", edited(prose(0), Random(0), 1), f"{prose(5)} {item}", leak]
+    near_copy = edited(prose(0), Random(0), 1)
+    texts = [prose(0), junk(1), None, "", near_copy, f"{prose(5)} {item}", leak]
     documents = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
     documents += [documents[0], {"doc_id": None, "text": prose(7, 50_000)}]
     benchmark = [{"item_id": 0, "text": item}]

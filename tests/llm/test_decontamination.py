@@ -61,5 +61,6 @@ def test_a_twentieth_contaminates_whatever_the_ids_and_other_columns(spark):
 
 
 def test_empty_tables_contaminate_nothing(spark):
-    assert decontaminate(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
+    kept = decontaminate(documents(spark, ODD_TEXTS), benchmark(spark, []))
+    assert column(kept, "text") == ODD_TEXTS
     assert find_contamination(documents(spark, []), benchmark(spark, [(0, "quiz")])).isEmpty()

@@ -36,7 +36,8 @@ def families(seed):
 @pytest.mark.parametrize(("words", "percent"), [(1, 30), (2, 50), (3, 90), (5, 80), (4, 100)])
 def test_the_prefix_filters_lose_no_pair(words, percent):
     random = Random(words)
-    texts = [" ".join(random.choices("abcde"[:7 - words], k=random.randint(1, 30))) for _ in range(200)]
+    alphabet = "abcde"[: 7 - words]
+    texts = [" ".join(random.choices(alphabet, k=random.randint(1, 30))) for _ in range(200)]
     join = TileJoin(pa.array(texts), Similarity(words, percent), NOTHING_COMMON)
     found = {(min(a, b), max(a, b)): jaccard for a, b, jaccard in join.pairs()}
     assert found == pytest.approx(brute_force.similar_pairs(texts, words, percent))

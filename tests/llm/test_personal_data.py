@@ -49,7 +49,8 @@ def segmentations(start, size, longest, labels):
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     random, size, longest = np.random.default_rng(seed), 6, 3
     stops = range(1, size + 1)
-    tokens = [{n: [f"{stop - n}-{stop}"] for n in range(1, min(stop, longest) + 1)} for stop in stops]
+    lengths = range(1, longest + 1)
+    tokens = [{n: [f"{stop - n}-{stop}"] for n in lengths if n <= stop} for stop in stops]
     names = [name for token in tokens for [name] in token.values()]
     rows = {name: row for row, name in enumerate(names)}
     crf = SemiMarkovCrf(rows, random.normal(size=(len(rows), 2)), random.normal(size=(3, 3)))
@@ -101,7 +102,8 @@ def test_clean_and_odd_texts_stay_as_they_are(spark):
 
 def test_very_long_runs_are_scanned_to_their_end(spark):
     runs = ["x" * 1_000_000, "7" * 1_000_000, prose(0, 200_000)]
-    redacted = redact_personal_data(documents(spark, [f"{run}, or kim@example.org" for run in runs]))
+    texts = [f"{run}, or kim@example.org" for run in runs]
+    redacted = redact_personal_data(documents(spark, texts))
     assert column(redacted, "text") == [f"{run}, or [EMAIL]" for run in runs]
 
 

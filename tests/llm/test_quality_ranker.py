@@ -19,7 +19,7 @@ from tests.llm.corpora import (
 )
 
 QUALITIES = [int(number % 4 > 0) for number in range(160)]
-TEXTS = [(prose if good else junk)(number, 30 + 3 * number) for number, good in enumerate(QUALITIES)]
+TEXTS = [(prose if good else junk)(seed, 30 + 3 * seed) for seed, good in enumerate(QUALITIES)]
 
 
 def labels(spark, rows):
@@ -27,7 +27,8 @@ def labels(spark, rows):
 
 
 def test_unlabelled_texts_are_told_apart(spark):
-    rows = by_id(classify_quality(documents(spark, TEXTS), labels(spark, enumerate(QUALITIES[:60]))))
+    known = labels(spark, enumerate(QUALITIES[:60]))
+    rows = by_id(classify_quality(documents(spark, TEXTS), known))
     assert [row["predicted"] for row in rows] == QUALITIES
     assert all((PASS_SCORE <= row["score"] <= 1) == row["predicted"] for row in rows)
 

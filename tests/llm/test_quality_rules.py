@@ -80,7 +80,7 @@ def test_a_short_text_is_not_judged_by_its_histograms(spark, references):
 
 
 def test_without_references_the_base_rules_decide(spark):
-    assert fit_references(documents(spark, [])) == fit_references(documents(spark, [None, " "])) == []
+    assert [fit_references(documents(spark, texts)) for texts in ([], [None, " "])] == [[], []]
     rows = by_id(judge_quality(documents(spark, [junk(0), "too short"]), []))
     assert [(row["kept"], row["word_distance"]) for row in rows] == [(True, None), (False, None)]
     assert judge_quality(documents(spark, []), []).isEmpty()

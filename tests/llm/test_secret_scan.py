@@ -71,13 +71,15 @@ def test_the_rules_find_what_the_plain_patterns_do(spark):
 
 
 def test_secrets_are_redacted_wherever_they_stand(spark):
-    [token], [digits], opening = values("ghp_{base62:36}", 1), values("{hex:40}", 1), prose(0, 300_000)
+    [token], [digits] = values("ghp_{base62:36}", 1), values("{hex:40}", 1)
+    opening = prose(0, 300_000)
     texts = [f'é token = "{digits}"!', f"https://example.com/{token}/repo", f"{opening} {token}."]
     rows = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
-    expected = ['é [ASSIGN]"!', "https://example.com/[GITHUB_TOKEN]/repo", f"{opening} [GITHUB_TOKEN]."]
+    expected = ['é [ASSIGN]"!', *(text.replace(token, "[GITHUB_TOKEN]") for text in texts[1:])]
     redacted = redact_secrets(rows)
     assert redacted.dtypes == rows.dtypes
-    assert [(row["text"], row["n_chars"]) for row in by_id(redacted)] == [(t, len(t)) for t in expected]
+    assert column(redacted, "text") == expected
+    assert column(redacted, "n_chars") == [len(text) for text in expected]
 
 
 def test_clean_and_odd_texts_stay_as_they_are(spark):
@@ -93,4 +95,5 @@ def test_a_new_format_is_learnt_from_labelled_credentials(spark):
     rows += [("word", False, value) for value in values("{lower:10-20}", 200)] + [(None, True, "")]
     formats = fit_formats(literal_rows(spark, rows, "kind string, is_secret boolean, value string"))
     texts = ["use door-0042-QWERTZ", "use door-to-door-sale"]
-    assert column(redact_secrets(documents(spark, texts), formats), "text") == ["use [DOOR]", texts[1]]
+    redacted = redact_secrets(documents(spark, texts), formats)
+    assert column(redacted, "text") == ["use [DOOR]", texts[1]]

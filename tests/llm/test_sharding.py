@@ -22,7 +22,8 @@ def shard_sizes(rows):
 def texts():
     """Texts of very different sizes, in threes, beside one that fills a third of the rows."""
     random = Random(0)
-    return [str(n) + "é" * int(random.expovariate(0.01)) for n in range(2000)] * 3 + ["hot" * 70] * 3000
+    varied = [str(number) + "é" * int(random.expovariate(0.01)) for number in range(2000)]
+    return varied * 3 + ["hot" * 70] * 3000
 
 
 def test_shards_are_level_and_only_a_hot_group_is_parted(cluster, texts):
@@ -56,5 +57,6 @@ def test_no_rows_give_no_rows(spark):
 
 def test_each_shard_is_written_as_a_folder(spark, texts, tmp_path):
     write_shards(documents(spark, texts[:300]), f"{tmp_path}/shards", 3)
-    assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == [f"shard={n}" for n in range(3)]
+    folders = sorted(path.name for path in tmp_path.glob("shards/shard=*"))
+    assert folders == ["shard=0", "shard=1", "shard=2"]
     assert [row["text"] for row in by_id(spark.read.parquet(f"{tmp_path}/shards"))] == texts[:300]

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -34,7 +33,7 @@ def unigram_model_file(folder):
     def message(number, body):
         return bytes([number << 3 | 2, len(body)]) + body
 
-    source = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+    source = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     kinds = {2: source.is_unknown, 3: source.is_control, 6: source.is_byte}
     random, model = Random(0), b""
     for id_ in range(source.get_piece_size()):
@@ -51,7 +50,8 @@ def unigram_model_file(folder):
 @given(st.sets(BYTES.map(lambda key: key[:4]).filter(len)), BYTES)
 def test_the_trie_finds_every_key_wherever_it_starts(keys, data):
     values = {key: number for number, key in enumerate(keys)}
-    walk = DoubleArrayTrie(values).matches(np.frombuffer(data + b"\xff", np.uint8), np.arange(len(data)))
+    closed = np.frombuffer(data + b"\xff", np.uint8)
+    walk = DoubleArrayTrie(values).matches(closed, np.arange(len(data)))
     found = {match for _, starts, ids in walk for match in zip(starts, ids, strict=True)}
     starts = range(len(data))
     assert found == {(at, values[key]) for key in keys for at in starts if data.startswith(key, at)}
@@ -73,7 +73,7 @@ def test_a_character_without_a_piece_falls_back_to_its_bytes():
 
 def test_any_ids_can_be_decoded():
     ids = pa.array([[257, 256, 257], [97, -1, 9999, None, 0xC3], [], None], pa.list_(pa.int32()))
-    assert tiny_tokenizer(**{"▁hi": -1.0}).decode(ids).to_pylist() == ["hi hi", "a�", "", None]
+    assert tiny_tokenizer(**{"▁hi": -1.0}).decode(ids).to_pylist() == ["hi hi", "a\ufffd", "", None]
 
 
 def test_it_encodes_like_the_sentencepiece_library(tmp_path):

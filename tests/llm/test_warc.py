@@ -66,10 +66,12 @@ def test_pages_come_back_from_many_small_ranges(cluster, tmp_path):
 def test_large_equal_payloads_revisit_the_page_with_the_largest_id(cluster, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, "a", large), (2, None, small), (3, "c\r\nd é", small), *[(4, "e", large)] * 2]
-    write_warc(with_clashing_columns(pages(cluster, [*rows, (None, "f", large)])), f"{tmp_path}/crawl")
+    rows.append((None, "f", large))
+    write_warc(with_clashing_columns(pages(cluster, rows)), f"{tmp_path}/crawl")
     resolved = resolve_revisits(read_warc(cluster, f"{tmp_path}/crawl"), "page_id", "payload")
     records = by_id(resolved, "page_id")
-    assert [record["record_type"] for record in records] == ["revisit", *["response"] * 4, "revisit"]
+    kinds = [record["record_type"] for record in records]
+    assert kinds == ["revisit", *["response"] * 4, "revisit"]
     assert [record["url"] for record in records[1:3]] == ["about:blank", "c%0D%0Ad%20%C3%A9"]
     for revisit in (records[0], records[-1]):
         assert revisit["payload"] == b""
