@@ -18,7 +18,7 @@ from martlet.sources.scratch import materialize
 
 
 def customer_growth(purchases: DataFrame) -> DataFrame:
-    """For every month from the first purchase to the last: where its buyers come from, and who left.
+    """For each month from the first purchase to the last: where its buyers come from, and who left.
 
     Buyers are new, retained from the month before, or returning after a pause. Lapsed ones bought
     the month before but not in this one. So active = previous active + new + returning - lapsed.
@@ -43,7 +43,7 @@ def customer_growth(purchases: DataFrame) -> DataFrame:
     calendar = (
         months.withColumn("months", F.sequence("month", quiet_until, F.expr("INTERVAL 1 MONTH")))
         .select(*counts, F.posexplode("months").alias("offset", "month"))
-        .select("month", *(zero_fill(F.when(F.col("offset") == 0, F.col(n))).alias(n) for n in counts))
+        .select("month", *(zero_fill(F.when(is_own, F.col(name))).alias(name) for name in counts))
     )
     active_before = F.lag("active_customers", default=0).over(by_month)
     return calendar.withColumn("lapsed_customers", active_before - F.col("retained_customers"))

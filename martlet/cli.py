@@ -150,7 +150,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 @_command("load-csv", "source", "csv_path", "warehouse", "--rename")
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Replace one raw table with CSV files, each read by the names in its header."""
-    load.load_source(args.source, args.csv_path, Warehouse(spark, args.warehouse), dict(args.rename))
+    warehouse = Warehouse(spark, args.warehouse)
+    load.load_source(args.source, args.csv_path, warehouse, dict(args.rename))
 
 
 @_command("split", "csv_folder", "export")

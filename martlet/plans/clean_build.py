@@ -1,6 +1,8 @@
 """Building marts that pass every check, by setting aside the source rows that would break one."""
 
+from collections.abc import Iterator
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +32,12 @@ class CleanBuild:
 
         Started again after a stop, it skips the tables that it had finished.
         """
-        spark, waiting = self._raw.spark, dict(STANDARDS)
+        spark = self._raw.spark
         self._raw.verify(STANDARDS)
-        with resumable_run(spark, self._folder, "clean", self._raw.fingerprint(STANDARDS)) as run_id:
-            while waiting:
-                ready = [n for n in waiting if waiting.keys().isdisjoint(waiting[n].parents.values())]
-                run_together(spark, [partial(self._sort_out, name, run_id) for name in ready])
-                waiting = {name: standard for name, standard in waiting.items() if name not in ready}
+        inputs = self._raw.fingerprint(STANDARDS)
+        with resumable_run(spark, self._folder, "clean", inputs) as run_id:
+            for names in _parents_first():
+                run_together(spark, [partial(self._sort_out, name, run_id) for name in names])
             build_marts(RawData(spark, self.kept.root), self.marts, run_id=run_id)
             return check_stored_marts(self.marts, run_id)
 
@@ -59,5 +60,15 @@ class CleanBuild:
         parents = {parent: self.kept.read(parent) for parent in STANDARDS[name].parents.values()}
         with scratch_scope(self._raw.spark):
             judged = materialize(judge_rows(self._raw.read(name), STANDARDS[name], parents))
-            self.quarantine.table(name).replace(judged.where(F.col(VERDICT) != KEPT), run_id)
-            self.kept.table(name).replace(judged.where(F.col(VERDICT) == KEPT).drop(VERDICT), run_id)
+            is_kept = F.col(VERDICT) == KEPT
+            self.quarantine.table(name).replace(judged.where(~is_kept), run_id)
+            self.kept.table(name).replace(judged.where(is_kept).drop(VERDICT), run_id)
+
+
+def _parents_first() -> Iterator[tuple[str, ...]]:
+    """The sources in groups that can be cleaned side by side."""
+    order = TopologicalSorter({name: each.parents.values() for name, each in STANDARDS.items()})
+    order.prepare()
+    while names := order.get_ready():
+        yield names
+        order.done(*names)

@@ -64,7 +64,8 @@ def reconcile_marts(read: TableReader) -> DataFrame:
     mart of details takes one join and one aggregate, and each summary one aggregate.
     """
     details = union_all(_detail_totals(read, rollup) for rollup in ROLLUPS)
-    summaries = union_all(_summary_totals(read, name) for name in {each.summary for each in ROLLUPS})
+    names = sorted({rollup.summary for rollup in ROLLUPS})
+    summaries = union_all(_summary_totals(read, name) for name in names)
     balanced = F.col("detail_total") == F.col("summary_total") + F.col("orphan_total")
     return details.join(summaries, ["table_name", "column_name"]).withColumn("balanced", balanced)
 

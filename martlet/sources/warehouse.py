@@ -49,8 +49,8 @@ class MissingTableError(FileNotFoundError):
 class Commit:
     """One version of a table: the folders that hold its rows, oldest first, and its schema.
 
-    Of a folder that was partly rewritten, the remaining files are listed instead. If it has a `key`,
-    a row in a later folder supersedes the earlier ones with that key.
+    Of a folder that was partly rewritten, the remaining files are listed instead. With a `key`, a
+    row in a later folder supersedes the earlier ones with that key.
     """
 
     number: int
@@ -79,7 +79,8 @@ class Table:
     def latest_commit(self) -> Commit:
         """Commit files are listed only if the last one seen is no longer the latest."""
         newest, successor = self._commit_path(self._seen), self._commit_path(self._seen + 1)
-        if not (self._seen and files.exists(self.spark, newest)) or files.exists(self.spark, successor):
+        is_there = self._seen and files.exists(self.spark, newest)
+        if not is_there or files.exists(self.spark, successor):
             newest = files.last_match(self.spark, f"{self.path}/_commits/*.json")
         commit = Commit(**json.loads(files.read_text(self.spark, newest))) if newest else NO_COMMIT
         self._seen = commit.number

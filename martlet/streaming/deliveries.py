@@ -68,7 +68,7 @@ def _outcomes(changes: DataFrame) -> DataFrame:
 
 
 def _increments(outcomes: DataFrame) -> DataFrame:
-    """What the daily totals gain and lose as each order's latest change gives way to a later one."""
+    """What the daily totals gain and lose as an order's latest change gives way to a later one."""
     kept = outcomes.drop("order_id")
     names = kept.columns
 
@@ -85,7 +85,8 @@ def _increments(outcomes: DataFrame) -> DataFrame:
 
     by_order = thinned(outcomes, "order_id", ["moment", "change_id"]).groupBy("order_id")
     schemas = (kept.withColumn("sign", F.lit(1).cast("long")).schema, kept.schema)
-    signed = by_order.applyInPandasWithState(supersede, *schemas, "append", GroupStateTimeout.NoTimeout)
+    for_good = GroupStateTimeout.NoTimeout
+    signed = by_order.applyInPandasWithState(supersede, *schemas, "append", for_good)
     return signed.where("counts = 1").select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("delivery_date"),
         F.col("sign").alias("delivered_orders"),

@@ -25,7 +25,9 @@ ORDERS_PER_BUCKET = 500_000
 class OrderLookup:
     """Each order's state and billable month, joined once and written in buckets by order id."""
 
-    def __init__(self, orders: DataFrame, customers: DataFrame, per_bucket: int = ORDERS_PER_BUCKET):
+    def __init__(
+        self, orders: DataFrame, customers: DataFrame, per_bucket: int = ORDERS_PER_BUCKET
+    ) -> None:
         self._bucket = F.pmod(F.xxhash64("order_id"), max(ceil(orders.count() / per_bucket), 1))
         entries = with_customer(orders, customers, "customer_state").select(
             "order_id",

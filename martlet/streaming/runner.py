@@ -75,7 +75,7 @@ def stream_to_table(
 
 
 def advance_state(batch: DataFrame) -> None:
-    """Compute a replayed batch whose rows are stored already, as Spark's state moves on only then."""
+    """Compute a replayed batch that is stored already, as Spark's state moves on only then."""
     batch.write.format("noop").mode("append").save()
 
 

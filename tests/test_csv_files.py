@@ -16,7 +16,7 @@ CITIES_BY_FILE = {
     f"{HEADER}\rs1,1,X,AA\rs2,2,Y,BB\r": ["X", "Y"],
     f"\n\r\n{HEADER}\ns1,1,X,AA\n\n{HEADER}\n": ["X"],
     f'\r\n{HEADER}\r\ns1,1,"X\r\nY",AA\r\ns2,2,"Y\rZ\n",BB\r\n': ["X\r\nY", "Y\rZ\n"],
-    f'﻿{HEADER}\ns1,1,"",AA\ns2,2,,BB': [None, ""],
+    f'\ufeff{HEADER}\ns1,1,"",AA\ns2,2,,BB': [None, ""],
     HEADER: [],
     "": [],
 }

@@ -246,6 +246,7 @@ class TestDemand:
         days = [FORECAST_START - timedelta(ago) for ago in range(4, 800)]
         cells = [("gifts", day, 1500 if day.month == 12 else 1000) for day in days]
         cells += [("retired", day, 10) for day in days[365:]]
-        forecast = demand.forecast_demand(literal_rows(spark, cells, DAILY_UNITS), days[0] + timedelta(1), 1)
+        daily = literal_rows(spark, cells, DAILY_UNITS)
+        forecast = demand.forecast_demand(daily, days[0] + timedelta(1), days=1)
         [(_, _, gifts, _), (_, _, retired, _)] = rows_of(forecast)
         assert gifts == pytest.approx(1500, rel=0.05) and 0 < retired < 10

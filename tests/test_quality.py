@@ -60,18 +60,26 @@ def test_no_rules_give_an_empty_report(spark, read):
 
 @pytest.mark.parametrize(
     "listing",
-    ["check_not_null", "check_unique", "check_relationships", "check_accepted_values", "missing_references"],
+    [
+        violations.check_not_null,
+        violations.check_unique,
+        violations.check_relationships,
+        violations.check_accepted_values,
+        violations.missing_references,
+    ],
 )
 def test_no_rules_give_an_empty_listing_with_the_usual_columns(read, listing):
-    nothing, usual = (getattr(violations, listing)(read, rules) for rules in ([], CHILD_RULES))
+    nothing, usual = (listing(read, rules) for rules in ([], CHILD_RULES))
     assert nothing.isEmpty() and nothing.dtypes == usual.dtypes
 
 
 def test_a_reference_may_name_another_parent_column(read, warehouse, tmp_path):
-    (tmp_path / "rules.toml").write_text('[child.id]\nrelationships = {to = "codes", field = "code"}')
+    declared = '[child.id]\nrelationships = { to = "codes", field = "code" }'
+    (tmp_path / "rules.toml").write_text(declared)
     rules = load_rules(f"{tmp_path}/rules.toml")
     tables = {"child": read("child"), "codes": read("parent").toDF("code")}.get
-    assert [result.failures for result in checks.run_checks(tables, warehouse, rules).results] == [4]
+    [result] = checks.run_checks(tables, warehouse, rules).results
+    assert result.failures == 4
     assert violations.check_relationships(tables, rules).count() == 4
     missing = violations.missing_references(tables, rules)
     assert by_key(missing, "missing_value", "row_count") == {"": 1, "A": 3}
@@ -130,12 +138,14 @@ def test_hidden_categories_all_get_a_candidate_and_few_a_wrong_reliable_one(samp
 def test_new_categories_get_their_group_where_sellers_lean_towards_one(spark):
     # Each seller has two fifths of its known products in its own group, and one new product.
     groups = ["Culture", "Gadgets", "Living", "Pantry"]
-    offers = [(seller, group) for seller in groups for group in [seller, *groups, f"{len(seller)}{seller[0]}"]]
+    newcomers = dict(zip(["111", "222", "333", "444"], groups, strict=True))
+    offers = [(seller, raw) for new, seller in newcomers.items() for raw in [seller, *groups, new]]
     products = frame(spark, "raw_products", *((f"p{n}", raw) for n, (_, raw) in enumerate(offers)))
-    items = frame(spark, "raw_order_items", *(("o", n, f"p{n}", by) for n, (by, _) in enumerate(offers)))
+    lines = [("o", n, f"p{n}", seller) for n, (seller, _) in enumerate(offers)]
+    items = frame(spark, "raw_order_items", *lines)
     lookup = frame(spark, "category_map", *((group,) * 3 for group in groups))
     proposals = categories.suggest_category_mapping(products, lookup, items)
-    assert by_key(proposals, categories.RAW, "category_group") == dict(zip(["7C", "7G", "6L", "6P"], groups))
+    assert by_key(proposals, categories.RAW, "category_group") == newcomers
 
 
 def test_every_respelt_key_in_the_sample_gets_its_labels_back(sample):
@@ -188,5 +198,6 @@ def test_altering_any_lifetime_total_of_a_stored_mart_unbalances_it(spark, small
     people = warehouse.read("dim_customers_unique")
     totals = {name for name in people.columns if "lifetime_" in name or name.endswith("_orders")}
     warehouse.store("dim_customers_unique", people.withColumns({n: F.col(n) * 2 for n in totals}))
-    balanced = by_key(mart_reconciliation(spark, small.folder, warehouse.root), "column_name", "balanced")
+    balances = mart_reconciliation(spark, small.folder, warehouse.root)
+    balanced = by_key(balances, "column_name", "balanced")
     assert {name for name in balanced if not balanced[name]} == totals and len(totals) == 7

@@ -178,7 +178,8 @@ class TestDatabase:
         database.publish("numbers", spark.range(2))
         other.publish("numbers", spark.range(5))
         question = 'SELECT COUNT(*) AS n FROM "numbers";'
-        assert [rows_of(each.query(spark, question)) for each in (database, other)] == [[(2,)], [(5,)]]
+        assert rows_of(database.query(spark, question)) == [(2,)]
+        assert rows_of(other.query(spark, question)) == [(5,)]
 
     def test_names_cannot_carry_sql(self, spark, database):
         with pytest.raises(ValueError, match="not a plain SQL identifier"):

@@ -104,15 +104,17 @@ def test_a_batch_scans_no_stored_state(sample, inbox, warehouse, name):
     assert len(plans) == 2 and not any("order_id" in scan for scan in scans)
 
 
-def test_a_batch_reads_ended_stalls_and_the_log_only_from_its_own_time_on(sample, inbox, warehouse):
+def test_a_batch_reads_ended_stalls_only_from_its_own_time_on(sample, inbox, warehouse):
     deliver(inbox, "order_changes", pq.read_table(f"{sample.folder}/order_changes.parquet"))
     run_stream("stalled_orders", inbox, warehouse)
-    deliver(inbox, "order_changes", arrow_table("order_changes", [(-1, "upsert", *["2030-01-01"] * 2, "o")]))
+    much_later = (-1, "upsert", "2030-01-01", "2030-01-01", "new order")
+    deliver(inbox, "order_changes", arrow_table("order_changes", [much_later]))
     plans = []
     with watching_plans(plans.append):
         run_stream("stalled_orders", inbox, warehouse)
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
-    ended = [scan for scan in scans if "resumed_ts" in scan and "table_version" in scan and "row_removed" not in scan]
+    appended = [scan for scan in scans if "table_version" in scan and "row_removed" not in scan]
+    ended = [scan for scan in appended if "resumed_ts" in scan]
     assert ended and all(">= 2030-01-01" in scan for scan in ended)
 
 

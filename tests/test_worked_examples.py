@@ -16,7 +16,11 @@ JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
 @pytest.fixture
 def run(spark, tmp_path):
     """A query's sorted rows, on the small shop with some of its tables replaced."""
-    return lambda name, **tables: rows_of(QUERIES[name](spark, write_inputs(tmp_path, TABLES | tables)))
+
+    def rows(name, **tables):
+        return rows_of(QUERIES[name](spark, write_inputs(tmp_path, TABLES | tables)))
+
+    return rows
 
 
 def change(number, hour, *order, kind="upsert"):
@@ -26,7 +30,8 @@ def change(number, hour, *order, kind="upsert"):
 def test_an_outage_is_a_drop_on_every_day_and_no_surge_follows_it(run):
     daily = [20] * 28 + [0] * 30 + [20] * 15 + [61]
     days = [JANUARY + timedelta(offset) for offset in range(len(daily))]
-    orders = [(f"{day} {n}", "c1", None, str(day)) for day, size in zip(days, daily) for n in range(size)]
+    dates = [str(day) for day, size in zip(days, daily) for _ in range(size)]
+    orders = [(f"o{number}", "c1", None, bought) for number, bought in enumerate(dates)]
     drops = [(day, 0, 20, "drop") for day in days[28:58]]
     assert run("unusual_order_days", raw_orders=orders) == [*drops, (days[-1], 61, 20, "surge")]
 
@@ -158,7 +163,8 @@ def test_seller_scorecard(run):
     deadlines = ["2020-01-02", "2020-01-03", None, "2020-02-01", None, None]
     lines = [(*line[:4], due, *line[5:]) for line, due in zip(TABLES["raw_order_items"], deadlines)]
     sellers = [*TABLES["raw_sellers"], ("s3",)]
-    assert run("seller_scorecard", raw_orders=orders, raw_order_items=lines, raw_sellers=sellers) == [
+    tables = {"raw_orders": orders, "raw_order_items": lines, "raw_sellers": sellers}
+    assert run("seller_scorecard", **tables) == [
         ("s1", "AA", 3, 2, 66, 0.5, 0.5, 3.25),
         ("s2", "BB", 3, 3, 30, 0.5, None, 3.5),
         ("s3", None, 0, 0, 0, None, None, None),
@@ -236,4 +242,5 @@ def test_check_lookup_references(run):
 
 
 def test_sql_in_database(run):
-    assert [row[:3] for row in run("sql_in_database")] == [(None, 1, 44), (0, 1, 22), (1, 2, 15), (3, 1, 20)]
+    plans = [row[:3] for row in run("sql_in_database")]
+    assert plans == [(None, 1, 44), (0, 1, 22), (1, 2, 15), (3, 1, 20)]
