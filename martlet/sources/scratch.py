@@ -55,11 +55,12 @@ class Relay:
     """Materializes the successive states of a loop, and frees each once the next is written."""
 
     def __init__(self) -> None:
+        self._scope = _scope_folder.get()
         self._held: files.ScratchFolder | None = None
 
     def __call__(self, state: DataFrame) -> DataFrame:
         spark, previous = state.sparkSession, self._held
-        self._held = files.ScratchFolder(spark, _scope_folder.get() or shared_folder(spark))
+        self._held = files.ScratchFolder(spark, self._scope or shared_folder(spark))
         written = _through_files(state, f"{self._held.path}/state")
         if previous:
             previous.remove()
