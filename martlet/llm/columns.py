@@ -2,12 +2,19 @@
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.sources.scratch import materialize
+
 BLANKS = r"[\x20\x09-\x0D]+"
 
+# A filter takes at most 64 MB, and lets one stranger in 200 through until it is that large.
+KEYS_PER_FILTER_WORD = 3
+MAX_FILTER_WORDS = 1 << 23
+
 
 def whole_text() -> Column:
     """The column `text`, with null read as empty."""
@@ -32,6 +39,27 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def may_be_among(key: Column, keys: DataFrame) -> Column:
+    """True for every value in the one column of `keys`, null included, and for few others.
+
+    This Bloom filter keeps most rows out of a join, and so out of its shuffle. Its size is bounded:
+    with very many keys it lets more rows through, but never fewer. Both sides must have one type.
+    """
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, F.shiftright(hashed, n) % 64) for n in (0, 6, 12))
+        return F.pmod(F.shiftright(hashed, 18), words), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    blank = keys.sparkSession.range(words, numPartitions=1).select("id", F.lit(0))
+    marks = keys.select(*word_and_bits(keys[0])).union(blank).toDF("word", "bits")
+    filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = materialize(filled.agg(F.sort_array(F.collect_list(F.struct("*")))["bits"].alias("all")))
+    word, bits = word_and_bits(key)
+    return table.scalar()[word].bitwiseAND(bits) == bits
+
+
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {name.lower() for name in rows.columns}

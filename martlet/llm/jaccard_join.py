@@ -1,12 +1,14 @@
 """An exact Jaccard join on word n-grams, and the groups of near duplicates that it connects.
 
 1. Documents with equal shingle sets form a class, and only its representative goes on.
-2. Each representative posts its prefix under the rarest-first order. Sets of like size that share a
-   token gather around one of them, the hub, so every similar pair lies in some hub's neighbourhood.
+2. Each representative posts its prefix under the rarest-first order, and drops out if too little of
+   it occurs elsewhere. Sets of like size that share a token gather around one of them, the hub, so
+   every similar pair lies in some hub's neighbourhood.
 3. Neighbourhoods are packed or cut into tiles of bounded size. In a tile, pairs must share prefix
    tokens under three orders before they are verified.
 
-Candidate pairs never become rows, and no task holds more than a tile.
+Candidate pairs never become rows, only the texts of candidates are shuffled, and no task holds more
+than a tile.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import map_texts, offsets_of, structs, text_chunks
-from martlet.llm.columns import spare_name, text_digest, whole_text
+from martlet.llm.columns import may_be_among, spare_name, text_digest, whole_text
 from martlet.llm.shingles import RarestFirst, Similarity, TileJoin, prefixes, set_sizes
 from martlet.operators.components import connected_components
 from martlet.operators.skew import as_lookup
@@ -37,6 +39,10 @@ MAX_COMMON_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 250
 SHINGLES_PER_DOCUMENT = 800
 
+PROFILE = (
+    "n_shingles long, digest binary, tokens array<long>, n_rare long,"
+    " prefix long, short_prefix long, quorum long"
+)
 MEMBER = "hub long, blocks long, block long, weight long, doc_id long, text string"
 
 
@@ -99,9 +105,15 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(documents, similarity)
     spare = spare_name(documents, "spare")
-    beaten = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").toDF(spare)
-    kept = documents.join(settle(beaten), F.col("doc_id") == F.col(spare), "left_anti")
-    return kept.withColumn(spare, text_digest()).dropDuplicates(["doc_id", spare]).drop(spare)
+    is_beaten = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("beaten")
+    ids = groups.groupBy("doc_id").agg(is_beaten, F.count("*").alias("rows"))
+    contested = settle(ids.where("beaten OR rows > 1"))
+
+    is_contested = may_be_among(F.col("doc_id").cast("long"), contested.select("doc_id"))
+    beaten = contested.where("beaten").select(F.col("doc_id").alias(spare))
+    kept = documents.where(is_contested).join(beaten, F.col("doc_id") == F.col(spare), "left_anti")
+    kept = kept.withColumn(spare, text_digest()).dropDuplicates(["doc_id", spare]).drop(spare)
+    return documents.where(~is_contested).union(kept)
 
 
 class _Join:
@@ -111,10 +123,7 @@ class _Join:
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         self._similarity, self._block = similarity, block
         self._order = _rarest_first(texts, similarity)
-        profile = map_texts(
-            partial(_profiles, similarity, self._order),
-            "n_shingles long, digest binary, n_rare long, prefix array<long>, short_prefix long",
-        )
+        profile = map_texts(partial(_profiles, similarity, self._order), PROFILE)
         profiles = texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*")
         self._profiles = settle(profiles)
         usable = self._profiles.where(_can_link())
@@ -122,13 +131,14 @@ class _Join:
         self.classes = settle(usable.groupBy("digest").agg(smallest))
 
         chosen = usable.join(self.classes.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
-        gathered = settle(_neighbourhoods(chosen, similarity))
+        gathered = settle(_neighbourhoods(_shared_prefix_tokens(chosen), similarity))
         self._shared_tiles = ceil((gathered.agg(F.sum("weight")).first()[0] or 1) / block)
         sized = gathered.join(self._block_counts(gathered, "blocks"), "hub")
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
         # The hub attends every block of its neighbourhood.
         blocks = F.when(F.col("doc_id") == F.col("hub"), _below("blocks")).otherwise(own_block)
-        worded = texts.where(F.col("text").rlike(r"\S"))
+        is_wanted = may_be_among(F.col("doc_id"), gathered.select("doc_id"))
+        worded = texts.where(is_wanted & F.col("text").rlike(r"\S"))
         self.members = sized.join(worded, "doc_id").withColumn("block", F.explode(blocks))
 
     def with_classes(self, classes: DataFrame) -> DataFrame:
@@ -198,36 +208,46 @@ def _rarest_first(texts: DataFrame, similarity: Similarity) -> RarestFirst:
 
 def _profiles(similarity: Similarity, order: RarestFirst, texts: pa.Array) -> pa.Array:
     sets = similarity.sets(texts)
-    lengths = similarity.prefix_length(set_sizes(sets))
+    sizes = set_sizes(sets)
+    lengths = similarity.prefix_length(sizes) + similarity.extension(sizes)
     ranks, offsets = prefixes(sets, order, lengths), offsets_of(lengths)
     return structs(
-        n_shingles=set_sizes(sets),
+        n_shingles=sizes,
         digest=pa.array([xxhash.xxh3_128_digest(found.tobytes()) for found in sets]),
+        tokens=pa.ListArray.from_arrays(offsets.astype(np.int32), ranks.view(np.int64)),
         n_rare=np.diff(offsets_of(order.is_rare(ranks))[offsets]),
-        prefix=pa.ListArray.from_arrays(offsets.astype(np.int32), ranks.view(np.int64)),
-        short_prefix=similarity.short_prefix_length(set_sizes(sets)),
+        prefix=similarity.prefix_length(sizes),
+        short_prefix=similarity.short_prefix_length(sizes),
+        quorum=similarity.quorum(sizes),
     )
 
 
-def _neighbourhoods(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_prefix_tokens(profiles: DataFrame) -> DataFrame:
+    """Each prefix `token` that several sets post, for the sets that share enough to have a match."""
+    postings = profiles.select("doc_id", F.posexplode("tokens").alias("place", "token"))
+    shared = settle(postings.groupBy("token").count().where("count > 1").select("token"))
+    postings = postings.where(may_be_among(F.col("token"), shared))
+    postings = settle(postings.join(shared, "token", "semi"))
+    counted = profiles.drop("tokens", "digest").join(postings.groupBy("doc_id").count(), "doc_id")
+    return settle(postings.join(counted.where("count >= quorum"), "doc_id").where("place < prefix"))
+
+
+def _neighbourhoods(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `hub`, with the `doc_id` and `weight` of everyone in the meetings that it leads.
 
     A similar pair meets at a token of the smaller set's short prefix, in that set's band of sizes.
     """
     size = F.col("n_shingles")
-    postings = profiles.select("*", F.posexplode("prefix").alias("place", "token"))
-    is_early = (F.col("place") < F.col("short_prefix")).alias("is_early")
-    postings = postings.select("token", "doc_id", size, "n_rare", is_early)
-    shared = settle(postings.groupBy("token").count().where("count > 1").select("token"))
 
     def band_of(shingles: Column) -> Column:
         return F.floor(F.log(100 / min(similarity.percent, 99), shingles))
 
     bands = F.sequence(band_of(F.ceil(size * similarity.percent / 100)), band_of(size))
-    guests = settle(postings.join(shared, "token", "semi")).withColumn("band", F.explode(bands))
+    guests = postings.withColumn("band", F.explode(bands))
     # In a family of edited copies, the one with the fewest shingles of its own is nearest to all.
     remoteness = F.shiftleft("n_rare", 32) + F.pmod("doc_id", 2**32 - 5)
-    has_host = F.bool_or(F.col("is_early") & (F.col("band") == band_of(size)))
+    is_early = F.col("place") < F.col("short_prefix")
+    has_host = F.bool_or(is_early & (F.col("band") == band_of(size)))
     meetings = guests.groupBy("token", "band").agg(
         F.min_by("doc_id", remoteness).alias("hub"), (has_host & (F.count("*") > 1)).alias("held")
     )

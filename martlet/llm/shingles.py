@@ -23,6 +23,7 @@ NAME_BITS = 60
 LONGEST = 63
 
 RANDOM_ORDERS = 2
+EXTENSION_PERCENT = 5
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,14 @@ class Similarity:
         """The same, for similar sets that are no smaller."""
         return sizes * (100 - self.percent) // (100 + self.percent) + 1
 
+    def extension(self, sizes: np.ndarray) -> np.ndarray:
+        """How far a prefix is lengthened, so that one chance token no longer makes a candidate."""
+        return sizes * min(EXTENSION_PERCENT, self.percent - 1) // 100
+
+    def quorum(self, sizes: np.ndarray) -> np.ndarray:
+        """How many elements the lengthened prefixes of similar sets share (Wang et al., 2012)."""
+        return self.extension(sizes * self.percent // 100) + 1
+
 
 class RarestFirst:
     """The order that puts known common shingles last, and otherwise long ones before short ones.
