@@ -18,7 +18,7 @@ from martlet.llm.sharding import assign_shards
 from martlet.llm.shingles import Similarity
 from martlet.llm.spans import Rule
 from martlet.llm.substring_dedup import remove_repeated_passages
-from martlet.llm.unigram import decoded_text, encode_documents, load_tokenizer
+from martlet.llm.unigram import encode_and_verify, load_tokenizer
 from martlet.llm.warc import read_warc, resolve_revisits, write_warc
 from martlet.sources.scratch import materialize, scratch_path
 
@@ -62,14 +62,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return verified_tokens(read_table(spark, folder, "documents"))
-
-
-def verified_tokens(documents: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether the `round_trip` is exact."""
-    tokenizer = load_tokenizer()
-    exact = decoded_text("token_ids", tokenizer).eqNullSafe(F.col("text")).alias("round_trip")
-    return encode_documents(documents, tokenizer).select("doc_id", "token_ids", "n_tokens", exact)
+    return encode_and_verify(read_table(spark, folder, "documents"), load_tokenizer())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

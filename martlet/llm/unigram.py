@@ -6,7 +6,7 @@ reach across, which is mostly between words, and each distinct segment of a chun
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from martlet.llm.batches import (
     offsets_of,
     run_starts,
     spread,
+    structs,
 )
 from martlet.llm.double_array import DoubleArrayTrie
 
@@ -98,20 +99,16 @@ class UnigramTokenizer:
 
         Control symbols and ids outside the vocabulary give nothing, and broken bytes give U+FFFD.
         """
-        parts = chunks(token_ids.value_lengths(), TOKENS_AT_ONCE)
-        texts = (text for part in parts for text in self._decode(token_ids[part]))
-        return pa.array(texts, pa.string(), size=len(token_ids))
-
-    def _decode(self, token_ids: pa.Array) -> list[str | None]:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._surfaces)))
         data, offsets = flat_bytes(self._surfaces.take(known))
         bounds = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         texts = pc.if_else(token_ids.is_valid(), cut_bytes(data, offsets[bounds]), None)
-        return [
+        decoded = [
             None if text is None else text.removeprefix(b" ").decode(errors="replace")
             for text in texts.to_pylist()
         ]
+        return pa.array(decoded, pa.string())
 
     def _best_paths(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments end to end, and the offsets between them."""
@@ -194,12 +191,32 @@ def encode_documents(documents: DataFrame, tokenizer: UnigramTokenizer) -> DataF
 def decoded_text(token_ids: Column | str, tokenizer: UnigramTokenizer) -> Column:
     """The text that a column of ids stands for. See `UnigramTokenizer.decode`."""
 
-    def decode(ids: pa.Array) -> pa.Array:
-        return tokenizer.decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for part in chunks(ids.value_lengths(), TOKENS_AT_ONCE):
+                yield tokenizer.decode(ids[part])
 
     return F.arrow_udf(decode, "string")(token_ids)
 
 
+def encode_and_verify(documents: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, as by `encode_documents`, and `round_trip`.
+
+    That tells whether the ids decode to the text. One worker does both, while it holds the ids.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return structs(
+            token_ids=ids,
+            n_tokens=ids.value_lengths().fill_null(0).cast(pa.int64()),
+            round_trip=pc.equal(tokenizer.decode(ids), texts).fill_null(True),
+        )
+
+    result = map_texts(there_and_back, "token_ids array<int>, n_tokens long, round_trip boolean")
+    return documents.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+
+
 def _surface(piece: str | int | None) -> bytes:
     """What a piece decodes to. A marker that stands in a text is thus left to the byte pieces."""
     if isinstance(piece, str):

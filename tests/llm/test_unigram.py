@@ -14,6 +14,7 @@ from martlet.llm.unigram import (
     DEFAULT_MODEL,
     UnigramTokenizer,
     decoded_text,
+    encode_and_verify,
     encode_documents,
     load_tokenizer,
 )
@@ -101,3 +102,7 @@ def test_documents_survive_the_round_trip_whatever_their_ids_and_other_columns(s
     assert [row["decoded"] for row in found] == texts
     assert [(row["token_ids"], row["n_tokens"]) for row in found[:2]] == [(None, 0), ([], 0)]
     assert encode_documents(documents(spark, []), tokenizer).isEmpty()
+
+    verified = by_id(encode_and_verify(rows, tokenizer))
+    assert all(row.pop("round_trip") for row in verified)
+    assert verified == by_id(encoded.select("doc_id", "token_ids", "n_tokens"))
