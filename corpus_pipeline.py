@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.llm.decontamination import decontaminate
 from martlet.llm.jaccard_join import drop_near_duplicates
 from martlet.llm.quality_rules import drop_junk, fit_references
-from martlet.llm.queries import read_table, verified_tokens
+from martlet.llm.queries import read_table
 from martlet.llm.secret_scan import redact_secrets
+from martlet.llm.unigram import encode_and_verify, load_tokenizer
 from martlet.session import session_builder
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import Relay, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row's text, and confirm that it decodes again. A null text has null ids."""
-    return verified_tokens(docs)
+    return encode_and_verify(docs, load_tokenizer())
 
 
 STAGES = [
@@ -58,10 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written before the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents.
+
+    Each result is written as Parquet for the next stage to read. The stage's working files and the
+    result before it are then freed.
+    """
+    docs, write = read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = write(stage(spark, docs, sf_dir))
     return docs
 
 
