@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import lists_by_row, map_texts, spread, structs
-from martlet.llm.columns import spare_name, text_digest, whole_text
+from martlet.llm.columns import may_be_among, spare_name, text_digest, whole_text
 from martlet.llm.suffix_array import SuffixArray
 from martlet.llm.words import ALPHANUMERIC, Words, split_words
 from martlet.sources.scratch import materialize
@@ -71,7 +71,10 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **rule: int) -> Da
     report = find_contamination(documents, benchmark, **rule)
     digest = spare_name(documents, "digest")
     banned = report.where("contaminated").select(F.col("text_digest").alias(digest)).distinct()
-    return documents.join(materialize(banned), text_digest() == F.col(digest), "left_anti")
+    banned = materialize(banned)
+    is_suspect = may_be_among(text_digest(), banned)
+    cleared = documents.where(is_suspect).join(banned, text_digest() == F.col(digest), "left_anti")
+    return documents.where(~is_suspect).union(cleared)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
