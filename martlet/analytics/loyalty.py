@@ -40,6 +40,7 @@ def customer_growth(purchases: DataFrame) -> DataFrame:
     # Each month is followed by those in which nobody bought, as its buyers lapse in the first.
     by_month, counts = Window.orderBy("month"), months.columns[1:]
     quiet_until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "month")
+    is_own = F.col("offset") == 0
     calendar = (
         months.withColumn("months", F.sequence("month", quiet_until, F.expr("INTERVAL 1 MONTH")))
         .select(*counts, F.posexplode("months").alias("offset", "month"))

@@ -346,7 +346,7 @@ def _present(result: DataFrame, args: Namespace) -> None:
 
 
 def _log_outcome(outcome: Outcome) -> None:
-    for table, column, check, failures, _ in sorted(outcome.failures):
+    for table, column, check, failures, *_ in sorted(outcome.failures):
         log.warning("%s.%s fails %s: %d", table, column, check, failures)
     for table in sorted(outcome.skipped):
         log.warning("%s was not rebuilt, as a table that it rests on failed", table)
