@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A path's time of change and its length. Both are 0 for a folder in an object store."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes at or under a path."""
     file_system, location = _locate(spark, path)

@@ -17,6 +17,9 @@ from martlet.sources.warehouse import MissingTableError, Warehouse
 
 NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
+# The stamp that each path had when its columns were found in order.
+_verified: dict[str, tuple[int, int]] = {}
+
 
 class SourceSchemaError(ValueError):
     """A source lacks a declared column, or holds it with another type."""
@@ -77,14 +80,14 @@ class RawData(Inputs):
     """A folder that holds each input as `<name>.parquet`, or as a table stored by a load job."""
 
     folder: str
-    _verified: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
-        """The first read looks at a file's footer, as a missing column would read as nulls."""
+        """A new or changed table's footer is checked, as a missing column would read as nulls."""
         path = self._parquet_path(name)
         if not files.exists(self.spark, path):
             return _as_declared(name, self._loaded_table(name))
-        if name in self._verified:
+        stamp = files.stamp(self.spark, path)
+        if any(stamp) and _verified.get(path) == stamp:
             return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
         try:
             found = self.spark.read.parquet(path)
@@ -93,7 +96,7 @@ class RawData(Inputs):
                 raise
             return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
         rows = _as_declared(name, found)
-        self._verified.add(name)
+        _verified[path] = stamp
         return rows
 
     def stream(self, name: str, **options: str) -> DataFrame:
