@@ -46,19 +46,27 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = TOLERANC
     keys = materialize(documents.select(key.alias("key"), size.alias("size")))
     splitters, ranges = _balanced_ranges(keys, tolerance / shards)
 
-    key_name, range_name = spare_name(documents, "key"), spare_name(documents, "range")
-    ranged = documents.withColumns({"size": size, key_name: key})
-    ranged = ranged.withColumn(range_name, _range_of(F.col(key_name), splitters))
-    places = _place_ranges(ranges, len(splitters) + 1, shards)
-    place = constant(places, "array<struct<shard: int, slot: long>>")[F.col(range_name)]
-    # Rows are numbered within their range, so no task has to sort a whole shard.
-    number = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name))
-    placed = ranged.withColumns({"shard": place["shard"], "slot": place["slot"] + number - 1})
-    return placed.drop(key_name, range_name)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = _place_ranges(ranges, len(splitters) + 1, shards, tasks)
+    key_name, range_name, task_name = (spare_name(documents, n) for n in ("key", "range", "task"))
+    place = constant(places, "array<struct<shard: int, slot: long, task: int>>")[F.col(range_name)]
+    # Each task takes a run of ranges and numbers their rows, so none has to sort a whole shard.
+    number = F.row_number().over(Window.partitionBy(task_name, range_name).orderBy(key_name))
+    return (
+        documents.withColumns({"size": size, key_name: key})
+        .withColumn(range_name, _range_of(F.col(key_name), splitters))
+        .withColumn(task_name, place["task"])
+        .repartitionById(tasks, task_name)
+        .withColumns({"shard": place["shard"], "slot": place["slot"] + number - 1})
+        .drop(key_name, range_name, task_name)
+    )
 
 
 def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
-    """Store the rows as Parquet under `folder/shard=N`. The folder must not exist yet."""
+    """Store the rows under `folder/shard=N`, as Parquet files whose names follow their slots.
+
+    The folder must not exist yet.
+    """
     placed = assign_shards(documents, shards).sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(folder)
 
@@ -148,14 +156,16 @@ def _cuts(overfull: Row, sample: Iterable[tuple[str, float]], spacing: float) ->
     return cuts
 
 
-def _place_ranges(ranges: list[Row], range_count: int, shards: int) -> list[dict | None]:
-    """For each range, the shard in which its middle byte falls, and its first slot there."""
-    total = sum(found.size for found in ranges)
+def _place_ranges(ranges: list[Row], range_count: int, shards: int, tasks: int) -> list:
+    """For each range: the shard in which its middle byte falls, its first slot, and its task."""
+    all_bytes, all_weight = (sum(found[name] for found in ranges) for name in ("size", "weight"))
     places: list[dict | None] = [None] * range_count
-    passed, slots = 0, Counter()
+    bytes_before, weight_before, slots = 0, 0, Counter()
     for found in ranges:
-        shard = (2 * passed + found.size) * shards // (2 * total)
-        places[found.range] = {"shard": shard, "slot": slots[shard]}
-        passed += found.size
+        shard = (2 * bytes_before + found.size) * shards // (2 * all_bytes)
+        task = weight_before * tasks // all_weight
+        places[found.range] = {"shard": shard, "slot": slots[shard], "task": task}
+        bytes_before += found.size
+        weight_before += found.weight
         slots[shard] += found.rows
     return places

@@ -25,7 +25,7 @@ ODD_TEXTS = [
 # Names that the operators use for results or for working columns.
 CLASHING_NAMES = """
     key range size shard slot digest found changed spare spans kept token_ids n_tokens hub tile
-    weight features classes word count content original payload record_id row_id a.b
+    weight features classes word count content original payload record_id row_id task a.b
 """.split()
 
 

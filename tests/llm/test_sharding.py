@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from martlet.llm.sharding import TOLERANCE, assign_shards, write_shards
@@ -55,8 +56,12 @@ def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, []), 24).isEmpty()
 
 
-def test_each_shard_is_written_as_a_folder(spark, texts, tmp_path):
-    write_shards(documents(spark, texts[:300]), f"{tmp_path}/shards", 3)
-    folders = sorted(path.name for path in tmp_path.glob("shards/shard=*"))
-    assert folders == ["shard=0", "shard=1", "shard=2"]
-    assert [row["text"] for row in by_id(spark.read.parquet(f"{tmp_path}/shards"))] == texts[:300]
+def test_the_files_of_a_shard_hold_its_slots_in_order(cluster, texts, tmp_path):
+    write_shards(documents(cluster, texts[:300]), f"{tmp_path}/shards", 3)
+    written = []
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert [row["slot"] for row in rows] == list(range(len(rows))) and len(files) == 2
+        written += [row["text"] for row in rows]
+    assert sorted(written) == sorted(texts[:300])
