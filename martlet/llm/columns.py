@@ -11,9 +11,10 @@ from martlet.sources.scratch import materialize
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
-# A filter takes at most 64 MB, and lets one stranger in 200 through until it is that large.
+# A filter takes at most 8 MB, and lets one stranger in 200 through until it is that large.
 KEYS_PER_FILTER_WORD = 3
-MAX_FILTER_WORDS = 1 << 23
+MAX_FILTER_WORDS = 1 << 20
+KEYS_THAT_FILL_A_WORD = 32
 
 
 def whole_text() -> Column:
@@ -45,7 +46,10 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
     This Bloom filter keeps most rows out of a join, and so out of its shuffle. Its size is bounded:
     with very many keys it lets more rows through, but never fewer. Both sides must have one type.
     """
-    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    count = keys.count()
+    if count > KEYS_THAT_FILL_A_WORD * MAX_FILTER_WORDS:
+        return F.lit(True)
+    words = min(count // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
 
     def word_and_bits(value: Column) -> tuple[Column, Column]:
         hashed, one = F.xxhash64(value), F.lit(1).cast("long")
@@ -55,7 +59,8 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
     blank = keys.sparkSession.range(words, numPartitions=1).select("id", F.lit(0))
     marks = keys.select(*word_and_bits(keys[0])).union(blank).toDF("word", "bits")
     filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = materialize(filled.agg(F.sort_array(F.collect_list(F.struct("*")))["bits"].alias("all")))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
+    table = materialize(filled.agg(in_order.alias("words")))
     word, bits = word_and_bits(key)
     return table.scalar()[word].bitwiseAND(bits) == bits
 

@@ -223,7 +223,7 @@ def _profiles(similarity: Similarity, order: RarestFirst, texts: pa.Array) -> pa
 
 
 def _shared_prefix_tokens(profiles: DataFrame) -> DataFrame:
-    """Each prefix `token` that several sets post, for the sets that share enough to have a match."""
+    """Each prefix `token` that several sets post, for sets that share enough to have a match."""
     postings = profiles.select("doc_id", F.posexplode("tokens").alias("place", "token"))
     shared = settle(postings.groupBy("token").count().where("count > 1").select("token"))
     postings = postings.where(may_be_among(F.col("token"), shared))
