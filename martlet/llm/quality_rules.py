@@ -5,8 +5,9 @@ common ones. Each is compared with that language's reference by Jensen-Shannon d
 is built-in Spark functions, and judging a text needs no shuffle.
 """
 
+import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from martlet.llm.columns import BLANKS, constant, let, whole_text
 from martlet.sources.scratch import materialize
 
 # The character classes. Whatever is in none of them counts as one more, the symbols.
-RUNNING_TEXT = r"a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}"
+RUNNING_TEXT = r"\s\p{Ll}\p{Lo}\p{Lm}\p{M}"
 CAPITALS = r"\p{Lu}\p{Lt}"
 DIGITS = r"\p{N}"
 PUNCTUATION = r""".,;:'"()?¿。、，\p{Pd}\p{Pi}\p{Pf}"""
@@ -184,7 +185,8 @@ def _words(text: Column) -> Column:
 
 def _marks(text: Column) -> Column:
     """The few characters of a text that are neither small letters nor white space."""
-    return F.regexp_replace(text, f"[{RUNNING_TEXT}]+", "")
+    # Letters that are listed one by one are matched by a bit set, which is twice as fast.
+    return F.regexp_replace(text, f"[{string.ascii_lowercase} ]+|[{RUNNING_TEXT}]", "")
 
 
 def _count_of(characters: str, marks: Column) -> Column:
@@ -207,15 +209,37 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key` with another. The key must decide how they sort."""
+
+    def among(ranked: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            return key(value).isin(key(F.get(ranked, place - 1)), key(F.get(ranked, place + 1)))
+
+        return F.filter(ranked, has_twin)
+
+    return let(F.sort_array(values), among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once."""
+    """The number of words inside windows that occur more than once.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ranked, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    Windows are first compared by a hash, and only those that share one are then spelt out.
+    """
+
+    # Not by `slice`, which copies the whole array each time.
+    def window(values: Column, start: Column) -> list[Column]:
+        return [values[start], *(values[start + step] for step in range(1, REPEAT_WORDS))]
+
+    def hashes_with_starts(hashes: Column) -> Column:
+        def packed(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(*window(hashes, start)), 32) + start
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WORDS), packed)
+
+    def spelt_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return _record(words=F.concat_ws(" ", *window(words, start)), start=start)
 
     def words_covered(starts: Column) -> Column:
         def gain(start: Column, place: Column) -> Column:
@@ -223,14 +247,11 @@ def _repeated_words(words: Column) -> Column:
 
         return _total(F.transform(starts, gain), "int")
 
-    def among(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: _record(words=window, start=start))
-        repeated = let(let(F.sort_array(placed), repeated_starts), words_covered)
-        return F.when(_surplus(windows) > 0, repeated).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, REPEAT_WORDS), " "))
-    return F.when(F.size(words) > REPEAT_WORDS, let(windows, among)).otherwise(0)
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), hashes_with_starts)
+    suspects = _twins(hashed, lambda packed: F.shiftright(packed, 32))
+    repeated = _twins(F.transform(suspects, spelt_out), lambda found: found["words"])
+    count = let(F.sort_array(repeated["start"]), words_covered)
+    return F.when(F.size(words) > REPEAT_WORDS, count).otherwise(0)
 
 
 def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
