@@ -10,10 +10,11 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.columns import BLANKS, constant, let, whole_text
+from martlet.operators.ranking import top_k_per_group
 from martlet.sources.scratch import materialize
 
 # The character classes. Whatever is in none of them counts as one more, the symbols.
@@ -21,6 +22,7 @@ RUNNING_TEXT = r"\s\p{Ll}\p{Lo}\p{Lm}\p{M}"
 CAPITALS = r"\p{Lu}\p{Lt}"
 DIGITS = r"\p{N}"
 PUNCTUATION = r""".,;:'"()?¿。、，\p{Pd}\p{Pi}\p{Pf}"""
+CLASS_COUNT = 5
 
 MARKUP_SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 5
@@ -29,10 +31,12 @@ REPEAT_WORDS = 5
 COMMON_WORDS = 20
 FUNCTION_WORD_CHARS = 5
 MAX_LANGUAGES = 500
+STRATA = 16
 
-# A text with greater shares of capitals or symbols is plainly not prose, and shapes no reference.
+# A text with greater shares of capitals, symbols or repeated windows shapes no reference.
 PROSE_CAPITALS = 0.3
 PROSE_SYMBOLS = 0.03
+PROSE_REPEATS = 0.1
 
 # A reference may vouch for a text labelled otherwise if it rests on so many words, of which its
 # common ones make up this share.
@@ -49,7 +53,7 @@ REFERENCES = (
 class Reference:
     """What prose in a language is made of. The last word share is that of all other words."""
 
-    lang: str | None
+    lang: str
     class_shares: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
@@ -75,53 +79,70 @@ STANDARD_LIMITS = Limits()
 
 
 def fit_references(documents: DataFrame) -> list[Reference]:
-    """A reference for each `lang`, null included, from all its texts that look like prose.
+    """A reference for each `lang`, from all its texts that look like prose. Null counts as ''.
 
-    Beyond `MAX_LANGUAGES` labels the smallest get none, and their texts are judged by the others.
+    Texts are dealt into strata by a MinHash, and every stratum has the same say. Copies and near
+    copies share a stratum, so however many there are, they cannot pass for the language. Beyond
+    `MAX_LANGUAGES` labels the smallest get no reference, and their texts are judged by the others.
     """
+    counts = materialize(_prose_counts(documents))
+    is_word, classes = F.col("word").isNotNull(), F.col("classes")
+    strata = counts.groupBy("lang", "stratum").agg(
+        F.sum(F.when(is_word, F.col("count"))).alias("words"),
+        F.max(F.when(~is_word, classes)).alias("classes"),
+    )
+    strata = materialize(strata)
+    class_shares = (F.avg(classes[place] / _total(classes, "long")) for place in range(CLASS_COUNT))
+    languages = strata.groupBy("lang").agg(
+        F.sum("words").alias("words"), F.count("*").alias("strata"), F.array(*class_shares)
+    )
+    languages = languages.orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES).collect()
+    known = counts.where(F.col("lang").isin([found.lang for found in languages]))
+    common = _commonest_words(known.join(strata.drop("classes"), ["lang", "stratum"]))
+
+    def reference(lang: str, words: int, stratum_count: int, shares: list[float]) -> Reference:
+        word_shares = [total / stratum_count for total in common[lang].values()]
+        rest = max(1 - sum(word_shares), 0.0)
+        founded = words >= FOUNDED_WORDS and sum(word_shares) >= FOUNDED_SHARE
+        return Reference(lang, shares, list(common[lang]), [*word_shares, rest], founded)
+
+    return [reference(*language) for language in languages]
+
+
+def _prose_counts(documents: DataFrame) -> DataFrame:
+    """The `count` of each short `word` by `lang` and `stratum`, with '' for all longer ones.
+
+    Each text also yields one null word, whose row sums the character `classes` in the same scan.
+    """
+    text, windows = F.col("text"), F.col("windows")
     texts = documents.select(_language(documents).alias("lang"), whole_text().alias("text"))
-    texts = _with_computed(texts, classes=_class_counts(F.col("text"), _marks(F.col("text"))))
-    classes = [F.col("classes")[place] for place in range(5)]
+    texts = _with_computed(texts, words=_words(text), classes=_class_counts(text, _marks(text)))
+    classes = [F.col("classes")[place] for place in range(CLASS_COUNT)]
     _, capitals, _, _, symbols = classes
     length = sum(classes)
-    prose = texts.where((capitals < PROSE_CAPITALS * length) & (symbols < PROSE_SYMBOLS * length))
-
-    # One extra null word for each text carries its class counts, so that one scan serves both.
-    words = F.explode(F.array_append(_words(F.col("text")), F.lit(None).cast("string")))
-    short = F.when(F.length("word") > FUNCTION_WORD_CHARS, "").otherwise(F.col("word"))
-    counts = prose.withColumn("word", words).groupBy("lang", short.alias("word"))
-    counts = counts.agg(F.count("*").alias("count"), F.array(*map(F.sum, classes)).alias("classes"))
-    return _references(materialize(counts))
+    calm = texts.where((capitals < PROSE_CAPITALS * length) & (symbols < PROSE_SYMBOLS * length))
+    calm = _with_computed(calm, windows=_window_hashes(F.col("words")))
+    prose = calm.where(_surplus(windows) < PROSE_REPEATS * F.size(windows))
+
+    word = F.when(F.length("word") > FUNCTION_WORD_CHARS, "").otherwise(F.col("word"))
+    class_sums = (F.sum(F.when(F.col("word").isNull(), count)) for count in classes)
+    return (
+        prose.withColumn("stratum", F.pmod(F.array_min(windows), STRATA))
+        .withColumn("word", F.explode(F.array_append("words", F.lit(None).cast("string"))))
+        .groupBy("lang", "stratum", word.alias("word"))
+        .agg(F.count("*").alias("count"), F.array(*class_sums).alias("classes"))
+    )
 
 
-def _references(counts: DataFrame) -> list[Reference]:
-    is_word = F.col("word").isNotNull()
-    totals = counts.groupBy("lang").agg(
-        F.sum(F.when(is_word, F.col("count"))).alias("words"),
-        F.max(F.when(~is_word, F.col("classes"))).alias("classes"),
-    )
-    largest = totals.where("words > 0").orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES)
-    languages = largest.collect()
-    known = F.col("lang").isin([found.lang for found in languages]) | F.col("lang").isNull()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.where(known & (F.col("word") != "")).withColumn("place", place)
+def _commonest_words(counts: DataFrame) -> dict[str, dict[str, float]]:
+    """By language, its commonest words with the sums of their shares over the strata."""
+    share = F.round(F.sum(F.col("count") / F.col("words")), 9).alias("share")
+    shares = counts.where(F.col("word") != "").groupBy("lang", "word").agg(share)
+    ranked = top_k_per_group(shares, ["lang"], COMMON_WORDS, F.desc("share"), "word")
     common = defaultdict(dict)
-    for row in ranked.where(F.col("place") <= COMMON_WORDS).collect():
-        common[row.lang][row.word] = row["count"]
-
-    references = []
-    for lang, words, classes in languages:
-        shares = [found / words for found in common[lang].values()]
-        references.append(
-            Reference(
-                lang,
-                class_shares=[found / sum(classes) for found in classes],
-                words=list(common[lang]),
-                word_shares=[*shares, 1 - sum(common[lang].values()) / words],
-                founded=words >= FOUNDED_WORDS and sum(shares) >= FOUNDED_SHARE,
-            )
-        )
-    return references
+    for row in ranked.collect():
+        common[row.lang][row.word] = row.share
+    return common
 
 
 def judge_quality(
@@ -163,7 +184,8 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def _language(documents: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
+    label = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return F.coalesce(label.cast("string"), F.lit(""))
 
 
 def _with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -221,25 +243,29 @@ def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(values), among)
 
 
+def _window(values: Column, start: Column) -> list[Column]:
+    """The values of a window one by one, as `slice` would copy the whole array each time."""
+    return [values[start], *(values[start + step] for step in range(1, REPEAT_WORDS))]
+
+
+def _window_hashes(words: Column) -> Column:
+    def of_windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - REPEAT_WORDS)
+        return F.transform(starts, lambda start: F.xxhash64(*_window(hashes, start)))
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), of_windows)
+    return F.when(F.size(words) >= REPEAT_WORDS, hashed).otherwise(F.array())
+
+
 def _repeated_words(words: Column) -> Column:
     """The number of words inside windows that occur more than once.
 
     Windows are first compared by a hash, and only those that share one are then spelt out.
     """
 
-    # Not by `slice`, which copies the whole array each time.
-    def window(values: Column, start: Column) -> list[Column]:
-        return [values[start], *(values[start + step] for step in range(1, REPEAT_WORDS))]
-
-    def hashes_with_starts(hashes: Column) -> Column:
-        def packed(start: Column) -> Column:
-            return F.shiftleft(F.xxhash64(*window(hashes, start)), 32) + start
-
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WORDS), packed)
-
     def spelt_out(packed: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return _record(words=F.concat_ws(" ", *window(words, start)), start=start)
+        return _record(words=F.concat_ws(" ", *_window(words, start)), start=start)
 
     def words_covered(starts: Column) -> Column:
         def gain(start: Column, place: Column) -> Column:
@@ -247,11 +273,10 @@ def _repeated_words(words: Column) -> Column:
 
         return _total(F.transform(starts, gain), "int")
 
-    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), hashes_with_starts)
+    hashed = F.transform(_window_hashes(words), lambda name, start: F.shiftleft(name, 32) + start)
     suspects = _twins(hashed, lambda packed: F.shiftright(packed, 32))
     repeated = _twins(F.transform(suspects, spelt_out), lambda found: found["words"])
-    count = let(F.sort_array(repeated["start"]), words_covered)
-    return F.when(F.size(words) > REPEAT_WORDS, count).otherwise(0)
+    return let(F.sort_array(repeated["start"]), words_covered)
 
 
 def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:

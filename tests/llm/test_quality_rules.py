@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     by_id,
     column,
     documents,
+    edited,
     junk,
     prose,
     with_clashing_columns,
@@ -52,6 +53,15 @@ def test_references_are_learnt_from_prose_even_where_junk_prevails(references):
         assert reference.founded and reference.class_shares[0] > 0.95
 
 
+def test_neither_a_flood_of_near_copies_nor_spam_passes_for_the_language(spark):
+    random, clean = Random(0), [prose(seed, 400) for seed in range(80)]
+    flood = " ".join(random.choices(["buy", "now", "cheap", "deal", "sale", "win", "top"], k=400))
+    texts = [*clean, *(edited(flood, random, 1) for _ in range(100))]
+    texts += [prose(seed) + " click here" * 500 for seed in range(100, 130)]
+    rows = documents(spark, texts)
+    assert column(judge_quality(rows, fit_references(rows)), "kept")[:80] == [True] * 80
+
+
 def test_the_base_measures_agree_with_plain_counting(spark, references):
     random = Random(0)
     pieces = ["a", "b", "a b a b", "#<", "é", " ", "\n", "\r\n", "\t"]
