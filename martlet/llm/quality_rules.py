@@ -10,9 +10,10 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.measures import share_of_total
 from martlet.llm.columns import BLANKS, constant, let, whole_text
 from martlet.operators.ranking import top_k_per_group
 from martlet.sources.scratch import materialize
@@ -81,34 +82,44 @@ STANDARD_LIMITS = Limits()
 def fit_references(documents: DataFrame) -> list[Reference]:
     """A reference for each `lang`, from all its texts that look like prose. Null counts as ''.
 
-    Texts are dealt into strata by a MinHash, and every stratum has the same say. Copies and near
-    copies share a stratum, so however many there are, they cannot pass for the language. Beyond
-    `MAX_LANGUAGES` labels the smallest get no reference, and their texts are judged by the others.
+    Texts are dealt into strata by a MinHash, and none has more say than the median one. Copies and
+    near copies share a stratum, so however many there are, they cannot pass for the language.
+    Beyond `MAX_LANGUAGES` labels the smallest get no reference, and are judged by the others.
     """
     counts = materialize(_prose_counts(documents))
-    is_word, classes = F.col("word").isNotNull(), F.col("classes")
-    strata = counts.groupBy("lang", "stratum").agg(
-        F.sum(F.when(is_word, F.col("count"))).alias("words"),
-        F.max(F.when(~is_word, classes)).alias("classes"),
-    )
-    strata = materialize(strata)
-    class_shares = (F.avg(classes[place] / _total(classes, "long")) for place in range(CLASS_COUNT))
-    languages = strata.groupBy("lang").agg(
-        F.sum("words").alias("words"), F.count("*").alias("strata"), F.array(*class_shares)
+    strata, classes = materialize(_strata(counts)), F.col("classes")
+    class_shares = (
+        F.sum(F.col("say") * classes[place] / _total(classes, "long"))
+        for place in range(CLASS_COUNT)
     )
+    languages = strata.groupBy("lang").agg(F.sum("words").alias("words"), F.array(*class_shares))
     languages = languages.orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES).collect()
     known = counts.where(F.col("lang").isin([found.lang for found in languages]))
     common = _commonest_words(known.join(strata.drop("classes"), ["lang", "stratum"]))
 
-    def reference(lang: str, words: int, stratum_count: int, shares: list[float]) -> Reference:
-        word_shares = [total / stratum_count for total in common[lang].values()]
-        rest = max(1 - sum(word_shares), 0.0)
-        founded = words >= FOUNDED_WORDS and sum(word_shares) >= FOUNDED_SHARE
-        return Reference(lang, shares, list(common[lang]), [*word_shares, rest], founded)
+    def reference(lang: str, words: int, by_class: list[float]) -> Reference:
+        shares = list(common[lang].values())
+        founded = words >= FOUNDED_WORDS and sum(shares) >= FOUNDED_SHARE
+        by_word = [*shares, max(1 - sum(shares), 0.0)]
+        return Reference(lang, by_class, list(common[lang]), by_word, founded)
 
     return [reference(*language) for language in languages]
 
 
+def _strata(counts: DataFrame) -> DataFrame:
+    """Each stratum's `words` and `classes`, and its share of the `say` in its language."""
+    is_word, in_language = F.col("word").isNotNull(), Window.partitionBy("lang")
+    return (
+        counts.groupBy("lang", "stratum")
+        .agg(
+            F.sum(F.when(is_word, F.col("count"))).alias("words"),
+            F.max(F.when(~is_word, F.col("classes"))).alias("classes"),
+        )
+        .withColumn("say", F.least("words", F.median("words").over(in_language)))
+        .withColumn("say", share_of_total("say", "lang"))
+    )
+
+
 def _prose_counts(documents: DataFrame) -> DataFrame:
     """The `count` of each short `word` by `lang` and `stratum`, with '' for all longer ones.
 
@@ -135,8 +146,8 @@ def _prose_counts(documents: DataFrame) -> DataFrame:
 
 
 def _commonest_words(counts: DataFrame) -> dict[str, dict[str, float]]:
-    """By language, its commonest words with the sums of their shares over the strata."""
-    share = F.round(F.sum(F.col("count") / F.col("words")), 9).alias("share")
+    """By language, its commonest words with their shares."""
+    share = F.round(F.sum(F.col("say") * F.col("count") / F.col("words")), 9).alias("share")
     shares = counts.where(F.col("word") != "").groupBy("lang", "word").agg(share)
     ranked = top_k_per_group(shares, ["lang"], COMMON_WORDS, F.desc("share"), "word")
     common = defaultdict(dict)
