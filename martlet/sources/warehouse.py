@@ -191,13 +191,19 @@ class Table:
         self._write(renewed, replace(base, folders=sorted(spared - touched)), tag)
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, only: Collection[date | None] | None = None
+        self,
+        rows: DataFrame,
+        column: str,
+        only: Collection[date | None] | None = None,
+        tag: str | None = None,
     ) -> None:
-        """Store `rows` partitioned by a date column: as the whole table, or as `only` some dates.
+        """Store `rows` partitioned by a column: as the whole table, or as `only` some dates.
 
         With `only`, which must cover the dates in `rows`, all other partitions keep their files
-        and a listed date without rows is cleared. The date column is read back as the last one.
+        and a listed date without rows is cleared. The column is read back as the last one.
         """
+        if self.has_tag(tag):
+            return
         base, kept = self.latest_commit(), []
         if only is not None:
             replaced = {f"{column}={day or NULL_PARTITION}" for day in only}
@@ -207,7 +213,7 @@ class Table:
         # Rebalancing gathers each partition into few files, yet splits one that is too large.
         rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
         written = files.matching_names(self.spark, f"{self.path}/{folder}/{column}=*")
-        self._commit(base, None, [f"{folder}/{name}" for name in written], rows.schema)
+        self._commit(base, tag, [f"{folder}/{name}" for name in written], rows.schema)
 
     def _scan(self, commit: Commit) -> DataFrame:
         """All rows in a commit's folders, with a `table_version` that sorts in order of writing."""

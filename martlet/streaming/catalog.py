@@ -16,7 +16,10 @@ BATCH_BYTES_PER_CORE = 2**29
 
 @dataclass(frozen=True)
 class Stream:
-    """Each of `starts` is given the `arriving` inputs as streams, then the `fixed` ones."""
+    """Each of `starts` is given the `arriving` inputs as streams, then the `fixed` ones.
+
+    With fixed inputs comes their `version`.
+    """
 
     starts: tuple[Callable[..., StreamingQuery], ...]
     result: Callable[[Warehouse], DataFrame]
@@ -59,5 +62,6 @@ def run_stream(
         options.setdefault("maxBytesPerTrigger", str(cores * BATCH_BYTES_PER_CORE))
     inputs = [raw.stream(table, **options) for table in stream.arriving]
     inputs += [raw.read(table) for table in stream.fixed]
-    await_all(*(start(*inputs, warehouse, every) for start in stream.starts))
+    version = {"version": raw.fingerprint(stream.fixed)} if stream.fixed else {}
+    await_all(*(start(*inputs, warehouse, every, **version) for start in stream.starts))
     return stream.result(warehouse)

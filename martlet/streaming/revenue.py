@@ -13,31 +13,40 @@ from martlet.marts.facts import order_payment_totals
 from martlet.marts.selections import with_customer
 from martlet.operators.skew import as_lookup
 from martlet.schemas import PURCHASE
-from martlet.sources.scratch import cached, scratch_path
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.scratch import cached
+from martlet.sources.warehouse import Table, Warehouse
 from martlet.streaming.runner import add_to_totals, start_stream
 
 STATE_REVENUE = "state_revenue"
 UNKNOWN_ORDER_PAYMENTS = "unknown_order_payments"
+ORDER_LOOKUP = "order_lookup"
 ORDERS_PER_BUCKET = 500_000
 
 
 class OrderLookup:
-    """Each order's state and billable month, joined once and written in buckets by order id."""
+    """Each order's state and billable month, joined once and stored in buckets by order id.
+
+    A stored lookup is used again if it was made from the same `version` of the two tables.
+    """
 
     def __init__(
-        self, orders: DataFrame, customers: DataFrame, per_bucket: int = ORDERS_PER_BUCKET
+        self,
+        table: Table,
+        orders: DataFrame,
+        customers: DataFrame,
+        version: str | None = None,
+        per_bucket: int = ORDERS_PER_BUCKET,
     ) -> None:
-        self._bucket = F.pmod(F.xxhash64("order_id"), max(ceil(orders.count() / per_bucket), 1))
+        buckets = max(ceil(orders.count() / per_bucket), 1)
+        self._bucket = F.pmod(F.xxhash64("order_id"), buckets)
         entries = with_customer(orders, customers, "customer_state").select(
             "order_id",
             F.when(is_billable(), month_start(PURCHASE)).alias("month"),
             default_label("customer_state").alias("customer_state"),
             self._bucket.alias("bucket"),
         )
-        folder = scratch_path(orders.sparkSession)
-        entries.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        self._entries = orders.sparkSession.read.schema(entries.schema).parquet(folder)
+        table.replace_partitions(entries, "bucket", tag=version and f"{version}-{buckets}")
+        self._entries = table.read()
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The buckets that hold the orders of `rows`. No other bucket is read."""
@@ -51,13 +60,15 @@ def start_state_revenue(
     customers: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
+    version: str | None = None,
 ) -> StreamingQuery:
     """Add payments of billable orders to stored totals, and set those without an order aside.
 
-    Orders and customers are read once, when the stream starts.
+    Orders and customers are read when the stream starts, and not again after a restart with the
+    same `version`: any text that changes whenever they do.
     """
     totals, set_aside = warehouse.table(STATE_REVENUE), warehouse.table(UNKNOWN_ORDER_PAYMENTS)
-    lookup = OrderLookup(orders, customers)
+    lookup = OrderLookup(warehouse.table(ORDER_LOOKUP), orders, customers, version)
 
     def write(batch: DataFrame, tag: str) -> None:
         with cached(order_payment_totals(batch).join(lookup.around(batch), "order_id")) as paid:

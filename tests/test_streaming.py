@@ -118,8 +118,11 @@ def test_a_batch_reads_ended_stalls_only_from_its_own_time_on(sample, inbox, war
     assert ended and all(">= 2030-01-01" in scan for scan in ended)
 
 
-def test_a_small_batch_of_payments_reads_a_small_part_of_the_orders(sample):
-    lookup = revenue.OrderLookup(sample.orders, sample.customers, per_bucket=100)
+def test_a_small_batch_of_payments_reads_a_small_part_of_the_orders(sample, warehouse):
+    table = warehouse.table(revenue.ORDER_LOOKUP)
+    for _ in range(2):
+        lookup = revenue.OrderLookup(table, sample.orders, sample.customers, "v1", per_bucket=100)
+    assert table.latest_commit().number == 1
     batch = sample.orders.select("order_id").orderBy("order_id").limit(2)
     nearby = rows_of(lookup.around(batch), "order_id")
     assert set(rows_of(batch)) <= set(nearby) and len(nearby) < 0.1 * sample.orders.count()
