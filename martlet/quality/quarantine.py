@@ -99,6 +99,8 @@ def _is_invalid(standard: Standard) -> Column:
 def _repeated(rows: DataFrame, times: Column, at_once: int = 100_000) -> DataFrame:
     """Each row so many `times`. One with very many copies is first dealt out over several tasks."""
     remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-at_once)))
-    pieces = rows.where(times > 0).withColumn("remaining", remaining).hint("rebalance")
+    few = rows.where(times.between(1, at_once)).withColumn("remaining", times)
+    many = rows.where(times > at_once).withColumn("remaining", remaining)
+    pieces = few.unionByName(many.repartition(rows.sparkSession.sparkContext.defaultParallelism))
     copies = F.sequence(F.lit(1), F.least("remaining", F.lit(at_once)))
     return pieces.withColumn("copy", F.explode(copies))
