@@ -110,3 +110,25 @@ def test_missing_input_is_reported_without_a_traceback(tmp_path, caplog):
     assert main(["query", "monthly_revenue", str(tmp_path)]) == UNUSABLE_INPUT
     assert main(["refresh", f"{tmp_path}/csv", f"{tmp_path}/project"]) == UNUSABLE_INPUT
     assert "raw_orders.parquet" in caplog.text and "raw_orders.csv" in caplog.text
+
+
+def test_a_clean_build_is_exported_inspected_and_asked_in_a_database(spark, small, tmp_path):
+    marts, snapshots, settings = (str(tmp_path / n) for n in ("marts", "snapshots", "db.toml"))
+    (tmp_path / "db.toml").write_text(f'url = "{Database.in_memory(spark).url}"')
+    question = 'SELECT COUNT(*) AS n FROM "dim_sellers"'
+
+    assert main(["clean-build", small.folder, str(tmp_path)]) == 0
+    assert main(["export", marts, snapshots]) == 0
+    assert main(["inspect", snapshots, "--output", f"{tmp_path}/report"]) == 0
+    assert main(["publish", marts, settings, "--marts", "dim_sellers"]) == 0
+    assert main(["sql", question, "--database", settings, "--output", f"{tmp_path}/answer"]) == 0
+    assert ("fct_orders", "order_id", 1, 6, 0) in rows_of(spark.read.parquet(f"{tmp_path}/report"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(2,)]
+
+
+def test_a_csv_header_is_tied_to_the_declared_names(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("seller_state,seller_city,zip,seller_id\nAA,Alder,007,s1\n")
+    command = ["load-csv", "sellers", f"{tmp_path}/a.csv", warehouse.root]
+    assert main(command) == UNUSABLE_INPUT
+    assert main([*command, "--rename", "zip", "seller_zip_code_prefix"]) == 0
+    assert rows_of(warehouse.read("raw_sellers"))[0][:4] == ("s1", "007", "Alder", "AA")

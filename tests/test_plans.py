@@ -152,6 +152,16 @@ def test_a_one_order_export_leaves_all_other_files_in_place(cluster, sample, emp
         assert_same_rows(cluster.table(f"merged.{name}"), rebuilt(name))
 
 
+def test_a_merge_relabels_all_products_if_the_lookup_has_changed(spark, small, empty, tmp_path):
+    project = refresh.Project(spark, str(tmp_path))
+    refresh.apply_export(empty, small, str(tmp_path))
+    project.raw.store("category_map", small.category_map.replace("Hardware", "Workshop"))
+    assert project.has_current_marts()
+    refresh.apply_export(empty, project.sources, str(tmp_path))
+    groups = by_key(project.marts.read("dim_products"), "product_id", "category_group")
+    assert groups["p1"] == "Workshop"
+
+
 def test_a_missing_column_stops_any_job_before_it_writes(spark, small, tmp_path, warehouse):
     folder = write_inputs(tmp_path / "raw", small_shop.TABLES)
     renamed = small.payments.withColumnRenamed("payment_value", "amount")

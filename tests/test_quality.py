@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from martlet.marts.catalog import narrow_marts
 from martlet.plans.build import build_marts
 from martlet.quality import audits, categories, checks, cities, reconciliation, violations
+from martlet.quality.quarantine import Standard, judge_rows
 from martlet.quality.queries import mart_reconciliation
 from martlet.quality.rules import RULES, AcceptedValues, NotNull, Relationship, Unique, load_rules
 from tests.support.compare import by_key, rows_of
@@ -201,3 +202,11 @@ def test_altering_any_lifetime_total_of_a_stored_mart_unbalances_it(spark, small
     balances = mart_reconciliation(spark, small.folder, warehouse.root)
     balanced = by_key(balances, "column_name", "balanced")
     assert {name for name in balanced if not balanced[name]} == totals and len(totals) == 7
+
+
+def test_every_copy_of_a_much_repeated_row_gets_a_verdict(spark):
+    judged = judge_rows(spark.range(250_003).selectExpr("least(id, 2) AS id"), Standard("id"), {})
+    assert by_key(judged.groupBy("verdict").count(), "verdict", "count") == {
+        "copies": 250_000,
+        "kept": 3,
+    }
