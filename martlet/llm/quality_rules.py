@@ -34,6 +34,9 @@ FUNCTION_WORD_CHARS = 5
 MAX_LANGUAGES = 500
 STRATA = 16
 
+# Each character class, and then all words, are counted under a name that no word can have.
+TOTALS = [f" {place}" for place in range(CLASS_COUNT + 1)]
+
 # A text with greater shares of capitals, symbols or repeated windows shapes no reference.
 PROSE_CAPITALS = 0.3
 PROSE_SYMBOLS = 0.03
@@ -108,23 +111,18 @@ def fit_references(documents: DataFrame) -> list[Reference]:
 
 def _strata(counts: DataFrame) -> DataFrame:
     """Each stratum's `words` and `classes`, and its share of the `say` in its language."""
-    is_word, in_language = F.col("word").isNotNull(), Window.partitionBy("lang")
+    *classes, words = (F.sum(F.when(F.col("word") == name, F.col("count"))) for name in TOTALS)
     return (
-        counts.groupBy("lang", "stratum")
-        .agg(
-            F.sum(F.when(is_word, F.col("count"))).alias("words"),
-            F.max(F.when(~is_word, F.col("classes"))).alias("classes"),
-        )
-        .withColumn("say", F.least("words", F.median("words").over(in_language)))
+        counts.where(F.col("word").isin(TOTALS))
+        .groupBy("lang", "stratum")
+        .agg(words.alias("words"), F.array(*classes).alias("classes"))
+        .withColumn("say", F.least("words", F.median("words").over(Window.partitionBy("lang"))))
         .withColumn("say", share_of_total("say", "lang"))
     )
 
 
 def _prose_counts(documents: DataFrame) -> DataFrame:
-    """The `count` of each short `word` by `lang` and `stratum`, with '' for all longer ones.
-
-    Each text also yields one null word, whose row sums the character `classes` in the same scan.
-    """
+    """By `lang` and `stratum`, the `count` of each short `word` and of each of the `TOTALS`."""
     text, windows = F.col("text"), F.col("windows")
     texts = documents.select(_language(documents).alias("lang"), whole_text().alias("text"))
     texts = _with_computed(texts, words=_words(text), classes=_class_counts(text, _marks(text)))
@@ -135,20 +133,21 @@ def _prose_counts(documents: DataFrame) -> DataFrame:
     calm = _with_computed(calm, windows=_window_hashes(F.col("words")))
     prose = calm.where(_surplus(windows) < PROSE_REPEATS * F.size(windows))
 
-    word = F.when(F.length("word") > FUNCTION_WORD_CHARS, "").otherwise(F.col("word"))
-    class_sums = (F.sum(F.when(F.col("word").isNull(), count)) for count in classes)
+    entries = F.posexplode(F.concat(F.lit(TOTALS), "words")).alias("place", "word")
     return (
         prose.withColumn("stratum", F.pmod(F.array_min(windows), STRATA))
-        .withColumn("word", F.explode(F.array_append("words", F.lit(None).cast("string"))))
-        .groupBy("lang", "stratum", word.alias("word"))
-        .agg(F.count("*").alias("count"), F.array(*class_sums).alias("classes"))
+        .withColumn("totals", F.array_append("classes", F.size("words")))
+        .select("lang", "stratum", "totals", entries)
+        .where(F.length("word") <= FUNCTION_WORD_CHARS)
+        .groupBy("lang", "stratum", "word")
+        .agg(F.sum(F.coalesce(F.get("totals", "place"), F.lit(1))).alias("count"))
     )
 
 
 def _commonest_words(counts: DataFrame) -> dict[str, dict[str, float]]:
     """By language, its commonest words with their shares."""
     share = F.round(F.sum(F.col("say") * F.col("count") / F.col("words")), 9).alias("share")
-    shares = counts.where(F.col("word") != "").groupBy("lang", "word").agg(share)
+    shares = counts.where(~F.col("word").isin(TOTALS)).groupBy("lang", "word").agg(share)
     ranked = top_k_per_group(shares, ["lang"], COMMON_WORDS, F.desc("share"), "word")
     common = defaultdict(dict)
     for row in ranked.collect():
