@@ -6,15 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit.
+
+    Both the JVM and the worker hold several copies of a batch, outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def chunks(sizes: pa.Array, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about `limit`. A row is never cut; null counts as 0."""
-    filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
+    filled = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit
     cuts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
     return (slice(*ends) for ends in pairwise([*cuts, len(sizes)]))
 
@@ -27,9 +38,13 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column that `compute` derives from the column `text`, one value for each text."""
+    """A column that `compute` derives from the column `text` of `rows`, one value for each text."""
+    use_small_batches(rows.sparkSession)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

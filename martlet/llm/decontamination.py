@@ -89,7 +89,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _search(documents: DataFrame, items: pa.Table, window: int) -> DataFrame:
     words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
     search = partial(_search_shard, words, items["item_id"].combine_chunks(), window)
-    found = map_texts(search, FINDINGS, SHARD_BYTES).alias("found")
+    found = map_texts(documents, search, FINDINGS, SHARD_BYTES).alias("found")
     searched = documents.select("doc_id", text_digest().alias("text_digest"), found)
     return searched.select("doc_id", "text_digest", "found.*")
 

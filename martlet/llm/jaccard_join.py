@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import map_texts, offsets_of, structs, text_chunks
+from martlet.llm.batches import map_texts, offsets_of, structs, text_chunks, use_small_batches
 from martlet.llm.columns import may_be_among, spare_name, text_digest, whole_text
 from martlet.llm.shingles import RarestFirst, Similarity, TileJoin, prefixes, set_sizes
 from martlet.operators.components import connected_components
@@ -120,10 +120,11 @@ class _Join:
     """The steps that pairs and groups share: the order, the classes and the neighbourhoods."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity, block: int):
+        use_small_batches(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         self._similarity, self._block = similarity, block
         self._order = _rarest_first(texts, similarity)
-        profile = map_texts(partial(_profiles, similarity, self._order), PROFILE)
+        profile = map_texts(texts, partial(_profiles, similarity, self._order), PROFILE)
         profiles = texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*")
         self._profiles = settle(profiles)
         usable = self._profiles.where(_can_link())

@@ -78,7 +78,8 @@ def classify_quality(
 
 def describe(documents: DataFrame) -> DataFrame:
     """Each row's `doc_id`, and the `features` of its text."""
-    return documents.select("doc_id", map_texts(text_features, "array<float>").alias("features"))
+    features = map_texts(documents, text_features, "array<float>")
+    return documents.select("doc_id", features.alias("features"))
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:

@@ -71,7 +71,7 @@ class Scanner:
         name = spare_name(documents, "found")
         found = F.col(name)
         results = {"spans": found["spans"], "redacted_text": F.coalesce(found["text"], "text")}
-        scanned = documents.withColumn(name, map_texts(self._scan, FINDINGS))
+        scanned = documents.withColumn(name, map_texts(documents, self._scan, FINDINGS))
         return scanned.withColumns(results).drop(name)
 
     def redact(self, documents: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class Scanner:
         if "n_chars" in documents.columns:
             length = F.length(name).cast(documents.schema["n_chars"].dataType)
             updates["n_chars"] = F.coalesce(length, "n_chars")
-        scanned = documents.withColumn(name, map_texts(self._scan, FINDINGS)["text"])
+        scanned = documents.withColumn(name, map_texts(documents, self._scan, FINDINGS)["text"])
         return scanned.withColumns(updates).drop(name)
 
     def _scan(self, texts: pa.Array) -> pa.Array:

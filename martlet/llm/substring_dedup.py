@@ -26,6 +26,7 @@ from martlet.llm.batches import (
     spread,
     structs,
     text_chunks,
+    use_small_batches,
 )
 from martlet.llm.columns import whole_text
 from martlet.llm.recompression import window_anchors
@@ -55,6 +56,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     keyed = texts.withColumns(
         {"row_id": F.coalesce("doc_id", F.xxhash64("text")), "checksum": F.crc32("text")}

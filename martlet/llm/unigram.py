@@ -183,9 +183,9 @@ def encode_documents(documents: DataFrame, tokenizer: UnigramTokenizer) -> DataF
     equal scores, that with the longer last piece wins. Rows are encoded singly, whatever their ids.
     Other columns are kept, unless they bear one of the two new names. No rows give no rows.
     """
-    encoded = documents.withColumn("token_ids", map_texts(tokenizer.encode, "array<int>"))
+    ids = map_texts(documents, tokenizer.encode, "array<int>")
     count = F.coalesce(F.array_size("token_ids"), F.lit(0))
-    return encoded.withColumn("n_tokens", count.cast("long"))
+    return documents.withColumn("token_ids", ids).withColumn("n_tokens", count.cast("long"))
 
 
 def decoded_text(token_ids: Column | str, tokenizer: UnigramTokenizer) -> Column:
@@ -213,7 +213,8 @@ def encode_and_verify(documents: DataFrame, tokenizer: UnigramTokenizer) -> Data
             round_trip=pc.equal(tokenizer.decode(ids), texts).fill_null(True),
         )
 
-    result = map_texts(there_and_back, "token_ids array<int>, n_tokens long, round_trip boolean")
+    fields = "token_ids array<int>, n_tokens long, round_trip boolean"
+    result = map_texts(documents, there_and_back, fields)
     return documents.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
