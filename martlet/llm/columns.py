@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.sources.scratch import materialize
+from martlet.sources.scratch import materialize, settle
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -47,6 +47,8 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
     with very many keys it lets more rows through, but never fewer. Both sides must have one type.
     """
     count = keys.count()
+    if not count:
+        return F.lit(False)
     if count > KEYS_THAT_FILL_A_WORD * MAX_FILTER_WORDS:
         return F.lit(True)
     words = min(count // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
@@ -65,6 +67,12 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
     return table.scalar()[word].bitwiseAND(bits) == bits
 
 
+def may_share_id(rows: DataFrame) -> Column:
+    """True for every row whose `doc_id` is null or occurs again, and for few others."""
+    ids = rows.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    return may_be_among(F.col("doc_id"), settle(ids.select("doc_id")))
+
+
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {name.lower() for name in rows.columns}

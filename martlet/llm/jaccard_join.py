@@ -8,7 +8,7 @@
    tokens under three orders before they are verified.
 
 Candidate pairs never become rows, only the texts of candidates are shuffled, and no task holds more
-than a tile.
+than a tile. A text travels under its `entry`: its id, or where rows share an id, a hash of both.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import map_texts, offsets_of, structs, text_chunks, use_small_batches
-from martlet.llm.columns import may_be_among, spare_name, text_digest, whole_text
+from martlet.llm.columns import may_be_among, may_share_id, spare_name, text_digest, whole_text
 from martlet.llm.shingles import RarestFirst, Similarity, TileJoin, prefixes, set_sizes
 from martlet.operators.components import connected_components
 from martlet.operators.skew import as_lookup
@@ -43,7 +43,7 @@ PROFILE = (
     "n_shingles long, digest binary, tokens array<long>, n_rare long,"
     " prefix long, short_prefix long, quorum long"
 )
-MEMBER = "hub long, blocks long, block long, weight long, doc_id long, text string"
+MEMBER = "hub long, blocks long, block long, weight long, entry long, doc_id long, text string"
 
 
 class SimilarPairs(NamedTuple):
@@ -75,8 +75,8 @@ def near_duplicate_groups(
     work in proportion to its size.
 
     A text that is null or has no words is linked with nothing. So is a row without an id, whose
-    component is null. Rows that share an id are one document, linked through any of its texts.
-    Other columns are ignored, and no rows give no rows.
+    component is null. Rows that share an id are one document, linked through any of its texts, and
+    a repeated row is compared only once. Other columns are ignored, and no rows give no rows.
     """
     join = _Join(documents, similarity, block)
     outcome = f"{MEMBER}, leader long, stray boolean"
@@ -124,23 +124,28 @@ class _Join:
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         self._similarity, self._block = similarity, block
         self._order = _rarest_first(texts, similarity)
+        shares_id = may_share_id(texts)
+        entry = F.when(shares_id, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+        texts = texts.withColumn("entry", entry)
         profile = map_texts(texts, partial(_profiles, similarity, self._order), PROFILE)
-        profiles = texts.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*")
+        profiles = texts.withColumn("profile", profile).select("doc_id", "entry", "profile.*")
         self._profiles = settle(profiles)
         usable = self._profiles.where(_can_link())
         smallest = F.min("doc_id").alias("representative")
         self.classes = settle(usable.groupBy("digest").agg(smallest))
 
         chosen = usable.join(self.classes.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
-        gathered = settle(_neighbourhoods(_shared_prefix_tokens(chosen), similarity))
+        postings = _shared_prefix_tokens(_once(chosen, shares_id).drop("doc_id", "digest"))
+        gathered = settle(_neighbourhoods(postings, similarity))
         self._shared_tiles = ceil((gathered.agg(F.sum("weight")).first()[0] or 1) / block)
         sized = gathered.join(self._block_counts(gathered, "blocks"), "hub")
-        own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
+        own_block = F.array(F.pmod(F.xxhash64("entry"), "blocks"))
         # The hub attends every block of its neighbourhood.
-        blocks = F.when(F.col("doc_id") == F.col("hub"), _below("blocks")).otherwise(own_block)
-        is_wanted = may_be_among(F.col("doc_id"), gathered.select("doc_id"))
-        worded = texts.where(is_wanted & F.col("text").rlike(r"\S"))
-        self.members = sized.join(worded, "doc_id").withColumn("block", F.explode(blocks))
+        blocks = F.when(F.col("entry") == F.col("hub"), _below("blocks")).otherwise(own_block)
+        is_wanted = may_be_among(F.col("entry"), gathered.select("entry"))
+        wanted = texts.where(is_wanted & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
+        members = sized.join(_once(wanted, shares_id), "entry")
+        self.members = members.withColumn("block", F.explode(blocks))
 
     def with_classes(self, classes: DataFrame) -> DataFrame:
         """Every input row with the columns of its class. One without a class represents itself."""
@@ -160,10 +165,10 @@ class _Join:
         """Tiles in which the chosen members of a large neighbourhood visit each of its blocks."""
         large = members.where(F.col("blocks") > 1)
         large = large.join(self._block_counts(large.where(is_visitor), "parties"), "hub")
-        party = F.pmod(F.xxhash64("doc_id"), "parties")
+        party = F.pmod(F.xxhash64("entry"), "parties")
         hosted = F.transform(_below("parties"), lambda guests: F.xxhash64("hub", "block", guests))
         visited = F.transform(_below("blocks"), lambda block: F.xxhash64("hub", block, party))
-        travels = is_visitor & (F.col("doc_id") != F.col("hub"))
+        travels = is_visitor & (F.col("entry") != F.col("hub"))
         tiles = F.when(travels, F.array_union(hosted, visited)).otherwise(hosted)
         return large.select(*members.columns, F.explode(tiles).alias("tile"))
 
@@ -172,7 +177,7 @@ class _Join:
         similarity, order = self._similarity, self._order
 
         def join_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
+            tile = tile.sort_by("entry")
             return report(tile, TileJoin(tile["text"].combine_chunks(), similarity, order))
 
         return tiles.groupBy("tile").applyInArrow(join_tile, schema)
@@ -186,6 +191,11 @@ def _can_link() -> Column:
     return F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
 
 
+def _once(rows: DataFrame, may_repeat: Column) -> DataFrame:
+    """The distinct rows. Only those that may be repeated are shuffled."""
+    return rows.where(~may_repeat).union(rows.where(may_repeat).distinct())
+
+
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
@@ -225,16 +235,16 @@ def _profiles(similarity: Similarity, order: RarestFirst, texts: pa.Array) -> pa
 
 def _shared_prefix_tokens(profiles: DataFrame) -> DataFrame:
     """Each prefix `token` that several sets post, for sets that share enough to have a match."""
-    postings = profiles.select("doc_id", F.posexplode("tokens").alias("place", "token"))
+    postings = profiles.select("entry", F.posexplode("tokens").alias("place", "token"))
     shared = settle(postings.groupBy("token").count().where("count > 1").select("token"))
     postings = postings.where(may_be_among(F.col("token"), shared))
     postings = settle(postings.join(shared, "token", "semi"))
-    counted = profiles.drop("tokens", "digest").join(postings.groupBy("doc_id").count(), "doc_id")
-    return settle(postings.join(counted.where("count >= quorum"), "doc_id").where("place < prefix"))
+    counted = profiles.drop("tokens").join(postings.groupBy("entry").count(), "entry")
+    return settle(postings.join(counted.where("count >= quorum"), "entry").where("place < prefix"))
 
 
 def _neighbourhoods(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `hub`, with the `doc_id` and `weight` of everyone in the meetings that it leads.
+    """Each `hub`, with the `entry` and `weight` of everyone in the meetings that it leads.
 
     A similar pair meets at a token of the smaller set's short prefix, in that set's band of sizes.
     """
@@ -246,15 +256,15 @@ def _neighbourhoods(postings: DataFrame, similarity: Similarity) -> DataFrame:
     bands = F.sequence(band_of(F.ceil(size * similarity.percent / 100)), band_of(size))
     guests = postings.withColumn("band", F.explode(bands))
     # In a family of edited copies, the one with the fewest shingles of its own is nearest to all.
-    remoteness = F.shiftleft("n_rare", 32) + F.pmod("doc_id", 2**32 - 5)
+    remoteness = F.shiftleft("n_rare", 32) + F.pmod("entry", 2**32 - 5)
     is_early = F.col("place") < F.col("short_prefix")
     has_host = F.bool_or(is_early & (F.col("band") == band_of(size)))
     meetings = guests.groupBy("token", "band").agg(
-        F.min_by("doc_id", remoteness).alias("hub"), (has_host & (F.count("*") > 1)).alias("held")
+        F.min_by("entry", remoteness).alias("hub"), (has_host & (F.count("*") > 1)).alias("held")
     )
     weight = F.ceil(size / SHINGLES_PER_DOCUMENT).alias("weight")
     attended = guests.join(as_lookup(meetings.where("held")), ["token", "band"])
-    return attended.select("hub", "doc_id", weight).distinct()
+    return attended.select("hub", "entry", weight).distinct()
 
 
 def _tile_links(tile: pa.Table, join: TileJoin) -> pa.Table:
@@ -263,10 +273,10 @@ def _tile_links(tile: pa.Table, join: TileJoin) -> pa.Table:
 
 def _tile_outcome(tile: pa.Table, join: TileJoin) -> pa.Table:
     """Each member's `leader`, and whether it is a `stray` that must still visit other blocks."""
-    ids, large = tile["doc_id"].to_numpy(), tile["blocks"].to_numpy() > 1
-    leaders = ids[join.leaders()]
-    stray = large & (leaders != leaders[np.searchsorted(ids, tile["hub"].to_numpy())])
-    columns = {name: tile[name] for name in ("hub", "blocks", "block", "weight", "doc_id")}
+    leaders, large = tile["doc_id"].to_numpy()[join.leaders()], tile["blocks"].to_numpy() > 1
+    hubs = np.searchsorted(tile["entry"].to_numpy(), tile["hub"].to_numpy())
+    stray = large & (leaders != leaders[hubs])
+    columns = {name: tile[name] for name in ("hub", "blocks", "block", "weight", "entry", "doc_id")}
     text = pc.if_else(large, tile["text"], None)
     return pa.table(columns | {"text": text, "leader": leaders, "stray": stray})
 

@@ -79,6 +79,34 @@ def test_a_large_close_family_is_not_compared_across_blocks(spark, monkeypatch):
     assert column(groups, "component_id") == [0] * 300
 
 
+@pytest.fixture
+def largest_tiles(monkeypatch):
+    """The rows of the largest tile in each round of comparisons."""
+    sizes, in_tiles = [], jaccard_join._Join.in_tiles
+
+    def measured(join, tiles, *report):
+        sizes.append(max(row["count"] for row in tiles.groupBy("tile").count().collect()))
+        return in_tiles(join, tiles, *report)
+
+    monkeypatch.setattr(jaccard_join._Join, "in_tiles", measured)
+    return sizes
+
+
+def test_a_much_repeated_row_is_compared_once(cluster, largest_tiles):
+    texts = [edited(prose(0), Random(0), 1), prose(1), *[prose(0)] * 500]
+    groups = near_duplicate_groups(documents(cluster, texts, ids=[1, 2, *[3] * 500]))
+    assert column(groups, "component_id") == [1, 2, *[1] * 500]
+    assert largest_tiles == [2]
+
+
+def test_the_texts_of_one_id_do_not_travel_together(cluster, largest_tiles):
+    random, base = Random(0), prose("close", 400)
+    texts = [base, *(edited(base, random, 1) for _ in range(200)), *map(prose, range(200))]
+    groups = near_duplicate_groups(documents(cluster, texts, ids=[1, *[2] * 400]), block=20)
+    assert column(groups, "component_id") == [1] * 401
+    assert max(largest_tiles) < 60
+
+
 def test_very_long_texts_are_compared_whole(spark):
     opening = prose("opening", 150_000)
     texts = [opening, edited(opening, Random(0), 500), f"{opening} {prose('rest', 150_000)}"]
