@@ -9,6 +9,7 @@ A shard is a run of ranges. Only built-in Spark functions touch the rows.
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -28,33 +29,42 @@ HASH_DIGITS = 16
 AFTER_ALL_DIGITS = "~"
 
 
+class _Division(NamedTuple):
+    splitters: list[str]
+    ranges: list[Row]
+    crowded_keys: list[str]  # each is shared by so many rows that they overfill a range
+
+
 def assign_shards(documents: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataFrame:
     """Add each row's `size`, its `shard` from 0, and its `slot` there, from 0 without gaps.
 
     The size is the text's UTF-8 bytes plus 8. A shard's bytes differ from the mean by at most
     `tolerance` of it, or by the largest record. Equal texts share a shard, unless they are too many
-    for that tolerance. The result does not depend on how the input is partitioned.
+    for that tolerance.
 
-    A null text counts as empty, and ids may be null. Rows equal in id and text count as one record
-    and get consecutive slots. Other columns are kept, unless they bear one of the three new names.
-    No rows give no rows, and with fewer records than shards some shards stay empty.
+    A null text counts as empty, and ids may be null. Rows equal in id and text get consecutive
+    slots, unless they are too many: they are then numbered as they are read, and dealt out. Only in
+    that case does the result depend on how the input is partitioned. Other columns are kept, unless
+    they bear one of the three new names. No rows give no rows, and with fewer records than shards
+    some shards stay empty.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard, and a positive tolerance.")
     size = F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD_BYTES
-    key = F.concat(_hex_hash(whole_text()), _hex_hash(F.col("doc_id")))
-    keys = materialize(documents.select(key.alias("key"), size.alias("size")))
-    splitters, ranges = _balanced_ranges(keys, tolerance / shards)
+    key_name, range_name, task_name = (spare_name(documents, n) for n in ("key", "range", "task"))
+    keyed = documents.withColumns({"size": size, key_name: _key(F.col("doc_id"))})
+    splitters, ranges, crowded_keys = _balanced_ranges(keyed, key_name, tolerance / shards)
+    if crowded_keys:
+        keyed = _tell_apart(keyed, key_name, crowded_keys)
+        splitters, ranges, _ = _balanced_ranges(keyed, key_name, tolerance / shards)
 
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = _place_ranges(ranges, len(splitters) + 1, shards, tasks)
-    key_name, range_name, task_name = (spare_name(documents, n) for n in ("key", "range", "task"))
     place = constant(places, "array<struct<shard: int, slot: long, task: int>>")[F.col(range_name)]
     # Each task takes a run of ranges and numbers their rows, so none has to sort a whole shard.
     number = F.row_number().over(Window.partitionBy(task_name, range_name).orderBy(key_name))
     return (
-        documents.withColumns({"size": size, key_name: key})
-        .withColumn(range_name, _range_of(F.col(key_name), splitters))
+        keyed.withColumn(range_name, _range_of(F.col(key_name), splitters))
         .withColumn(task_name, place["task"])
         .repartitionById(tasks, task_name)
         .withColumns({"shard": place["shard"], "slot": place["slot"] + number - 1})
@@ -71,8 +81,17 @@ def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
     placed.write.partitionBy("shard").parquet(folder)
 
 
-def _hex_hash(value: Column) -> Column:
-    return F.lpad(F.hex(F.xxhash64(value)), HASH_DIGITS, "0")
+def _key(*identity: Column) -> Column:
+    hashes = (F.xxhash64(whole_text()), F.xxhash64(*identity))
+    return F.concat(*(F.lpad(F.hex(hashed), HASH_DIGITS, "0") for hashed in hashes))
+
+
+def _tell_apart(keyed: DataFrame, key_name: str, crowded_keys: list[str]) -> DataFrame:
+    """Give each row with one of these keys its own. They are stored, so that a retry keeps them."""
+    is_crowded = F.col(key_name).isin(crowded_keys)
+    own_key = _key(F.col("doc_id"), F.monotonically_increasing_id())
+    numbered = materialize(keyed.where(is_crowded).withColumn(key_name, own_key))
+    return keyed.where(~is_crowded).union(numbered)
 
 
 def _range_of(key: Column, splitters: list[str]) -> Column:
@@ -89,14 +108,15 @@ def _range_of(key: Column, splitters: list[str]) -> Column:
     return let(key, search)
 
 
-def _balanced_ranges(keys: DataFrame, share: float) -> tuple[list[str], list[Row]]:
-    """Splitters that leave no divisible range above `share` of all bytes, and those ranges.
+def _balanced_ranges(keyed: DataFrame, key_name: str, share: float) -> _Division:
+    """Divide the keys so that no divisible range holds more than `share` of all bytes.
 
     What is fetched grows with the number of ranges, not with the number of rows.
     """
+    keys = materialize(keyed.select(F.col(key_name).alias("key"), "size"))
     total, rows = keys.agg(F.sum("size"), F.count("*")).first()
     if not rows:
-        return [], []
+        return _Division([], [], [])
     limit = min(total * share, MAX_RANGE_BYTES)
     spacing = limit / HEADROOM
     # Tiny records weigh as much as average ones, which also bounds the rows of a range.
@@ -107,7 +127,8 @@ def _balanced_ranges(keys: DataFrame, share: float) -> tuple[list[str], list[Row
         ranges = _measure(ranged)
         overfull = [found for found in ranges if found.weight > limit and found.low != found.high]
         if not overfull:
-            return splitters, ranges
+            crowded = [found.low for found in ranges if found.weight > limit and found.rows > 1]
+            return _Division(splitters, ranges, crowded)
         chosen = {found.range for found in overfull}
         wanted = constant([n in chosen for n in range(len(splitters) + 1)], "array<boolean>")
         samples = _sample(ranged.where(wanted[F.col("range")]), spacing / SAMPLES_PER_RANGE, draw)

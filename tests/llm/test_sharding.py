@@ -36,6 +36,16 @@ def test_shards_are_level_and_only_a_hot_group_is_parted(cluster, texts):
     assert [text for text, count in homes.items() if count > 1] == [texts[-1]]
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_fills_a_third_of_the_table_is_dealt_out(cluster, texts, hot_id):
+    ids = [hot_id if text == texts[-1] else number for number, text in enumerate(texts)]
+    rows = by_id(assign_shards(with_clashing_columns(documents(cluster, texts, ids)), 8))
+    sizes = shard_sizes(rows)
+    placed = Counter((row["doc_id"], row["text"]) for row in rows)
+    assert placed == Counter(zip(ids, texts, strict=True))
+    assert sizes == pytest.approx(dict.fromkeys(range(8), sizes.total() / 8), rel=TOLERANCE)
+
+
 def test_places_do_not_depend_on_partitioning_and_need_no_python(spark, texts):
     rows = documents(spark, texts[::9])
     placed = assign_shards(rows, 3)
