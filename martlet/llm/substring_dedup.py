@@ -28,7 +28,7 @@ from martlet.llm.batches import (
     text_chunks,
     use_small_batches,
 )
-from martlet.llm.columns import whole_text
+from martlet.llm.columns import may_share_id, whole_text
 from martlet.llm.recompression import window_anchors
 from martlet.llm.words import Words, split_words, window_names
 
@@ -58,9 +58,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         raise ValueError("A window must hold at least one word.")
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    keyed = texts.withColumns(
-        {"row_id": F.coalesce("doc_id", F.xxhash64("text")), "checksum": F.crc32("text")}
-    )
+    # An id of its own needs no checksum, and zeros take next to no room in a shuffle.
+    checksum = F.when(may_share_id(texts), F.xxhash64("text")).otherwise(0)
+    row_id = F.coalesce("doc_id", F.crc32("text"))
+    keyed = texts.withColumns({"row_id": row_id, "checksum": checksum})
     anchors = keyed.mapInArrow(partial(_anchors, window), f"symbol long, {WINDOW_RANGE}")
     screened = keyed.join(_occurring_once(anchors, ["symbol"], "cleared"), ROW_KEY, "left")
     suspects = screened.mapInArrow(

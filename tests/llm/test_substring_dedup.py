@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 from random import Random
 
@@ -71,5 +72,12 @@ def test_rows_are_told_apart_whatever_their_ids_and_other_columns(spark):
     assert {entry for entry in kept if entry[1]} == {(2, "d e f"), (None, "j k l")}
 
 
+def test_texts_with_one_id_and_one_crc_are_still_told_apart(spark):
+    texts = ["jgzq xdsm duxc", "ueid qcfa yvfz", "ueid qcfa yvfz"]
+    assert len({zlib.crc32(text.encode()) for text in texts}) == 1
+    rows = by_id(remove_repeated_passages(documents(spark, texts, ids=[1, 1, 2]), window=3))
+    assert sorted(row["kept_text"] for row in rows) == ["", "", texts[0]]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
