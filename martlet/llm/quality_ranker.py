@@ -86,7 +86,7 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
     """At most `max_pairs` rows in which a `winner` of quality 1 meets a `loser` of quality 0."""
 
     def sample(quality: int) -> list[int]:
-        ids = labels.where(F.col("quality") == quality).select("doc_id").dropna()
+        ids = labels.where(F.col("quality") == quality).select("doc_id").dropna().distinct()
         chosen = ids.orderBy(F.xxhash64("doc_id")).limit(math.ceil(max_pairs / PAIRS_PER_DOCUMENT))
         return [row.doc_id for row in chosen.collect()]
 

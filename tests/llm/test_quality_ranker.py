@@ -55,6 +55,12 @@ def test_pairs_are_bounded_and_set_good_against_bad(spark):
     assert {(QUALITIES[winner], QUALITIES[loser]) for winner, loser in pairs} == {(1, 0)}
 
 
+def test_repeated_labels_do_not_crowd_others_out_of_the_pairs(spark):
+    once, often = (labels(spark, [*enumerate(QUALITIES)] * copies) for copies in (1, 30))
+    expected = preferences_from_labels(once, max_pairs=50).collect()
+    assert preferences_from_labels(often, max_pairs=50).collect() == expected
+
+
 def test_odd_rows_get_scores_and_equal_texts_tie(spark):
     texts = [*TEXTS[:12], *ODD_TEXTS, prose(0, 400_000), TEXTS[1], TEXTS[1], TEXTS[1]]
     ids = [*range(len(texts) - 3), 500, 500, None]
