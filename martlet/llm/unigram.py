@@ -24,7 +24,6 @@ from martlet.llm.batches import (
     flat_bytes,
     map_texts,
     offsets_of,
-    run_starts,
     spread,
     structs,
 )
@@ -35,6 +34,9 @@ WHITESPACE_MARKER = "▁"
 FALLBACK_PENALTY = 10.0
 TOKENS_AT_ONCE = 1 << 20
 
+# With fewer segments than this left to solve, plain loops are faster than array operations.
+FEW_SEGMENTS = 12
+
 # A byte that UTF-8 never uses.
 SEPARATOR = 0xFF
 
@@ -46,6 +48,9 @@ class _Edges(NamedTuple):
     stops: np.ndarray
     ids: np.ndarray
 
+    def take(self, places: np.ndarray | slice) -> "_Edges":
+        return self._make(column[places] for column in self)
+
 
 class UnigramTokenizer:
     """A vocabulary of `pieces` with log `scores`, whose position is their id.
@@ -118,23 +123,31 @@ class UnigramTokenizer:
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
         edges = self._edges(data)
         by_depth = np.argsort(depths.take(edges.starts), kind="stable")
-        starts, stops, ids = (column.take(by_depth) for column in edges)
+        last_pieces = self._last_pieces(edges.take(by_depth), depths)
+        ends = _trace_back(firsts[1:] - 1, self._sizes.take(last_pieces), depths)
+        return last_pieces[ends], np.searchsorted(ends, firsts)
+
+    def _last_pieces(self, edges: _Edges, depths: np.ndarray) -> np.ndarray:
+        """For each byte, the last piece of the best path to it. Edges must come by depth."""
+        best, last_pieces = np.where(depths == 0, 0.0, -np.inf), np.zeros(len(depths), np.int32)
+        crowded = np.count_nonzero(np.bincount(depths) >= FEW_SEGMENTS)
+        steps = np.searchsorted(depths.take(edges.starts), np.arange(crowded + 1)).tolist()
 
         # All segments advance together. Edges from one depth never end at the same byte.
-        best, last_piece = np.where(depths == 0, 0.0, -np.inf), np.zeros(len(data), np.int32)
-        for low, high in pairwise([*run_starts(depths.take(starts)).tolist(), len(starts)]):
-            totals = best.take(starts[low:high]) + self._scores.take(ids[low:high])
-            better = np.flatnonzero(totals > best.take(stops[low:high]))
-            improved = stops[low:high].take(better)
-            best[improved], last_piece[improved] = totals.take(better), ids[low:high].take(better)
-
-        on_path, places = np.zeros(len(data), bool), firsts[1:] - 1
-        while len(places):
-            on_path[places] = True
-            places = places - self._sizes.take(last_piece.take(places))
-            places = places[depths.take(places) > 0]
-        ends = np.flatnonzero(on_path)
-        return last_piece[ends], np.searchsorted(ends, firsts)
+        for low, high in pairwise(steps):
+            starts, stops, ids = edges.take(slice(low, high))
+            totals = best.take(starts) + self._scores.take(ids)
+            better = np.flatnonzero(totals > best.take(stops))
+            improved = stops.take(better)
+            best[improved], last_pieces[improved] = totals.take(better), ids.take(better)
+
+        # The few longest go on alone.
+        reached, chosen, scores = map(memoryview, (best, last_pieces, self._scores))
+        remaining = map(memoryview, edges.take(slice(steps[-1], None)))
+        for start, stop, id_ in zip(*remaining, strict=True):
+            if (total := reached[start] + scores[id_]) > reached[stop]:
+                reached[stop], chosen[stop] = total, id_
+        return last_pieces
 
     def _edges(self, data: np.ndarray) -> _Edges:
         """Every occurrence of a piece, and the bytes of characters that are no piece themselves."""
@@ -218,6 +231,20 @@ def encode_and_verify(documents: DataFrame, tokenizer: UnigramTokenizer) -> Data
     return documents.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
+def _trace_back(places: np.ndarray, sizes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """Where pieces end on the paths to `places`, given the size of the last piece at each byte."""
+    on_path = np.zeros(len(depths), bool)
+    while len(places) >= FEW_SEGMENTS:
+        on_path[places] = True
+        places = places - sizes.take(places)
+        places = places[depths.take(places) > 0]
+    for place in places.tolist():
+        while depths.item(place):
+            on_path[place] = True
+            place -= sizes.item(place)
+    return np.flatnonzero(on_path)
+
+
 def _surface(piece: str | int | None) -> bytes:
     """What a piece decodes to. A marker that stands in a text is thus left to the byte pieces."""
     if isinstance(piece, str):

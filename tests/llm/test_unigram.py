@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from martlet.llm.double_array import DoubleArrayTrie
 from martlet.llm.unigram import (
     DEFAULT_MODEL,
+    FEW_SEGMENTS,
     UnigramTokenizer,
     decoded_text,
     encode_and_verify,
@@ -68,6 +69,13 @@ def test_of_equal_totals_the_longer_last_piece_wins():
     assert tokenizer.encode(pa.array(["aaa"])).to_pylist() == [[32, 257, 258]]
 
 
+def test_an_unbroken_text_is_encoded_alike_alone_and_among_many():
+    random, tokenizer = Random(0), load_tokenizer()
+    texts = ["".join(random.choices("acgt", k=300 + 9 * n)) for n in range(3 * FEW_SEGMENTS)]
+    alone = [tokenizer.encode(pa.array([text]))[0].as_py() for text in texts]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == alone
+
+
 def test_a_character_without_a_piece_falls_back_to_its_bytes():
     assert tiny_tokenizer(a=-1.0).encode(pa.array(["aé"])).to_pylist() == [[32, 257, 0xC3, 0xA9]]
 
