@@ -12,9 +12,12 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAMING = 31
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 BLANK_LINE = b"\r\n\r\n"
+CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
+CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]+) *(?:;[^\r\n]*)?\r\n")
 
 READ_BYTES = 1 << 20
 INFLATE_BYTES = 1 << 14
+MAX_HEADER_BYTES = 16 << 20
 
 # Deflate leaves at most this many bytes in a row as they are. An archive inside a payload can
 # therefore show intact members for no longer than this.
@@ -33,9 +36,11 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP headers, if it is an HTTP message."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+        """The block; of an HTTP message only the body, without the framing of any chunks."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return self.block
+        head, _, body = self.block.partition(BLANK_LINE)
+        return _join_chunks(body) if CHUNKED.search(head) else body
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -84,8 +89,12 @@ class Archive:
         return offset >= proof
 
     def _decode(self, offset: int) -> Record | None:
-        """The record in the member at `offset`, if its checksum, headers and length all hold."""
+        """The record in the member at `offset`, if its checksum, headers and length all hold.
+
+        A member is given up once it outgrows its record, as a file compressed in one piece does.
+        """
         inflater, content, position = zlib.decompressobj(GZIP_FRAMING), bytearray(), offset
+        headers, block_start, size = None, 0, MAX_HEADER_BYTES
         while not inflater.eof:
             data = self._read(position, INFLATE_BYTES)
             position += len(data)
@@ -95,15 +104,17 @@ class Archive:
                 return None
             if not data or not VERSION_LINE.match(content):
                 return None
-        head, _, rest = content.partition(BLANK_LINE)
-        lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-        fields = (line.partition(":") for line in lines[1:])
-        headers = {name.lower(): value.strip() for name, _, value in fields}
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or rest[int(length) :] != BLANK_LINE:
+            if headers is None and (head_size := content.find(BLANK_LINE)) >= 0:
+                headers, block_start = _parse_head(content[:head_size]), head_size + len(BLANK_LINE)
+                if not headers.get("content-length", "").isdecimal():
+                    return None
+                size = block_start + int(headers["content-length"]) + len(BLANK_LINE)
+            if len(content) > size:
+                return None
+        if len(content) != size or not content.endswith(BLANK_LINE):
             return None
         end = position - len(inflater.unused_data)
-        return Record(offset, end, headers, bytes(rest[: int(length)]))
+        return Record(offset, end, headers, bytes(content[block_start : -len(BLANK_LINE)]))
 
     def _read(self, offset: int, count: int) -> bytes:
         count, start = max(min(count, self._size - offset), 0), offset - self._window_start
@@ -111,3 +122,20 @@ class Archive:
             self._window = self._file.read_at(READ_BYTES, offset)
             self._window_start, start = offset, 0
         return self._window[start : start + count]
+
+
+def _parse_head(head: bytes) -> dict[str, str]:
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The content of a chunked body. One that a crawler has joined or cut short stays as it is."""
+    chunks, position = [], 0
+    while line := CHUNK_SIZE.match(body, position):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        position = min(line.end() + size, len(body))
+        chunks.append(body[line.end() : position])
+    return body

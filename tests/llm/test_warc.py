@@ -1,6 +1,7 @@
 """The pages in these tests are made up, and some archives are damaged on purpose."""
 
 import gzip
+import tracemalloc
 from random import Random
 
 import pyarrow as pa
@@ -50,6 +51,35 @@ def test_damage_is_reported_and_never_passed_over(place):
         blocks_by_ranges(bytes(data), 20_000)
 
 
+def test_a_file_compressed_in_one_piece_is_refused_without_being_unpacked():
+    blocks = (Random(seed).randbytes(100_000) for seed in range(200))
+    data = gzip.compress(gzip.decompress(archive_of(blocks)), 0)
+    tracemalloc.start()
+    try:
+        with pytest.raises(DamagedArchiveError, match="byte 0"):
+            blocks_by_ranges(data, len(data))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(data) / 5
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"3\r\none\r\nA;note=1\r\n\r\n0\r\n, two\r\n0\r\n\r\n", b"one\r\n0\r\n, two"),
+        (b"0\r\n\r\n", b""),
+        (b"already joined\r\n", b"already joined\r\n"),
+        (b"ffffffffffffffffff\r\ncut short", b"ffffffffffffffffff\r\ncut short"),
+    ],
+)
+def test_the_payload_of_a_chunked_response_has_no_framing(body, payload):
+    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    data = encode_record({"Content-Type": "application/http; msgtype=response"}, message)
+    (record,) = Archive(pa.BufferReader(data), "test.warc.gz").records(0, len(data))
+    assert record.payload == payload
+
+
 def test_pages_come_back_from_many_small_ranges(cluster, tmp_path):
     bodies = [*ODD_TEXTS, "\r\n\r\n", prose(0, 300_000), *(prose(seed) for seed in range(1, 80))]
     rows = [(number, f"http://example.com/{number}", html) for number, html in enumerate(bodies)]
