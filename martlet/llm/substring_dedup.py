@@ -58,8 +58,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         raise ValueError("A window must hold at least one word.")
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # An id of its own needs no checksum, and zeros take next to no room in a shuffle.
-    checksum = F.when(may_share_id(texts), F.xxhash64("text")).otherwise(0)
+    # An id of its own needs no checksum, so its sign stands in, which compresses to almost nothing.
+    # Spark would fold a constant out of the join keys, and the plan would then shuffle more.
+    sign = F.shiftright("doc_id", 63)
+    checksum = F.when(may_share_id(texts), F.xxhash64("text")).otherwise(sign)
     row_id = F.coalesce("doc_id", F.crc32("text"))
     keyed = texts.withColumns({"row_id": row_id, "checksum": checksum})
     anchors = keyed.mapInArrow(partial(_anchors, window), f"symbol long, {WINDOW_RANGE}")
