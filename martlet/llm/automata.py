@@ -45,6 +45,13 @@ class Automaton:
                 break
         return bits + self.moves[state].get(END, (state, unseen))[1]
 
+    def overrun(self, length: int) -> float:
+        """The bits that a text pays for being longer than every example.
+
+        They grow with the logarithm of the excess, so the evidence of a long text outweighs them.
+        """
+        return 2 * math.log2(1 + max(length - self.lengths[-1], 0))
+
 
 @dataclass(eq=False)
 class _State:

@@ -58,9 +58,9 @@ class Formats:
     def score(self, candidate: str) -> tuple[str | None, float]:
         """The likeliest kind of credential, and by how many bits it beats the harmless formats."""
         fitting = [
-            (automaton.surprise(candidate), kind)
+            (automaton.surprise(candidate) + automaton.overrun(len(candidate)), kind)
             for kind, automaton in self.credentials.items()
-            if len(candidate) in automaton.lengths
+            if len(candidate) >= automaton.lengths.start
         ]
         bits, kind = min(fitting, default=(inf, None))
         if bits == inf:

@@ -22,6 +22,12 @@ HARMLESS = [
     "src/main/java/org/example/HttpClient2Factory",
     "123e4567-e89b-12d3-a456-426614174000",
     "-" * 40,
+    "Donaudampfschifffahrtsgesellschaftskapitaen" * 20,
+    "AbstractSingletonProxyFactoryBeanConfiguration" * 3,
+    "src/main/java/org/example/HttpClient2Factory/" * 18,
+    "ASIAPACIFICREGIONALHEADQUARTERS",
+    "GATTACA" * 120,
+    "3141592653" * 80,
 ]
 
 
@@ -58,6 +64,23 @@ def test_long_ordinary_tokens_are_left_alone(text):
     assert list(built_in_formats().spans(text)) == []
 
 
+@pytest.mark.parametrize(
+    ("kind", "template"),
+    [
+        ("random_key", "{base62:96}"),
+        ("random_key", "{base62:128}"),
+        ("random_key", "{base62:20000}"),
+        ("hex_key", "{HEX:96}"),
+        ("hex_key", "{HEX:128}"),
+        ("web_token", "eyJ{base64url:33}.eyJ{base64url:417}.{base64url:342}"),
+    ],
+)
+def test_a_credential_longer_than_every_example_is_found_whole(kind, template):
+    for value in values(template, 5):
+        spans = built_in_formats().spans(f"Bearer {value} {' '.join(HARMLESS)}")
+        assert [span[:3] for span in spans] == [(kind, 7, 7 + len(value))]
+
+
 def test_the_rules_find_what_the_plain_patterns_do(spark):
     pieces = [*"=: '\"é🙂Z", "Token", "api_key", "PASSWD", "ſecret", "AKIA", "0123abcd", "ABCD2345"]
     texts = ["".join(Random(seed).choices(pieces, k=30)) for seed in range(2000)]
