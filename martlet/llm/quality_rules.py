@@ -2,20 +2,19 @@
 
 Two histograms describe a text: its characters by class, and its words among a language's most
 common ones. Each is compared with that language's reference by Jensen-Shannon distance. All of it
-is built-in Spark functions, and judging a text needs no shuffle.
+is built-in Spark functions. Judging needs no shuffle, but for one join where labels are very many.
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import share_of_total
-from martlet.llm.columns import BLANKS, constant, let, whole_text
-from martlet.operators.ranking import top_k_per_group
+from martlet.llm.columns import BLANKS, constant, let, spare_name, whole_text
+from martlet.operators.ranking import POSITION, top_k_per_group
 from martlet.sources.scratch import materialize
 
 # The character classes. Whatever is in none of them counts as one more, the symbols.
@@ -28,12 +27,13 @@ CLASS_COUNT = 5
 MARKUP_SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 5
 
-# A reference lists this many words, among those short enough to be function words.
+# A reference lists this many words.
 COMMON_WORDS = 20
-FUNCTION_WORD_CHARS = 5
-MAX_LANGUAGES = 500
 STRATA = 16
 
+# So many references reach every task, where texts of any label can fall back on them.
+MAX_FALLBACKS = 500
+
 # Each character class, and then all words, are counted under a name that no word can have.
 TOTALS = [f" {place}" for place in range(CLASS_COUNT + 1)]
 
@@ -64,6 +64,18 @@ class Reference:
     founded: bool
 
 
+@dataclass(frozen=True)
+class StoredReferences:
+    """More references than a plan should carry: the fallbacks, and a table of all `others`."""
+
+    fallbacks: Sequence[Reference]
+    others: DataFrame
+
+    def __iter__(self) -> Iterator[Reference]:
+        yield from self.fallbacks
+        yield from (Reference(*row.reference) for row in self.others.toLocalIterator())
+
+
 @dataclass(frozen=True)
 class Limits:
     """When a text is rejected. Distances lie between 0 and 1."""
@@ -82,12 +94,13 @@ class Limits:
 STANDARD_LIMITS = Limits()
 
 
-def fit_references(documents: DataFrame) -> list[Reference]:
+def fit_references(documents: DataFrame) -> Iterable[Reference]:
     """A reference for each `lang`, from all its texts that look like prose. Null counts as ''.
 
     Texts are dealt into strata by a MinHash, and none has more say than the median one. Copies and
     near copies share a stratum, so however many there are, they cannot pass for the language.
-    Beyond `MAX_LANGUAGES` labels the smallest get no reference, and are judged by the others.
+    Beyond `MAX_FALLBACKS` labels, the largest well-founded ones are the fallbacks, and the other
+    references stay in a table that lasts as long as any materialized result.
     """
     counts = materialize(_prose_counts(documents))
     strata, classes = materialize(_strata(counts)), F.col("classes")
@@ -95,18 +108,26 @@ def fit_references(documents: DataFrame) -> list[Reference]:
         F.sum(F.col("say") * classes[place] / _total(classes, "long"))
         for place in range(CLASS_COUNT)
     )
-    languages = strata.groupBy("lang").agg(F.sum("words").alias("words"), F.array(*class_shares))
-    languages = languages.orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES).collect()
-    known = counts.where(F.col("lang").isin([found.lang for found in languages]))
-    common = _commonest_words(known.join(strata.drop("classes"), ["lang", "stratum"]))
-
-    def reference(lang: str, words: int, by_class: list[float]) -> Reference:
-        shares = list(common[lang].values())
-        founded = words >= FOUNDED_WORDS and sum(shares) >= FOUNDED_SHARE
-        by_word = [*shares, max(1 - sum(shares), 0.0)]
-        return Reference(lang, by_class, list(common[lang]), by_word, founded)
-
-    return [reference(*language) for language in languages]
+    languages = strata.groupBy("lang").agg(
+        F.sum("words").alias("words"), F.array(*class_shares).alias("class_shares")
+    )
+    common = _commonest_words(counts.join(strata.drop("classes"), ["lang", "stratum"]))
+    covered = _total(F.col("common.share"), "double")
+    reference = _record(
+        lang=F.col("lang"),
+        class_shares=F.col("class_shares"),
+        words=F.col("common.word"),
+        word_shares=F.array_append("common.share", F.greatest(1 - covered, F.lit(0.0))),
+        founded=(F.col("words") >= FOUNDED_WORDS) & (covered >= FOUNDED_SHARE),
+    ).alias("reference")
+    table = materialize(languages.join(common, "lang").select("lang", "words", reference))
+    ranked = table.orderBy(F.desc("reference.founded"), F.desc("words"), "lang")
+    leading = [Reference(*row.reference) for row in ranked.take(MAX_FALLBACKS + 1)]
+    if len(leading) <= MAX_FALLBACKS:
+        return leading
+    fallbacks = leading[:MAX_FALLBACKS]
+    others = table.where(~F.col("lang").isin([found.lang for found in fallbacks]))
+    return StoredReferences(fallbacks, others.select("reference"))
 
 
 def _strata(counts: DataFrame) -> DataFrame:
@@ -122,7 +143,7 @@ def _strata(counts: DataFrame) -> DataFrame:
 
 
 def _prose_counts(documents: DataFrame) -> DataFrame:
-    """By `lang` and `stratum`, the `count` of each short `word` and of each of the `TOTALS`."""
+    """By `lang` and `stratum`, the `count` of each `word` and of each of the `TOTALS`."""
     text, windows = F.col("text"), F.col("windows")
     texts = documents.select(_language(documents).alias("lang"), whole_text().alias("text"))
     texts = _with_computed(texts, words=_words(text), classes=_class_counts(text, _marks(text)))
@@ -134,29 +155,31 @@ def _prose_counts(documents: DataFrame) -> DataFrame:
     prose = calm.where(_surplus(windows) < PROSE_REPEATS * F.size(windows))
 
     entries = F.posexplode(F.concat(F.lit(TOTALS), "words")).alias("place", "word")
+    # A word's counts in all strata cross the shuffle in one row, so that it is spelt out once.
+    by_stratum = (F.sum(F.when(F.col("stratum") == n, F.col("count"))) for n in range(STRATA))
     return (
         prose.withColumn("stratum", F.pmod(F.array_min(windows), STRATA))
         .withColumn("totals", F.array_append("classes", F.size("words")))
         .select("lang", "stratum", "totals", entries)
-        .where(F.length("word") <= FUNCTION_WORD_CHARS)
-        .groupBy("lang", "stratum", "word")
-        .agg(F.sum(F.coalesce(F.get("totals", "place"), F.lit(1))).alias("count"))
+        .withColumn("count", F.coalesce(F.get("totals", "place"), F.lit(1)))
+        .groupBy("lang", "word")
+        .agg(F.array(*by_stratum).alias("counts"))
+        .select("lang", "word", F.posexplode("counts").alias("stratum", "count"))
+        .where(F.col("count").isNotNull())
     )
 
 
-def _commonest_words(counts: DataFrame) -> dict[str, dict[str, float]]:
-    """By language, its commonest words with their shares."""
+def _commonest_words(counts: DataFrame) -> DataFrame:
+    """By `lang`, its `common` words with their shares, the commonest first."""
     share = F.round(F.sum(F.col("say") * F.col("count") / F.col("words")), 9).alias("share")
     shares = counts.where(~F.col("word").isin(TOTALS)).groupBy("lang", "word").agg(share)
     ranked = top_k_per_group(shares, ["lang"], COMMON_WORDS, F.desc("share"), "word")
-    common = defaultdict(dict)
-    for row in ranked.collect():
-        common[row.lang][row.word] = row.share
-    return common
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "word", "share")))
+    return ranked.groupBy("lang").agg(in_order.alias("common"))
 
 
 def judge_quality(
-    documents: DataFrame, references: Sequence[Reference], limits: Limits = STANDARD_LIMITS
+    documents: DataFrame, references: Iterable[Reference], limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
     """Each row's `doc_id`, its measures and its verdict. Words are split at ASCII white space.
 
@@ -165,22 +188,23 @@ def judge_quality(
     - `n_repeat_words`: words in any five consecutive ones that occur twice in the text;
     - `base_failed`: too few words, or too many repeated ones;
     - `nearest_lang`, `class_distance` and `word_distance`, from the reference that fits best: that
-      of the row's `lang`, or another well-founded one, so that a wrong label rejects no text;
+      of the row's `lang`, or a well-founded fallback, so that a wrong label rejects no text;
     - `kept`: the base rules pass, and neither distance is beyond its limit.
 
     A null text counts as empty, and so fails. Without words or a reference the distances are null,
     and the base rules decide alone. Rows are judged singly, whatever their ids. `lang` may be null
     or absent, other columns are ignored, and no rows give no rows.
     """
-    verdict = _verdict(_language(documents), references, limits)
-    return documents.select("doc_id", F.inline(F.array(verdict)))
+    rows, verdict = _judged(documents, references, limits)
+    return rows.select("doc_id", F.inline(F.array(verdict)))
 
 
 def drop_junk(
-    documents: DataFrame, references: Sequence[Reference], limits: Limits = STANDARD_LIMITS
+    documents: DataFrame, references: Iterable[Reference], limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
     """The rows, with all their columns, that `judge_quality` keeps."""
-    return documents.where(_verdict(_language(documents), references, limits)["kept"])
+    rows, verdict = _judged(documents, references, limits)
+    return rows.where(verdict["kept"]).drop(spare_name(documents, "reference"))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -193,6 +217,18 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms, "double") / 2, F.lit(0.0)))
 
 
+def _judged(
+    documents: DataFrame, references: Iterable[Reference], limits: Limits
+) -> tuple[DataFrame, Column]:
+    """The documents, joined to their references if those are stored, and each row's verdict."""
+    lang = _language(documents)
+    if not isinstance(references, StoredReferences):
+        return documents, _verdict(lang, list(references), limits)
+    name = spare_name(documents, "reference")
+    rows = documents.join(references.others.toDF(name), lang == F.col(name)["lang"], "left")
+    return rows, _verdict(lang, references.fallbacks, limits, own=F.col(name))
+
+
 def _language(documents: DataFrame) -> Column:
     label = F.col("lang") if "lang" in documents.columns else F.lit(None)
     return F.coalesce(label.cast("string"), F.lit(""))
@@ -289,8 +325,12 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(repeated["start"]), words_covered)
 
 
-def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
-    """A map from each word of the vocabulary that occurs to how often it does."""
+def _word_counts(words: Column, vocabulary: Sequence[str], own: Column | None) -> Column:
+    """A map from each word of the vocabulary or the `own` reference to how often it occurs."""
+
+    def is_listed(word: Column) -> Column:
+        shared = word.isin(vocabulary)
+        return shared if own is None else shared | F.array_contains(own["words"], word)
 
     def tally(common: Column) -> Column:
         def entry(word: Column) -> Column:
@@ -298,7 +338,7 @@ def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
 
         return F.map_from_entries(F.transform(F.array_distinct(common), entry))
 
-    return let(F.filter(words, lambda word: word.isin(vocabulary)), tally)
+    return let(F.filter(words, is_listed), tally)
 
 
 def _comparison(measures: Column, reference: Column, limits: Limits) -> Column:
@@ -330,11 +370,15 @@ def _comparison(measures: Column, reference: Column, limits: Limits) -> Column:
     return let(distances, outcome)
 
 
-def _verdict(lang: Column, references: Sequence[Reference], limits: Limits) -> Column:
+def _verdict(
+    lang: Column, references: Sequence[Reference], limits: Limits, own: Column | None = None
+) -> Column:
     text = whole_text()
     vocabulary = sorted({word for reference in references for word in reference.words})
     table = constant([asdict(reference) for reference in references], REFERENCES)
     eligible = F.filter(table, lambda found: found["founded"] | found["lang"].eqNullSafe(lang))
+    if own is not None:
+        eligible = F.array_compact(F.array_append(eligible, own))
     counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def measure(parts: Column) -> Column:
@@ -347,7 +391,7 @@ def _verdict(lang: Column, references: Sequence[Reference], limits: Limits) -> C
             n_dup_lines=let(lines, _surplus),
             n_repeat_words=_repeated_words(words),
             classes=_class_counts(text, marks),
-            common=_word_counts(words, vocabulary),
+            common=_word_counts(words, vocabulary, own),
         )
 
     def judge(measures: Column) -> Column:

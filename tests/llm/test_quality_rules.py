@@ -1,4 +1,5 @@
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,36 @@ def test_neither_a_flood_of_near_copies_nor_spam_passes_for_the_language(spark):
     assert column(judge_quality(rows, fit_references(rows)), "kept")[:80] == [True] * 80
 
 
+def made_up_language(stem, seed, size):
+    """Text invented for these tests, in which every other word is one of ten common ones."""
+    random = Random(seed)
+    common = [stem + letter for letter in "abcdefghij"]
+    rare = ("".join(random.choices(ascii_lowercase, k=8)) for _ in range(size // 2))
+    return " ".join(f"{random.choice(common)} {word}" for word in rare)
+
+
+def test_common_words_may_have_any_length(spark):
+    texts = [made_up_language("lengthy", seed, 400) for seed in range(10)]
+    [reference] = fit_references(documents(spark, texts))
+    assert set(reference.words[:10]) == {f"lengthy{letter}" for letter in "abcdefghij"}
+    assert reference.founded
+
+
+def test_the_smallest_of_very_many_languages_is_judged_by_its_own_reference(cluster):
+    entries = [("en", prose(seed)) for seed in range(20)]
+    entries += [(f"label {seed}", prose(seed, 300)) for seed in range(505)]
+    small = [("rare", made_up_language("zq", 0, 200)), (None, made_up_language("xk", 1, 200))]
+    references = fit_references(labelled(cluster, entries + small))
+
+    good = [*small, ("rare", prose("new")), ("en", prose("new")), ("unknown", prose("new"))]
+    rows = labelled(cluster, [*good, ("rare", junk(0))]).withColumn("reference", F.lit("mine"))
+    verdicts = by_id(judge_quality(rows, references))
+    assert [row["kept"] for row in verdicts] == [True] * len(good) + [False]
+    assert [row["nearest_lang"] for row in verdicts[:-1]] == ["rare", "", "en", "en", "en"]
+    assert by_id(drop_junk(rows, references)) == by_id(rows)[:-1]
+    assert len({reference.lang for reference in references}) == 508
+
+
 def test_the_base_measures_agree_with_plain_counting(spark, references):
     random = Random(0)
     pieces = ["a", "b", "a b a b", "#<", "é", " ", "\n", "\r\n", "\t"]
