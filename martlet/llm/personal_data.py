@@ -2,11 +2,12 @@
 
 The model weighs whole candidate spans by their shape, checksums and surroundings. It finds spelt
 out addresses, national phone numbers, mistyped cards, IPv6 addresses, IBANs, social security
-numbers, dates of birth, street addresses and names after a title.
+numbers, dates of birth, street addresses and names after a title or a label.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -25,10 +26,13 @@ BUILT_IN_EXAMPLES = 3000
 
 TOKEN = re.compile(r"(?:[+(](?=[0-9]))?[^\W_]+")
 
-# Every entity holds one of these, or follows it directly. Other spans are no candidates.
-CLUE = r"[0-9]+|@|[\[(]at[\])]| dot |(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? |name is "
+# A span that holds one of these, or follows it directly, is a candidate for every model.
+CLUE = r"[0-9]+|@|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? |(?i:[\[(]at[\])]| dot |name is )"
 CLUES = re.compile(CLUE)
 
+# A word is trusted as a further clue once it has led up to so many labelled spans.
+MIN_SPANS_PER_LEAD = 3
+
 NOT_DIGITS = re.compile(r"[^0-9]+")
 CHARACTER_RUN = re.compile(r"(?P<d>[0-9]+)|(?P<A>[A-ZÀ-Þ]+)|(?P<a>[^\W0-9A-ZÀ-Þ_]+)")
 IPV4 = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
@@ -62,13 +66,28 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Clues:
+    """Where a model looks besides `CLUE`: after any of the `leads`, in any case, or everywhere."""
+
+    leads: Sequence[str] = ()
+    everywhere: bool = False
+
+    @property
+    def pattern(self) -> str:
+        """What every text with a candidate, or with a span of the rules, matches."""
+        leads = (f"(?i:{lead})" for lead in self.leads)
+        return "." if self.everywhere else "|".join([CLUE, *leads])
+
+
 @dataclass(frozen=True)
 class PersonalDataModel:
     kinds: Sequence[str]
     crf: SemiMarkovCrf
+    clues: Clues = Clues()
 
     def spans(self, text: str) -> Iterator[Span]:
-        tokens = _Tokens(text)
+        tokens = _Tokens(text, self.clues)
         for passage in tokens.passages():
             for start, stop, label in self.crf.segment(tokens.candidates(passage)):
                 first, last = passage[start], passage[stop - 1]
@@ -84,18 +103,20 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel | None = N
     A null or empty text has no spans and stays as it is. Rows are scanned singly, whatever their
     ids. Other columns are kept, unless they bear one of the two new names. No rows give no rows.
     """
-    return Scanner(RULES, (model or built_in_model()).spans, CLUE).annotate(documents)
+    return _scanner(model or built_in_model()).annotate(documents)
 
 
 def redact_personal_data(documents: DataFrame, model: PersonalDataModel | None = None) -> DataFrame:
     """The same rows and columns, with what `find_personal_data` finds replaced in `text`."""
-    return Scanner(RULES, (model or built_in_model()).spans, CLUE).redact(documents)
+    return _scanner(model or built_in_model()).redact(documents)
 
 
 def fit_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PersonalDataModel:
     """Learn from a sample of at most `max_examples` sentences: `text`, with its true `spans`.
 
-    A true span that is no candidate, for want of a clue or by its length, is not learnt.
+    The words that lead up to spans become clues. If some span has no clue that recurs, the model
+    scores all segments of every text, which is far slower. A segment is a run of whole tokens on
+    one line, within `MAX_ENTITY_TOKENS` and `MAX_ENTITY_CHARS`; other spans are not learnt.
     """
     rows = labelled.where(F.col("text").isNotNull()).select("text", "spans")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
@@ -111,8 +132,24 @@ def built_in_model() -> PersonalDataModel:
 
 def _learn(sentences: Sequence[tuple[str, list[Span]]]) -> PersonalDataModel:
     kinds = sorted({span.kind for _, spans in sentences for span in spans})
-    examples = [one for text, spans in sentences for one in _Tokens(text).examples(spans, kinds)]
-    return PersonalDataModel(kinds, fit(examples, label_count=len(kinds) + 1))
+    clues = _learn_clues(sentences)
+    examples = [
+        one for text, spans in sentences for one in _Tokens(text, clues).examples(spans, kinds)
+    ]
+    return PersonalDataModel(kinds, fit(examples, label_count=len(kinds) + 1), clues)
+
+
+def _learn_clues(sentences: Sequence[tuple[str, list[Span]]]) -> Clues:
+    """Clues that leave no labelled span without one."""
+    leads = [word for text, spans in sentences for word in _Tokens(text, Clues()).leads(spans)]
+    sightings = Counter(lead.lower() for lead in leads)
+    if any(not lead or seen < MIN_SPANS_PER_LEAD for lead, seen in sightings.items()):
+        return Clues(everywhere=True)
+    return Clues(sorted(set(leads)))
+
+
+def _scanner(model: PersonalDataModel) -> Scanner:
+    return Scanner(RULES, model.spans, model.clues.pattern)
 
 
 def _shape(token: str) -> str:
@@ -125,13 +162,25 @@ def _shape(token: str) -> str:
 class _Tokens:
     """A text's tokens, and the candidate segments among them."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, clues: Clues):
         self.text = text
         spans = [token.span() for token in TOKEN.finditer(text)]
         self.starts, self.ends = zip(*spans, strict=True) if spans else ((), ())
         after_clues = {bisect_right(self.ends, clue.end() - 1) for clue in CLUES.finditer(text)}
+        if clues.everywhere:
+            after_clues.update(range(len(spans)))
+        elif leads := {lead.lower() for lead in clues.leads}:
+            words = (text[start:end].lower() for start, end in spans)
+            after_clues.update(after for after, word in enumerate(words, start=1) if word in leads)
         self._clued = after_clues - {len(spans)}
 
+    def leads(self, spans: Iterable[Span]) -> Iterator[str]:
+        """The word before each span that has no clue. It is empty at the start of the text."""
+        for span in spans:
+            inside = range(bisect_right(self.ends, span.start), bisect_left(self.starts, span.end))
+            if inside and self._clued.isdisjoint(inside):
+                yield self._word(inside.start - 1)
+
     def passages(self) -> list[range]:
         """The stretches of tokens near clues. No candidate reaches a token between them."""
         found: list[range] = []

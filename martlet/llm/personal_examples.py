@@ -25,6 +25,8 @@ PARTS = {
     "quad": ["{digit:4}"],
 }
 
+TITLES = ["Mr.", "Mrs.", "Ms.", "Miss", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra."]
+
 # For each kind: the words that may lead up to a value, and the value's formats.
 ENTITIES = {
     "email": (
@@ -34,6 +36,7 @@ ENTITIES = {
             "{user}.{digit:1-3}@{lower:3-6}{digit:0-1}.{lower:3-9}.{domain}",
             "{user}+{lower:3-6}@{lower:3-6}-{lower:3-6}.{domain}",
             "{user} [at] {lower:3-9} [dot] {domain}",
+            "{user} [AT] {lower:3-9} [DOT] {domain}",
             "{user} (at) {lower:3-9} (dot) {domain}",
             "{user}[at]{lower:3-9}.{domain}",
             "{user} at {lower:3-9} dot {domain}",
@@ -89,7 +92,7 @@ ENTITIES = {
         ["{digit:1-4} {Word} {road}", "{digit:1-4} {Word} {Word} {road}", "{digit:1-3} rue {Word}"],
     ),
     "person": (
-        ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra.", "my name is"],
+        [*TITLES, "my name is", "Name:"],
         ["{Word}", "{Word} {Word}", "{Word} {Word}", "{Word} {upper:1}. {Word}"],
     ),
 }
@@ -129,6 +132,8 @@ DECOYS = [
     "@{lower:4-9}",
     "the dot {lower:3-8}",
     "name is {lower:3-8}",
+    "name {lower:2-8}",
+    "miss {lower:2-8}",
 ]
 DECOY_SHARE = 0.4
 

@@ -14,6 +14,7 @@ from martlet.llm.personal_data import (
 )
 from martlet.llm.personal_examples import made_up_sentences
 from martlet.llm.semi_crf import OUTSIDE, Segment, SemiMarkovCrf
+from martlet.llm.templates import fill
 from martlet.operators.frames import literal_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, column, documents, prose, with_clashing_columns
@@ -28,11 +29,15 @@ BEYOND_THE_RULES = {
     "was born on 1984-02-17 in town": ("birth_date", "1984-02-17"),
     "lives at 12 Alder Street with a cat": ("address", "12 Alder Street"),
     "ask Dr. Robin Example about it": ("person", "Robin Example"),
+    "ask Miss Jane Doe about it": ("person", "Jane Doe"),
+    "Name: Jane Doe": ("person", "Jane Doe"),
+    "jane [AT] example [DOT] com": ("email", "jane [AT] example [DOT] com"),
 }
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
     "It was published 2021-03-04 and sold 1,250,000 copies in 2022.",
     "Your order 12345678901234567 costs $1,299.00 (see pages 12-140).",
+    "You cannot miss the name of the Old Town Hall.",
 ]
 
 
@@ -117,3 +122,18 @@ def test_a_new_kind_is_learnt_from_labelled_sentences(spark):
     model = fit_model(literal_rows(spark, sentences, schema))
     redacted = redact_personal_data(documents(spark, ["Show QX/777 and 777 more"]), model)
     assert column(redacted, "text") == ["Show [BADGE] and 777 more"]
+
+
+@pytest.mark.parametrize(("lead", "everywhere"), [("signed by ", False), ("", True)])
+def test_spans_without_a_built_in_clue_are_learnt_and_found(spark, lead, everywhere):
+    random, sentences = Random(0), []
+    for number in range(200):
+        name = fill("{upper:1}{lower:3-8} {upper:1}{lower:3-8}", random, {})
+        span = {"kind": "signer", "start": len(lead), "end": len(lead + name)}
+        sentences.append((f"{lead}{name} and sent by {prose(number, 4).lower()}", [span]))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    model = fit_model(literal_rows(spark, sentences, schema))
+    texts = [f"{lead}Jane Doe and sent by post", "sent by post"]
+    redacted = redact_personal_data(documents(spark, texts), model)
+    assert column(redacted, "text") == [f"{lead}[SIGNER] and sent by post", texts[1]]
+    assert model.clues.everywhere == everywhere
