@@ -61,7 +61,7 @@ def check_stored_marts(warehouse: Warehouse, run_id: str | None = None) -> Outco
     """Run and record every check whose tables are stored."""
     stored = {name for name in TABLES if warehouse.table(name).exists()}
     rules = [rule for rule in RULES if rule.tables <= stored]
-    return checks.run_checks(warehouse.read, warehouse, rules, run_id)
+    return checks.run_checks(warehouse.read, warehouse, rules, run_id, stored=True)
 
 
 def strict_build(raw: Inputs, warehouse: Warehouse) -> Outcome:
@@ -75,7 +75,8 @@ def strict_build(raw: Inputs, warehouse: Warehouse) -> Outcome:
         _write_tables(raw, warehouse, names, run_id)
         built.update(names)
         due = [rule for rule in RULES if rule.tables & names and rule.tables <= built]
-        results.extend(checks.as_results(checks.quality_report(spark, warehouse.read, due)))
+        counted = checks.quality_report(spark, warehouse.read, due, stored=True)
+        results.extend(checks.as_results(counted))
 
     _stage_sources(raw, MARTS)
     with resumable_run(spark, warehouse.root, "strict", raw.fingerprint(_sources(MARTS))) as run_id:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martlet.functions.measures import zero_fill
 from martlet.marts.catalog import TableReader
 from martlet.operators.frames import literal_rows, union_all
+from martlet.operators.sieve import mark_repeats
 from martlet.quality.rules import RULES, Rule, Unique
 from martlet.sources.warehouse import Warehouse
 
@@ -52,9 +53,10 @@ def run_checks(
     warehouse: Warehouse,
     rules: Sequence[Rule] = RULES,
     run_id: str | None = None,
+    stored: bool = False,
 ) -> Outcome:
     """Run the checks, store their results as `check_results`, and tell whether any failed."""
-    report = quality_report(warehouse.spark, read, rules)
+    report = quality_report(warehouse.spark, read, rules, stored)
     outcome = Outcome(as_results(warehouse.store(CHECK_RESULTS, report, run_id)))
     log.info("%d of %d checks failed", len(outcome.failures), len(outcome.results))
     return outcome
@@ -65,13 +67,16 @@ def as_results(report: DataFrame) -> list[CheckResult]:
 
 
 def quality_report(
-    spark: SparkSession, read: TableReader, rules: Sequence[Rule] = RULES
+    spark: SparkSession, read: TableReader, rules: Sequence[Rule] = RULES, stored: bool = False
 ) -> DataFrame:
     """One row per rule with its number of failures. No failure keeps another rule from running.
 
     Every kind of check comes down to counting values. So each table is scanned once for all its
     rules, and all rules share one shuffle, in which a hot value is a single row per task. A key and
     the references to it form one family and are counted side by side, which spares their joins.
+
+    Tables that are `stored` are cheap to scan twice. Of their keys that nothing refers to, a first
+    pass finds those that may repeat, and only these are shuffled in full.
     """
     if not rules:
         return literal_rows(spark, [], RESULT_SCHEMA)
@@ -81,11 +86,13 @@ def quality_report(
         f"{rule.check_name} {slot}": rule.failures(F.col(f"rows_{slot}"), F.col("rows_0"))
         for rule, (_, slot) in places.items()
     }
-    distinct_values = F.count_if(F.col("rows_0") > 0).alias("distinct_values")
+    values = _with_singles_blanked(read, places) if stored else _suspect_values(read, places)
+    distinct_values = (F.count_if(F.col("rows_0") > 0) + F.sum("singles")).alias("distinct_values")
     counted = (
-        _suspect_values(read, places)
-        .groupBy("family", "value")
+        values.groupBy("family", "value")
         .agg(*(F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in slots))
+        .withColumn("singles", F.when(F.col("value").isNull(), F.col("rows_0")).otherwise(0))
+        .withColumn("rows_0", F.col("rows_0") - F.col("singles"))
         .groupBy("family")
         .agg(distinct_values, *(failures.alias(name) for name, failures in measures.items()))
         .unpivot(["family", "distinct_values"], list(measures), "measure", "failures")
@@ -118,6 +125,19 @@ def _places(rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
     }
 
 
+def _with_singles_blanked(read: TableReader, places: dict[Rule, tuple[int, int]]) -> DataFrame:
+    """The suspect values, with null for a key that nothing refers to and that cannot repeat."""
+    values = _suspect_values(read, places)
+    families = {family for rule, (family, _) in places.items() if isinstance(rule, Unique)}
+    families -= {family for family, slot in places.values() if slot > 0}
+    if not families:
+        return values
+    keys = _suspect_values(read, {rule: at for rule, at in places.items() if at[0] in families})
+    marked = mark_repeats(values, F.struct("family", "value"), "may_repeat", among=keys)
+    is_needed = F.col("may_repeat") | ~F.col("family").isin(*families)
+    return marked.select("family", "slot", F.when(is_needed, F.col("value")).alias("value"))
+
+
 def _suspect_values(read: TableReader, places: dict[Rule, tuple[int, int]]) -> DataFrame:
     """One row per rule and suspect row, with the `value` as text and the rule's place."""
 
