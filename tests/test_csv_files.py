@@ -131,3 +131,11 @@ def test_a_header_that_lacks_or_repeats_a_column_keeps_the_old_table(csv_file, w
     with pytest.raises(CsvFormatError, match="next.csv lacks or repeats seller_city:"):
         load.load_source("sellers", csv_file(header, "next.csv"), warehouse)
     assert warehouse.read("raw_sellers").count() == 1
+
+
+def test_records_of_one_line_pass_by_the_joins_for_longer_ones(cluster, csv_file):
+    path = csv_file("\n".join([HEADER, 's0,1,"X\nY",AA', *["s1,1,Birch,AA"] * 50]))
+    records = split_records(cluster, {"sellers": path})
+    first_branch = plan_of(records).partition("FileScan")[0]
+    assert "Exchange hashpartitioning(record_id" not in first_branch
+    assert rows_of(records, "record_no") == [(n,) for n in range(53) if n != 2]

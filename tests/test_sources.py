@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ from tests.support.faults import stopped_before_commit_of
 
 
 class TestStoredTables:
+    def test_tables_are_compressed_with_zstd(self, spark, warehouse):
+        rows = spark.range(4).withColumn("day", F.lit(date(2024, 1, 1)))
+        warehouse.table("whole").replace(rows)
+        warehouse.table("by_day").replace_partitions(rows, "day")
+        footers = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+        codecs = {each.row_group(0).column(0).compression for each in footers if each.num_rows}
+        assert codecs == {"ZSTD"}
+
     def test_a_failed_write_keeps_the_previous_rows(self, spark, warehouse):
         table = warehouse.table("numbers")
         table.replace(spark.range(2))
