@@ -9,6 +9,7 @@ from martlet.ingest.load import QUARANTINE
 from martlet.ingest.records import accepted_rows, parse_records, rejected_records
 from martlet.operators.frames import union_all
 from martlet.operators.merge import latest_per_key, upsert
+from martlet.operators.sieve import sift
 from martlet.schemas import PRODUCTS, raw_name
 from martlet.session import run_together
 from martlet.sources.raw import Inputs, RawData
@@ -41,19 +42,25 @@ def merge_export(
     """
     stored.verify(map(raw_name, MERGE_KEYS))
     with cached(parse_records(records, MERGE_KEYS, required=MERGE_KEYS)) as parsed:
-        before = {source: stored.read(raw_name(source)) for source in MERGE_KEYS}
         picks = [partial(_last_records, parsed, source) for source in MERGE_KEYS]
         winners = dict(zip(MERGE_KEYS, run_together(warehouse.spark, picks), strict=True))
 
+        # Only the stored rows that the export may replace are shuffled.
+        candidates, others = {}, {}
+        for source, key in MERGE_KEYS.items():
+            rows = stored.read(raw_name(source))
+            candidates[source], others[source] = sift(rows, winners[source].select(*key))
+
         def merge(source: str) -> None:
             table, key = warehouse.table(raw_name(source)), MERGE_KEYS[source]
             if stored == RawData(warehouse.spark, warehouse.root) and table.exists():
                 table.replace_keys(winners[source].select(*key), winners[source], run_id)
             else:
-                table.replace(upsert(before[source], winners[source], key), run_id)
+                merged = upsert(candidates[source], winners[source], key)
+                table.replace(others[source].unionByName(merged), run_id)
 
         # The ledger goes first: once a table is merged in place, new keys look like old ones.
-        warehouse.table(MERGE_LEDGER).replace(_merge_ledger(parsed, before, winners), run_id)
+        warehouse.table(MERGE_LEDGER).replace(_merge_ledger(parsed, candidates, winners), run_id)
         set_aside = partial(warehouse.table(QUARANTINE).replace, rejected_records(parsed), run_id)
         run_together(warehouse.spark, [set_aside, *(partial(merge, name) for name in MERGE_KEYS)])
     return {raw_name(source): rows for source, rows in winners.items()}
