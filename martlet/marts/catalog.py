@@ -6,7 +6,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from martlet.functions.time import month_start
 from martlet.marts import dimensions, facts
 from martlet.schemas import PURCHASE
 from martlet.sources.raw import Inputs
@@ -26,16 +25,15 @@ class Mart:
     def plan(self, read: TableReader) -> DataFrame:
         return self.build(*map(read, self.inputs))
 
-    def by_month(self, rows: DataFrame) -> DataFrame:
-        """Gather a fact's rows into files by the month of their `moment`.
+    def in_time_order(self, rows: DataFrame) -> DataFrame:
+        """Sort a fact's rows by their `moment` within each task, which takes no shuffle.
 
-        Changes mostly concern recent orders, and then touch few files. A filter on the time skips
-        the other files by their statistics.
+        Changes mostly concern recent orders, and then touch only the last of a task's files. A
+        filter on the time skips the other files and pages by their statistics.
         """
         if self.moment is None:
             return rows
-        dated = rows.withColumn("month", month_start(self.moment))
-        return dated.hint("rebalance", "month").drop("month")
+        return rows.sortWithinPartitions(self.moment, self.key)
 
 
 MARTS = {

@@ -22,6 +22,9 @@ from martlet.sources.warehouse import Warehouse
 LOOKUP = "category_map"
 TABLES = (LOOKUP, *MARTS)
 
+# A merge rewrites whole files, so this bounds what one changed row costs.
+ROWS_PER_FILE = 250_000
+
 # The marts that are built from other stored tables, with those tables.
 PARENTS = {
     name: parents for name, mart in MARTS.items() if (parents := set(mart.inputs) & set(TABLES))
@@ -149,7 +152,8 @@ def _write_tables(
         return warehouse.read(name) if name in TABLES else raw.read(name)
 
     def write(name: str) -> None:
-        rows = raw.category_map if name == LOOKUP else MARTS[name].by_month(MARTS[name].plan(read))
-        warehouse.table(name).replace(rows, run_id)
+        mart = MARTS.get(name)
+        rows = mart.in_time_order(mart.plan(read)) if mart else raw.category_map
+        warehouse.table(name).replace(rows, run_id, maxRecordsPerFile=str(ROWS_PER_FILE))
 
     run_together(warehouse.spark, [partial(write, name) for name in sorted(names)])

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,15 @@ def test_a_job_computes_the_order_fact_once_and_shuffles_keys_once(cluster, samp
     assert "key#" not in plans[-1]
 
 
+def test_a_fact_is_filed_by_time_without_a_second_shuffle(cluster, sample, tmp_path):
+    marts, plans = Warehouse(cluster, str(tmp_path)), []
+    with watching_plans(plans.append):
+        build_marts(RawData(cluster, sample.folder), marts, ["fct_payments"])
+    assert [plan.count("- Exchange ") for plan in plans] == [2]
+    times = [pq.read_table(file)["order_purchase_ts"] for file in tmp_path.rglob("*.parquet")]
+    assert times and all(each.drop_null().equals(each.drop_null().sort()) for each in times)
+
+
 def test_a_cross_join_inside_a_stored_mart_is_noticed(spark, small, monkeypatch):
     squared = replace(MARTS["dim_sellers"], build=lambda sellers: sellers.crossJoin(spark.range(2)))
     monkeypatch.setitem(MARTS, "dim_sellers", squared)
