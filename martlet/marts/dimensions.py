@@ -58,6 +58,8 @@ def dim_customers_unique(customers: DataFrame, order_facts: DataFrame) -> DataFr
     """
     first_order, last_order = F.min(PURCHASE), F.max(PURCHASE)
     location = F.max_by(F.struct(*CUSTOMER_LOCATION), F.struct(PURCHASE, "order_id"))
+    # States are few, and `count_distinct` would shuffle every profile a second time.
+    states = F.size(F.collect_set("customer_state")).cast("long")
     return (
         order_facts.join(customers, "customer_id")
         .groupBy("customer_unique_id")
@@ -71,6 +73,6 @@ def dim_customers_unique(customers: DataFrame, order_facts: DataFrame) -> DataFr
             F.sum("item_count").alias("lifetime_item_count"),
             *(as_money(F.sum(name)).alias(f"lifetime_{name}") for name in ORDER_AMOUNTS),
             *(location[name].alias(f"latest_{name}") for name in CUSTOMER_LOCATION),
-            F.count_distinct("customer_state").alias("distinct_states_ordered_from"),
+            states.alias("distinct_states_ordered_from"),
         )
     )

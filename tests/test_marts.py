@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from martlet.marts import dimensions, facts
 from martlet.marts.catalog import MARTS, lazy_marts, narrow_marts
 from martlet.quality.queries import quality_report
-from tests.support.compare import assert_matches_sql, by_key, rows_of
+from martlet.sources.raw import RawData
+from martlet.sources.scratch import materialize
+from tests.support.compare import assert_matches_sql, by_key, plan_of, rows_of
 from tests.support.tables import frame
 
 
@@ -101,3 +103,9 @@ def test_narrow_marts_hold_the_same_rows(odd):
     read = narrow_marts(odd)
     for name in MARTS:
         assert_matches_sql(read(name), odd.folder, name)
+
+
+def test_profiles_are_shuffled_once(cluster, small):
+    read = lazy_marts(RawData(cluster, small.folder))
+    people = dimensions.dim_customers_unique(read("dim_customers"), materialize(read("fct_orders")))
+    assert plan_of(people).count("Exchange hashpartitioning(customer_unique_id") == 1
