@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.measures import as_money, money_total, zero_fill
@@ -91,32 +91,26 @@ def apply_export(export: Inputs, stored: Inputs, output_folder: str) -> None:
 def monthly_totals(load_mart: TableReader) -> DataFrame:
     """Volume, money and new customers per purchase month, to compare one refresh with another."""
 
-    def by_month(mart: str, moment: str) -> GroupedData:
-        dated = load_mart(mart).where(F.col(moment).isNotNull())
-        return dated.groupBy(month_start(moment).alias("month"))
+    def dated(mart: str, moment: str, *columns: str) -> DataFrame:
+        rows = load_mart(mart).where(F.col(moment).isNotNull())
+        return rows.select(month_start(moment).alias("month"), F.lit(mart).alias("mart"), *columns)
 
-    orders = by_month("fct_orders", PURCHASE).agg(
-        F.count("*").alias("orders"),
-        F.count_if("delivered_on_time").alias("on_time_orders"),
-        F.sum("item_count").alias("item_lines"),
-        money_total("payment_total").alias("payment_total"),
-        F.sum("review_count").alias("reviews"),
-    )
-    lines = by_month("fct_order_items", PURCHASE).agg(F.sum("item_total").alias("item_revenue"))
-    newcomers = by_month("dim_customers_unique", "first_order_ts").agg(
-        F.count("customer_unique_id").alias("new_customers")
-    )
+    figures = ("delivered_on_time", "item_count", "payment_total", "review_count")
+    orders = dated("fct_orders", PURCHASE, *figures)
+    lines = dated("fct_order_items", PURCHASE, "item_total")
+    newcomers = dated("dim_customers_unique", "first_order_ts", "customer_unique_id")
     return (
-        orders.join(lines, "month", "left")
-        .join(newcomers, "month", "left")
-        .select(
-            "month",
-            "orders",
-            "on_time_orders",
-            "item_lines",
-            as_money(zero_fill("item_revenue")).alias("item_revenue"),
-            "payment_total",
-            "reviews",
-            zero_fill("new_customers").alias("new_customers"),
+        orders.unionByName(lines, allowMissingColumns=True)
+        .unionByName(newcomers, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            F.count_if(F.col("mart") == "fct_orders").alias("orders"),
+            F.count_if("delivered_on_time").alias("on_time_orders"),
+            F.sum("item_count").alias("item_lines"),
+            as_money(zero_fill(F.sum("item_total"))).alias("item_revenue"),
+            money_total("payment_total").alias("payment_total"),
+            F.sum("review_count").alias("reviews"),
+            F.count("customer_unique_id").alias("new_customers"),
         )
+        .where(F.col("orders") > 0)
     )

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from martlet.ingest import load
 from martlet.schemas import ORDER_REVIEWS, PAYMENTS, SELLERS
+from martlet.sources import csv_records
 from martlet.sources.csv_files import ingest_csv, write_csv
 from martlet.sources.csv_records import CsvFormatError, split_records
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -52,6 +53,20 @@ def test_a_file_of_single_lines_is_neither_copied_nor_shuffled(spark, csv_file):
     assert "FileScan text" in plan and "parquet" not in plan and "hashpartitioning" not in plan
 
 
+def test_the_lines_of_long_records_are_picked_out_in_one_scan(cluster, csv_file):
+    plan = plan_of(ingest_csv(cluster, csv_file(f'{HEADER}\ns1,1,"X\nY",AA\ns2,2,Z,BB'), SELLERS))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len([scan for scan in scans if "record_text" in scan]) == 2
+
+
+def test_lines_that_slip_through_a_full_sieve_stay_records(cluster, csv_file, monkeypatch):
+    monkeypatch.setattr(csv_records, "sift", lambda lines, keys: (lines, lines.limit(0)))
+    records = ["head", "a,b", "a,b", '"c\n\nd",e', '"c\n\nd",e', "", ",", 'stray",f']
+    found = split_records(cluster, {"sellers": csv_file("\r\n".join(records))})
+    numbers = [0, 1, 2, 3, 6, 9, 10, 11]
+    assert rows_of(found, "record_no", "record_text") == list(zip(numbers, records, strict=True))
+
+
 @pytest.mark.parametrize("task_bytes", [16, 2**27])
 @pytest.mark.parametrize("text", CITIES_BY_FILE)
 def test_a_file_gives_the_same_rows_however_it_is_divided(cluster, csv_file, text, task_bytes):

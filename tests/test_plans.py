@@ -19,7 +19,7 @@ from martlet.sources.raw import RawData, SourceSchemaError
 from martlet.sources.warehouse import MissingTableError
 from martlet.streaming.catalog import run_stream
 from tests.support import small_shop
-from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, plan_of, rows_of
 from tests.support.faults import stopped_before_commit_of, versions
 from tests.support.tables import write_inputs
 
@@ -162,6 +162,29 @@ def test_a_merge_relabels_all_products_if_the_lookup_has_changed(spark, small, e
     assert groups["p1"] == "Workshop"
 
 
+def test_monthly_totals_take_one_shuffle_and_list_only_months_with_orders(cluster):
+    may, june, july = (f"TIMESTAMP_NTZ '2024-0{month}-09'" for month in (5, 6, 7))
+    paid = f"({may}, true, 2, 1.50, 1)"
+    marts = {
+        "fct_orders": f"""
+            VALUES {paid}, {paid}, ({june}, NULL, 0, NULL, 0), (NULL, true, 1, 9.00, 1)
+            AS t(order_purchase_ts, delivered_on_time, item_count, payment_total, review_count)""",
+        "fct_order_items": f"""
+            VALUES ({may}, 2.00), ({may}, 2.00), ({may}, NULL), ({july}, 5.00), (NULL, 7.00)
+            AS t(order_purchase_ts, item_total)""",
+        "dim_customers_unique": f"""
+            VALUES ({may}, 'p1'), ({june}, NULL), ({july}, 'p2'), (NULL, 'p3')
+            AS t(first_order_ts, customer_unique_id)""",
+    }
+    totals = refresh.monthly_totals(lambda name: cluster.sql(marts[name]))
+    plan = plan_of(totals)
+    assert [(day.month, *figures) for day, *figures in rows_of(totals)] == [
+        (5, 2, 2, 4, 4, 3, 2, 1),
+        (6, 1, 0, 0, 0, 0, 0, 0),
+    ]
+    assert plan.count("Exchange") == 1
+
+
 def test_a_missing_column_stops_any_job_before_it_writes(spark, small, tmp_path, warehouse):
     folder = write_inputs(tmp_path / "raw", small_shop.TABLES)
     renamed = small.payments.withColumnRenamed("payment_value", "amount")
