@@ -8,6 +8,7 @@ from martlet.quality import checks, quarantine
 from martlet.quality.rules import Unique
 from martlet.sources.scratch import materialize
 from tests.support.compare import by_key, rows_of
+from tests.support.plans import watching_plans
 
 
 @pytest.mark.parametrize(("max_words", "most"), [(MAX_WORDS, 300), (1, 10_000)])
@@ -41,6 +42,32 @@ def test_only_suspect_rows_are_copied_to_be_judged(spark, monkeypatch):
     assert sum(copied) < 200
 
 
+def test_missing_parents_take_one_scan_of_each_table_and_one_shuffle(small):
+    children = ("raw_order_items", "raw_payments", "raw_order_reviews")
+    sources = [(small.read(name), quarantine.STANDARDS[name]) for name in children]
+    kept = {name: small.read(name) for name in ("raw_orders", "raw_products", "raw_sellers")}
+    plans = []
+    with watching_plans(plans.append):
+        quarantine.missing_parents(sources, kept)
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(6, 1)]
+
+
+def test_a_value_is_missing_only_from_its_own_parent_and_null_never_is(spark):
+    pairs = spark.sql("VALUES ('x', 'x'), ('x', 'x'), ('y', 'y'), (NULL, ''), ('', NULL) t(a, b)")
+    singles = spark.sql("VALUES ('X'), ('y'), (NULL) t(a)")
+    sources = [
+        (pairs, quarantine.Standard("a", parents={"a": "some", "b": "none"})),
+        (singles, quarantine.Standard("a", parents={"a": "some"})),
+        (singles.limit(0), quarantine.Standard("a")),
+    ]
+    kept = {"some": spark.sql("VALUES ('x'), ('x'), (''), (NULL) t(a)"), "none": pairs.limit(0)}
+    absent = quarantine.missing_parents(sources, kept)
+    assert {link: rows_of(values) for link, values in absent.items()} == {
+        ("a", "some"): [("X",), ("y",)],
+        ("b", "none"): [("",), ("x",), ("y",)],
+    }
+
+
 def test_stored_keys_are_counted_exactly(spark):
     keys = spark.range(5000).select(F.nullif(F.col("id") % 4000, F.lit(0)).alias("id"))
     tables = {"some": keys, "none": spark.range(3000)}
