stream_delivery_kpis: convert less to pandas for each order

Symptom: The stream took 20,401 CPU seconds a GB to keep a few totals per day, 19,434 of them in Python.
Evidence: The stateful stage took 319 task seconds for 57,872 orders, only 6 of them JVM CPU. Spark converted seven columns to pandas anew for every order, and our function then copied six of them and built a frame from lists.
Fix: A change reaches the stateful step as one list, which holds figures only if the change counts, and the result frames share their labels. The stored state keeps its layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2083 -> 1100 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10637 -> 4859 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2059 -> 889 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,22 +69,31 @@ def _outcomes(changes: DataFrame) -> DataFrame:
 
 
 def _increments(outcomes: DataFrame) -> DataFrame:
-    """What the daily totals gain and lose as an order's latest change gives way to a later one."""
+    """What the daily totals gain and lose as an order's latest change gives way to a later one.
+
+    Spark converts each column to pandas anew for every order, which costs far more than the work
+    itself. So a change travels as one list, and has figures in it only if it counts.
+    """
     kept = outcomes.drop("order_id")
-    names = kept.columns
+    labels = pd.Index([*kept.columns, "sign"])
+    rank = ["moment", "change_id"]
+    with_figures = F.array(*rank, "day", "on_time", "microseconds")
+    listed = F.when(F.col("counts") == 1, with_figures).otherwise(F.array(*rank)).alias("change")
 
     # Nested, so that it is sent to the executors whole and they need not have this package.
     def supersede(
         order: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        newest = max(max(rows[names].to_numpy().tolist()) for rows in arrivals)
+        changes = (change.tolist() for rows in arrivals for change in rows["change"].to_numpy())
+        moment, change_id, *figures = max(changes)
+        newest = [moment, change_id, 1, *figures] if figures else [moment, change_id, 0, 0, 0, 0]
         before = list(state.get) if state.exists else []
         if newest > before:
             state.update(tuple(newest))
             entries = [[*newest, 1], [*before, -1]] if before else [[*newest, 1]]
-            yield pd.DataFrame(entries, columns=[*names, "sign"])
+            yield pd.DataFrame(np.array(entries), columns=labels)
 
-    by_order = thinned(outcomes, "order_id", ["moment", "change_id"]).groupBy("order_id")
+    by_order = thinned(outcomes, "order_id", rank).select("order_id", listed).groupBy("order_id")
     schemas = (kept.withColumn("sign", F.lit(1).cast("long")).schema, kept.schema)
     for_good = GroupStateTimeout.NoTimeout
     signed = by_order.applyInPandasWithState(supersede, *schemas, "append", for_good)

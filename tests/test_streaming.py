@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from martlet.ingest.load import LEDGER
 from martlet.sources.raw import RawData
@@ -92,6 +93,36 @@ def test_a_change_counts_once_however_far_the_feed_has_moved_on(inbox, warehouse
     assert [counted_after(2001, 2024), counted_after(2001), counted_after(2000)] == [2, 2, 3]
 
 
+def test_an_order_reaches_pandas_as_its_key_and_one_column(small, warehouse, monkeypatch):
+    widths, with_state = [], GroupedData.applyInPandasWithState
+
+    def watched(groups, *args):
+        widths.append(len(groups._df.columns))
+        return with_state(groups, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched)
+    run_stream("delivery_kpis", small, warehouse)
+    assert widths == [2]
+
+
+def test_deliveries_are_taken_back_despite_nulls_repeats_and_late_changes(inbox, warehouse):
+    def change(number, order_id, status="delivered", day=5, estimate="2024-01-06", kind="upsert"):
+        delivery = f"2024-01-{day:02}" if day else None
+        order = (order_id, None, status, "2024-01-03", None, None, delivery, estimate)
+        return (number, kind, "2024-02-01", "2024-02-01", *order)
+
+    def figures_after(*changes):
+        deliver(inbox, "order_changes", arrow_table("order_changes", changes))
+        result = run_stream("delivery_kpis", inbox, warehouse)
+        return [(date.day, *figures) for date, *figures in rows_of(result)]
+
+    repeats = [change(2, "a"), change(2, "a"), change(2, "a", "shipped")]
+    nulls = [change(3, None, estimate=None), change(4, "", None), change(5, "b", day=None)]
+    assert figures_after(*repeats, *nulls) == [(5, 2, 1, 2.0)]
+    corrections = [change(1, ""), change(6, "a", kind="delete"), change(7, None, day=2)]
+    assert figures_after(*corrections, *repeats) == [(2, 1, 1, -1.0)]
+
+
 @pytest.mark.parametrize("name", ["delivery_kpis", "order_reviews"])
 def test_a_batch_scans_no_stored_state(sample, inbox, warehouse, name):
     plans = []
